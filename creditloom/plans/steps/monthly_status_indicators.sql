@@ -1,0 +1,10 @@
+SELECT sk_id_bureau, months_balance,
+       (status IS NOT DISTINCT FROM '0')::INT AS buro_bal_status_0,
+       (status IS NOT DISTINCT FROM '1')::INT AS buro_bal_status_1,
+       (status IS NOT DISTINCT FROM '2')::INT AS buro_bal_status_2,
+       (status IS NOT DISTINCT FROM '3')::INT AS buro_bal_status_3,
+       (status IS NOT DISTINCT FROM '4')::INT AS buro_bal_status_4,
+       (status IS NOT DISTINCT FROM '5')::INT AS buro_bal_status_5,
+       (status IS NOT DISTINCT FROM 'C')::INT AS buro_bal_status_C,
+       (status IS NOT DISTINCT FROM 'X')::INT AS buro_bal_status_X
+FROM bureau_balance

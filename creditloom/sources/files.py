@@ -1,0 +1,56 @@
+"""The few file operations that Spark's readers lack, on any file system that Hadoop supports."""
+
+from __future__ import annotations
+
+from typing import NamedTuple
+
+from pyspark.sql import SparkSession
+
+
+class Footprint(NamedTuple):
+    """How much lies at a path, and when the path last changed."""
+
+    files: int
+    size: int
+    modified: int
+
+
+def _locate(spark: SparkSession, path: str):
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder lies at the path."""
+    system, location = _locate(spark, path)
+    return system.exists(location)
+
+
+def child_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder; none if the folder doesn't exist."""
+    system, location = _locate(spark, folder)
+    if not system.exists(location):
+        return []
+    return sorted(status.getPath().getName() for status in system.listStatus(location))
+
+
+def footprint(spark: SparkSession, path: str) -> Footprint:
+    """Measure a file, or a folder with all it holds, without reading any data."""
+    system, location = _locate(spark, path)
+    summary = system.getContentSummary(location)
+    return Footprint(summary.getFileCount(), summary.getLength(), system.getFileStatus(location).getModificationTime())
+
+
+def create_marker(spark: SparkSession, path: str) -> None:
+    """Create an empty file; fail if the path is taken."""
+    system, location = _locate(spark, path)
+    system.create(location, False).close()
+
+
+def create_temporary_folder(spark: SparkSession, path: str) -> None:
+    """Create a new folder that is removed again when the application ends; fail if the path is taken."""
+    system, location = _locate(spark, path)
+    if system.exists(location):
+        raise FileExistsError(path)
+    system.mkdirs(location)
+    system.deleteOnExit(location)

@@ -1,0 +1,170 @@
+"""Results on plain Parquet that change atomically.
+
+Every write goes to a new numbered folder, and a marker file is added last. Readers ignore folders
+without the marker, so a stop in mid-write leaves the earlier state intact. Nothing is renamed or
+deleted, which also suits object stores. Each path takes one writer at a time.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from functools import reduce
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from creditloom.functions.names import quoted
+from creditloom.sources import files
+from creditloom.sources.workspace import output_path
+
+_MARKER = "_FINISHED"
+_VERSION_NAME = re.compile(r"v(\d{8})(?:-(.+))?")
+_CHANGES = "changes"
+_DELETED = "_deleted"
+_NUMBER = "_version"
+
+
+class Version(NamedTuple):
+    """One write. The tag is the writer's note on what the version holds."""
+
+    number: int
+    tag: str
+    path: str
+
+
+class VersionedFolder:
+    """A folder whose content is that of its newest finished version."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def _attempts(self) -> list[Version]:
+        names = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.path))
+        return [Version(int(name[1]), name[2] or "", f"{self.path}/{name[0]}") for name in names if name]
+
+    def versions(self) -> Iterator[Version]:
+        """The finished versions, newest first."""
+        return (each for each in reversed(self._attempts()) if files.exists(self.spark, f"{each.path}/{_MARKER}"))
+
+    def exists(self) -> bool:
+        """Whether any write has finished."""
+        return any(self.versions())
+
+    def current(self) -> Version:
+        """The newest finished version."""
+        for version in self.versions():
+            return version
+        raise FileNotFoundError(f"Nothing has been stored at {self.path}")
+
+    def holds(self, tag: str) -> bool:
+        """Whether the newest finished version carries this tag."""
+        newest = next(self.versions(), None)
+        return newest is not None and newest.tag == tag
+
+    @contextmanager
+    def new_version(self, tag: str = "") -> Iterator[str]:
+        """Yield a path to write to. It becomes the current version only if the block succeeds."""
+        number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
+        path = f"{self.path}/v{number:08d}" + (f"-{tag}" if tag else "")
+        yield path
+        files.create_marker(self.spark, f"{path}/{_MARKER}")
+
+
+class StoredTable(VersionedFolder):
+    """A table that is replaced as a whole."""
+
+    def replace(self, df: DataFrame, tag: str = "") -> DataFrame:
+        """Make ``df`` the table's content and return it as read back."""
+        with self.new_version(tag) as path:
+            df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
+    def read(self) -> DataFrame:
+        """The table as it stands."""
+        return self.spark.read.parquet(self.current().path)
+
+
+class AppendTable(VersionedFolder):
+    """A table that grows by the micro-batches of one stream."""
+
+    def append(self, df: DataFrame, batch_id: int) -> None:
+        """Add a batch, unless it is the last one added: a restarted stream replays only that one."""
+        tag = f"batch{batch_id}"
+        if not self.holds(tag):
+            with self.new_version(tag) as path:
+                df.write.parquet(path)
+
+    def read(self) -> DataFrame:
+        """All batches added so far."""
+        paths = [version.path for version in self.versions()]
+        if not paths:
+            raise FileNotFoundError(f"Nothing has been stored at {self.path}")
+        return self.spark.read.parquet(*paths)
+
+
+class KeyedTable(StoredTable):
+    """A table with one row per key, in which an upsert writes only the rows that change.
+
+    Reading lays the changes over the last full version. After ``compact_after`` upserts they are
+    folded into a new full version, which bounds the cost of a read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16):
+        super().__init__(spark, path)
+        self.keys = list(keys)
+        self.compact_after = compact_after
+
+    def _layers(self) -> tuple[Version | None, list[Version]]:
+        changes = []
+        for version in self.versions():
+            if version.tag != _CHANGES:
+                return version, changes
+            changes.append(version)
+        return None, changes
+
+    def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> DataFrame:
+        """Insert or replace rows, at most one per key, and delete the keys of those that match a condition.
+
+        All of it takes effect at once, and applying the same rows again changes nothing. Returns the
+        rows as read back.
+        """
+        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
+        with self.new_version(_CHANGES) as path:
+            rows.withColumn(_DELETED, deleted).write.parquet(path)
+        if len(self._layers()[1]) >= self.compact_after:
+            self.replace(self.read())
+        return self.spark.read.schema(rows.schema).parquet(path)
+
+    def read(self) -> DataFrame:
+        """The table as it stands, with all upserts applied."""
+        base, changes = self._layers()
+        if not changes:
+            return super().read()
+        changed = self._newest_changes(changes)
+        live = changed.where(~F.col(_DELETED)).drop(_DELETED)
+        if base is None:
+            return live
+        stored = self.spark.read.parquet(base.path)
+        untouched = stored.join(changed.select(*self.keys), self.keys, "left_anti")
+        return untouched.unionByName(live).select(*map(quoted, stored.columns))
+
+    def _newest_changes(self, changes: list[Version]) -> DataFrame:
+        newest = self.spark.read.parquet(changes[0].path)
+        if len(changes) == 1:
+            return newest
+        layers = [
+            self.spark.read.schema(newest.schema).parquet(version.path).withColumn(_NUMBER, F.lit(version.number))
+            for version in changes
+        ]
+        row = F.max_by(F.struct(*map(quoted, newest.columns)), _NUMBER)
+        return reduce(DataFrame.union, layers).groupBy(*self.keys).agg(row.alias("row")).select("row.*")
+
+
+def deliver(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
+    """Store a result as the table ``name`` in ``out_dir``, or in a new shared folder, and read it back."""
+    spark = df.sparkSession
+    return StoredTable(spark, output_path(spark, out_dir, name)).replace(df)

@@ -1,0 +1,63 @@
+"""Working space in the folder that the cluster shares, named by ``spark.checkpoint.dir``."""
+
+from __future__ import annotations
+
+import re
+import tempfile
+import uuid
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from creditloom.sources import files
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that every executor can reach. It also becomes the context's checkpoint folder.
+
+    Only a local session without the setting falls back to a temporary folder of its machine.
+    """
+    context = spark.sparkContext
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+    if not folder:
+        if not re.fullmatch(r"local(\[.*\])?", context.master):
+            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+        folder = tempfile.mkdtemp(prefix="creditloom-")
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet. What is written there is kept."""
+    return f"{shared_folder(spark)}/creditloom/{purpose}-{uuid.uuid4().hex}"
+
+
+def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
+    """Where a job keeps its result ``name``: in ``out_dir``, or else in a new shared folder."""
+    return f"{out_dir}/{name}" if out_dir else new_folder(spark, name)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute a frame once, into a scratch table that lasts as long as the application.
+
+    The result has no lineage and survives lost executors. Unlike a checkpoint it is compressed,
+    and later readers can prune its columns.
+    """
+    spark = df.sparkSession
+    folder = new_folder(spark, "scratch")
+    files.create_temporary_folder(spark, folder)
+    df.write.parquet(f"{folder}/rows")
+    return spark.read.schema(df.schema).parquet(f"{folder}/rows")
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:
+    """A frame of a few rows held in Python, such as per-fold figures. It needs no Python worker."""
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(1)
