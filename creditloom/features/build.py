@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from creditloom.features.bureau import balance_features, bureau_features
 from creditloom.features.instalments import instalment_features
 from creditloom.features.matrix import assemble_matrix
-from creditloom.features.preparation import GapFiller, TrainedPreparation, learn_codes, learn_medians
+from creditloom.features.preparation import FILL_GROUPS, GapFiller, Preparation, learn_codes, learn_medians
 from creditloom.features.previous import previous_features
 from creditloom.features.snapshots import card_features, pos_cash_features
 from creditloom.features.vocabulary import CATEGORY_TABLES, Vocabulary, fetch_vocabulary, learn_vocabulary
 from creditloom.operators.columns import split_label
 from creditloom.operators.encoding import LabelEncoder
-from creditloom.session import run_together
+from creditloom.session import WIDE_ROW_SETTINGS, default_settings, run_together
 from creditloom.sources.schemas import APPLICANT, APPLICANT_HISTORIES, HISTORY_TABLES, SPLIT, TARGET, TEST, TRAIN
 from creditloom.sources.stored import StoredTable, VersionedFolder
 from creditloom.sources.tables import SourceTables
@@ -55,6 +55,10 @@ class FeatureStore:
         """The labelled applicants' outcomes."""
         return self.table("labels")
 
+    def histories(self) -> dict[str, DataFrame]:
+        """The per-applicant features of the five histories."""
+        return {name: self.table(name) for name in APPLICANT_HISTORIES}
+
     def split(self, name: str) -> DataFrame:
         """The matrix of one split; the other's files are not read."""
         return self.matrix.where(F.col(SPLIT) == name).drop(SPLIT)
@@ -79,17 +83,11 @@ class FeatureBuild:
 
     def run(self, splits: Sequence[str] = (TRAIN, TEST)) -> FeatureStore:
         """Complete all stages. The histories and the applications are worked on side by side."""
-        histories, applications, _ = run_together(
-            self.spark, [self.histories, partial(self.filled_applications, splits), self.labels]
-        )
-        stage = VersionedFolder(self.spark, f"{self.folder}/matrix")
-        columns = [features.columns for features in histories.values()]
-        fingerprint = self.tables.fingerprint([*_application_tables(splits), *HISTORY_TABLES], columns)
-        if stage.holds(fingerprint):
-            self.reused.add("matrix")
-        else:
-            with stage.new_version(fingerprint) as path:
-                assemble_matrix(applications, histories).write.partitionBy(SPLIT).parquet(path)
+        with default_settings(self.spark, WIDE_ROW_SETTINGS):
+            histories, applications, _ = run_together(
+                self.spark, [self.histories, partial(self._applications, splits), self._labels]
+            )
+            self._matrix(applications, histories, splits)
         return FeatureStore(self.spark, self.folder)
 
     def histories(self, names: Sequence[str] = APPLICANT_HISTORIES) -> dict[str, DataFrame]:
@@ -98,21 +96,34 @@ class FeatureBuild:
         vocabulary = fetch_vocabulary(*self._earlier_vocabularies, found)
         return dict(zip(names, run_together(self.spark, [partial(self._history, name, vocabulary) for name in names])))
 
-    def filled_applications(self, splits: Sequence[str]) -> DataFrame:
-        """The encoded applications, each split's gaps filled from its own medians."""
-        encoded, _, medians = self._learn_preparation(splits)
-        return GapFiller(medians).fill(encoded)
+    def preparation(self, splits: Sequence[str] = (TRAIN,)) -> Preparation:
+        """Complete the stages of the labelled applications' codes and of the splits' medians."""
+        train = self.tables["application_train"]
+        encoder = LabelEncoder(self._stage("codes", ["application_train"], partial(learn_codes, train)))
 
-    def preparation(self) -> TrainedPreparation:
-        """What the labelled applications teach about preparing others."""
-        _, codes, medians = self._learn_preparation([TRAIN])
-        return TrainedPreparation(codes, medians)
+        def medians() -> DataFrame:
+            needed = self.tables.applications(splits).select(SPLIT, *FILL_GROUPS, *sorted(set(FILL_GROUPS.values())))
+            return learn_medians(encoder.encode(needed, exclude=[SPLIT]), needed.count())
 
-    def labels(self) -> DataFrame:
-        """The outcomes, which are stored apart from the features."""
+        return Preparation(encoder, GapFiller(self._stage("medians", _application_tables(splits), medians)))
+
+    def _applications(self, splits: Sequence[str]) -> DataFrame:
+        return self.preparation(splits).by_split(self.tables.applications(splits))
+
+    def _labels(self) -> DataFrame:
         _, labels = split_label(self.tables["application_train"], APPLICANT, TARGET)
         return self._stage("labels", ["application_train"], lambda: labels)
 
+    def _matrix(self, applications: DataFrame, histories: Mapping[str, DataFrame], splits: Sequence[str]) -> None:
+        stage = VersionedFolder(self.spark, f"{self.folder}/matrix")
+        columns = [features.columns for features in histories.values()]
+        fingerprint = self.tables.fingerprint([*_application_tables(splits), *HISTORY_TABLES], columns)
+        if stage.holds(fingerprint):
+            self.reused.add("matrix")
+            return
+        with stage.new_version(fingerprint) as path:
+            assemble_matrix(applications, histories).write.partitionBy(SPLIT).parquet(path)
+
     def _history(self, name: str, vocabulary: Vocabulary) -> DataFrame:
         categories = vocabulary.get(name)
         sources, settings = [name], [categories]
@@ -126,11 +137,6 @@ class FeatureBuild:
             roll_up = partial(_ROLL_UPS_WITH_SHARES[name], categories=categories)
         return self._stage(name, sources, lambda: roll_up(self.tables[name]), settings)
 
-    def _learn_preparation(self, splits: Sequence[str]) -> tuple[DataFrame, DataFrame, DataFrame]:
-        codes = self._stage("codes", ["application_train"], partial(learn_codes, self.tables["application_train"]))
-        encoded = LabelEncoder(codes).encode(self.tables.applications(splits), exclude=[SPLIT])
-        return encoded, codes, self._stage("medians", _application_tables(splits), partial(learn_medians, encoded))
-
     def _stage(
         self, name: str, sources: Sequence[str], compute: Callable[[], DataFrame], settings: object = None
     ) -> DataFrame:

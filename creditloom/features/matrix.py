@@ -11,7 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructField, StructType
 
-from creditloom.features.application import card_income_features, with_form_features
+from creditloom.features.application import card_income_features
 from creditloom.operators.columns import project, rename_columns
 from creditloom.operators.joins import star_join
 from creditloom.sources.schemas import APPLICANT, APPLICANT_HISTORIES, SPLIT, TARGET
@@ -26,13 +26,13 @@ def _with_origins(block: DataFrame, source: str) -> DataFrame:
     return block.to(StructType(fields))
 
 
-def assemble_matrix(filled: DataFrame, histories: Mapping[str, DataFrame]) -> DataFrame:
-    """Join encoded and filled applications with the per-applicant features of the five histories.
+def assemble_matrix(applications: DataFrame, histories: Mapping[str, DataFrame]) -> DataFrame:
+    """Join prepared applications with the per-applicant features of the five histories.
 
     An applicant without some history gets nulls for all its features, counts included.
     """
     blocks = [_with_origins(histories[source], source) for source in APPLICANT_HISTORIES]
-    joined = star_join(with_form_features(filled), blocks, APPLICANT)
+    joined = star_join(applications, blocks, APPLICANT)
     card_ratios = card_income_features().items()
     return joined.select("*", *[value.alias(name, metadata=_origin("credit_card_balance", name)) for name, value in card_ratios])
 

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from creditloom.features.application import with_form_features
 from creditloom.functions.aggregates import total
 from creditloom.operators.columns import columns_of_type, records
 from creditloom.operators.encoding import LabelEncoder, count_categories, label_codes
@@ -48,15 +50,18 @@ def fill_cells(applications: DataFrame, groups: Mapping[str, str], keep: Sequenc
     return applications.select(*keep, records(cells))
 
 
-def learn_medians(applications: DataFrame, groups: Mapping[str, str] = FILL_GROUPS) -> DataFrame:
-    """The exact median of each column to fill, per split and group, with the counts behind it."""
+def learn_medians(applications: DataFrame, rows: int, groups: Mapping[str, str] = FILL_GROUPS) -> DataFrame:
+    """The exact median of each column to fill, per split and group, with the counts behind it.
+
+    ``rows`` is the number of applications, which is cheaper to count before they are encoded.
+    """
     counts = {
         "known_count": F.count("value"),
         "missing_count": F.count_if(F.isnull("value")),
         "known_total": total("value"),
     }
     cells = fill_cells(applications, groups, keep=[SPLIT])
-    return exact_median(cells, [SPLIT, "column_name", "group_value"], "value", counts, applications.count())
+    return exact_median(cells, [SPLIT, "column_name", "group_value"], "value", counts, group_bound=rows)
 
 
 class GapFiller:
@@ -85,13 +90,20 @@ class GapFiller:
         return applications
 
 
-class TrainedPreparation:
-    """Encodes and fills new applications with the labelled applicants' codes and medians alone."""
+@dataclass(frozen=True)
+class Preparation:
+    """Encodes and fills applications, and adds the features of their forms."""
+
+    encoder: LabelEncoder
+    filler: GapFiller
 
-    def __init__(self, codes: DataFrame, medians: DataFrame):
-        self._encoder = LabelEncoder(codes)
-        self._filler = GapFiller(medians)
+    def by_split(self, applications: DataFrame) -> DataFrame:
+        """Prepare applications that have a ``split``, each split with its own medians."""
+        filled = self.filler.fill(self.encoder.encode(applications, exclude=[SPLIT]))
+        # Joining the histories needs this shuffle anyway. Here it moves half the columns, and it keeps
+        # the code generated on either side of it short enough to be compiled.
+        return with_form_features(filled.repartition(APPLICANT))
 
-    def apply(self, applications: DataFrame) -> DataFrame:
-        """Prepare applications, each independently of the others."""
-        return self._filler.fill(self._encoder.encode(applications).withColumn(SPLIT, F.lit(TRAIN))).drop(SPLIT)
+    def as_if_labelled(self, applications: DataFrame) -> DataFrame:
+        """Prepare applications with the labelled applicants' medians, so each independently of the others."""
+        return self.by_split(applications.withColumn(SPLIT, F.lit(TRAIN))).drop(SPLIT)

@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.features.vocabulary import previous_prefixes, share_conditions
-from creditloom.functions.aggregates import row_count, share_of, total
-from creditloom.functions.scalars import array_literal, ratio
+from creditloom.functions.aggregates import row_count, total
+from creditloom.functions.scalars import ratio
 from creditloom.operators.aggregates import numeric_means, roll_up
 from creditloom.operators.encoding import Categories, find_categories
 from creditloom.operators.imputation import fill_constant
@@ -46,16 +46,19 @@ def amount_features(previous: DataFrame) -> DataFrame:
     return roll_up(previous, [APPLICANT], _amount_measures())
 
 
-def _variety(name: str, categories: Sequence[str]) -> Column:
-    """Aggregate: the exact number of different values of a column whose possible values are known.
+def _variety(name: str, category_counts: Sequence[Column]) -> Column:
+    """Aggregate: a text column's number of different values, read off the counts that its shares need anyway."""
+    counts = F.array(*category_counts).cast("array<bigint>")
+    covered = F.aggregate(counts, F.count(name), lambda rest, count: rest - count) == 0
+    uncovered = F.raise_error(f"The vocabulary lacks a category of {name}")
+    return F.when(covered, F.size(F.array_remove(counts, 0))).otherwise(uncovered).cast("bigint")
 
-    One bit per category takes the place of a set, so several of these share one ordinary aggregation.
-    """
-    slot = F.array_position(array_literal(categories, "string"), F.col(name)).cast("int") - 1
-    unknown = F.raise_error(F.concat(F.lit(f"The vocabulary lacks a category of {name}: "), name))
-    bit = F.when(slot < 0, unknown).otherwise(F.call_function("shiftleft", F.lit(1).cast("bigint"), slot % 64))
-    words = [F.bit_or(F.when((slot / 64).cast("int") == word, bit)) for word in range(len(categories) // 64 + 1)]
-    return sum(F.coalesce(F.bit_count(word), F.lit(0)) for word in words).cast("bigint")
+
+def _insurance_variety(previous: DataFrame) -> Column:
+    """Aggregate: the flag's number of different values. Only values besides 0 and 1 cost a second shuffle."""
+    if previous.where(~F.col(INSURED).isin(0, 1)).count():
+        return F.count_distinct(INSURED)
+    return (F.max(INSURED) - F.min(INSURED) + 1).cast("bigint")
 
 
 def previous_features(previous: DataFrame, categories: Categories | None = None) -> DataFrame:
@@ -67,12 +70,18 @@ def previous_features(previous: DataFrame, categories: Categories | None = None)
     if categories is None:
         categories = find_categories(previous, list(prefixes))
     previous = fill_constant(previous, [INSURED])
+    rows = row_count()
     measures = {
-        "row_count": row_count(),
+        "row_count": rows,
         **numeric_means(previous, exclude=[APPLICANT, OWN_LOAN]),
         **_amount_measures(),
-        **{feature: _variety(name, categories.get(name, ())) for feature, name in VARIETY_FEATURES.items()},
-        "insured_kinds": F.count_distinct(INSURED),
+        "insured_kinds": _insurance_variety(previous),
     }
-    kinds = share_conditions(previous, prefixes, categories, taken=measures)
-    return roll_up(previous, [APPLICANT], {**measures, **{name: share_of(is_kind) for name, is_kind in kinds.items()}})
+    kinds = share_conditions(previous, prefixes, categories, taken=[*measures, *VARIETY_FEATURES])
+    counts = {name: F.count_if(is_kind) for name, is_kind in kinds.items()}
+    counted_columns = [name for name, values in categories.items() for _ in values]
+    for feature, name in VARIETY_FEATURES.items():
+        own_counts = [count for counted, count in zip(counted_columns, counts.values()) if counted == name]
+        measures[feature] = _variety(name, own_counts)
+    shares = {name: F.try_divide(count, rows) for name, count in counts.items()}
+    return roll_up(previous, [APPLICANT], {**measures, **shares})

@@ -55,12 +55,11 @@ def apply_reports(loans: DataFrame, reports: DataFrame, among: DataFrame | None
     A report touches its loan's old holder and its new one. ``among`` limits both results to its applicants.
     """
     reported = materialize(project(latest_reports(reports), loans.columns))
-    reported_ids = Lookup.of(reported.select(BUREAU_LOAN), [BUREAU_LOAN])
-    holders = reported_ids.join(loans, how="left_semi").select(APPLICANT).union(reported.select(APPLICANT))
+    holders = loans.join(reported, BUREAU_LOAN, "left_semi").select(APPLICANT).union(reported.select(APPLICANT))
     holders = holders.dropna().distinct()
     touched = materialize(holders if among is None else holders.join(among, APPLICANT, "left_semi"))
     of_touched = partial(Lookup.of(touched, [APPLICANT]).join, how="left_semi")
-    return touched, reported_ids.join(of_touched(loans), how="left_anti").unionByName(of_touched(reported))
+    return touched, of_touched(loans).join(reported, BUREAU_LOAN, "left_anti").unionByName(of_touched(reported))
 
 
 def store_portfolios(table: KeyedTable, loans: DataFrame) -> None:

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import math
+import re
+from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,47 +13,58 @@ from pyspark.sql import functions as F
 MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "#N/A", "<NA>")
 
 # Possessive quantifiers keep matching linear and off the stack, however long a line is.
-_FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
-_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
-_INTEGER = r"\A[+-]?[0-9]++\z"
-_DECIMAL = r"\A[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?\z"
+_INSIDE_QUOTES = r'(?:[^"]++|"")*+'
+_UNQUOTED = r'[^",]*+'
+_FIELD = f'(?:"{_INSIDE_QUOTES}"|{_UNQUOTED})'
+_MISSING = "|".join(map(re.escape, MISSING_TOKENS))
+_NUMBERS = {"bigint": r"[+-]?[0-9]++", "double": r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"}
 
 
-def split_record(line: Column) -> Column:
-    """A record's fields with their quotes still on, or null if the line is badly quoted.
-
-    A field must be free of double quotes, or wholly enclosed in them with inner ones doubled.
-    """
-    quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",({_FIELD})"), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(line.rlike(_RECORD), quoted_fields)
+def is_record(line: Column, max_fields: int | None = None) -> Column:
+    """Whether every field is free of double quotes, or wholly enclosed in them with inner ones doubled."""
+    further_fields = "*+" if max_fields is None else f"{{0,{max_fields - 1}}}+"
+    return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){further_fields}\z")
 
 
-def unquote(field: Column) -> Column:
-    """The text of a well-formed field, without its enclosing quotes."""
-    inner = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+def fits_layout(line: Column, kinds: Sequence[str]) -> Column:
+    """Whether a line is a record with at most these fields, whose numbers are missing or well written."""
+    pattern = ""
+    for kind in reversed(kinds):
+        field = _FIELD if kind == "string" else '(?:"(?:{0})"|{0})'.format(f"{_NUMBERS[kind]}|{_MISSING}")
+        pattern = rf"(?>{field}(?=,|\z))" + (f"(?:,{pattern})?" if pattern else "")
+    return line.rlike(rf"\A{pattern}\z")
 
 
-def known_text(text: Column) -> Column:
-    """The text unchanged, or null if it is one of the tokens for a missing value."""
-    return F.when(~text.isin(*MISSING_TOKENS), text)
+def split_record(line: Column) -> Column:
+    """A record's fields without their enclosing quotes, a missing one being empty. Inner quotes stay doubled."""
+    missing = rf'(?:"(?:{_MISSING})"|{_MISSING})(?=,|\z)'
+    present = f'"?((?<="){_INSIDE_QUOTES}|{_UNQUOTED})"?'
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(f",(?:{missing}|{present})"), 1)
 
 
-def as_bigint(text: Column) -> Column:
-    """The value of an optional sign and digits within 64 bits; null for any other text."""
-    return F.when(text.rlike(_INTEGER), text.try_cast("bigint"))
+def field_value(field: Column, kind: str) -> Column:
+    """The value of a field from ``split_record``; null if it is missing or a number beyond its type's range."""
+    text = F.when(field != "", field)
+    if kind == "string":
+        return F.replace(text, F.lit('""'), F.lit('"'))
+    number = text.try_cast(kind)
+    return number if kind == "bigint" else F.when(F.abs(number) < math.inf, number)
 
 
-def as_double(text: Column) -> Column:
-    """The value of a finite decimal number such as ``5.``, ``.5`` or ``-1e3``; null for any other text."""
-    number = F.when(text.rlike(_DECIMAL), text.try_cast("double"))
-    return F.when(F.abs(number) < math.inf, number)
+def known_text(text: Column) -> Column:
+    """The text unchanged, or null if it is one of the tokens for a missing value."""
+    return F.when(~text.isin(*MISSING_TOKENS), text)
 
 
 def narrowest_type(text: Column) -> Column:
     """Aggregate: the type that holds every value of a text column whose missing values are null.
 
-    Whole numbers without a gap are ``bigint``, other numbers ``double`` and the rest ``string``.
+    Whole numbers within 64 bits and without a gap are ``bigint``. Finite decimal numbers such as
+    ``5.``, ``.5`` or ``-1e3`` are ``double``, and the rest is ``string``.
     """
-    width = F.when(as_bigint(text).isNotNull(), 1).when(text.isNull() | as_double(text).isNotNull(), 2).otherwise(3)
+
+    def fits(kind: str) -> Column:
+        return text.rlike(rf"\A{_NUMBERS[kind]}\z") & field_value(text, kind).isNotNull()
+
+    width = F.when(text.isNull(), 2).when(fits("bigint"), 1).when(fits("double"), 2).otherwise(3)
     return F.elt(F.coalesce(F.max(width), F.lit(2)), F.lit("bigint"), F.lit("double"), F.lit("string"))

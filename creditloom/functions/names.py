@@ -32,10 +32,13 @@ def fold_case(name: str) -> str:
 
 
 def distinct_names(wanted: Iterable[str], taken: Iterable[str] = ()) -> list[str]:
-    """Keep each name unless it is empty or clashes with an earlier one; then add ``~2``, ``~3``, ..."""
+    """Keep each name unless it is empty or clashes with an earlier one; then add ``~2``, ``~3``, ...
+
+    ``${`` becomes ``$~{``, since Hadoop would expand it as a variable while writing the schema.
+    """
     used = {"", *map(fold_case, taken)}
     names = []
-    for name in wanted:
+    for name in (text.replace("${", "$~{") for text in wanted):
         candidates = chain([name], (f"{name}~{number}" for number in count(2)))
         names.append(next(candidate for candidate in candidates if fold_case(candidate) not in used))
         used.add(fold_case(names[-1]))

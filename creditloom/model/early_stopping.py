@@ -69,14 +69,13 @@ def counts_by_round(examples: TrainingSet, ensemble: Ensemble, fold: int, train_
     return routed.mapInArrow(count, "round_no int, held_out boolean, threshold double, positives long, negatives long")
 
 
-def measure_traces(counts: Sequence[DataFrame]) -> list[list[RoundScore]]:
-    """Turn the ``counts_by_round`` of several models into one trace each, all in the same job."""
+def measure_traces(counts: Sequence[DataFrame], rounds: Sequence[int]) -> list[list[RoundScore]]:
+    """Turn the ``counts_by_round`` of several models, of so many rounds each, into their traces in one job."""
     curve = ["model", "round_no", "held_out"]
     merged = union_tagged(counts, "model").groupBy(*curve, "threshold")
     totals = merged.agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
-    aucs = {tuple(row[:3]): row.auc for row in auc_from_counts(totals, curve).collect()}
-    traces: list[list[RoundScore]] = [[] for _ in counts]
-    for (model, round_no, held_out), auc in sorted(aucs.items()):
-        if held_out:
-            traces[model - 1].append(RoundScore(round_no, aucs.get((model, round_no, False)), auc))
-    return traces
+    auc = {tuple(row[:3]): row.auc for row in auc_from_counts(totals, curve).collect()}
+    return [
+        [RoundScore(at, auc.get((model, at, False)), auc.get((model, at, True))) for at in range(1, length + 1)]
+        for model, length in enumerate(rounds, start=1)
+    ]

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from creditloom.features.build import FeatureStore
 from creditloom.features.matrix import assemble_matrix
-from creditloom.features.preparation import TrainedPreparation
+from creditloom.features.preparation import GapFiller, Preparation
 from creditloom.model.early_stopping import RoundScore
 from creditloom.model.scoring import ensemble_scores
 from creditloom.model.training import FoldModel
 from creditloom.model.trees import Ensemble
+from creditloom.operators.encoding import LabelEncoder
 from creditloom.session import run_together
 from creditloom.sources.schemas import SPLIT, TRAIN
 from creditloom.sources.stored import VersionedFolder
@@ -83,10 +84,10 @@ class SavedModels:
         return run_together(self.spark, [partial(load, fold) for fold in folds])
 
     @cached_property
-    def preparation(self) -> TrainedPreparation:
+    def preparation(self) -> Preparation:
         """The codes and medians of the applicants that the models learned from."""
-        return TrainedPreparation(self.table("codes"), self.table("medians"))
+        return Preparation(LabelEncoder(self.table("codes")), GapFiller(self.table("medians")))
 
     def score(self, applications: DataFrame, histories: Mapping[str, DataFrame]) -> DataFrame:
         """Score raw applications, each independently of the others, given the five histories' features."""
-        return ensemble_scores(assemble_matrix(self.preparation.apply(applications), histories), self.models)
+        return ensemble_scores(assemble_matrix(self.preparation.as_if_labelled(applications), histories), self.models)

@@ -64,7 +64,8 @@ def train(examples: TrainingSet, trials: Sequence[Trial]) -> list[FoldModel]:
     while pending:
         jobs = [partial(attempt, trial, rounds) for trial, rounds in pending.items()]
         ensembles, counts = zip(*run_together(examples.rows.sparkSession, jobs))
-        for trial, ensemble, trace in zip(list(pending), ensembles, measure_traces(counts), strict=True):
+        traces = measure_traces(counts, list(pending.values()))
+        for trial, ensemble, trace in zip(list(pending), ensembles, traces, strict=True):
             best_round = best_iteration(trace, trial.settings.patience)
             last_round = min(best_round + trial.settings.patience, trial.settings.max_rounds)
             if last_round <= len(trace):

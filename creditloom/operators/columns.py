@@ -43,6 +43,11 @@ def rename_columns(
     return df.toDF(*[("" if name in keys else prefix) + mapping.get(name, name) for name in df.columns])
 
 
+def as_text(df: DataFrame, cols: Collection[str]) -> DataFrame:
+    """Make columns text. A CSV column that happens to be empty, or all digits, is read as numbers."""
+    return df.withColumns({name: column(name).cast("string") for name in cols}) if cols else df
+
+
 def split_label(df: DataFrame, key: str, label: str) -> tuple[DataFrame, DataFrame]:
     """Separate features from labels. Both keep the key, since a table has no row order to align by."""
     return df.drop(label), df.select(key, label)

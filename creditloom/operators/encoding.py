@@ -8,14 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from creditloom.functions.aggregates import row_count
 from creditloom.functions.names import distinct_names, quoted
+from creditloom.functions.scalars import array_literal
 from creditloom.operators.aggregates import roll_up, with_keys
-from creditloom.operators.columns import columns_of_type, to_long
-from creditloom.operators.joins import ColumnLookups
+from creditloom.operators.columns import as_text, columns_of_type, to_long
+from creditloom.operators.joins import ColumnLookups, attach_group_stats
 from creditloom.operators.ordering import POSITION, sort_in_group
 
 MAX_INDICATORS = 10_000
@@ -30,9 +31,13 @@ def count_categories(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return roll_up(cells, ["column_name", "category"], {"row_count": row_count()})
 
 
+def _first_categories(categories: DataFrame, count: int) -> list[Row]:
+    return categories.orderBy(*categories.columns).limit(count).collect()
+
+
 def fetch_categories(categories: DataFrame, limit: int = MAX_INDICATORS) -> list[Row]:
     """Fetch a table of categories that are to become columns; refuse one too large for a schema."""
-    rows = categories.orderBy(*categories.columns).limit(limit + 1).collect()
+    rows = _first_categories(categories, limit + 1)
     if len(rows) > limit:
         raise ValueError(f"More than {limit} categories can't each become a column; give such text label codes")
     return rows
@@ -81,17 +86,25 @@ def indicator_name(prefixes: Mapping[str, str]) -> Column:
     return F.concat(prefix_of[F.col("column_name")], "category")
 
 
-def category_shares(df: DataFrame, key: str, prefixes: Mapping[str, str]) -> DataFrame:
+def category_shares(df: DataFrame, key: str, prefixes: Mapping[str, str], max_counters: int = 90) -> DataFrame:
     """The ``share`` of each key's rows in every category it has, one row per ``feature``.
 
-    ``prefixes`` names the columns. Rows with a null stay in the denominator. Unlike indicator
-    columns, this long form needs no vocabulary and takes any number of categories.
+    ``prefixes`` names the columns. Rows with a null stay in the denominator. Up to ``max_counters``
+    categories each get a counter, so that a key is one row in a single shuffle. Any larger number is
+    counted as rows instead.
     """
-    cells = to_long(with_keys(df, [key]), [key], list(prefixes), value="category")
-    counts = cells.groupBy(key, "column_name", "category").count()
-    share = F.col("count") / F.sum("count").over(Window.partitionBy(key, "column_name"))
-    shares = counts.select(key, indicator_name(prefixes).alias("feature"), share.alias("share"))
-    return shares.where(F.isnotnull("feature"))
+    rows = with_keys(df, [key])
+    found = _first_categories(count_categories(rows, list(prefixes)).drop("row_count"), max_counters + 1)
+    if len(found) <= max_counters:
+        counters = F.array(*[F.count_if(F.equal_null(quoted(name), F.lit(category))) for name, category in found])
+        counted = rows.groupBy(key).agg(row_count().alias("all_rows"), counters.cast("array<bigint>").alias("counters"))
+        counts = counted.select(key, "all_rows", F.posexplode("counters").alias("slot", "count")).where(F.col("count") > 0)
+        feature = F.get(array_literal([prefixes[name] + category for name, category in found], "string"), "slot")
+    else:
+        counted = to_long(rows, [key], list(prefixes), value="category").groupBy(key, "column_name", "category").count()
+        counts = with_keys(attach_group_stats(counted, [key, "column_name"], {"all_rows": F.sum("count")}), ["category"])
+        feature = indicator_name(prefixes)
+    return counts.select(key, feature.alias("feature"), (F.col("count") / F.col("all_rows")).alias("share"))
 
 
 def label_codes(train: DataFrame, cols: Sequence[str], order_by: str) -> DataFrame:
@@ -112,8 +125,11 @@ class LabelEncoder:
         self._lookups = ColumnLookups(codes.select("column_name", "category", F.col("code").alias("_code")), ["category"])
 
     def encode(self, df: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
-        """Encode every text column in place."""
+        """Encode, in place, every column that holds text or did so when the codes were learned."""
+        texts = columns_of_type(df, "text", exclude)
+        mistyped = [name for name in df.columns if name in self._lookups and name not in texts]
+        df = as_text(df, mistyped)
         code = F.coalesce("_code", F.lit(UNKNOWN_CODE))
-        for name in columns_of_type(df, "text", exclude):
+        for name in texts + mistyped:
             df = self._lookups[name].join(df, on=[quoted(name)]).withColumn(name, code).drop("_code")
         return df

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.columns import project
-from creditloom.operators.ordering import POSITION, SEQUENCE, SLICE, scan_slices
+from creditloom.operators.ordering import POSITION, SEQUENCE, SLICE, Slices
+from creditloom.session import shuffle_tasks
 
 FOLD = "fold"
 FOLD_COUNT = 5
@@ -20,10 +21,10 @@ def assign_folds(df: DataFrame, key: str, folds: int = FOLD_COUNT, seed: int = F
     Sizes differ by at most one, and the first folds are the larger ones. The shuffled order is that
     of a seeded hash, whose leading bits cut it into even slices without a look at the data.
     """
-    slice_bits = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")).bit_length() + 3
+    slice_bits = shuffle_tasks(df.sparkSession).bit_length() + 3
     draw = F.xxhash64(F.lit(seed).cast("bigint"), key)
     sliced = df.withColumns({SLICE: F.shiftright(draw, 64 - slice_bits), SEQUENCE: F.struct(draw, key)})
-    dealt = scan_slices(sliced, []).withColumn(FOLD, (F.pmod(F.col(POSITION) - 1, folds) + 1).cast("int"))
+    dealt = Slices(sliced, keys=[]).scan().withColumn(FOLD, (F.pmod(F.col(POSITION) - 1, folds) + 1).cast("int"))
     return project(dealt, [*df.columns, FOLD])
 
 

@@ -3,20 +3,23 @@
 from __future__ import annotations
 
 import operator
-import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
 from typing import Literal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.aggregates import row_count, total
-from creditloom.functions.names import distinct_names, fold_case, quoted
-from creditloom.operators.aggregates import roll_up
-from creditloom.operators.columns import columns_of_type, rename_columns
-from creditloom.sources.workspace import materialize
+from creditloom.functions.names import distinct_names, fold_case, named, quoted
+from creditloom.operators.aggregates import with_keys
+from creditloom.operators.columns import columns_of_type
+from creditloom.session import broadcast_limit, shuffle_tasks
+from creditloom.sources.workspace import materialize, small_frame
+
+# Up to this much of a shuffled lookup per task, hashing it saves sorting the other side.
+_HASH_TABLE_BYTES = 64 << 20
 
 _KEY_HASH = "_key_hash"
 _KEY_ROWS = "_key_rows"
@@ -24,31 +27,36 @@ _SALTS = "_salts"
 _SALT = "_salt"
 
 
-def left_enrich(left: DataFrame, right: DataFrame, on: str, suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
-    """Left join on a key that is unique on both sides. A name that both have gets the suffixes."""
-    clashes = set(map(fold_case, left.columns)) & set(map(fold_case, right.columns)) - {fold_case(on)}
-    if clashes:
-        taken = [name for name in left.columns + right.columns if fold_case(name) not in clashes]
-        sides = []
-        for side, suffix in zip((left, right), suffixes):
-            old = [name for name in side.columns if fold_case(name) in clashes]
-            new = distinct_names([name + suffix for name in old], taken)
-            sides.append(rename_columns(side, dict(zip(old, new))))
-            taken += new
-        left, right = sides
-    return left.join(right, on, "left")
+def _joined_names(left: list[str], right: list[str], suffixes: tuple[str, str]) -> list[str]:
+    """The names of both sides, where those that both have carry their side's suffix."""
+    clashes = set(map(fold_case, left)) & set(map(fold_case, right))
+    sides = [(name, suffix) for names, suffix in zip((left, right), suffixes) for name in names]
+    wanted = [name + suffix for name, suffix in sides if fold_case(name) in clashes]
+    suffixed = iter(distinct_names(wanted, taken=[name for name, _ in sides if fold_case(name) not in clashes]))
+    return [next(suffixed) if fold_case(name) in clashes else name for name, _ in sides]
 
 
-def star_join(base: DataFrame, blocks: Sequence[DataFrame], key: str) -> DataFrame:
-    """Join several one-row-per-key tables to a base. All joins share one partitioning by the key."""
-    return reduce(lambda joined, block: left_enrich(joined, block, key), blocks, base)
+def star_join(
+    base: DataFrame, blocks: Sequence[DataFrame], key: str, suffixes: tuple[str, str] = ("_x", "_y")
+) -> DataFrame:
+    """Left join tables to a base, one after another, on a key that is unique in each of them.
+
+    A name that both sides of a join have gets the suffixes. All joins share one partitioning, and each
+    table travels as a single struct, so a join copies a few blocks of bytes instead of every field.
+    """
+    names: list[str] = []
+    packed = []
+    for number, table in enumerate([base, *blocks]):
+        own = [name for name in table.columns if name != key]
+        names = _joined_names(names, own, suffixes)
+        packed.append(table.select(key, F.struct(*map(quoted, own)).alias(f"_table_{number}")))
+    joined = reduce(lambda left, right: left.join(right, key, "left"), packed)
+    return joined.select(key, *[f"_table_{number}.*" for number in range(len(packed))]).toDF(key, *names)
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's limit for a broadcast table in bytes; negative if broadcasting is turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+def left_enrich(left: DataFrame, right: DataFrame, on: str, suffixes: tuple[str, str] = ("_x", "_y")) -> DataFrame:
+    """``star_join`` with a single table."""
+    return star_join(left, [right], on, suffixes)
 
 
 def _bytes_in_memory(table: DataFrame) -> Column:
@@ -98,8 +106,10 @@ class Lookup:
         # The input partition spreads even identical rows, and a retried task salts them the same way.
         salted = _with_salts(rows, on, hot).withColumn(_SALT, F.pmod(F.spark_partition_id(), F.col(_SALTS)))
         every_salt = F.explode(F.sequence(F.lit(0), F.col(_SALTS) - 1))
-        copied = _with_salts(table, own_keys, hot).withColumn("_lookup_salt", every_salt)
-        joined = salted.drop(_SALTS).join(copied.drop(_SALTS), [*matches, F.col(_SALT) == F.col("_lookup_salt")], how)
+        copied = _with_salts(table, own_keys, hot).withColumn("_lookup_salt", every_salt).drop(_SALTS)
+        if self.size <= _HASH_TABLE_BYTES * shuffle_tasks(rows.sparkSession):
+            copied = copied.hint("shuffle_hash")
+        joined = salted.drop(_SALTS).join(copied, [*matches, F.col(_SALT) == F.col("_lookup_salt")], how)
         return joined.drop(*own_keys, _SALT, "_lookup_salt")
 
 
@@ -111,26 +121,33 @@ class ColumnLookups:
         self._keys = keys
         self._sizes = dict(stored.groupBy("column_name").agg(_bytes_in_memory(stored.drop("column_name"))).collect())
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._sizes
+
     def __getitem__(self, name: str) -> Lookup:
         rows = self._stored.where(F.col("column_name") == name).drop("column_name")
         return Lookup(rows, self._keys, self._sizes.get(name, 0))
 
 
+def _key_hash(keys: Sequence[str]) -> Column:
+    """Of fixed size whatever the keys, and the same for equal whole numbers of different widths."""
+    return F.xxhash64(*[F.col(key).cast("string") for key in keys])
+
+
 def _hot_keys(key_counts: DataFrame) -> DataFrame:
     """The hashes of the keys that would overfill a task, with the number of tasks each one needs.
 
     Each has more than one task's share of the rows, so there are fewer of them than tasks.
     """
-    *keys, count = key_counts.columns
-    tasks = int(key_counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    all_rows = key_counts.agg(F.sum(count)).scalar()
-    salts = F.ceil(F.try_divide(F.col(count) * tasks, all_rows)).cast("int")
-    return key_counts.select(F.xxhash64(*keys).alias(_KEY_HASH), salts.alias(_SALTS)).where(F.col(_SALTS) > 1)
+    *keys, count = map(quoted, key_counts.columns)
+    spark = key_counts.sparkSession
+    salts = F.ceil(F.try_divide(F.col(count) * shuffle_tasks(spark), key_counts.agg(F.sum(count)).scalar()))
+    hot = key_counts.select(_key_hash(keys), salts.alias(_SALTS)).where(F.col(_SALTS) > 1)
+    return small_frame(spark, dict(hot.collect()).items(), f"{_KEY_HASH} bigint, {_SALTS} int")
 
 
 def _with_salts(df: DataFrame, keys: Sequence[str], hot: DataFrame) -> DataFrame:
-    per_hash = hot.groupBy(_KEY_HASH).agg(F.max(_SALTS).alias(_SALTS))
-    marked = df.join(F.broadcast(per_hash), F.xxhash64(*keys) == F.col(_KEY_HASH), "left")
+    marked = df.join(F.broadcast(hot), _key_hash(keys) == F.col(_KEY_HASH), "left")
     return marked.drop(_KEY_HASH).withColumn(_SALTS, F.coalesce(_SALTS, F.lit(1)))
 
 
@@ -139,10 +156,9 @@ def attach_group_stats(df: DataFrame, keys: Sequence[str], measures: Mapping[str
 
     A window over the keys would put a hot group into one task. This aggregates first and joins back.
     """
-    stats = materialize(roll_up(df, keys, {**measures, _KEY_ROWS: row_count()}))
-    keyless = reduce(operator.or_, [F.col(key).isNull() for key in keys])
-    joined = Lookup.of(stats.drop(_KEY_ROWS), keys).join(df.where(~keyless), key_counts=stats.select(*keys, _KEY_ROWS))
-    return joined.unionByName(df.where(keyless), allowMissingColumns=True)
+    stats = materialize(df.groupBy(*keys).agg(*named({**measures, _KEY_ROWS: row_count()})))
+    lookup = Lookup.of(with_keys(stats, keys).drop(_KEY_ROWS), keys)
+    return lookup.join(df, key_counts=stats.select(*keys, _KEY_ROWS))
 
 
 def attach_group_count(df: DataFrame, key: str, col: str, out: str) -> DataFrame:

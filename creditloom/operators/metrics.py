@@ -16,7 +16,7 @@ from creditloom.functions.aggregates import row_count
 from creditloom.functions.names import named
 from creditloom.functions.scalars import array_literal, whole_quotient
 from creditloom.operators.folds import FOLD
-from creditloom.operators.ordering import GROUP_ROWS, POSITION, SLICE, scan_in_order, scan_slices, slice_in_order
+from creditloom.operators.ordering import GROUP_ROWS, POSITION, SLICE, Slices, scan_in_order
 
 POOLED = 0
 
@@ -35,14 +35,14 @@ def class_counts(df: DataFrame, label: str, score: str, by: Sequence[str]) -> Da
     )
 
 
-def _scored_counts(df: DataFrame, label: str, score: str, by: Sequence[str]) -> DataFrame:
-    return class_counts(df.where(F.isnotnull(score)), label, score, by)
-
-
 def _thresholds(ascending: bool) -> Column:
     return F.asc("threshold") if ascending else F.desc("threshold")
 
 
+def _ordered_counts(df: DataFrame, label: str, score: str, by: Sequence[str], ascending: bool) -> Slices:
+    return Slices.in_order(class_counts(df.where(F.isnotnull(score)), label, score, by), by, [_thresholds(ascending)])
+
+
 def _has_both_classes() -> Column:
     return (F.col("positives_total") > 0) & (F.col("negatives_total") > 0)
 
@@ -116,11 +116,11 @@ def roc_curve(
     one, since it lies on a straight line.
     """
     # Walking the curve backwards makes each point's next step the previous row.
-    sliced = slice_in_order(_scored_counts(df, label, score, by), by, [_thresholds(ascending=not low_is_positive)])
-    steps = scan_slices(sliced, by, sums=_CLASSES, previous=_CLASSES).where(_has_both_classes())
+    slices = _ordered_counts(df, label, score, by, ascending=not low_is_positive)
+    steps = slices.scan(sums=_CLASSES, previous=_CLASSES).where(_has_both_classes())
     if drop_intermediate:
         same_step = F.equal_null("positives", "positives_previous") & F.equal_null("negatives", "negatives_previous")
-        steps = scan_slices(steps.where(~same_step | (F.col(POSITION) == F.col(GROUP_ROWS))), by)
+        steps = slices.with_rows(steps.where(~same_step | (F.col(POSITION) == F.col(GROUP_ROWS)))).scan()
 
     def flagged_share(name: str) -> Column:
         return (F.col(f"{name}_total") - F.col(f"{name}_so_far") + F.col(name)) / F.col(f"{name}_total")
@@ -130,11 +130,6 @@ def roc_curve(
     return _with_origin(curve, by)
 
 
-def _flagged_counts(df: DataFrame, label: str, score: str, by: Sequence[str], low_is_positive: bool) -> DataFrame:
-    sliced = slice_in_order(_scored_counts(df, label, score, by), by, [_thresholds(ascending=low_is_positive)])
-    return scan_slices(sliced, by, sums=_CLASSES)
-
-
 def best_threshold(
     df: DataFrame, label: str, score: str, by: Sequence[str] = (), low_is_positive: bool = False
 ) -> DataFrame:
@@ -146,7 +141,7 @@ def best_threshold(
     cut = {"threshold": "threshold", "tp": tp, "fp": fp, "fn": positives - tp, "tn": negatives - fp}
     rates = {"tpr": tp / positives, "fpr": fp / negatives}
     best = F.max_by(F.struct(*named({**cut, **rates})), F.struct(separation, -F.col(POSITION)))
-    flagged = _flagged_counts(df, label, score, by, low_is_positive).where(_has_both_classes())
+    flagged = _ordered_counts(df, label, score, by, low_is_positive).scan(sums=_CLASSES).where(_has_both_classes())
     return flagged.groupBy(*by).agg(best.alias("best")).where(F.isnotnull("best")).select(*by, "best.*")
 
 
@@ -159,8 +154,9 @@ def precision_recall(
     """
     tp, positives = F.col("positives_so_far"), F.col("positives_total")
     precision = tp / (tp + F.col("negatives_so_far"))
-    flagged = _flagged_counts(df, label, score, by, low_is_positive).where(positives > 0)
-    weighted = scan_slices(flagged.withColumn("gain", precision * F.col("positives")), by, sums=["gain"])
+    slices = _ordered_counts(df, label, score, by, ascending=low_is_positive)
+    flagged = slices.scan(sums=_CLASSES).where(positives > 0)
+    weighted = slices.with_rows(flagged.withColumn("gain", precision * F.col("positives"))).scan(sums=["gain"])
     return weighted.select(
         *by,
         F.col(POSITION).alias("point"),
@@ -186,13 +182,6 @@ def gains_table(df: DataFrame, label: str, score: str, key: str, by: Sequence[st
     return banded.withColumns({"positive_rate": F.col("positives") / F.col("row_count"), "captured_share": captured})
 
 
-def ks_distance(df: DataFrame, label: str, value: str, by: Sequence[str]) -> DataFrame:
-    """The greatest gap between the two classes' distributions of a value; null if a class has none."""
-    shares = [F.try_divide(f"{name}_so_far", f"{name}_total") for name in _CLASSES]
-    flagged = _flagged_counts(df, label, value, by, low_is_positive=True)
-    return flagged.groupBy(*by).agg(F.max(F.abs(shares[0] - shares[1])).alias("ks_distance"))
-
-
 def approx_roc_curve(
     df: DataFrame, label: str, score: str, by: Sequence[str], low_is_positive: bool = False, steps: int = 500
 ) -> DataFrame:

@@ -8,6 +8,7 @@ one slice to the next.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -23,69 +24,86 @@ GROUP_ROWS = "group_rows"
 _ROW = "_row"
 
 
-def slice_in_order(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
-    """Sort by group and order, and add the ``SLICE`` and ``SEQUENCE`` columns for ``scan_slices``.
+@dataclass(frozen=True)
+class Slices:
+    """Rows of groups, in the order of their ``SEQUENCE`` column, along which their ``SLICE`` never falls.
 
-    Spark samples the slice borders anew on every evaluation, so the result is stored once.
+    Each group's rows follow one another. A null key is a group like any other.
     """
-    ordering = [*keys, *order_by]
-    ordered = df.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
-    return materialize(ordered.withColumns({SLICE: F.spark_partition_id(), SEQUENCE: F.monotonically_increasing_id()}))
 
-
-def scan_slices(
-    sliced: DataFrame, keys: Sequence[str], sums: Sequence[str] = (), previous: Sequence[str] = ()
-) -> DataFrame:
-    """Walk through each group in the order of ``SEQUENCE``, along which ``SLICE`` must never fall.
-
-    Adds ``position``, from 1, and ``group_rows``. Each column ``c`` of ``sums``, which may hold no
-    null, gives ``c_so_far``, this row included, and ``c_total``. Each column ``c`` of ``previous``
-    gives ``c_previous``. A null key is a group like any other.
-    """
-    sums = [_ROW, *sums]
-    rows = sliced.drop(POSITION, GROUP_ROWS).withColumn(_ROW, F.lit(1))
-    carries = _carries(rows, keys, sums, previous)
-
-    piece = Window.partitionBy(SLICE, *keys).orderBy(SEQUENCE)
-    so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    added: dict[str, Column] = {}
-    for name in sums:
-        running, overall = (POSITION, GROUP_ROWS) if name == _ROW else (f"{name}_so_far", f"{name}_total")
-        added[running] = F.sum(name).over(so_far) + F.coalesce(f"_before_{name}", F.lit(0))
-        added[overall] = F.coalesce(f"_whole_{name}", F.sum(name).over(whole))
-    for name in previous:
-        opens_piece = F.row_number().over(piece) == 1
-        added[f"{name}_previous"] = F.when(opens_piece, F.col(f"_last_{name}")).otherwise(F.lag(name).over(piece))
-
-    same_piece = [F.equal_null(key, f"_of_{key}") for key in (SLICE, *keys)]
-    return rows.join(F.broadcast(carries), same_piece, "left").withColumns(added).drop(_ROW, *carries.columns)
-
-
-def _carries(rows: DataFrame, keys: Sequence[str], sums: Sequence[str], previous: Sequence[str]) -> DataFrame:
-    """What a group's piece in one slice must know of its pieces in other slices.
-
-    Only a slice's first and last group can reach beyond it, so there are at most two rows per slice.
-    """
-    pieces = rows.groupBy(SLICE, *keys).agg(
-        F.min(SEQUENCE).alias(SEQUENCE),
-        *named({f"_sum_{name}": F.sum(name) for name in sums}),
-        *named({f"_end_{name}": F.max_by(name, SEQUENCE) for name in previous}),
-    )
-    if keys:
-        summary = F.struct(*[name for name in pieces.columns if name not in (SLICE, SEQUENCE)])
-        outermost = F.array_distinct(F.array(F.min_by(summary, SEQUENCE), F.max_by(summary, SEQUENCE)))
-        pieces = pieces.groupBy(SLICE).agg(outermost.alias("pieces")).select(SLICE, F.inline("pieces"))
-
-    group = Window.partitionBy(*keys).orderBy(SLICE)
-    earlier = group.rowsBetween(Window.unboundedPreceding, -1)
-    whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return pieces.select(
-        *named({f"_of_{key}": key for key in (SLICE, *keys)}),
-        *named({f"_before_{name}": F.sum(f"_sum_{name}").over(earlier) for name in sums}),
-        *named({f"_whole_{name}": F.sum(f"_sum_{name}").over(whole) for name in sums}),
-        *named({f"_last_{name}": F.lag(f"_end_{name}").over(group) for name in previous}),
-    )
+    rows: DataFrame
+    keys: Sequence[str]
+    several: bool = True
+
+    @classmethod
+    def in_order(cls, df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> Slices:
+        """Sort by group and order. Spark samples the borders anew on every evaluation, so the result is stored."""
+        ordering = [*keys, *order_by]
+        ordered = df.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
+        rows = materialize(ordered.withColumns({SLICE: F.spark_partition_id(), SEQUENCE: F.monotonically_increasing_id()}))
+        return cls(rows, keys, several=len(rows.inputFiles()) > 1)
+
+    def with_rows(self, rows: DataFrame) -> Slices:
+        """The same slicing for a filtered or widened version of the rows, to scan again without sorting again."""
+        return replace(self, rows=rows)
+
+    def scan(self, sums: Sequence[str] = (), previous: Sequence[str] = ()) -> DataFrame:
+        """Walk through each group, adding ``position``, from 1, and ``group_rows``.
+
+        Each column ``c`` of ``sums``, which may hold no null, gives ``c_so_far``, this row included,
+        and ``c_total``. Each column ``c`` of ``previous`` gives ``c_previous``.
+        """
+        sums = [_ROW, *sums]
+        rows = self.rows.drop(POSITION, GROUP_ROWS).withColumn(_ROW, F.lit(1))
+        piece = Window.partitionBy(SLICE, *self.keys).orderBy(SEQUENCE)
+        so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        scanned = rows.withColumns(
+            {
+                **{f"{name}_so_far": F.sum(name).over(so_far) for name in sums},
+                **{f"{name}_total": F.sum(name).over(whole) for name in sums},
+                **{f"{name}_previous": F.lag(name).over(piece) for name in previous},
+            }
+        )
+        if self.several:
+            scanned = self._carry_over(scanned, self._carries(rows, sums, previous), sums, previous)
+        return scanned.withColumnsRenamed({f"{_ROW}_so_far": POSITION, f"{_ROW}_total": GROUP_ROWS}).drop(_ROW)
+
+    def _carries(self, rows: DataFrame, sums: Sequence[str], previous: Sequence[str]) -> DataFrame:
+        """What a group's piece in one slice must know of its pieces in other slices.
+
+        Only a slice's first and last group can reach beyond it, so there are at most two rows per slice.
+        """
+        pieces = rows.groupBy(SLICE, *self.keys).agg(
+            F.min(SEQUENCE).alias(SEQUENCE),
+            *named({f"_sum_{name}": F.sum(name) for name in sums}),
+            *named({f"_end_{name}": F.max_by(name, SEQUENCE) for name in previous}),
+        )
+        if self.keys:
+            summary = F.struct(*[name for name in pieces.columns if name not in (SLICE, SEQUENCE)])
+            outermost = F.array_distinct(F.array(F.min_by(summary, SEQUENCE), F.max_by(summary, SEQUENCE)))
+            pieces = pieces.groupBy(SLICE).agg(outermost.alias("pieces")).select(SLICE, F.inline("pieces"))
+
+        group = Window.partitionBy(*self.keys).orderBy(SLICE)
+        earlier = group.rowsBetween(Window.unboundedPreceding, -1)
+        whole = group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return pieces.select(
+            *named({f"_of_{key}": key for key in (SLICE, *self.keys)}),
+            *named({f"_before_{name}": F.sum(f"_sum_{name}").over(earlier) for name in sums}),
+            *named({f"_whole_{name}": F.sum(f"_sum_{name}").over(whole) for name in sums}),
+            *named({f"_last_{name}": F.lag(f"_end_{name}").over(group) for name in previous}),
+        )
+
+    def _carry_over(self, scanned: DataFrame, carries: DataFrame, sums: Sequence[str], previous: Sequence[str]) -> DataFrame:
+        same_piece = [F.equal_null(key, f"_of_{key}") for key in (SLICE, *self.keys)]
+        opens_piece = F.col(f"{_ROW}_so_far") == 1
+        carried = {}
+        for name in sums:
+            carried[f"{name}_so_far"] = F.col(f"{name}_so_far") + F.coalesce(f"_before_{name}", F.lit(0))
+            carried[f"{name}_total"] = F.coalesce(f"_whole_{name}", f"{name}_total")
+        for name in previous:
+            carried[f"{name}_previous"] = F.when(opens_piece, F.col(f"_last_{name}")).otherwise(F.col(f"{name}_previous"))
+        return scanned.join(F.broadcast(carries), same_piece, "left").withColumns(carried).drop(*carries.columns)
 
 
 def scan_in_order(
@@ -95,8 +113,8 @@ def scan_in_order(
     sums: Sequence[str] = (),
     previous: Sequence[str] = (),
 ) -> DataFrame:
-    """Add the columns of ``scan_slices``. ``order_by`` should leave no ties within a group."""
-    return scan_slices(slice_in_order(df, keys, order_by), keys, sums, previous).drop(SLICE, SEQUENCE)
+    """Add the columns of ``Slices.scan``. ``order_by`` should leave no ties within a group."""
+    return Slices.in_order(df, keys, order_by).scan(sums, previous).drop(SLICE, SEQUENCE)
 
 
 def sort_in_group(df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> DataFrame:
@@ -108,9 +126,10 @@ def lag_diff(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], value: Column, out: str, first: float = 0
 ) -> DataFrame:
     """Add ``position``, and the rise of a value since the row before; ``first`` if either is missing."""
-    scanned = scan_in_order(df.withColumn("_value", value), keys, order_by, previous=["_value"])
+    slices = Slices.in_order(df, keys, order_by)
+    scanned = slices.with_rows(slices.rows.withColumn("_value", value)).scan(previous=["_value"])
     rise = F.coalesce(F.col("_value") - F.col("_value_previous"), F.lit(first))
-    return scanned.withColumn(out, rise).drop("_value", "_value_previous", GROUP_ROWS)
+    return scanned.withColumn(out, rise).drop(SLICE, SEQUENCE, GROUP_ROWS, "_value", "_value_previous")
 
 
 def top_k(df: DataFrame, order_by: Sequence[ColumnOrName], k: int) -> DataFrame:

@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.aggregates import row_count
-from creditloom.functions.names import quoted
+from creditloom.functions.names import named, quoted
 from creditloom.functions.scalars import array_literal, bin_start
 from creditloom.operators.aggregates import roll_up, with_keys
-from creditloom.operators.columns import columns_of_type, project, records
+from creditloom.operators.columns import columns_of_type, numbers_to_long, project, records, union_tagged
+from creditloom.operators.ordering import scan_in_order
 from creditloom.sources.workspace import small_frame
 
 # A sketched quantile lies within one part in this many of its true rank.
 SKETCH_ACCURACY = 10_000
 
-_NUMBER_PROFILE = """struct(
-    count({0}) AS known_count, count_if(abs(double({0})) = double('inf')) AS infinite_count,
-    double(min({0})) AS min_value, double(max({0})) AS max_value, coalesce(sum(double({0})), 0) AS total)"""
-_TEXT_PROFILE = """struct(
-    count({0}) AS known_count, 0L AS infinite_count,
-    double(NULL) AS min_value, double(NULL) AS max_value, coalesce(double(sum(length({0}))), 0) AS total)"""
+_PROFILE = """struct(
+    count(1) AS row_count, count({0}) AS known_count, count_if(abs({0}) = double('inf')) AS infinite_count,
+    min({0}) AS min_value, max({0}) AS max_value, sum({0}) AS total)"""
+
+# Spark generates code for up to 100 aggregates at once, which is the profile of this many columns.
+_COLUMNS_PER_AGGREGATION = 19
 
 
 def overall(df: DataFrame, aggregate: Column) -> Column:
@@ -79,26 +80,41 @@ def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return names.join(measured, "pair", "left").drop("pair").fillna(0, ["pair_count"])
 
 
+def compare_distributions(first: DataFrame, second: DataFrame, cols: Sequence[str], names: tuple[str, str]) -> DataFrame:
+    """For each numeric column, each table's missing share and mean, and the two tables' ``ks_distance``.
+
+    That is the greatest gap between their cumulative distributions. Everything comes from one count
+    of the rows per distinct value.
+    """
+    tables = {name: project(table, cols) for name, table in zip(names, (first, second))}
+    cells = numbers_to_long(union_tagged(tables, "_table"), ["_table"], cols)
+    counts = cells.groupBy("column_name", "value").agg(*named({name: F.count_if(F.col("_table") == name) for name in names}))
+    known = {f"{name}_known": F.when(F.isnotnull("value"), F.col(name)).otherwise(0) for name in names}
+    scanned = scan_in_order(counts.withColumns(known), ["column_name"], ["value"], sums=list(known))
+    shares = [F.try_divide(f"{name}_so_far", f"{name}_total") for name in known]
+    measures = {
+        **{f"{name}_missing_share": F.try_divide(F.sum(name) - F.sum(f"{name}_known"), F.sum(name)) for name in names},
+        **{f"{name}_mean": F.try_divide(F.sum(F.col("value") * F.col(name)), F.sum(f"{name}_known")) for name in names},
+        "ks_distance": F.max(F.abs(shares[0] - shares[1])),
+    }
+    listed = small_frame(first.sparkSession, zip(cols), "column_name string")
+    return listed.join(roll_up(scanned, ["column_name"], measures), "column_name", "left")
+
+
 def approx_percentiles(df: DataFrame, cols: Sequence[str], percentiles: Sequence[int]) -> DataFrame:
     """An ``estimate`` per column and ``percentile`` from one scan, with the exact ``known_count``."""
     fractions = array_literal([percentile / 100 for percentile in percentiles], "double")
-    sketches = {
-        name: {
+    sketches = [
+        {
+            "column_name": F.lit(name),
             "known_count": F.count(quoted(name)),
             "estimates": F.percentile_approx(quoted(name), fractions, SKETCH_ACCURACY).cast("array<double>"),
         }
         for name in cols
-    }
-    labelled = F.arrays_zip(array_literal(percentiles, "int").alias("percentile"), F.col("estimates").alias("estimate"))
-    rows = per_column(df, sketches).withColumn("estimates", F.coalesce("estimates", F.array()))
-    return rows.select("column_name", "known_count", F.inline(labelled)).select(
-        "column_name", "percentile", "known_count", "estimate"
-    )
-
-
-def per_column(df: DataFrame, measures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
-    """Compute the same named aggregates for several columns in one scan; one row per ``column_name``."""
-    return df.select(records([{"column_name": F.lit(name), **each} for name, each in measures.items()]))
+    ]
+    wanted = F.posexplode(array_literal(percentiles, "int")).alias("slot", "percentile")
+    rows = df.select(records(sketches)).select("*", wanted)
+    return rows.select("column_name", "percentile", "known_count", F.get("estimates", "slot").alias("estimate"))
 
 
 def column_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
@@ -109,18 +125,25 @@ def column_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
     """
     described = project(df, cols)
     numeric = set(columns_of_type(described, "numeric"))
-    slots = [f"_{position}" for position in range(1, len(described.columns) + 1)]
-    measured = ", ".join(
-        (_NUMBER_PROFILE if name in numeric else _TEXT_PROFILE).format(slot) for slot, name in zip(slots, described.columns)
-    )
-    profiles = described.toDF(*slots).selectExpr("count(1) AS row_count", f"array({measured}) AS profiles")
-    names, kinds = (array_literal(values, "string") for values in zip(*described.dtypes))
-    return profiles.select("row_count", F.posexplode("profiles")).select(
-        F.get(names, "pos").alias("column_name"),
-        (F.col("pos") + 1).alias("position"),
-        F.get(kinds, "pos").alias("data_type"),
-        "row_count",
-        F.lit(len(slots)).alias("column_count"),
-        (F.col("row_count") - F.col("col.known_count")).alias("missing_count"),
-        *[f"col.{name}" for name in ("infinite_count", "min_value", "max_value", "total")],
+    layout = [(slot, name, kind, name in numeric) for slot, (name, kind) in enumerate(described.dtypes)]
+    numbered = described.toDF(*[f"_{slot}" for slot, *_ in layout])
+    sizes = [f"double(_{slot})" if is_numeric else f"double(length(_{slot}))" for slot, *_, is_numeric in layout]
+    if len(sizes) <= _COLUMNS_PER_AGGREGATION:
+        measured = numbered.selectExpr(f"posexplode(array({', '.join(map(_PROFILE.format, sizes))})) AS (slot, profile)")
+    else:
+        cells = numbered.selectExpr(f"posexplode(array({', '.join(sizes)})) AS (slot, size)")
+        measured = cells.groupBy("slot").agg(F.expr(_PROFILE.format("size")).alias("profile"))
+
+    columns = small_frame(df.sparkSession, layout, "slot int, column_name string, data_type string, is_numeric boolean")
+    return columns.join(measured.select("slot", "profile.*"), "slot", "left").selectExpr(
+        "column_name",
+        "slot + 1 AS position",
+        "data_type",
+        "coalesce(row_count, 0) AS row_count",
+        f"{len(layout)} AS column_count",
+        "coalesce(row_count - known_count, 0) AS missing_count",
+        "coalesce(infinite_count, 0) AS infinite_count",
+        "if(is_numeric, min_value, NULL) AS min_value",
+        "if(is_numeric, max_value, NULL) AS max_value",
+        "coalesce(total, 0) AS total",
     )

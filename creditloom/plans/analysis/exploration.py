@@ -10,19 +10,18 @@ from creditloom.functions.aggregates import row_count, total
 from creditloom.functions.names import named
 from creditloom.functions.scalars import whole_quotient
 from creditloom.operators.aggregates import roll_up, with_keys
-from creditloom.operators.columns import columns_named, columns_of_type, numbers_to_long, to_long, union_tagged
+from creditloom.operators.columns import columns_named, columns_of_type, to_long, union_tagged
 from creditloom.operators.integrity import key_counts
-from creditloom.operators.metrics import ks_distance
 from creditloom.operators.summaries import (
     approx_percentiles,
     category_frequency,
-    column_profile,
+    compare_distributions,
     correlations,
     histogram,
     overall,
     top_groups,
 )
-from creditloom.sources.schemas import APPLICANT, APPLICANT_HISTORIES, EXTERNAL_SCORES, SPLIT, TARGET, TEST, TRAIN
+from creditloom.sources.schemas import APPLICANT, APPLICANT_HISTORIES, EXTERNAL_SCORES, TARGET, TEST, TRAIN
 from creditloom.sources.tables import SourceTables, read_table
 
 _MAIN_FIGURES = ("amt_annuity", "amt_credit", "amt_goods_price", "amt_income_total", "days_birth", *EXTERNAL_SCORES)
@@ -142,17 +141,4 @@ def train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every numeric column's gaps, mean and distribution between labelled and new applicants."""
     tables = SourceTables(spark, data_dir)
     cols = columns_of_type(tables["application_test"], "numeric", exclude=[APPLICANT])
-
-    def profile(split: str) -> DataFrame:
-        return column_profile(tables[f"application_{split}"], cols).select(
-            "column_name",
-            F.try_divide("missing_count", "row_count").alias(f"{split}_missing_share"),
-            F.try_divide("total", F.col("row_count") - F.col("missing_count")).alias(f"{split}_mean"),
-        )
-
-    marked = tables.applications().withColumn("is_new", (F.col(SPLIT) == TEST).cast("int"))
-    distances = ks_distance(numbers_to_long(marked, ["is_new"], cols), "is_new", "value", ["column_name"])
-    compared = profile(TEST).join(profile(TRAIN), "column_name", "left").join(distances, "column_name", "left")
-    return compared.select(
-        "column_name", "train_missing_share", "test_missing_share", "train_mean", "test_mean", "ks_distance"
-    )
+    return compare_distributions(tables["application_train"], tables["application_test"], cols, (TRAIN, TEST))

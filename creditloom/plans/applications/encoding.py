@@ -30,8 +30,9 @@ def label_encode(spark: SparkSession, data_dir: str) -> DataFrame:
 def imputation_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the exact medians that fill each split's gaps, and how many gaps each one fills."""
     tables = SourceTables(spark, data_dir)
-    grouped = blank_unseen(tables.applications(), tables["application_train"], FILL_GROUPS.values())
-    return learn_medians(grouped).drop("known_total")
+    applications = tables.applications()
+    grouped = blank_unseen(applications, tables["application_train"], FILL_GROUPS.values())
+    return learn_medians(grouped, applications.count()).drop("known_total")
 
 
 def approx_imputation_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,8 +23,9 @@ def _applications(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _filled(spark: SparkSession, data_dir: str, groups: Mapping[str, str]) -> DataFrame:
     tables = SourceTables(spark, data_dir)
-    grouped = blank_unseen(tables.applications(), tables["application_train"], groups.values())
-    return GapFiller(materialize(learn_medians(grouped, groups)), groups).fill(grouped)
+    applications = tables.applications()
+    grouped = blank_unseen(applications, tables["application_train"], groups.values())
+    return GapFiller(materialize(learn_medians(grouped, applications.count(), groups)), groups).fill(grouped)
 
 
 def _report(applications: DataFrame, features: Mapping[str, Column], shown: Sequence[str] = ()) -> DataFrame:

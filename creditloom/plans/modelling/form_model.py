@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from creditloom.features.application import with_form_features
 from creditloom.features.build import FeatureBuild
 from creditloom.model.cross_validation import CrossValidation
 from creditloom.model.examples import training_set
@@ -28,7 +27,7 @@ class _FormModel:
         self.run = CrossValidation(training_set(self.matrix("application_train"), labelled), settings)
 
     def matrix(self, table: str) -> DataFrame:
-        return with_form_features(self._preparation.apply(self._tables[table].drop(TARGET)))
+        return self._preparation.as_if_labelled(self._tables[table].drop(TARGET))
 
 
 def form_model_summary(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN) -> DataFrame:

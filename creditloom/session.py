@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+import re
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -11,21 +13,55 @@ from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
+WIDE_ROW_SETTINGS = {
+    # The JVM never compiles a longer method, and generated code for a wide row easily exceeds this size.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
+    # A write with few partition values keeps a file open for each instead of sorting its rows.
+    "spark.sql.maxConcurrentOutputFileWriters": "8",
+}
+
 
 def build_session(
-    name: str = "creditloom", master: str | None = None, settings: Mapping[str, str] | None = None
+    app_name: str = "creditloom", master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    conf = SparkConf().setAppName(name).setAll(list((settings or {}).items()))
+    conf = SparkConf().setAppName(app_name).setAll(list((settings or {}).items()))
     if master:
         conf.setMaster(master)
     conf.setIfMissing("spark.sql.session.timeZone", "UTC")
     conf.setIfMissing("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+    for name, value in WIDE_ROW_SETTINGS.items():
+        conf.setIfMissing(name, value)
     # Recording the Python call site of every expression dominates planning on wide tables.
     conf.setIfMissing("spark.python.sql.dataFrameDebugging.enabled", "false")
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The session's limit for a broadcast table in bytes; negative if broadcasting is turned off."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
+    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
+
+
+def shuffle_tasks(spark: SparkSession) -> int:
+    """The number of tasks that the session divides a shuffle between."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session hasn't chosen itself."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
     """Submit independent jobs side by side, so that one's stragglers leave no executor idle.
 

@@ -6,24 +6,21 @@ Every line is judged alone, so a file of any length spreads over all tasks.
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Mapping
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.functions.aggregates import row_count
-from creditloom.functions.csv_text import as_bigint, as_double, known_text, narrowest_type, split_record, unquote
+from creditloom.functions.csv_text import field_value, fits_layout, is_record, narrowest_type, split_record
 from creditloom.functions.names import named
+from creditloom.functions.scalars import row_sum
 from creditloom.sources.stored import VersionedFolder
 
 # A line gets the first of these verdicts that applies.
 VERDICTS = ("skipped", "bad_quoting", "extra_fields", "bad_number", "missing_id", "accepted")
 
-_NUMBER_PARSERS = {"bigint": as_bigint, "double": as_double}
-
 
 class LoadedLines(NamedTuple):
     """The two tables that a load stores."""
@@ -36,33 +33,26 @@ def _is_header_or_empty() -> Column:
     return (F.col("line_no") == 1) | (F.col("line_text") == "")
 
 
-def _with_fields(lines: DataFrame) -> DataFrame:
-    # A generator's output is computed once; a plain column would be parsed again by every later filter.
-    return lines.withColumn("fields", F.explode(F.array(split_record(F.col("line_text")))))
-
-
-def _field_texts(width: int) -> dict[str, Column]:
-    return {f"field_{index}": known_text(unquote(F.get("fields", index))) for index in range(width)}
-
-
 def judge_lines(lines: DataFrame, types: Mapping[str, str], id_column: str) -> DataFrame:
-    """Add each line's ``verdict`` and, as far as they can be read, its typed fields."""
-    texts = _field_texts(len(types))
-    values, bad_numbers = {}, []
-    for (name, kind), field in zip(types.items(), texts):
-        values[name] = text = F.col(field)
-        if kind != "string":
-            values[name] = _NUMBER_PARSERS[kind](text)
-            bad_numbers.append(text.isNotNull() & values[name].isNull())
+    """Add each line's ``verdict`` and, where it fits the layout, its typed fields."""
+    line = F.col("line_text")
+    fields = F.when(fits_layout(line, list(types.values())), split_record(line))
+    values = {name: field_value(F.get("_fields", index), kind) for index, (name, kind) in enumerate(types.items())}
+    parsed = lines.withColumn("_fields", fields).withColumns(values)
+
+    fields_given = F.array_size(F.array_remove("_fields", ""))
+    fields_read = row_sum([F.isnotnull(name).cast("int") for name in types], skip_nulls=False)
+    misfit = (
+        F.when(~is_record(line), "bad_quoting").when(~is_record(line, len(types)), "extra_fields").otherwise("bad_number")
+    )
     verdict = (
         F.when(_is_header_or_empty(), "skipped")
-        .when(F.col("fields").isNull(), "bad_quoting")
-        .when(F.size("fields") > len(types), "extra_fields")
-        .when(reduce(operator.or_, bad_numbers, F.lit(False)), "bad_number")
-        .when(values[id_column].isNull(), "missing_id")
+        .when(F.isnull("_fields"), misfit)
+        .when(fields_read < fields_given, "bad_number")
+        .when(F.isnull(id_column), "missing_id")
         .otherwise("accepted")
     )
-    return _with_fields(lines).withColumns(texts).select(*lines.columns, verdict.alias("verdict"), *named(values))
+    return parsed.withColumn("verdict", verdict).drop("_fields")
 
 
 def load_lines(lines: DataFrame, types: Mapping[str, str], id_column: str, path: str) -> LoadedLines:
@@ -94,8 +84,10 @@ def count_verdicts(lines: DataFrame, types: Mapping[str, str], id_column: str) -
 
 def infer_column_types(lines: DataFrame, width: int) -> DataFrame:
     """The narrowest type of each file's ``width`` columns, judged on all its well-formed records."""
-    records = _with_fields(lines.where(~_is_header_or_empty())).where(F.array_size("fields") <= width)
-    cells = records.select("file_name", F.posexplode(F.array(*_field_texts(width).values())).alias("index", "text"))
+    line = F.col("line_text")
+    padded = F.slice(F.concat(split_record(line), F.array_repeat(F.lit(""), width)), 1, width)
+    records = lines.where(~_is_header_or_empty() & is_record(line, width))
+    cells = records.select("file_name", F.posexplode(padded).alias("index", "text")).replace("", None, "text")
     return cells.groupBy("file_name", (F.col("index") + 1).alias("position")).agg(
         row_count().alias("records"),
         F.count_if(F.col("text").isNull()).alias("missing_count"),

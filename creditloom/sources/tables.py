@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.names import quoted
+from creditloom.operators.columns import as_text, columns_of_type
 from creditloom.session import run_together
 from creditloom.sources import files
 from creditloom.sources.csv_files import csv_scan
@@ -54,7 +55,12 @@ class SourceTables:
 
     def applications(self, splits: Sequence[str] = (TRAIN, TEST)) -> DataFrame:
         """The applications of the given splits in one table, with a ``split`` column and no label."""
-        parts = [self[f"application_{split}"].drop(TARGET).select(F.lit(split).alias(SPLIT), "*") for split in splits]
+        tables = {split: self[f"application_{split}"].drop(TARGET) for split in splits}
+        texts = {name for table in tables.values() for name in columns_of_type(table, "text")}
+        parts = [
+            as_text(table, texts.intersection(columns_of_type(table, "numeric"))).select(F.lit(split).alias(SPLIT), "*")
+            for split, table in tables.items()
+        ]
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
     def fingerprint(self, names: Iterable[str], settings: object = None) -> str:

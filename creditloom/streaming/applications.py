@@ -10,8 +10,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 
-from creditloom.features.application import with_form_features
-from creditloom.features.preparation import TrainedPreparation
+from creditloom.features.preparation import Preparation
 from creditloom.model.registry import SavedModels
 from creditloom.operators.joins import Lookup, star_join
 from creditloom.sources.schemas import APPLICANT
@@ -26,7 +25,7 @@ def _histories_of(batch: DataFrame, histories: Mapping[str, DataFrame]) -> dict[
 
 def prepare_applications(
     applications: DataFrame,
-    preparation: TrainedPreparation,
+    preparation: Preparation,
     histories: Mapping[str, DataFrame],
     folder: str,
     interval: str | None = None,
@@ -35,7 +34,7 @@ def prepare_applications(
 
     def prepare(batch: DataFrame) -> DataFrame:
         blocks = list(_histories_of(batch, histories).values())
-        return star_join(with_form_features(preparation.apply(batch)), blocks, APPLICANT)
+        return star_join(preparation.as_if_labelled(batch), blocks, APPLICANT)
 
     return append_once(applications, prepare, folder, interval)
 

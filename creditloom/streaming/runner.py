@@ -2,32 +2,31 @@
 
 from __future__ import annotations
 
-import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
+from creditloom.session import WIDE_ROW_SETTINGS, default_settings
+from creditloom.sources import files
 from creditloom.sources.schemas import COLUMN_TYPES
 from creditloom.sources.stored import AppendTable, KeyedTable
 from creditloom.sources.tables import standardize
 
-_starting = threading.Lock()
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
-def read_arrivals(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000, schema: StructType | None = None
-) -> DataFrame:
+def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The Parquet files that land in a folder, as a stream of a source table's rows.
 
-    ``schema`` is only needed for files with more columns than the table is known to have.
+    The schema is that of the files already there, extra columns included, or else the table's known one.
     """
-    known = ", ".join(f"{name} {kind}" for name, kind in COLUMN_TYPES[table].items())
-    reader = spark.readStream.schema(schema or known).option("maxFilesPerTrigger", files_per_batch)
-    return standardize(reader.parquet(folder))
+    if files.footprint(spark, folder).size:
+        schema = spark.read.parquet(folder).schema
+    else:
+        schema = ", ".join(f"{name} {kind}" for name, kind in COLUMN_TYPES[table].items())
+    return standardize(spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder))
 
 
 @dataclass(frozen=True)
@@ -43,29 +42,19 @@ class StreamJob:
         return self.table.read()
 
 
-@contextmanager
-def _state_defaults(spark: SparkSession) -> Iterator[None]:
-    """Settings for a stream to copy as it starts, where the session makes no choice of its own.
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Defaults for a stream to copy as it starts.
 
     No row may be dropped for being late, so state grows with the number of keys and belongs on disk.
     Its partitions are fixed for good and never coalesced, so their number should fit the cluster.
     """
-    defaults = {
-        "spark.sql.streaming.stateStore.providerClass": (
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-        ),
+    return {
+        **WIDE_ROW_SETTINGS,
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
     }
-    with _starting:
-        unset = [name for name in defaults if spark.conf.get(name, None) is None]
-        for name in unset:
-            spark.conf.set(name, defaults[name])
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
 
 
 def start(
@@ -78,7 +67,7 @@ def start(
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(store)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with _state_defaults(stream.sparkSession):
+    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
         return writer.option("checkpointLocation", f"{folder}/progress").start()
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import math
 from collections.abc import Iterable, Sequence
+from contextlib import redirect_stdout
 from datetime import datetime
 from pathlib import Path
 
@@ -69,3 +71,10 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
         expected = connection.execute(sql).fetchall()
     assert actual.dtypes == columns, f"{actual.dtypes} instead of {columns}"
     assert_rows(actual, expected)
+
+
+def physical_plan(df: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
