@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
@@ -18,9 +18,9 @@ from creditloom.features.snapshots import card_features, pos_cash_features
 from creditloom.features.vocabulary import CATEGORY_TABLES, Vocabulary, fetch_vocabulary, learn_vocabulary
 from creditloom.operators.columns import split_label
 from creditloom.operators.encoding import LabelEncoder
-from creditloom.session import WIDE_ROW_SETTINGS, default_settings, run_together
+from creditloom.session import WIDE_ROW_SETTINGS, default_settings, run_together, shuffle_tasks
 from creditloom.sources.schemas import APPLICANT, APPLICANT_HISTORIES, HISTORY_TABLES, SPLIT, TARGET, TEST, TRAIN
-from creditloom.sources.stored import StoredTable, VersionedFolder
+from creditloom.sources.stored import StoredTable
 from creditloom.sources.tables import SourceTables
 from creditloom.sources.workspace import output_path
 
@@ -33,17 +33,26 @@ _ROLL_UPS_WITH_SHARES = {
     "credit_card_balance": card_features,
 }
 
+# Spark sizes tasks by the applications' bytes, unaware that the joins make each row six times as wide.
+_MATRIX_ROWS_PER_TASK = 4000
+# With this many columns, zstd alone packs nearly as tightly as dictionaries do and writes a quarter faster.
+_MATRIX_FILE_OPTIONS = {"parquet.enable.dictionary": "false", "compression": "zstd"}
+
 
 @dataclass
 class FeatureStore:
-    """What a finished build has left in its folder."""
+    """What a build keeps in its folder."""
 
     spark: SparkSession
     folder: str
 
+    def stage(self, name: str) -> StoredTable:
+        """One of the ``STAGES``, or the ``vocabulary``, ``codes``, ``medians`` or ``labels``."""
+        return StoredTable(self.spark, f"{self.folder}/{name}")
+
     def table(self, name: str) -> DataFrame:
-        """The features of a history table, or the ``vocabulary``, ``codes``, ``medians`` or ``labels``."""
-        return StoredTable(self.spark, f"{self.folder}/{name}").read()
+        """The content of a finished stage."""
+        return self.stage(name).read()
 
     @cached_property
     def matrix(self) -> DataFrame:
@@ -55,13 +64,17 @@ class FeatureStore:
         """The labelled applicants' outcomes."""
         return self.table("labels")
 
+    def split(self, name: str) -> DataFrame:
+        """The matrix of one split; the other's files are not read."""
+        return self.matrix.where(F.col(SPLIT) == name).drop(SPLIT)
+
     def histories(self) -> dict[str, DataFrame]:
         """The per-applicant features of the five histories."""
         return {name: self.table(name) for name in APPLICANT_HISTORIES}
 
-    def split(self, name: str) -> DataFrame:
-        """The matrix of one split; the other's files are not read."""
-        return self.matrix.where(F.col(SPLIT) == name).drop(SPLIT)
+    def encoding_fingerprint(self) -> str:
+        """Equal for two builds only if their codes and share features mean the same."""
+        return self.stage("codes").current().tag + self.stage("vocabulary").current().tag
 
 
 class FeatureBuild:
@@ -77,52 +90,40 @@ class FeatureBuild:
     def __init__(self, tables: SourceTables, folder: str, known_vocabulary: DataFrame | None = None):
         self.spark = tables.spark
         self.tables = tables
-        self.folder = folder
+        self.store = FeatureStore(tables.spark, folder)
         self.reused: set[str] = set()
         self._earlier_vocabularies = [] if known_vocabulary is None else [known_vocabulary]
 
     def run(self, splits: Sequence[str] = (TRAIN, TEST)) -> FeatureStore:
         """Complete all stages. The histories and the applications are worked on side by side."""
+        jobs = [self.histories, partial(self._applications, splits), self._labels]
         with default_settings(self.spark, WIDE_ROW_SETTINGS):
-            histories, applications, _ = run_together(
-                self.spark, [self.histories, partial(self._applications, splits), self._labels]
-            )
-            self._matrix(applications, histories, splits)
-        return FeatureStore(self.spark, self.folder)
+            histories, (applications, rows), _ = run_together(self.spark, jobs)
+            columns = [features.columns for features in histories.values()]
+            fingerprint = self.tables.fingerprint([*_application_tables(splits), *HISTORY_TABLES], columns)
+            if not self._takes_over("matrix", fingerprint):
+                writer = assemble_matrix(applications, histories).write.options(**_MATRIX_FILE_OPTIONS)
+                with self.store.stage("matrix").new_version(fingerprint) as path:
+                    # A partitioned write of no rows would leave no file to hold the schema.
+                    writer.partitionBy([SPLIT] if rows else []).parquet(path)
+        return self.store
 
     def histories(self, names: Sequence[str] = APPLICANT_HISTORIES) -> dict[str, DataFrame]:
         """Complete the stages of some history tables and return their features."""
-        found = self._stage("vocabulary", CATEGORY_TABLES, partial(learn_vocabulary, self.tables))
+        found = self._complete("vocabulary", CATEGORY_TABLES, partial(learn_vocabulary, self.tables))
         vocabulary = fetch_vocabulary(*self._earlier_vocabularies, found)
         return dict(zip(names, run_together(self.spark, [partial(self._history, name, vocabulary) for name in names])))
 
     def preparation(self, splits: Sequence[str] = (TRAIN,)) -> Preparation:
         """Complete the stages of the labelled applications' codes and of the splits' medians."""
         train = self.tables["application_train"]
-        encoder = LabelEncoder(self._stage("codes", ["application_train"], partial(learn_codes, train)))
+        encoder = LabelEncoder(self._complete("codes", ["application_train"], partial(learn_codes, train)))
 
         def medians() -> DataFrame:
             needed = self.tables.applications(splits).select(SPLIT, *FILL_GROUPS, *sorted(set(FILL_GROUPS.values())))
             return learn_medians(encoder.encode(needed, exclude=[SPLIT]), needed.count())
 
-        return Preparation(encoder, GapFiller(self._stage("medians", _application_tables(splits), medians)))
-
-    def _applications(self, splits: Sequence[str]) -> DataFrame:
-        return self.preparation(splits).by_split(self.tables.applications(splits))
-
-    def _labels(self) -> DataFrame:
-        _, labels = split_label(self.tables["application_train"], APPLICANT, TARGET)
-        return self._stage("labels", ["application_train"], lambda: labels)
-
-    def _matrix(self, applications: DataFrame, histories: Mapping[str, DataFrame], splits: Sequence[str]) -> None:
-        stage = VersionedFolder(self.spark, f"{self.folder}/matrix")
-        columns = [features.columns for features in histories.values()]
-        fingerprint = self.tables.fingerprint([*_application_tables(splits), *HISTORY_TABLES], columns)
-        if stage.holds(fingerprint):
-            self.reused.add("matrix")
-            return
-        with stage.new_version(fingerprint) as path:
-            assemble_matrix(applications, histories).write.partitionBy(SPLIT).parquet(path)
+        return Preparation(encoder, GapFiller(self._complete("medians", _application_tables(splits), medians)))
 
     def _history(self, name: str, vocabulary: Vocabulary) -> DataFrame:
         categories = vocabulary.get(name)
@@ -135,17 +136,36 @@ class FeatureBuild:
             roll_up = instalment_features
         else:
             roll_up = partial(_ROLL_UPS_WITH_SHARES[name], categories=categories)
-        return self._stage(name, sources, lambda: roll_up(self.tables[name]), settings)
 
-    def _stage(
+        def sorted_by_key() -> DataFrame:
+            features = roll_up(self.tables[name])
+            return features.sortWithinPartitions(features.columns[0])
+
+        return self._complete(name, sources, sorted_by_key, settings)
+
+    def _applications(self, splits: Sequence[str]) -> tuple[DataFrame, int]:
+        applications = self.tables.applications(splits)
+        rows = applications.count()
+        tasks = min(1 + rows // _MATRIX_ROWS_PER_TASK, shuffle_tasks(self.spark))
+        return self.preparation(splits).by_split(applications, tasks), rows
+
+    def _labels(self) -> DataFrame:
+        _, labels = split_label(self.tables["application_train"], APPLICANT, TARGET)
+        return self._complete("labels", ["application_train"], lambda: labels)
+
+    def _complete(
         self, name: str, sources: Sequence[str], compute: Callable[[], DataFrame], settings: object = None
     ) -> DataFrame:
-        table = StoredTable(self.spark, f"{self.folder}/{name}")
         fingerprint = self.tables.fingerprint(sources, settings)
-        if table.holds(fingerprint):
+        if self._takes_over(name, fingerprint):
+            return self.store.table(name)
+        return self.store.stage(name).replace(compute(), fingerprint)
+
+    def _takes_over(self, name: str, fingerprint: str) -> bool:
+        finished = self.store.stage(name).holds(fingerprint)
+        if finished:
             self.reused.add(name)
-            return table.read()
-        return table.replace(compute(), fingerprint)
+        return finished
 
 
 def build_features(

@@ -39,7 +39,7 @@ def long_balance_features(balance: DataFrame) -> DataFrame:
     measures = _monthly_measures(balance)
     for status in find_categories(balance, ["status"])["status"]:
         measures[BALANCE_PREFIXES["status"] + status] = share_of(F.col("status") == status)
-    rows = [{"feature": F.lit(BALANCE_PREFIX + name), "value": value.cast("double")} for name, value in measures.items()]
+    rows = [{"feature": F.lit(BALANCE_PREFIX + name), "value": measures[name].cast("double")} for name in measures]
     return balance.groupBy(BUREAU_LOAN).agg(records(rows))
 
 

@@ -33,8 +33,11 @@ def assemble_matrix(applications: DataFrame, histories: Mapping[str, DataFrame])
     """
     blocks = [_with_origins(histories[source], source) for source in APPLICANT_HISTORIES]
     joined = star_join(applications, blocks, APPLICANT)
-    card_ratios = card_income_features().items()
-    return joined.select("*", *[value.alias(name, metadata=_origin("credit_card_balance", name)) for name, value in card_ratios])
+    card_ratios = [
+        value.alias(name, metadata=_origin("credit_card_balance", name))
+        for name, value in card_income_features().items()
+    ]
+    return joined.select("*", *card_ratios)
 
 
 def feature_names(matrix: DataFrame) -> list[str]:

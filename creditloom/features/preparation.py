@@ -97,12 +97,13 @@ class Preparation:
     encoder: LabelEncoder
     filler: GapFiller
 
-    def by_split(self, applications: DataFrame) -> DataFrame:
+    def by_split(self, applications: DataFrame, partitions: int | None = None) -> DataFrame:
         """Prepare applications that have a ``split``, each split with its own medians."""
         filled = self.filler.fill(self.encoder.encode(applications, exclude=[SPLIT]))
         # Joining the histories needs this shuffle anyway. Here it moves half the columns, and it keeps
         # the code generated on either side of it short enough to be compiled.
-        return with_form_features(filled.repartition(APPLICANT))
+        shuffled = filled.repartition(partitions, APPLICANT) if partitions else filled.repartition(APPLICANT)
+        return with_form_features(shuffled)
 
     def as_if_labelled(self, applications: DataFrame) -> DataFrame:
         """Prepare applications with the labelled applicants' medians, so each independently of the others."""

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from creditloom.features.vocabulary import CARD_PREFIXES, POS_CASH_PREFIXES, share_conditions
 from creditloom.functions.aggregates import nonzero_count, row_count, share_of, total
-from creditloom.functions.names import quoted
+from creditloom.functions.names import column, quoted
 from creditloom.functions.scalars import ratio, whole_units
 from creditloom.operators.aggregates import numeric_means, roll_up, two_level_agg
 from creditloom.operators.columns import columns_of_type, rename_columns
@@ -71,7 +71,7 @@ def card_features(snapshots: DataFrame, categories: Categories | None = None) ->
     """
     per_card, per_applicant = card_tallies(), card_conduct()
     for name in columns_of_type(snapshots, "numeric", exclude=[APPLICANT, OWN_LOAN]):
-        per_card[f"sum_{name}"] = F.sum(quoted(name))
+        per_card[f"sum_{name}"] = F.sum(column(name).cast("double"))
         per_card[f"known_{name}"] = F.count(quoted(name))
         per_applicant[name] = F.try_divide(F.sum(quoted(f"sum_{name}")), F.sum(quoted(f"known_{name}")))
     per_applicant["avg_dpd"] = per_applicant["sk_dpd"]
@@ -91,7 +91,7 @@ def recency_weighted_means(snapshots: DataFrame, cols: Sequence[str]) -> DataFra
     """The means of each applicant's past snapshots, a row from n months ago weighing 1/n."""
     weight = F.try_divide(F.lit(-1), "months_balance")
     means = {
-        name: F.try_divide(F.sum(F.col(quoted(name)) * weight), F.sum(F.when(F.isnotnull(quoted(name)), weight)))
+        name: F.try_divide(F.sum(column(name) * weight), F.sum(F.when(F.isnotnull(quoted(name)), weight)))
         for name in cols
     }
     return roll_up(snapshots.where(F.col("months_balance") < 0), [APPLICANT], {"row_count": row_count(), **means})

@@ -8,7 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.columns import columns_of_type, union_tagged
-from creditloom.operators.encoding import Categories, count_categories, fetch_categories, find_categories, indicator_name, indicators
+from creditloom.operators.encoding import (
+    Categories,
+    count_categories,
+    fetch_categories,
+    find_categories,
+    indicator_name,
+    indicators,
+)
 from creditloom.operators.ordering import POSITION, sort_in_group
 from creditloom.sources.schemas import APPLICANT, SPLIT, TARGET
 from creditloom.sources.tables import SourceTables
@@ -32,10 +39,10 @@ def previous_prefixes(previous: DataFrame) -> dict[str, str]:
 def learn_vocabulary(tables: SourceTables) -> DataFrame:
     """One row per ``table_name``, ``column_name`` and ``category``, with its ``indicator`` and ``row_count``."""
     previous = previous_prefixes(tables["previous_application"])
-    prefixes = dict(zip(CATEGORY_TABLES, (BALANCE_PREFIXES, BUREAU_PREFIXES, previous, POS_CASH_PREFIXES, CARD_PREFIXES)))
+    prefixes = (BALANCE_PREFIXES, BUREAU_PREFIXES, previous, POS_CASH_PREFIXES, CARD_PREFIXES)
     counted = {
         name: count_categories(tables[name], list(columns)).withColumn("indicator", indicator_name(columns))
-        for name, columns in prefixes.items()
+        for name, columns in zip(CATEGORY_TABLES, prefixes, strict=True)
     }
     return union_tagged(counted, "table_name")
 

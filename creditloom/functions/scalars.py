@@ -69,7 +69,7 @@ def row_mean(values: Sequence[ColumnOrName]) -> Column:
     return F.try_divide(row_sum(values, skip_nulls=True), known)
 
 
-def bin_start(value: ColumnOrName, width: int) -> Column:
+def bin_start(value: ColumnOrName, width: int | Column) -> Column:
     """The greatest multiple of ``width`` that is not above the value."""
     return F.floor(column(value) / width) * width
 

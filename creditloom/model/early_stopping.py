@@ -18,11 +18,12 @@ from creditloom.operators.metrics import auc_from_counts
 
 
 class RoundScore(NamedTuple):
-    """The AUCs of a model's first ``round_no`` trees. One is None if unmeasured or if a class is lacking."""
+    """How a model's first ``round_no`` trees do. An AUC is None if it is unmeasured or a class is lacking."""
 
     round_no: int
     train_auc: float | None
     valid_auc: float | None
+    valid_mean_score: float | None
 
 
 def best_iteration(trace: Sequence[RoundScore], patience: int) -> int:
@@ -74,8 +75,13 @@ def measure_traces(counts: Sequence[DataFrame], rounds: Sequence[int]) -> list[l
     curve = ["model", "round_no", "held_out"]
     merged = union_tagged(counts, "model").groupBy(*curve, "threshold")
     totals = merged.agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
-    auc = {tuple(row[:3]): row.auc for row in auc_from_counts(totals, curve).collect()}
-    return [
-        [RoundScore(at, auc.get((model, at, False)), auc.get((model, at, True))) for at in range(1, length + 1)]
-        for model, length in enumerate(rounds, start=1)
-    ]
+    score_total = (F.col("positives") + F.col("negatives")) / (1 + F.exp(-F.col("threshold")))
+    measured = auc_from_counts(totals.withColumn("score_total", score_total), curve, sums=["score_total"]).collect()
+    auc = {row[:3]: row.auc for row in measured}
+    mean_score = {row[:3]: row.score_total / (row.positives + row.negatives) for row in measured}
+
+    def score(model: int, round_no: int) -> RoundScore:
+        training, held_out = (model, round_no, False), (model, round_no, True)
+        return RoundScore(round_no, auc.get(training), auc.get(held_out), mean_score.get(held_out))
+
+    return [[score(model, at) for at in range(1, length + 1)] for model, length in enumerate(rounds, start=1)]

@@ -1,4 +1,4 @@
-"""The learner's input: each row's features as one array of finite numbers, with their names."""
+"""The learner's input: each row's features as one vector of finite numbers, with their names."""
 
 from __future__ import annotations
 
@@ -6,13 +6,13 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
+from pyspark.ml.feature import VectorSlicer
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.features.matrix import feature_names
 from creditloom.functions.aggregates import row_count
-from creditloom.functions.scalars import array_literal
 from creditloom.operators.columns import project
 from creditloom.operators.folds import assign_folds
 from creditloom.sources.schemas import APPLICANT, TARGET
@@ -33,7 +33,7 @@ _MAX_PARTITION_ROWS = 250_000
 
 @dataclass(frozen=True)
 class Examples:
-    """Rows with a ``features`` array, and the name of each of its slots."""
+    """Rows with a ``features`` vector, and the name of each of its slots."""
 
     rows: DataFrame
     features: tuple[str, ...]
@@ -42,15 +42,12 @@ class Examples:
         """Some of the rows."""
         return replace(self, rows=self.rows.where(condition))
 
-    def vector(self, features: Sequence[str]) -> Column:
-        """The named features as an MLlib vector, in the order asked for."""
+    def with_vector(self, features: Sequence[str], out: str) -> DataFrame:
+        """Add a vector of the named features, in the order asked for."""
         if tuple(features) == self.features:
-            return array_to_vector(F.col(FEATURES))
-        slot_of = {name: slot for slot, name in enumerate(self.features)}
-        if absent := [name for name in features if name not in slot_of]:
-            raise ValueError(f"The rows lack these features: {absent}")
-        slots = array_literal([slot_of[name] for name in features], "int")
-        return array_to_vector(F.transform(slots, lambda slot: F.get(FEATURES, slot)))
+            return self.rows.withColumn(out, F.col(FEATURES))
+        slots = [self.features.index(name) for name in features]
+        return VectorSlicer(inputCol=FEATURES, outputCol=out, indices=slots).transform(self.rows)
 
 
 @dataclass(frozen=True)
@@ -63,7 +60,7 @@ class TrainingSet(Examples):
 def model_matrix(
     matrix: DataFrame, features: Sequence[str] | None = None, keep: Sequence[str] = (APPLICANT,)
 ) -> Examples:
-    """Pack a matrix's features, picked by name, into an array. No row is dropped."""
+    """Pack a matrix's features, picked by name, into a vector. No row is dropped."""
     features = tuple(feature_names(matrix) if features is None else features)
     slots = [f"_{slot}" for slot in range(len(features))]
     values = ", ".join(
@@ -71,7 +68,7 @@ def model_matrix(
         for slot in slots
     )
     numbered = project(matrix, [*keep, *features]).toDF(*keep, *slots)
-    return Examples(numbered.selectExpr(*keep, f"array({values}) AS {FEATURES}"), features)
+    return Examples(numbered.select(*keep, array_to_vector(F.expr(f"array({values})")).alias(FEATURES)), features)
 
 
 def training_set(matrix: DataFrame, labels: DataFrame) -> TrainingSet:

@@ -24,8 +24,8 @@ from creditloom.sources.stored import VersionedFolder
 from creditloom.sources.workspace import small_frame
 
 _FOLDS_SCHEMA = (
-    "fold int, best_round int, features array<string>, "
-    "trace array<struct<round_no: int, train_auc: double, valid_auc: double>>"
+    "fold int, best_round int, offset double, features array<string>, "
+    "trace array<struct<round_no: int, train_auc: double, valid_auc: double, valid_mean_score: double>>"
 )
 
 
@@ -36,8 +36,8 @@ def save_models(models: Sequence[FoldModel], features: FeatureStore, path: str)
     """
     spark = features.spark
     folds = [
-        (model.fold, model.best_round, model.ensemble.features, [score._asdict() for score in model.trace])
-        for model in models
+        (each.fold, each.best_round, each.offset, each.ensemble.features, [score._asdict() for score in each.trace])
+        for each in models
     ]
     tables = {
         "folds": small_frame(spark, folds, _FOLDS_SCHEMA),
@@ -45,7 +45,7 @@ def save_models(models: Sequence[FoldModel], features: FeatureStore, path: str)
         "medians": features.table("medians").where(F.col(SPLIT) == TRAIN),
         "vocabulary": features.table("vocabulary"),
     }
-    with VersionedFolder(spark, path).new_version() as folder:
+    with VersionedFolder(spark, path).new_version(features.encoding_fingerprint()) as folder:
         writes = [partial(model.ensemble.model.save, f"{folder}/trees-{model.fold}") for model in models]
         writes += [partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()]
         run_together(spark, writes, at_once=len(writes))
@@ -78,7 +78,8 @@ class SavedModels:
 
         def load(fold: Row) -> FoldModel:
             ensemble = Ensemble(GBTClassificationModel.load(f"{self.folder}/trees-{fold.fold}"), tuple(fold.features))
-            return FoldModel(fold.fold, ensemble, fold.best_round, tuple(RoundScore(*score) for score in fold.trace))
+            trace = tuple(RoundScore(*score) for score in fold.trace)
+            return FoldModel(fold.fold, ensemble, fold.best_round, fold.offset, trace)
 
         folds = sorted(self.table("folds").collect(), key=lambda fold: fold.fold)
         return run_together(self.spark, [partial(load, fold) for fold in folds])

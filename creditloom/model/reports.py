@@ -19,7 +19,7 @@ TOP_FEATURES = 50
 
 def training_trace(spark: SparkSession, models: Sequence[FoldModel]) -> DataFrame:
     """The AUCs of every fold and round until training stopped, with the best round marked."""
-    rows = [(model.fold, *score, score.round_no == model.best_round) for model in models for score in model.trace]
+    rows = [(model.fold, *score[:3], score.round_no == model.best_round) for model in models for score in model.trace]
     return small_frame(spark, rows, "fold int, round_no int, train_auc double, valid_auc double, is_best boolean")
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -31,11 +32,16 @@ class Trial:
 
 @dataclass(frozen=True)
 class FoldModel:
-    """A trained model. It predicts with its trees up to the best round only."""
+    """A trained model. It predicts with its trees up to the best round only.
+
+    MLlib doesn't start boosting from the base rate, and needs hundreds of rounds to get there. The
+    ``offset`` to the log-odds makes up for what is left of that gap; it changes no ranking.
+    """
 
     fold: int
     ensemble: Ensemble
     best_round: int
+    offset: float
     trace: tuple[RoundScore, ...]
 
     @property
@@ -49,7 +55,7 @@ class FoldModel:
 
     def predict(self, examples: Examples, out: str = "score") -> DataFrame:
         """Add the default probability."""
-        return self.ensemble.with_probability(examples, self.best_round, out)
+        return self.ensemble.with_probability(examples, self.best_round, out, self.offset)
 
 
 def train(examples: TrainingSet, trials: Sequence[Trial]) -> list[FoldModel]:
@@ -69,7 +75,8 @@ def train(examples: TrainingSet, trials: Sequence[Trial]) -> list[FoldModel]:
             best_round = best_iteration(trace, trial.settings.patience)
             last_round = min(best_round + trial.settings.patience, trial.settings.max_rounds)
             if last_round <= len(trace):
-                finished[trial] = FoldModel(trial.fold, ensemble, best_round, tuple(trace[:last_round]))
+                offset = _offset(trace[best_round - 1].valid_mean_score, examples.positive_rate)
+                finished[trial] = FoldModel(trial.fold, ensemble, best_round, offset, tuple(trace[:last_round]))
                 _log_progress(finished[trial])
                 del pending[trial]
             else:
@@ -83,8 +90,14 @@ def fit_fold_models(examples: TrainingSet, settings: BoostingSettings) -> list[F
     return train(examples, [Trial(fold, examples.features, settings) for fold in FOLDS])
 
 
+def _offset(mean_score: float | None, base_rate: float) -> float:
+    if mean_score is None or not (0 < mean_score < 1 and 0 < base_rate < 1):
+        return 0.0
+    return math.log(base_rate / (1 - base_rate)) - math.log(mean_score / (1 - mean_score))
+
+
 def _log_progress(model: FoldModel) -> None:
     for score in model.trace:
         if score.train_auc is not None:
-            log.info("Fold %d, round %d: training AUC %s, held-out AUC %s", model.fold, *score)
+            log.info("Fold %d, round %d: training AUC %s, held-out AUC %s", model.fold, *score[:3])
     log.info("Fold %d is best at round %d: held-out AUC %s", model.fold, model.best_round, model.held_out_auc)

@@ -40,7 +40,7 @@ class Ensemble:
         """Grow ``rounds`` trees on all the examples."""
         estimator = settings.classifier(rounds, examples.positive_rate)
         estimator.setParams(featuresCol=_VECTOR, labelCol=LABEL, leafCol=LEAVES)
-        model = estimator.fit(examples.rows.select(LABEL, examples.vector(features).alias(_VECTOR)))
+        model = estimator.fit(examples.with_vector(features, _VECTOR))
         return cls(model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_unused"), features)
 
     @cached_property
@@ -63,12 +63,12 @@ class Ensemble:
 
     def with_leaves(self, examples: Examples) -> DataFrame:
         """Add ``leaves``: for each round, the number of the leaf that the row reaches."""
-        routed = self.model.transform(examples.rows.withColumn(_VECTOR, examples.vector(self.features)))
+        routed = self.model.transform(examples.with_vector(self.features, _VECTOR))
         return routed.select(*examples.rows.columns, vector_to_array(F.col(LEAVES)).cast("array<int>").alias(LEAVES))
 
-    def with_probability(self, examples: Examples, rounds: int, out: str) -> DataFrame:
-        """Add the probability of label 1 according to the first ``rounds`` trees. Nothing is shuffled."""
+    def with_probability(self, examples: Examples, rounds: int, out: str, offset: float = 0.0) -> DataFrame:
+        """Add the probability of label 1 from the first ``rounds`` trees and an ``offset`` to their log-odds."""
         values = array_literal(self.leaf_values[:rounds], "array<double>")
         steps = F.zip_with(values, F.slice(LEAVES, 1, rounds), lambda tree, leaf: F.get(tree, leaf))
         log_odds = F.aggregate(steps, F.lit(0.0), lambda so_far, step: so_far + step)
-        return self.with_leaves(examples).withColumn(out, 1 / (1 + F.exp(-log_odds))).drop(LEAVES)
+        return self.with_leaves(examples).withColumn(out, 1 / (1 + F.exp(-offset - log_odds))).drop(LEAVES)

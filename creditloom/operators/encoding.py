@@ -96,15 +96,24 @@ def category_shares(df: DataFrame, key: str, prefixes: Mapping[str, str], max_co
     rows = with_keys(df, [key])
     found = _first_categories(count_categories(rows, list(prefixes)).drop("row_count"), max_counters + 1)
     if len(found) <= max_counters:
-        counters = F.array(*[F.count_if(F.equal_null(quoted(name), F.lit(category))) for name, category in found])
-        counted = rows.groupBy(key).agg(row_count().alias("all_rows"), counters.cast("array<bigint>").alias("counters"))
-        counts = counted.select(key, "all_rows", F.posexplode("counters").alias("slot", "count")).where(F.col("count") > 0)
-        feature = F.get(array_literal([prefixes[name] + category for name, category in found], "string"), "slot")
+        counts = _count_in_counters(rows, key, prefixes, found)
     else:
-        counted = to_long(rows, [key], list(prefixes), value="category").groupBy(key, "column_name", "category").count()
-        counts = with_keys(attach_group_stats(counted, [key, "column_name"], {"all_rows": F.sum("count")}), ["category"])
-        feature = indicator_name(prefixes)
-    return counts.select(key, feature.alias("feature"), (F.col("count") / F.col("all_rows")).alias("share"))
+        counts = _count_in_rows(rows, key, prefixes)
+    return counts.select(key, "feature", (F.col("count") / F.col("all_rows")).alias("share"))
+
+
+def _count_in_counters(rows: DataFrame, key: str, prefixes: Mapping[str, str], found: Sequence[Row]) -> DataFrame:
+    counters = F.array(*[F.count_if(F.equal_null(quoted(name), F.lit(category))) for name, category in found])
+    features = array_literal([prefixes[name] + category for name, category in found], "string")
+    counted = rows.groupBy(key).agg(row_count().alias("all_rows"), counters.cast("array<bigint>").alias("counters"))
+    slots = counted.select(key, "all_rows", F.posexplode("counters").alias("slot", "count"))
+    return slots.where(F.col("count") > 0).withColumn("feature", F.get(features, "slot"))
+
+
+def _count_in_rows(rows: DataFrame, key: str, prefixes: Mapping[str, str]) -> DataFrame:
+    counted = to_long(rows, [key], list(prefixes), value="category").groupBy(key, "column_name", "category").count()
+    with_totals = attach_group_stats(counted, [key, "column_name"], {"all_rows": F.sum("count")})
+    return with_keys(with_totals, ["category"]).withColumn("feature", indicator_name(prefixes))
 
 
 def label_codes(train: DataFrame, cols: Sequence[str], order_by: str) -> DataFrame:
@@ -122,7 +131,7 @@ class LabelEncoder:
     """Replaces text by the codes in a stored result of ``label_codes``; null and unseen text give -1."""
 
     def __init__(self, codes: DataFrame):
-        self._lookups = ColumnLookups(codes.select("column_name", "category", F.col("code").alias("_code")), ["category"])
+        self._lookups = ColumnLookups(codes.drop("first_id").withColumnRenamed("code", "_code"), ["category"])
 
     def encode(self, df: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
         """Encode, in place, every column that holds text or did so when the codes were learned."""

@@ -21,10 +21,11 @@ def assign_folds(df: DataFrame, key: str, folds: int = FOLD_COUNT, seed: int = F
     Sizes differ by at most one, and the first folds are the larger ones. The shuffled order is that
     of a seeded hash, whose leading bits cut it into even slices without a look at the data.
     """
-    slice_bits = shuffle_tasks(df.sparkSession).bit_length() + 3
+    slice_bits = max(1, (shuffle_tasks(df.sparkSession) - 1).bit_length())
     draw = F.xxhash64(F.lit(seed).cast("bigint"), key)
-    sliced = df.withColumns({SLICE: F.shiftright(draw, 64 - slice_bits), SEQUENCE: F.struct(draw, key)})
-    dealt = Slices(sliced, keys=[]).scan().withColumn(FOLD, (F.pmod(F.col(POSITION) - 1, folds) + 1).cast("int"))
+    sliced = df.withColumns({SLICE: F.shiftright(draw, 64 - slice_bits).cast("int"), SEQUENCE: F.struct(draw, key)})
+    shuffled = Slices(sliced, keys=[], count=2**slice_bits).scan()
+    dealt = shuffled.withColumn(FOLD, (F.pmod(F.col(POSITION) - 1, folds) + 1).cast("int"))
     return project(dealt, [*df.columns, FOLD])
 
 

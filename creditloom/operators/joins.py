@@ -135,13 +135,14 @@ def _key_hash(keys: Sequence[str]) -> Column:
 
 
 def _hot_keys(key_counts: DataFrame) -> DataFrame:
-    """The hashes of the keys that would overfill a task, with the number of tasks each one needs.
+    """The hashes of the keys with more than a quarter of a task's share of the rows, and the salts each needs.
 
-    Each has more than one task's share of the rows, so there are fewer of them than tasks.
+    There can be no more than four such keys per task, whatever the data.
     """
     *keys, count = map(quoted, key_counts.columns)
     spark = key_counts.sparkSession
-    salts = F.ceil(F.try_divide(F.col(count) * shuffle_tasks(spark), key_counts.agg(F.sum(count)).scalar()))
+    rows_per_salt = key_counts.agg(F.sum(count)).scalar() / (4 * shuffle_tasks(spark))
+    salts = F.ceil(F.col(count) / rows_per_salt)
     hot = key_counts.select(_key_hash(keys), salts.alias(_SALTS)).where(F.col(_SALTS) > 1)
     return small_frame(spark, dict(hot.collect()).items(), f"{_KEY_HASH} bigint, {_SALTS} int")
 

@@ -16,7 +16,8 @@ from creditloom.functions.aggregates import row_count
 from creditloom.functions.names import named
 from creditloom.functions.scalars import array_literal, whole_quotient
 from creditloom.operators.folds import FOLD
-from creditloom.operators.ordering import GROUP_ROWS, POSITION, SLICE, Slices, scan_in_order
+from creditloom.operators.ordering import GROUP_ROWS, POSITION, SLICE, Slices, one_task_per_slice, scan_in_order
+from creditloom.session import shuffle_tasks
 
 POOLED = 0
 
@@ -47,26 +48,29 @@ def _has_both_classes() -> Column:
     return (F.col("positives_total") > 0) & (F.col("negatives_total") > 0)
 
 
-def _merge_in_order(parts: DataFrame, by: Sequence[str], order: Column) -> DataFrame:
+def _merge_in_order(parts: DataFrame, by: Sequence[str], order: Column, sums: Sequence[str]) -> DataFrame:
     """Merge consecutive score ranges: a range's positives outrank all negatives of earlier ranges."""
     earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     outranked = F.col("positives") * F.coalesce(F.sum("negatives").over(earlier), F.lit(0.0))
     merged = parts.withColumn("wins", F.col("wins") + outranked).groupBy(*by)
-    return merged.agg(*named({name: F.sum(name) for name in (*_CLASSES, "wins")}))
+    return merged.agg(*named({name: F.sum(name) for name in (*_CLASSES, "wins", *sums)}))
 
 
-def auc_from_counts(counts: DataFrame, by: Sequence[str], low_is_positive: bool = False) -> DataFrame:
-    """The result of ``roc_auc`` from that of ``class_counts``.
+def auc_from_counts(
+    counts: DataFrame, by: Sequence[str], low_is_positive: bool = False, sums: Sequence[str] = ()
+) -> DataFrame:
+    """The result of ``roc_auc`` from that of ``class_counts``, with the totals of any further columns ``sums``.
 
     Each slice shrinks to one row per group before the slices meet, and the slicing is read only
     once, so nothing has to be stored.
     """
     least_likely_first = _thresholds(ascending=not low_is_positive)
     sliced = counts.repartitionByRange(*by, least_likely_first).withColumn(SLICE, F.spark_partition_id())
-    tied = sliced.withColumn("wins", F.col("positives") * (F.col("negatives") / 2))
-    merged = _merge_in_order(_merge_in_order(tied, [SLICE, *by], least_likely_first), by, F.asc(SLICE))
+    placed = one_task_per_slice(sliced, shuffle_tasks(counts.sparkSession))
+    tied = placed.withColumn("wins", F.col("positives") * (F.col("negatives") / 2))
+    merged = _merge_in_order(_merge_in_order(tied, [SLICE, *by], least_likely_first, sums), by, F.asc(SLICE), sums)
     auc = F.try_divide("wins", F.col("positives").cast("double") * F.col("negatives"))
-    return merged.select(*by, *named({name: F.coalesce(name, F.lit(0)) for name in _CLASSES}), auc.alias("auc"))
+    return merged.select(*by, *named({name: F.coalesce(name, F.lit(0)) for name in _CLASSES}), auc.alias("auc"), *sums)
 
 
 def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), low_is_positive: bool = False) -> DataFrame:
@@ -120,7 +124,7 @@ def roc_curve(
     steps = slices.scan(sums=_CLASSES, previous=_CLASSES).where(_has_both_classes())
     if drop_intermediate:
         same_step = F.equal_null("positives", "positives_previous") & F.equal_null("negatives", "negatives_previous")
-        steps = slices.with_rows(steps.where(~same_step | (F.col(POSITION) == F.col(GROUP_ROWS)))).scan()
+        steps = slices.again(steps.where(~same_step | (F.col(POSITION) == F.col(GROUP_ROWS)))).scan()
 
     def flagged_share(name: str) -> Column:
         return (F.col(f"{name}_total") - F.col(f"{name}_so_far") + F.col(name)) / F.col(f"{name}_total")
@@ -156,7 +160,7 @@ def precision_recall(
     precision = tp / (tp + F.col("negatives_so_far"))
     slices = _ordered_counts(df, label, score, by, ascending=low_is_positive)
     flagged = slices.scan(sums=_CLASSES).where(positives > 0)
-    weighted = slices.with_rows(flagged.withColumn("gain", precision * F.col("positives"))).scan(sums=["gain"])
+    weighted = slices.again(flagged.withColumn("gain", precision * F.col("positives"))).scan(sums=["gain"])
     return weighted.select(
         *by,
         F.col(POSITION).alias("point"),
@@ -204,4 +208,5 @@ def approx_roc_curve(
     trapezoid = F.col("negatives") / steps * (F.col("tpr") - F.col("positives") / (2 * steps))
     totals = {f"{name}_total": F.sum(name).over(group) for name in _CLASSES}
     curve = points.withColumns({"auc": F.sum(trapezoid).over(group), "threshold": F.col("threshold") * sign, **totals})
-    return _with_origin(curve.where(_has_both_classes()), [*by, "auc"]).select(*by, "point", "threshold", "fpr", "tpr", "auc")
+    curve = _with_origin(curve.where(_has_both_classes()), [*by, "auc"])
+    return curve.select(*by, "point", "threshold", "fpr", "tpr", "auc")

@@ -24,28 +24,35 @@ GROUP_ROWS = "group_rows"
 _ROW = "_row"
 
 
+def one_task_per_slice(df: DataFrame, slices: int) -> DataFrame:
+    """Shuffle by ``SLICE`` itself. Its hash, which a window would use, gives some tasks several slices."""
+    return df.repartitionById(slices, F.col(SLICE))
+
+
 @dataclass(frozen=True)
 class Slices:
     """Rows of groups, in the order of their ``SEQUENCE`` column, along which their ``SLICE`` never falls.
 
-    Each group's rows follow one another. A null key is a group like any other.
+    There are ``count`` slices, and each group's rows follow one another. A null key is a group like any other.
     """
 
     rows: DataFrame
     keys: Sequence[str]
-    several: bool = True
+    count: int
+    placed: bool = False
 
     @classmethod
     def in_order(cls, df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName]) -> Slices:
         """Sort by group and order. Spark samples the borders anew on every evaluation, so the result is stored."""
         ordering = [*keys, *order_by]
         ordered = df.repartitionByRange(*ordering).sortWithinPartitions(*ordering)
-        rows = materialize(ordered.withColumns({SLICE: F.spark_partition_id(), SEQUENCE: F.monotonically_increasing_id()}))
-        return cls(rows, keys, several=len(rows.inputFiles()) > 1)
+        places = {SLICE: F.spark_partition_id(), SEQUENCE: F.monotonically_increasing_id()}
+        rows = materialize(ordered.withColumns(places))
+        return cls(rows, keys, count=max(1, len(rows.inputFiles())))
 
-    def with_rows(self, rows: DataFrame) -> Slices:
-        """The same slicing for a filtered or widened version of the rows, to scan again without sorting again."""
-        return replace(self, rows=rows)
+    def again(self, scanned: DataFrame) -> Slices:
+        """The slices of a filtered or widened result of ``scan``, whose rows need not be shuffled again."""
+        return replace(self, rows=scanned, placed=True)
 
     def scan(self, sums: Sequence[str] = (), previous: Sequence[str] = ()) -> DataFrame:
         """Walk through each group, adding ``position``, from 1, and ``group_rows``.
@@ -58,14 +65,14 @@ class Slices:
         piece = Window.partitionBy(SLICE, *self.keys).orderBy(SEQUENCE)
         so_far = piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         whole = piece.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        scanned = rows.withColumns(
+        scanned = (rows if self.placed else one_task_per_slice(rows, self.count)).withColumns(
             {
                 **{f"{name}_so_far": F.sum(name).over(so_far) for name in sums},
                 **{f"{name}_total": F.sum(name).over(whole) for name in sums},
                 **{f"{name}_previous": F.lag(name).over(piece) for name in previous},
             }
         )
-        if self.several:
+        if self.count > 1:
             scanned = self._carry_over(scanned, self._carries(rows, sums, previous), sums, previous)
         return scanned.withColumnsRenamed({f"{_ROW}_so_far": POSITION, f"{_ROW}_total": GROUP_ROWS}).drop(_ROW)
 
@@ -94,7 +101,9 @@ class Slices:
             *named({f"_last_{name}": F.lag(f"_end_{name}").over(group) for name in previous}),
         )
 
-    def _carry_over(self, scanned: DataFrame, carries: DataFrame, sums: Sequence[str], previous: Sequence[str]) -> DataFrame:
+    def _carry_over(
+        self, scanned: DataFrame, carries: DataFrame, sums: Sequence[str], previous: Sequence[str]
+    ) -> DataFrame:
         same_piece = [F.equal_null(key, f"_of_{key}") for key in (SLICE, *self.keys)]
         opens_piece = F.col(f"{_ROW}_so_far") == 1
         carried = {}
@@ -102,7 +111,8 @@ class Slices:
             carried[f"{name}_so_far"] = F.col(f"{name}_so_far") + F.coalesce(f"_before_{name}", F.lit(0))
             carried[f"{name}_total"] = F.coalesce(f"_whole_{name}", f"{name}_total")
         for name in previous:
-            carried[f"{name}_previous"] = F.when(opens_piece, F.col(f"_last_{name}")).otherwise(F.col(f"{name}_previous"))
+            within_piece = F.col(f"{name}_previous")
+            carried[f"{name}_previous"] = F.when(opens_piece, F.col(f"_last_{name}")).otherwise(within_piece)
         return scanned.join(F.broadcast(carries), same_piece, "left").withColumns(carried).drop(*carries.columns)
 
 
@@ -126,10 +136,9 @@ def lag_diff(
     df: DataFrame, keys: Sequence[str], order_by: Sequence[ColumnOrName], value: Column, out: str, first: float = 0
 ) -> DataFrame:
     """Add ``position``, and the rise of a value since the row before; ``first`` if either is missing."""
-    slices = Slices.in_order(df, keys, order_by)
-    scanned = slices.with_rows(slices.rows.withColumn("_value", value)).scan(previous=["_value"])
+    scanned = scan_in_order(df.withColumn("_value", value), keys, order_by, previous=["_value"])
     rise = F.coalesce(F.col("_value") - F.col("_value_previous"), F.lit(first))
-    return scanned.withColumn(out, rise).drop(SLICE, SEQUENCE, GROUP_ROWS, "_value", "_value_previous")
+    return scanned.withColumn(out, rise).drop(GROUP_ROWS, "_value", "_value_previous")
 
 
 def top_k(df: DataFrame, order_by: Sequence[ColumnOrName], k: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame, Window
@@ -51,16 +51,12 @@ def top_groups(df: DataFrame, within: str, by: str, value: str, k: int) -> DataF
     return means.select(within, position.alias("position"), by, "row_count", "mean").where(F.col("position") <= k)
 
 
-def histogram(df: DataFrame, col: str, width: int, by: Sequence[str] = ()) -> DataFrame:
+def histogram(df: DataFrame, col: str, width: int | Column, by: Sequence[str] = ()) -> DataFrame:
     """The known values of each group in bins of equal width: ``row_count``, ``share`` and ``is_peak``."""
     known = df.where(F.isnotnull(col))
     bins = known.groupBy(*by, bin_start(col, width).alias("bin_start")).agg(row_count().alias("row_count"))
-
-    def of_group(aggregate: Column) -> Column:
-        return aggregate.over(Window.partitionBy(*by)) if by else overall(bins, aggregate)
-
-    rows = F.col("row_count")
-    return bins.withColumns({"share": rows / of_group(F.sum(rows)), "is_peak": rows == of_group(F.max(rows))})
+    rows, group = F.col("row_count"), Window.partitionBy(*by)
+    return bins.withColumns({"share": rows / F.sum(rows).over(group), "is_peak": rows == F.max(rows).over(group)})
 
 
 def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -80,24 +76,25 @@ def correlations(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return names.join(measured, "pair", "left").drop("pair").fillna(0, ["pair_count"])
 
 
-def compare_distributions(first: DataFrame, second: DataFrame, cols: Sequence[str], names: tuple[str, str]) -> DataFrame:
-    """For each numeric column, each table's missing share and mean, and the two tables' ``ks_distance``.
+def compare_distributions(tables: Mapping[str, DataFrame], cols: Sequence[str]) -> DataFrame:
+    """For each numeric column, the missing share and mean in each of two tables, and their ``ks_distance``.
 
     That is the greatest gap between their cumulative distributions. Everything comes from one count
     of the rows per distinct value.
     """
-    tables = {name: project(table, cols) for name, table in zip(names, (first, second))}
-    cells = numbers_to_long(union_tagged(tables, "_table"), ["_table"], cols)
-    counts = cells.groupBy("column_name", "value").agg(*named({name: F.count_if(F.col("_table") == name) for name in names}))
+    names = list(tables)
+    stacked = union_tagged({name: project(table, cols) for name, table in tables.items()}, "_table")
+    rows_in = {name: F.count_if(F.col("_table") == name) for name in names}
+    counts = numbers_to_long(stacked, ["_table"], cols).groupBy("column_name", "value").agg(*named(rows_in))
     known = {f"{name}_known": F.when(F.isnotnull("value"), F.col(name)).otherwise(0) for name in names}
     scanned = scan_in_order(counts.withColumns(known), ["column_name"], ["value"], sums=list(known))
-    shares = [F.try_divide(f"{name}_so_far", f"{name}_total") for name in known]
+    first_share, second_share = [F.try_divide(f"{name}_so_far", f"{name}_total") for name in known]
     measures = {
         **{f"{name}_missing_share": F.try_divide(F.sum(name) - F.sum(f"{name}_known"), F.sum(name)) for name in names},
         **{f"{name}_mean": F.try_divide(F.sum(F.col("value") * F.col(name)), F.sum(f"{name}_known")) for name in names},
-        "ks_distance": F.max(F.abs(shares[0] - shares[1])),
+        "ks_distance": F.max(F.abs(first_share - second_share)),
     }
-    listed = small_frame(first.sparkSession, zip(cols), "column_name string")
+    listed = small_frame(stacked.sparkSession, zip(cols), "column_name string")
     return listed.join(roll_up(scanned, ["column_name"], measures), "column_name", "left")
 
 
@@ -129,7 +126,8 @@ def column_profile(df: DataFrame, cols: Sequence[str] | None = None) -> DataFram
     numbered = described.toDF(*[f"_{slot}" for slot, *_ in layout])
     sizes = [f"double(_{slot})" if is_numeric else f"double(length(_{slot}))" for slot, *_, is_numeric in layout]
     if len(sizes) <= _COLUMNS_PER_AGGREGATION:
-        measured = numbered.selectExpr(f"posexplode(array({', '.join(map(_PROFILE.format, sizes))})) AS (slot, profile)")
+        profiles = ", ".join(map(_PROFILE.format, sizes))
+        measured = numbered.selectExpr(f"posexplode(array({profiles})) AS (slot, profile)")
     else:
         cells = numbered.selectExpr(f"posexplode(array({', '.join(sizes)})) AS (slot, size)")
         measured = cells.groupBy("slot").agg(F.expr(_PROFILE.format("size")).alias("profile"))

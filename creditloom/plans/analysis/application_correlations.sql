@@ -9,7 +9,8 @@ WITH names AS (
     WHERE NOT isnan(value)
 ), measured AS (
     SELECT a.name AS column_a, b.name AS column_b, count(*) AS pair_count,
-           CASE WHEN count(DISTINCT a.value) > 1 AND count(DISTINCT b.value) > 1 THEN corr(a.value, b.value) END AS correlation
+           CASE WHEN count(DISTINCT a.value) > 1 AND count(DISTINCT b.value) > 1 THEN corr(a.value, b.value) END
+               AS correlation
     FROM cells a JOIN cells b USING (sk_id_curr)
     GROUP BY a.name, b.name
 )

@@ -5,7 +5,8 @@ WITH scores AS (
     WHERE NOT isnan(score)
 ), flagged AS (
     SELECT score_name, score AS threshold, sum(target) AS p, sum(1 - target) AS n,
-           sum(p) OVER up_to AS tp, sum(n) OVER up_to AS fp, sum(p) OVER whole AS positives, sum(n) OVER whole AS negatives
+           sum(p) OVER up_to AS tp, sum(n) OVER up_to AS fp, sum(p) OVER whole AS positives,
+           sum(n) OVER whole AS negatives
     FROM scores
     GROUP BY score_name, score
     WINDOW whole AS (PARTITION BY score_name), up_to AS (PARTITION BY score_name ORDER BY score)

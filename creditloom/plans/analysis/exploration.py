@@ -96,7 +96,8 @@ def credit_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
         "amt_credit_sum": (tables["bureau"], 100_000),
         "amt_credit": (tables["application_train"], 100_000),
     }
-    return union_tagged({name: histogram(table, name, width) for name, (table, width) in bins.items()}, "column_name")
+    values = {name: rows.select(named({"value": name, "width": F.lit(width)})) for name, (rows, width) in bins.items()}
+    return histogram(union_tagged(values, "column_name"), "value", F.col("width"), by=["column_name"])
 
 
 def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,4 +142,4 @@ def train_test_shift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare every numeric column's gaps, mean and distribution between labelled and new applicants."""
     tables = SourceTables(spark, data_dir)
     cols = columns_of_type(tables["application_test"], "numeric", exclude=[APPLICANT])
-    return compare_distributions(tables["application_train"], tables["application_test"], cols, (TRAIN, TEST))
+    return compare_distributions({TRAIN: tables["application_train"], TEST: tables["application_test"]}, cols)

@@ -15,7 +15,8 @@ WITH scores AS (
     FROM (SELECT unnest(['ext_source_1', 'ext_source_2', 'ext_source_3']) AS score_name)
 ), aucs AS (
     SELECT score_name, lines.fold, count(score) AS row_count,
-           (sum(mean_rank * target) - sum(target) * (sum(target) + 1) / 2) / nullif(sum(target) * sum(1 - target), 0) AS auc
+           (sum(mean_rank * target) - sum(target) * (sum(target) + 1) / 2)
+               / nullif(sum(target) * sum(1 - target), 0) AS auc
     FROM lines LEFT JOIN ranked USING (score_name, fold)
     GROUP BY score_name, lines.fold
 )

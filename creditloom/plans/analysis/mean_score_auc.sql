@@ -1,6 +1,7 @@
 -- The AUC comes from the rank sum of the defaulters, tied scores sharing their mean rank.
 WITH scores AS (
-    SELECT *, list_avg([if(isnan(s), NULL, s) FOR s IN [ext_source_1, ext_source_2, ext_source_3]]) AS score FROM application_train
+    SELECT *, list_avg([if(isnan(s), NULL, s) FOR s IN [ext_source_1, ext_source_2, ext_source_3]]) AS score
+    FROM application_train
 ), ranked AS (
     SELECT *, (rank() OVER by_risk + count(*) OVER by_risk) / 2 AS mean_rank
     FROM scores

@@ -1,5 +1,6 @@
 WITH scores AS (
-    SELECT *, list_avg([if(isnan(s), NULL, s) FOR s IN [ext_source_1, ext_source_2, ext_source_3]]) AS score FROM application_train
+    SELECT *, list_avg([if(isnan(s), NULL, s) FOR s IN [ext_source_1, ext_source_2, ext_source_3]]) AS score
+    FROM application_train
 ), points AS (
     SELECT row_number() OVER (ORDER BY score) AS point,
            score AS threshold,

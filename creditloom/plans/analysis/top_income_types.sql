@@ -1,5 +1,6 @@
 SELECT code_gender,
-       (row_number() OVER (PARTITION BY code_gender ORDER BY avg(amt_income_total) DESC, name_income_type))::INT AS position,
+       (row_number() OVER (PARTITION BY code_gender ORDER BY avg(amt_income_total) DESC, name_income_type))::INT
+           AS position,
        name_income_type,
        count(*) AS applicants,
        avg(amt_income_total) AS mean_income

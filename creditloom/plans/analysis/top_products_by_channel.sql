@@ -1,5 +1,6 @@
 SELECT channel_type,
-       (row_number() OVER (PARTITION BY channel_type ORDER BY avg(amt_credit) DESC, product_combination))::INT AS position,
+       (row_number() OVER (PARTITION BY channel_type ORDER BY avg(amt_credit) DESC, product_combination))::INT
+           AS position,
        product_combination,
        count(*) AS row_count,
        avg(amt_credit) AS mean_credit

@@ -10,8 +10,10 @@ WITH applications AS (
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (split))))
 ), shares AS (
     SELECT *,
-           count(value) FILTER (split = 'train') OVER up_to / count(value) FILTER (split = 'train') OVER whole AS train_share,
-           count(value) FILTER (split = 'test') OVER up_to / count(value) FILTER (split = 'test') OVER whole AS test_share
+           count(value) FILTER (split = 'train') OVER up_to
+               / count(value) FILTER (split = 'train') OVER whole AS train_share,
+           count(value) FILTER (split = 'test') OVER up_to
+               / count(value) FILTER (split = 'test') OVER whole AS test_share
     FROM cells
     WINDOW whole AS (PARTITION BY column_name), up_to AS (PARTITION BY column_name ORDER BY value)
 )

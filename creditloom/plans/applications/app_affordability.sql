@@ -1,6 +1,7 @@
 WITH applications AS (
     SELECT split, COLUMNS('^(sk|target|name|code)'),
-           if(isnan(COLUMNS('^(amt|cnt|days|def|ext|flag|obs|own)_')), NULL, COLUMNS('^(amt|cnt|days|def|ext|flag|obs|own)_'))
+           if(isnan(COLUMNS('^(amt|cnt|days|def|ext|flag|obs|own)_')), NULL,
+               COLUMNS('^(amt|cnt|days|def|ext|flag|obs|own)_'))
     FROM (SELECT 'train' AS split, * FROM application_train
           UNION ALL BY NAME
           SELECT 'test' AS split, * FROM application_test)
@@ -16,7 +17,8 @@ SELECT split, sk_id_curr,
        annuity AS amt_annuity,
        amt_income_total - amt_goods_price AS cost_income,
        nullif((annuity + amt_income_total - amt_goods_price) / amt_credit, 'NaN') AS ratio_of_debt_credit,
-       nullif((annuity + amt_income_total - amt_goods_price) / (annuity + amt_income_total), 'NaN') AS income_debt_ratio,
+       nullif((annuity + amt_income_total - amt_goods_price) / (annuity + amt_income_total),
+           'NaN') AS income_debt_ratio,
        nullif(amt_income_total / amt_credit, 'NaN') AS income_credit_perc,
        nullif(annuity / amt_income_total, 'NaN') AS annuity_income_perc,
        nullif(annuity / amt_credit, 'NaN') AS ann_credit_ratio,

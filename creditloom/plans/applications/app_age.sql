@@ -1,6 +1,7 @@
 WITH applications AS (
     SELECT split, COLUMNS('^(sk|target|name|code)'),
-           if(isnan(COLUMNS('^(amt|cnt|days|def|ext|flag|obs|own)_')), NULL, COLUMNS('^(amt|cnt|days|def|ext|flag|obs|own)_'))
+           if(isnan(COLUMNS('^(amt|cnt|days|def|ext|flag|obs|own)_')), NULL,
+               COLUMNS('^(amt|cnt|days|def|ext|flag|obs|own)_'))
     FROM (SELECT 'train' AS split, * FROM application_train
           UNION ALL BY NAME
           SELECT 'test' AS split, * FROM application_test)

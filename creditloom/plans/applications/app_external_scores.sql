@@ -4,7 +4,8 @@ WITH applications AS (
     SELECT 'test' AS split, * FROM application_test
 ), grouped AS (
     SELECT split, sk_id_curr,
-           CASE WHEN name_income_type IN (SELECT name_income_type FROM application_train) THEN name_income_type END AS kind,
+           CASE WHEN name_income_type IN (SELECT name_income_type FROM application_train) THEN name_income_type END
+               AS kind,
            if(isnan(ext_source_1), NULL, ext_source_1) AS e1,
            if(isnan(ext_source_2), NULL, ext_source_2) AS e2,
            if(isnan(ext_source_3), NULL, ext_source_3) AS e3

@@ -15,7 +15,8 @@ SELECT sk_id_curr,
        avg(if(NOT isnan(amt_credit_sum_debt), amt_credit_sum_debt, 0)) AS amt_credit_sum_debt,
        avg(if(NOT isnan(cnt_credit_prolong), cnt_credit_prolong, 0)) AS cnt_credit_prolong,
        avg(coalesce(gap, 0)) AS days_diff,
-       avg(CASE WHEN days_credit_enddate < 0 AND NOT isnan(days_credit_enddate) THEN 0 ELSE 1 END) AS credit_enddate_percentage,
+       avg(CASE WHEN days_credit_enddate < 0 AND NOT isnan(days_credit_enddate) THEN 0 ELSE 1 END)
+           AS credit_enddate_percentage,
        nullif(sum(if(NOT isnan(amt_credit_sum_debt), amt_credit_sum_debt, 0))
               / sum(if(NOT isnan(amt_credit_sum), amt_credit_sum, 0)), 'NaN') AS debt_credit_ratio,
        avg(if(NOT isnan(cnt_credit_prolong), cnt_credit_prolong, 0)) AS avg_creditdays_prolonged,

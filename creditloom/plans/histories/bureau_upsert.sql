@@ -3,7 +3,8 @@ WITH winners AS (
     FROM bureau_updates
     QUALIFY row_number() OVER (PARTITION BY sk_id_bureau ORDER BY reported_at DESC NULLS LAST, update_id DESC) = 1
 ), merged AS (
-    SELECT *, CASE WHEN sk_id_bureau IN (SELECT sk_id_bureau FROM bureau) THEN 'updated' ELSE 'inserted' END AS change_kind
+    SELECT *, CASE WHEN sk_id_bureau IN (SELECT sk_id_bureau FROM bureau) THEN 'updated' ELSE 'inserted' END
+               AS change_kind
     FROM winners
     UNION ALL BY NAME
     SELECT *, 'kept' AS change_kind FROM bureau ANTI JOIN winners USING (sk_id_bureau)

@@ -11,7 +11,8 @@ WITH cells AS (
         name_contract_type, name_contract_status, name_portfolio, name_yield_group, product_combination, channel_type))
     UNION ALL SELECT 'pos_cash_balance', 'name_contract_status', name_contract_status, '' FROM pos_cash_balance
     UNION ALL
-    SELECT 'credit_card_balance', 'name_contract_status', name_contract_status, 'cc_bal_status__' FROM credit_card_balance
+    SELECT 'credit_card_balance', 'name_contract_status', name_contract_status, 'cc_bal_status__'
+    FROM credit_card_balance
 )
 SELECT table_name, column_name, category,
        (row_number() OVER (PARTITION BY table_name, column_name ORDER BY category) - 1)::INT AS position,

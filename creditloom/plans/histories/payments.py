@@ -42,7 +42,8 @@ def instalment_feature_backfill(
 
 def payments_with_applicant_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each payment beside its applicant's number of rows, amounts due and paid, and shortfall."""
-    rows = _payments(spark, data_dir).select(OWN_LOAN, APPLICANT, "num_instalment_number", "amt_instalment", "amt_payment")
+    shown = [OWN_LOAN, APPLICANT, "num_instalment_number", "amt_instalment", "amt_payment"]
+    rows = _payments(spark, data_dir).select(shown)
     totals = {
         "applicant_rows": row_count(),
         "amt_instalment_actual": total("amt_instalment"),

@@ -127,7 +127,8 @@ def contract_status_shares(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = SourceTables(spark, data_dir)
     card_prefixes = {name: snapshots.CARD_PREFIX + prefix for name, prefix in CARD_PREFIXES.items()}
     prefixes = {_LOANS: POS_CASH_PREFIXES, _CARDS: card_prefixes}
-    return union_tagged({name: category_shares(tables[name], APPLICANT, prefixes[name]) for name in prefixes}, "table_name")
+    shares = {name: category_shares(tables[name], APPLICANT, prefixes[name]) for name in prefixes}
+    return union_tagged(shares, "table_name")
 
 
 def loan_overdue_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,7 +3,8 @@ WITH loans AS (
     FROM bureau
     WHERE sk_id_curr IS NOT NULL
 ), debtors AS (
-    SELECT sk_id_curr, sum(debt) AS total_debt, (row_number() OVER (ORDER BY sum(debt) DESC, sk_id_curr))::INT AS position
+    SELECT sk_id_curr, sum(debt) AS total_debt,
+           (row_number() OVER (ORDER BY sum(debt) DESC, sk_id_curr))::INT AS position
     FROM loans
     GROUP BY sk_id_curr
 )

@@ -56,10 +56,11 @@ def ingest_delivery(spark: SparkSession, data_dir: str, out_dir: str) -> DataFra
 def link_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, for each link between tables, the rows that point nowhere and the parents nothing points to."""
     tables = SourceTables(spark, data_dir)
+    own_loan_tables = ["pos_cash_balance", "credit_card_balance", "installments_payments"]
     links = {
         APPLICANT: (tables.applications(), APPLICANT_HISTORIES),
         BUREAU_LOAN: (tables["bureau"], ["bureau_balance"]),
-        OWN_LOAN: (tables["previous_application"], ["pos_cash_balance", "credit_card_balance", "installments_payments"]),
+        OWN_LOAN: (tables["previous_application"], own_loan_tables),
     }
     audits = [
         audit_links(parent, {name: tables[name] for name in children}, key) for key, (parent, children) in links.items()

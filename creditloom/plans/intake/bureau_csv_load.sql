@@ -5,7 +5,8 @@ WITH split AS (
     FROM bureau_csv_lines
     WHERE line_no <> 1 AND regexp_full_match(line_text, '("([^"]|"")*"|[^",]*)(,("([^"]|"")*"|[^",]*)){0,9}')
 ), known AS (
-    SELECT line_id, [CASE WHEN t NOT IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '#N/A', '<NA>') THEN t END
+    SELECT line_id, [CASE WHEN t NOT IN ('', 'NA', 'N/A', 'n/a', 'NULL', 'null', 'NaN', 'nan', '#N/A', '<NA>')
+               THEN t END
                      FOR t IN texts] AS f
     FROM split
 )

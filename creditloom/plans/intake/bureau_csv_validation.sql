@@ -15,7 +15,8 @@ WITH split AS (
         WHEN NOT well_quoted THEN 'bad_quoting'
         WHEN len(f) > 10 THEN 'extra_fields'
         WHEN len([t FOR t IN [f[1], f[2], f[6]]
-                  IF t IS NOT NULL AND NOT (regexp_full_match(t, '[+-]?[0-9]+') AND try_cast(t AS BIGINT) IS NOT NULL)]) > 0
+                  IF t IS NOT NULL AND NOT (regexp_full_match(t, '[+-]?[0-9]+')
+                      AND try_cast(t AS BIGINT) IS NOT NULL)]) > 0
           OR len([t FOR t IN f[7:10]
                   IF t IS NOT NULL AND NOT (regexp_full_match(t, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?')
                                             AND coalesce(isfinite(try_cast(t AS DOUBLE)), false))]) > 0

@@ -5,7 +5,8 @@ WITH history AS (
     UNION ALL
     SELECT 'previous_application', [sk_id_prev], [sk_id_curr, days_decision],
            [amt_application, amt_credit, amt_annuity, amt_goods_price, nflag_insured_on_approval],
-           [name_contract_type, name_contract_status, name_portfolio, name_yield_group, product_combination, channel_type]
+           [name_contract_type, name_contract_status, name_portfolio, name_yield_group, product_combination,
+               channel_type]
     FROM previous_application
     UNION ALL
     SELECT 'pos_cash_balance', [sk_id_prev, months_balance], [sk_id_curr, sk_dpd, sk_dpd_def],
@@ -21,7 +22,8 @@ WITH history AS (
            [days_instalment, days_entry_payment, amt_instalment, amt_payment], []
     FROM installments_payments
 ), per_key AS (
-    SELECT table_name, count(*) AS copies, count(DISTINCT (integers, [if(isnan(d), NULL, d) FOR d IN doubles], texts)) AS variants
+    SELECT table_name, count(*) AS copies,
+           count(DISTINCT (integers, [if(isnan(d), NULL, d) FOR d IN doubles], texts)) AS variants
     FROM history
     GROUP BY table_name, natural_key
 )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -81,7 +82,8 @@ def model_matrix(spark: SparkSession, data_dir: str, out_dir: str | None = None)
     The array's metadata lists the ``names`` of its slots, which are the same for both splits.
     """
     packed = examples.model_matrix(build_features(spark, data_dir, out_dir).matrix, keep=[SPLIT, APPLICANT])
-    return packed.rows.withMetadata(examples.FEATURES, {"names": list(packed.features)})
+    features = vector_to_array(F.col(examples.FEATURES)).alias(examples.FEATURES, metadata={"names": packed.features})
+    return packed.rows.select(SPLIT, APPLICANT, features)
 
 
 def assign_folds(spark: SparkSession, data_dir: str) -> DataFrame:

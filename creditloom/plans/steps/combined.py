@@ -24,7 +24,8 @@ def amounts_against_earlier(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def balances_against_usual(spark: SparkSession, data_dir: str) -> DataFrame:
     """Put each card month's balance beside the holder's mean and highest balance."""
-    months = read_table(spark, data_dir, "credit_card_balance").select(OWN_LOAN, APPLICANT, "months_balance", "amt_balance")
+    snapshots = read_table(spark, data_dir, "credit_card_balance")
+    months = snapshots.select(OWN_LOAN, APPLICANT, "months_balance", "amt_balance")
     usual = {"mean_balance": F.avg("amt_balance"), "peak_balance": F.max("amt_balance")}
     return joins.attach_group_stats(months, [APPLICANT], usual)
 

@@ -43,7 +43,9 @@ def judge_lines(lines: DataFrame, types: Mapping[str, str], id_column: str) -> D
     fields_given = F.array_size(F.array_remove("_fields", ""))
     fields_read = row_sum([F.isnotnull(name).cast("int") for name in types], skip_nulls=False)
     misfit = (
-        F.when(~is_record(line), "bad_quoting").when(~is_record(line, len(types)), "extra_fields").otherwise("bad_number")
+        F.when(~is_record(line), "bad_quoting")
+        .when(~is_record(line, len(types)), "extra_fields")
+        .otherwise("bad_number")
     )
     verdict = (
         F.when(_is_header_or_empty(), "skipped")
@@ -72,14 +74,15 @@ def load_lines(lines: DataFrame, types: Mapping[str, str], id_column: str, path:
     stored = lines.sparkSession.read.schema(judged.schema).parquet(folder)
     return LoadedLines(
         stored.where(F.col("outcome") == "accepted").select("line_id", *types),
-        stored.where(F.col("outcome") == "quarantined").select("line_id", "file_name", "line_no", "line_text", "reason"),
+        stored.where(F.col("outcome") == "quarantined").drop("outcome", *types),
     )
 
 
 def count_verdicts(lines: DataFrame, types: Mapping[str, str], id_column: str) -> DataFrame:
     """One row per file, with its number of lines and one count for each verdict."""
     counts = {verdict: F.count_if(F.col("verdict") == verdict) for verdict in VERDICTS}
-    return judge_lines(lines, types, id_column).groupBy("file_name").agg(row_count().alias("line_count"), *named(counts))
+    judged = judge_lines(lines, types, id_column)
+    return judged.groupBy("file_name").agg(row_count().alias("line_count"), *named(counts))
 
 
 def infer_column_types(lines: DataFrame, width: int) -> DataFrame:

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterable, Sequence
-from functools import partial, reduce
+from functools import cache, partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from creditloom import __version__
 from creditloom.functions.names import quoted
 from creditloom.operators.columns import as_text, columns_of_type
 from creditloom.session import run_together
@@ -35,6 +36,7 @@ class SourceTables:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._entries = {entry.lower(): entry for entry in files.child_names(spark, self.folder)}
+        self._footprint = cache(partial(files.footprint, spark))
         self._opened: dict[str, DataFrame] = {}
 
     def path(self, name: str) -> str:
@@ -64,9 +66,9 @@ class SourceTables:
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
     def fingerprint(self, names: Iterable[str], settings: object = None) -> str:
-        """A short text that changes when one of these tables is delivered again, or when ``settings`` do."""
-        state = [(self.path(name), *files.footprint(self.spark, self.path(name))) for name in names]
-        return hashlib.sha256(repr((state, settings)).encode()).hexdigest()[:16]
+        """A short text that changes when one of these tables is delivered again, or ``settings`` or the library do."""
+        state = [(self.path(name), self._footprint(self.path(name))) for name in names]
+        return hashlib.sha256(repr((__version__, state, settings)).encode()).hexdigest()[:16]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

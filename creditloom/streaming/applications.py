@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from creditloom.features.preparation import Preparation
 from creditloom.model.registry import SavedModels
@@ -18,9 +19,13 @@ from creditloom.streaming.runner import StreamJob, append_once
 
 
 def _histories_of(batch: DataFrame, histories: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Narrow the stored features to a batch's applicants, so that they are scanned but not shuffled."""
+    """Narrow the stored features to a batch's applicants, so that the others are never shuffled.
+
+    The feature build sorts its files by applicant, so the batch's range of ids also spares reading most of them.
+    """
     applicants = Lookup.of(batch.select(APPLICANT), [APPLICANT])
-    return {name: applicants.join(features, how="left_semi") for name, features in histories.items()}
+    in_range = F.col(APPLICANT).between(*batch.agg(F.min(APPLICANT), F.max(APPLICANT)).first())
+    return {name: applicants.join(features.where(in_range), how="left_semi") for name, features in histories.items()}
 
 
 def prepare_applications(
@@ -47,4 +52,8 @@ def score_applications(
     interval: str | None = None,
 ) -> StreamJob:
     """Give each application a default probability, from stored models and the five histories' features."""
-    return append_once(applications, lambda batch: models.score(batch, _histories_of(batch, histories)), folder, interval)
+
+    def score(batch: DataFrame) -> DataFrame:
+        return models.score(batch, _histories_of(batch, histories))
+
+    return append_once(applications, score, folder, interval)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,6 +26,16 @@ def track_latest_reports(reports: DataFrame, folder: str, interval: str | None =
     return keep_current(latest_reports(reports), BUREAU_LOAN, folder, interval)
 
 
+def _thin_out_copies(rows: DataFrame) -> DataFrame:
+    """Drop copies that lie close together. A stream's ``dropDuplicates`` would send them all to one task."""
+
+    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct, rows.schema)
+
+
 def track_daily_reports(reports: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
     """Count the bureau's reports and their debt by the UTC day they were made; a resent one counts once."""
     day = F.date_from_unix_date(F.floor(F.unix_seconds("reported_at") / _SECONDS_PER_DAY).cast("int"))
@@ -34,7 +47,7 @@ def track_daily_reports(reports: DataFrame, folder: str, interval: str | None =
         "missing_debt": F.count_if(debt.isNull()),
         "reported_debt": total(debt),
     }
-    daily = roll_up(dated.dropDuplicates(["update_id"]), ["report_day"], measures)
+    daily = roll_up(_thin_out_copies(dated).dropDuplicates(["update_id"]), ["report_day"], measures)
     return keep_current(daily, "report_day", folder, interval)
 
 

@@ -41,3 +41,8 @@ def pairwise_auc(labels: Sequence[int], scores: Sequence[float]) -> float | None
     if not positives.size or not negatives.size:
         return None
     return float(np.mean((positives > negatives) + (positives == negatives) / 2))
+
+
+def auc_of(rows: Sequence, score: str = "score") -> float | None:
+    """The ``pairwise_auc`` of rows that have a ``label``."""
+    return pairwise_auc([row["label"] for row in rows], [row[score] for row in rows])

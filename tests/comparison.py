@@ -67,8 +67,9 @@ def assert_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | It
 def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
     """The same column names, types and rows as the SQL gives over the folder's tables."""
     with connect(folder) as connection:
-        columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind, *_ in connection.execute(f"DESCRIBE {sql}").fetchall()]
+        described = connection.execute(f"DESCRIBE {sql}").fetchall()
         expected = connection.execute(sql).fetchall()
+    columns = [(name, _SPARK_TYPES.get(kind, kind)) for name, kind, *_ in described]
     assert actual.dtypes == columns, f"{actual.dtypes} instead of {columns}"
     assert_rows(actual, expected)
 

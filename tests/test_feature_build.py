@@ -83,10 +83,11 @@ def test_the_matrix_holds_the_application_features(rows, awkward_dir, report):
     ],
 )
 def test_the_matrix_holds_each_history_with_its_shares(store, rows, awkward_dir, source, report, share_reports):
-    columns = {own: name for own, name in features_from(store.matrix, source).items() if own in store.table(source).columns}
+    in_matrix = features_from(store.matrix, source)
+    columns = {own: in_matrix[own] for own in store.table(source).columns[1:]}
     fixed = {row.pop("sk_id_curr"): row for row in stated(report, awkward_dir)}
-    shares = [row for name in share_reports for row in stated(name, awkward_dir) if row.get("table_name", source) == source]
-    shares = grouped(shares, lambda row: row["sk_id_curr"])
+    shares = [row for name in share_reports for row in stated(name, awkward_dir)]
+    shares = grouped((row for row in shares if row.get("table_name", source) == source), lambda row: row["sk_id_curr"])
     for row in rows:
         features = {own: row[name] for own, name in columns.items()}
         if row["sk_id_curr"] not in fixed:
@@ -105,7 +106,8 @@ def test_the_long_listings_equal_the_wide_tables(spark, store, rows, awkward_dir
         return [(*(row[key] for key in keys), *cell) for row in wide for cell in row.items() if cell[0] not in keys]
 
     assert_rows(matrices.feature_values(spark, awkward_dir, out_dir), listed(rows, ["split", "sk_id_curr"]))
-    for report, source in {"previous_feature_values": "previous_application", "pos_feature_values": "pos_cash_balance"}.items():
+    listings = {"previous_feature_values": "previous_application", "pos_feature_values": "pos_cash_balance"}
+    for report, source in listings.items():
         wide = store.table(source).toArrow().to_pylist()
         assert_rows(reports()[report](spark, awkward_dir), listed(wide, ["sk_id_curr"]))
 
@@ -174,12 +176,14 @@ def test_csv_deliveries_with_extra_columns_are_carried_along_by_type(spark, stor
     assert_rows(matrix.select(*numeric), store.matrix.select(*numeric))
 
 
-def test_applicants_are_kept_when_there_is_no_history_at_all(spark, tmp_path):
+@pytest.mark.parametrize("empty", [HISTORY_TABLES, SOURCE_TABLES])
+def test_tables_may_be_empty(spark, tmp_path, empty):
     tables = awkward_tables.build()
-    tables.update({name: tables[name].slice(0, 0) for name in HISTORY_TABLES})
+    tables.update({name: tables[name].slice(0, 0) for name in empty})
     built = matrices.build_feature_matrix(spark, awkward_tables.write(tables, tmp_path)).collect()
-    assert len(built) == len(awkward_tables.TRAIN_IDS) + len(awkward_tables.TEST_IDS)
-    assert {(row.bureau_loans, row.prev_rows, row.pos_rows, row.card_rows, row.inst_rows) for row in built} == {(None,) * 5}
+    assert len(built) == tables["application_train"].num_rows + tables["application_test"].num_rows
+    counts = ("bureau_loans", "prev_rows", "pos_rows", "card_rows", "inst_rows")
+    assert all(row[name] is None for row in built for name in counts)
 
 
 def test_a_known_vocabulary_keeps_its_columns_and_their_meaning(spark, store, tmp_path):

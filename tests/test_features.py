@@ -124,7 +124,8 @@ def test_an_unpaid_instalment_adds_only_to_what_was_due(spark):
         amt_instalment=[100, 100],
         amt_payment=[100, None],
     )
-    assert_features(instalment_features(payments), inst_diff_instalment_payment=100, inst_diff_instalment_payment_date=-5)
+    features = instalment_features(payments)
+    assert_features(features, inst_diff_instalment_payment=100, inst_diff_instalment_payment_date=-5)
 
 
 def test_only_the_third_score_falls_back_to_its_mean_after_filling(spark):

@@ -75,7 +75,8 @@ def test_aggregates_over_missing_values(spark, values, expected):
 
 def test_names_that_spark_would_confuse_get_a_number():
     wanted = ["Open", "open", "OPEN", "open~2", "", "target", "other"]
-    assert distinct_names(wanted, taken=["TARGET"]) == ["Open", "open~2", "OPEN~3", "open~2~2", "~2", "target~2", "other"]
+    names = distinct_names(wanted, taken=["TARGET"])
+    assert names == ["Open", "open~2", "OPEN~3", "open~2~2", "~2", "target~2", "other"]
 
 
 def test_any_category_can_name_a_stored_column(spark):

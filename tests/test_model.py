@@ -18,7 +18,7 @@ from creditloom.model.scoring import ensemble_scores, oof_scores
 from creditloom.model.settings import BoostingSettings
 from creditloom.model.training import Trial, fit_fold_models, train
 from creditloom.sources.workspace import small_frame
-from tests.brute_force import grouped, pairwise_auc
+from tests.brute_force import auc_of, grouped
 from tests.comparison import assert_rows, physical_plan
 
 SETTINGS = BoostingSettings(learning_rate=0.2, max_leaves=4, min_leaf_hessian=2, max_rounds=6, train_auc_every=1)
@@ -55,7 +55,8 @@ def models(examples):
     ],
 )
 def test_the_best_round_is_the_earliest_peak_within_patience(aucs, best):
-    assert best_iteration([RoundScore(number, None, auc) for number, auc in enumerate(aucs, start=1)], patience=2) == best
+    trace = [RoundScore(number, None, auc, None) for number, auc in enumerate(aucs, start=1)]
+    assert best_iteration(trace, patience=2) == best
 
 
 def test_the_production_settings_translate_to_trees_within_their_limits():
@@ -73,7 +74,7 @@ def test_neither_the_key_nor_the_label_is_a_feature(examples):
 def test_summing_all_leaves_gives_mllibs_own_probability(examples, models):
     ensemble = models[0].ensemble
     ours = ensemble.with_probability(examples, SETTINGS.max_rounds, "ours")
-    vectors = ours.withColumn(ensemble.model.getFeaturesCol(), examples.vector(ensemble.features))
+    vectors = replace(examples, rows=ours).with_vector(ensemble.features, ensemble.model.getFeaturesCol())
     theirs = vector_to_array(F.col(ensemble.model.getProbabilityCol()))[1]
     assert ensemble.model.transform(vectors).agg(F.max(F.abs(F.col("ours") - theirs))).first()[0] < 1e-12
 
@@ -92,7 +93,7 @@ def test_the_trace_holds_the_exact_aucs_of_every_prefix(examples, models):
     for score in model.trace:
         rows = model.ensemble.with_probability(examples, score.round_no, "score").collect()
         sides = grouped(rows, lambda row: row.fold == model.fold)
-        aucs = [pairwise_auc([row.label for row in sides[side]], [row.score for row in sides[side]]) for side in (False, True)]
+        aucs = [auc_of(sides[False]), auc_of(sides[True])]
         assert [score.train_auc, score.valid_auc] == pytest.approx(aucs, abs=1e-12)
 
 
@@ -116,10 +117,16 @@ def test_every_row_gets_one_score_from_its_folds_model(examples, models):
     scores = oof_scores(examples, score=models).collect()
     assert sorted(row.sk_id_curr for row in scores) == list(range(600))
     for fold, rows in grouped(scores, lambda row: row.fold).items():
-        auc = pairwise_auc([row.label for row in rows], [row.score for row in rows])
+        auc = auc_of(rows)
         assert auc == pytest.approx(models[fold - 1].held_out_auc) and auc > 0.75
 
 
+def test_even_a_short_run_predicts_the_base_rate_on_average(examples):
+    (model,) = train(examples, [Trial(1, examples.features, replace(SETTINGS, max_rounds=1))])
+    held_out = model.predict(examples.where(F.col("fold") == 1))
+    assert held_out.agg(F.avg("score")).first()[0] == pytest.approx(examples.positive_rate, abs=0.02)
+
+
 def test_features_are_matched_by_name_and_scoring_does_not_shuffle(labelled, models):
     scores = ensemble_scores(labelled, models)
     assert "Exchange" not in physical_plan(scores)

@@ -40,7 +40,7 @@ def test_a_scan_carries_sums_and_previous_values_across_slices(spark, either_siz
 
 def test_a_hot_group_is_spread_over_slices(spark, as_if_large):
     slices = Slices.in_order(small_frame(spark, sample_rows(), SCHEMA), ["key"], ["step"])
-    assert slices.several
+    assert slices.count == 8
     assert slices.rows.where(F.col("key") == "hot").select(SLICE).distinct().count() >= 3
     assert slices.rows.groupBy(SLICE).count().agg(F.max("count")).first()[0] < 600 / 5
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from dataclasses import replace
 from itertools import pairwise
 from pathlib import Path
@@ -24,7 +25,7 @@ from creditloom.sources.predictions import read_predictions
 from creditloom.sources.schemas import APPLICANT_HISTORIES, SOURCE_TABLES
 from creditloom.sources.stored import AppendTable, StoredTable
 from tests import awkward_tables
-from tests.brute_force import grouped, load, pairwise_auc
+from tests.brute_force import auc_of, grouped, load
 from tests.comparison import assert_rows
 
 # Small leaves let even 2,000 applicants' trees reach the history features within a few rounds.
@@ -54,10 +55,6 @@ def no_training(monkeypatch):
     monkeypatch.delattr(Ensemble, "fit")
 
 
-def auc_of(rows, score="score"):
-    return pairwise_auc([row.label for row in rows], [row[score] for row in rows])
-
-
 def assert_plausible(predicted, data_dir):
     outside = {row["sk_id_curr"]: row["ext_source_2"] for row in load(data_dir, "application_test")}
     assert predicted.keys() == outside.keys() and all(0 < value < 1 for value in predicted.values())
@@ -113,7 +110,8 @@ def test_rescoring_the_touched_equals_rebuilding_everything(spark, data_dir, run
     rebuilt = build_features(spark, awkward_tables.write(tables, tmp_path)).split("test")
     fresh = dict(ensemble_scores(rebuilt, SavedModels.current(spark, f"{run_dir}/models").models).collect())
     reported = dict(merged.where(F.isnotnull("update_id")).select("sk_id_bureau", "sk_id_curr").collect())
-    touched = {*reported.values(), *(row["sk_id_curr"] for row in load(data_dir, "bureau") if row["sk_id_bureau"] in reported)}
+    old_holders = {row["sk_id_curr"] for row in load(data_dir, "bureau") if row["sk_id_bureau"] in reported}
+    touched = old_holders.union(reported.values())
     assert fresh != predicted
 
     expected = [(applicant, applicant in touched, old, fresh[applicant]) for applicant, old in predicted.items()]
@@ -134,6 +132,13 @@ def test_streamed_scores_equal_those_of_one_batch(spark, data_dir, run_dir, no_t
     assert_rows(AppendTable(spark, f"{tmp_path}/stream/table").read(), batch)
 
 
+def test_stored_models_refuse_features_whose_codes_mean_something_else(spark, awkward_dir, run_dir, tmp_path):
+    shutil.copytree(f"{run_dir}/models", tmp_path / "models")
+    build_features(spark, awkward_dir, str(tmp_path))
+    with pytest.raises(ValueError, match="other tables"):
+        predictions.rescore_with_saved_models(spark, awkward_dir, str(tmp_path))
+
+
 @pytest.fixture(scope="module")
 def study_dir(tmp_path_factory):
     """One folder for all the studies, so that they share a feature build."""

@@ -47,7 +47,8 @@ def test_csv_round_trip_keeps_every_character_and_digit(spark, tmp_path):
 
 
 def test_undeclared_columns_get_the_narrowest_type_of_all_their_values(spark, tmp_path):
-    path = csv_file(tmp_path, "\N{BYTE ORDER MARK}ID,Gappy,Real,Word,Empty,Declared\r\n1,2,3,4,,12.0\r\n5,NA,.5,x,,\r\n6\r\n")
+    lines = ["\N{BYTE ORDER MARK}ID,Gappy,Real,Word,Empty,Declared", "1,2,3,4,,12.0", "5,NA,.5,x,,", "6"]
+    path = csv_file(tmp_path, "\r\n".join(lines))
     table = csv_scan(spark, path, {"declared": "bigint"})
     kinds = ["bigint", "double", "double", "string", "double", "bigint"]
     assert table.dtypes == list(zip(["id", "gappy", "real", "word", "empty", "declared"], kinds))

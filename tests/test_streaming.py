@@ -56,7 +56,8 @@ def run_with_a_crash(spark, tmp_path, monkeypatch):
 
 
 def test_latest_reports(tables, run_with_a_crash):
-    assert_rows(run_with_a_crash("bureau_updates", histories.track_latest_reports), latest_reports(tables["bureau_updates"]))
+    streamed = run_with_a_crash("bureau_updates", histories.track_latest_reports)
+    assert_rows(streamed, latest_reports(tables["bureau_updates"]))
 
 
 def test_daily_reports_go_by_utc_days_in_any_session_time_zone(spark, awkward_dir, run_with_a_crash):
