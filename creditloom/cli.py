@@ -18,7 +18,7 @@ from creditloom.plans.intake.audits import ingest_delivery
 from creditloom.plans.modelling.matrices import complete_feature_build
 from creditloom.plans.modelling.predictions import score_applicants, score_delivery
 from creditloom.session import build_session
-from creditloom.sources.stored import StoredTable, deliver
+from creditloom.storage.versioned import StoredTable, deliver
 from creditloom.streaming import applications, histories
 from creditloom.streaming.runner import read_arrivals
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
@@ -17,20 +18,22 @@ from creditloom.features.previous import previous_features
 from creditloom.features.snapshots import card_features, pos_cash_features
 from creditloom.features.vocabulary import CATEGORY_TABLES, Vocabulary, fetch_vocabulary, learn_vocabulary
 from creditloom.operators.columns import split_label
-from creditloom.operators.encoding import LabelEncoder
+from creditloom.operators.encoding import Categories, LabelEncoder
 from creditloom.session import WIDE_ROW_SETTINGS, default_settings, run_together, shuffle_tasks
 from creditloom.sources.schemas import APPLICANT, APPLICANT_HISTORIES, HISTORY_TABLES, SPLIT, TARGET, TEST, TRAIN
-from creditloom.sources.stored import StoredTable
 from creditloom.sources.tables import SourceTables
-from creditloom.sources.workspace import output_path
+from creditloom.storage.versioned import StoredTable
+from creditloom.storage.workspace import output_path
 
 STAGES = (*HISTORY_TABLES, "matrix")
 
-_ROLL_UPS_WITH_SHARES = {
+_ROLL_UPS = {
     "bureau_balance": balance_features,
+    "bureau": bureau_features,
     "previous_application": previous_features,
     "pos_cash_balance": pos_cash_features,
     "credit_card_balance": card_features,
+    "installments_payments": instalment_features,
 }
 
 # Spark sizes tasks by the applications' bytes, unaware that the joins make each row six times as wide.
@@ -93,6 +96,8 @@ class FeatureBuild:
         self.store = FeatureStore(tables.spark, folder)
         self.reused: set[str] = set()
         self._earlier_vocabularies = [] if known_vocabulary is None else [known_vocabulary]
+        self._vocabulary: Vocabulary | None = None
+        self._learning_vocabulary = threading.Lock()
 
     def run(self, splits: Sequence[str] = (TRAIN, TEST)) -> FeatureStore:
         """Complete all stages. The histories and the applications are worked on side by side."""
@@ -110,9 +115,7 @@ class FeatureBuild:
 
     def histories(self, names: Sequence[str] = APPLICANT_HISTORIES) -> dict[str, DataFrame]:
         """Complete the stages of some history tables and return their features."""
-        found = self._complete("vocabulary", CATEGORY_TABLES, partial(learn_vocabulary, self.tables))
-        vocabulary = fetch_vocabulary(*self._earlier_vocabularies, found)
-        return dict(zip(names, run_together(self.spark, [partial(self._history, name, vocabulary) for name in names])))
+        return dict(zip(names, run_together(self.spark, [partial(self._history, name) for name in names])))
 
     def preparation(self, splits: Sequence[str] = (TRAIN,)) -> Preparation:
         """Complete the stages of the labelled applications' codes and of the splits' medians."""
@@ -125,23 +128,26 @@ class FeatureBuild:
 
         return Preparation(encoder, GapFiller(self._complete("medians", _application_tables(splits), medians)))
 
-    def _history(self, name: str, vocabulary: Vocabulary) -> DataFrame:
-        categories = vocabulary.get(name)
-        sources, settings = [name], [categories]
+    def _categories(self, name: str) -> Categories:
+        """A table's part of the vocabulary, which the first history that needs it learns for all."""
+        with self._learning_vocabulary:
+            if self._vocabulary is None:
+                found = self._complete("vocabulary", CATEGORY_TABLES, partial(learn_vocabulary, self.tables))
+                self._vocabulary = fetch_vocabulary(*self._earlier_vocabularies, found)
+        return self._vocabulary[name]
+
+    def _history(self, name: str) -> DataFrame:
+        sources = [name, "bureau_balance"] if name == "bureau" else [name]
+        categories = {source: self._categories(source) for source in sources if source in CATEGORY_TABLES}
+        options = {"categories": categories[name]} if name in categories else {}
         if name == "bureau":
-            per_loan = self._history("bureau_balance", vocabulary)
-            roll_up = partial(bureau_features, per_loan=per_loan, categories=categories)
-            sources, settings = [name, "bureau_balance"], [categories, per_loan.columns]
-        elif name == "installments_payments":
-            roll_up = instalment_features
-        else:
-            roll_up = partial(_ROLL_UPS_WITH_SHARES[name], categories=categories)
+            options["per_loan"] = self._history("bureau_balance")
 
         def sorted_by_key() -> DataFrame:
-            features = roll_up(self.tables[name])
+            features = _ROLL_UPS[name](self.tables[name], **options)
             return features.sortWithinPartitions(features.columns[0])
 
-        return self._complete(name, sources, sorted_by_key, settings)
+        return self._complete(name, sources, sorted_by_key, categories)
 
     def _applications(self, splits: Sequence[str]) -> tuple[DataFrame, int]:
         applications = self.tables.applications(splits)

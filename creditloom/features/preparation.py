@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 
 from creditloom.features.application import with_form_features
 from creditloom.functions.aggregates import total
-from creditloom.operators.columns import columns_of_type, records
+from creditloom.functions.names import quoted
+from creditloom.operators.columns import columns_of_type, project, records
 from creditloom.operators.encoding import LabelEncoder, count_categories, label_codes
 from creditloom.operators.joins import ColumnLookups
 from creditloom.operators.medians import exact_median
 from creditloom.sources.schemas import APPLICANT, EXTERNAL_SCORES, SPLIT, TRAIN
-from creditloom.sources.workspace import materialize
+from creditloom.storage.workspace import materialize
 
 # The columns whose gaps are filled, each with the column that forms its groups.
 SCORE_GROUPS = dict.fromkeys(EXTERNAL_SCORES, "name_income_type")
@@ -99,11 +100,15 @@ class Preparation:
 
     def by_split(self, applications: DataFrame, partitions: int | None = None) -> DataFrame:
         """Prepare applications that have a ``split``, each split with its own medians."""
-        filled = self.filler.fill(self.encoder.encode(applications, exclude=[SPLIT]))
+        changing = {APPLICANT, SPLIT, *FILL_GROUPS, *FILL_GROUPS.values(), *self.encoder.columns_in(applications)}
+        # Every lookup copies the row field by field, so the columns that none of them needs travel as one.
+        others = F.struct(*[quoted(name) for name in applications.columns if name not in changing])
+        packed = applications.select(*map(quoted, sorted(changing)), others.alias("_others"))
+        filled = self.filler.fill(self.encoder.encode(packed, exclude=[SPLIT]))
         # Joining the histories needs this shuffle anyway. Here it moves half the columns, and it keeps
         # the code generated on either side of it short enough to be compiled.
         shuffled = filled.repartition(partitions, APPLICANT) if partitions else filled.repartition(APPLICANT)
-        return with_form_features(shuffled)
+        return with_form_features(project(shuffled.select("*", "_others.*"), applications.columns))
 
     def as_if_labelled(self, applications: DataFrame) -> DataFrame:
         """Prepare applications with the labelled applicants' medians, so each independently of the others."""

@@ -15,8 +15,8 @@ from creditloom.functions.names import quoted
 from creditloom.operators.columns import project
 from creditloom.operators.joins import Lookup
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN
-from creditloom.sources.stored import KeyedTable
-from creditloom.sources.workspace import materialize
+from creditloom.storage.versioned import KeyedTable
+from creditloom.storage.workspace import materialize
 
 
 def _recency() -> Column:

@@ -38,10 +38,11 @@ def previous_prefixes(previous: DataFrame) -> dict[str, str]:
 
 def learn_vocabulary(tables: SourceTables) -> DataFrame:
     """One row per ``table_name``, ``column_name`` and ``category``, with its ``indicator`` and ``row_count``."""
-    previous = previous_prefixes(tables["previous_application"])
+    histories = tables.several(CATEGORY_TABLES)
+    previous = previous_prefixes(histories["previous_application"])
     prefixes = (BALANCE_PREFIXES, BUREAU_PREFIXES, previous, POS_CASH_PREFIXES, CARD_PREFIXES)
     counted = {
-        name: count_categories(tables[name], list(columns)).withColumn("indicator", indicator_name(columns))
+        name: count_categories(histories[name], list(columns)).withColumn("indicator", indicator_name(columns))
         for name, columns in zip(CATEGORY_TABLES, prefixes, strict=True)
     }
     return union_tagged(counted, "table_name")

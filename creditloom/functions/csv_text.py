@@ -67,4 +67,4 @@ def narrowest_type(text: Column) -> Column:
         return text.rlike(rf"\A{_NUMBERS[kind]}\z") & field_value(text, kind).isNotNull()
 
     width = F.when(text.isNull(), 2).when(fits("bigint"), 1).when(fits("double"), 2).otherwise(3)
-    return F.elt(F.coalesce(F.max(width), F.lit(2)), F.lit("bigint"), F.lit("double"), F.lit("string"))
+    return F.elt(F.max(width), F.lit("bigint"), F.lit("double"), F.lit("string"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.imputation import fill_constant, fill_mean
-from creditloom.sources.workspace import small_frame
+from creditloom.storage.workspace import small_frame
 
 
 def logistic_baseline(df: DataFrame, label: str, cols: Sequence[str], ridge: float = 1e-4) -> DataFrame:

@@ -16,7 +16,7 @@ from creditloom.functions.aggregates import row_count
 from creditloom.operators.columns import project
 from creditloom.operators.folds import assign_folds
 from creditloom.sources.schemas import APPLICANT, TARGET
-from creditloom.sources.workspace import shared_folder
+from creditloom.storage.workspace import shared_folder
 
 FEATURES = "features"
 LABEL = "label"

@@ -20,8 +20,8 @@ from creditloom.model.trees import Ensemble
 from creditloom.operators.encoding import LabelEncoder
 from creditloom.session import run_together
 from creditloom.sources.schemas import SPLIT, TRAIN
-from creditloom.sources.stored import VersionedFolder
-from creditloom.sources.workspace import small_frame
+from creditloom.storage.versioned import VersionedFolder
+from creditloom.storage.workspace import small_frame
 
 _FOLDS_SCHEMA = (
     "fold int, best_round int, offset double, features array<string>, "

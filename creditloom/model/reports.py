@@ -12,7 +12,7 @@ from creditloom.model.training import FoldModel
 from creditloom.operators.folds import FOLD
 from creditloom.operators.metrics import POOLED, auc_by_fold, roc_curve, with_pooled_fold
 from creditloom.operators.ordering import POSITION, top_k
-from creditloom.sources.workspace import small_frame
+from creditloom.storage.workspace import small_frame
 
 TOP_FEATURES = 50
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from creditloom.functions.aggregates import row_count
-from creditloom.functions.names import distinct_names, quoted
+from creditloom.functions.names import column, distinct_names, quoted
 from creditloom.functions.scalars import array_literal
 from creditloom.operators.aggregates import roll_up, with_keys
 from creditloom.operators.columns import as_text, columns_of_type, to_long
@@ -80,6 +80,19 @@ def one_hot(
     return encoded.drop(col) if drop else encoded
 
 
+def indicator_array(categories: Categories) -> Column:
+    """All indicators of a row as one array of 0 and 1, by column and then by category.
+
+    A column's part is cut from a row of zeros with a single 1, so the plan doesn't grow with the categories.
+    """
+    parts = []
+    for name, values in categories.items():
+        zeros = [0] * len(values)
+        place = F.coalesce(F.array_position(array_literal(values, "string"), column(name)).cast("int"), F.lit(0))
+        parts.append(F.slice(array_literal([*zeros, 1, *zeros], "int"), len(values) + 2 - place, len(values)))
+    return F.concat(*parts)
+
+
 def indicator_name(prefixes: Mapping[str, str]) -> Column:
     """The indicator's name for a row of a long table with ``column_name`` and ``category``."""
     prefix_of = F.create_map(*[F.lit(text) for pair in prefixes.items() for text in pair])
@@ -133,12 +146,16 @@ class LabelEncoder:
     def __init__(self, codes: DataFrame):
         self._lookups = ColumnLookups(codes.drop("first_id").withColumnRenamed("code", "_code"), ["category"])
 
+    def columns_in(self, df: DataFrame) -> list[str]:
+        """The columns that hold text, or did so when the codes were learned."""
+        return [name for name, kind in df.dtypes if kind == "string" or name in self._lookups]
+
     def encode(self, df: DataFrame, exclude: Collection[str] = ()) -> DataFrame:
-        """Encode, in place, every column that holds text or did so when the codes were learned."""
-        texts = columns_of_type(df, "text", exclude)
-        mistyped = [name for name in df.columns if name in self._lookups and name not in texts]
-        df = as_text(df, mistyped)
-        code = F.coalesce("_code", F.lit(UNKNOWN_CODE))
-        for name in texts + mistyped:
-            df = self._lookups[name].join(df, on=[quoted(name)]).withColumn(name, code).drop("_code")
-        return df
+        """Encode those columns in place."""
+        cols = [name for name in self.columns_in(df) if name not in exclude]
+        encoded = texts = as_text(df, cols)
+        for name in cols:
+            on = [quoted(name)]
+            joined = self._lookups[name].join(encoded, on, key_counts=texts.groupBy(on).count())
+            encoded = joined.withColumn(name, F.coalesce("_code", F.lit(UNKNOWN_CODE))).drop("_code")
+        return encoded

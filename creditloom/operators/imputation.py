@@ -11,7 +11,7 @@ from creditloom.functions.names import quoted
 from creditloom.operators.columns import rename_columns
 from creditloom.operators.joins import Lookup
 from creditloom.operators.medians import group_median
-from creditloom.sources.workspace import materialize
+from creditloom.storage.workspace import materialize
 
 
 def _fill(df: DataFrame, values: Mapping[str, float | None]) -> DataFrame:

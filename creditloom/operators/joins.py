@@ -15,8 +15,12 @@ from creditloom.functions.aggregates import row_count, total
 from creditloom.functions.names import distinct_names, fold_case, named, quoted
 from creditloom.operators.aggregates import with_keys
 from creditloom.operators.columns import columns_of_type
-from creditloom.session import broadcast_limit, shuffle_tasks
-from creditloom.sources.workspace import materialize, small_frame
+from creditloom.session import shuffle_tasks
+from creditloom.storage.workspace import materialize, small_frame
+
+# The most bytes that a measured lookup may have to be broadcast, and the session setting that changes it.
+BROADCAST_BYTES = 32 << 20
+BROADCAST_BYTES_SETTING = "spark.creditloom.broadcastBytes"
 
 # Up to this much of a shuffled lookup per task, hashing it saves sorting the other side.
 _HASH_TABLE_BYTES = 64 << 20
@@ -69,7 +73,7 @@ def _bytes_in_memory(table: DataFrame) -> Column:
 class Lookup:
     """A table with at most one row per key, whose measured size decides how it is joined.
 
-    Within the session's broadcast limit it goes to every executor, and the other side doesn't move.
+    Within the broadcast limit it goes to every executor, and the other side doesn't move.
     Beyond the limit both sides are shuffled, and each hot key is salted over as many tasks as its
     share of the rows calls for. A null key matches a null key.
     """
@@ -99,7 +103,7 @@ class Lookup:
         own_keys = [f"_lookup_{key}" for key in self.keys]
         table = self.table.withColumnsRenamed(dict(zip(self.keys, own_keys)))
         matches = [F.equal_null(theirs, ours) for theirs, ours in zip(on, own_keys, strict=True)]
-        if self.size <= broadcast_limit(rows.sparkSession):
+        if self.size <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(BROADCAST_BYTES))):
             return rows.join(F.broadcast(table), matches, how).drop(*own_keys)
 
         hot = _hot_keys(rows.groupBy(*on).count() if key_counts is None else key_counts)

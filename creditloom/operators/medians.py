@@ -17,7 +17,7 @@ from creditloom.functions.names import named
 from creditloom.functions.scalars import array_literal
 from creditloom.operators.columns import to_long
 from creditloom.operators.joins import Lookup
-from creditloom.sources.workspace import materialize
+from creditloom.storage.workspace import materialize
 
 MAX_VALUES_PER_GROUP = 100_000
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from creditloom.functions.names import ColumnOrName, named
-from creditloom.sources.workspace import materialize
+from creditloom.storage.workspace import materialize
 
 SLICE = "_slice"
 SEQUENCE = "_sequence"

@@ -14,7 +14,7 @@ from creditloom.functions.scalars import array_literal, bin_start
 from creditloom.operators.aggregates import roll_up, with_keys
 from creditloom.operators.columns import columns_of_type, numbers_to_long, project, records, union_tagged
 from creditloom.operators.ordering import scan_in_order
-from creditloom.sources.workspace import small_frame
+from creditloom.storage.workspace import small_frame
 
 # A sketched quantile lies within one part in this many of its true rank.
 SKETCH_ACCURACY = 10_000

@@ -16,7 +16,7 @@ from creditloom.operators.folds import FOLD, FOLD_COUNT, stable_fold
 from creditloom.operators.summaries import overall
 from creditloom.sources.schemas import APPLICANT, EXTERNAL_SCORES, TARGET
 from creditloom.sources.tables import read_table
-from creditloom.sources.workspace import small_frame
+from creditloom.storage.workspace import small_frame
 
 _NAME = "score_name"
 _SCORE = "score"

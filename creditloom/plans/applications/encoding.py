@@ -11,7 +11,7 @@ from creditloom.operators.encoding import LabelEncoder
 from creditloom.operators.summaries import SKETCH_ACCURACY
 from creditloom.sources.schemas import APPLICANT, SPLIT
 from creditloom.sources.tables import SourceTables, read_table
-from creditloom.sources.workspace import materialize
+from creditloom.storage.workspace import materialize
 
 
 def label_codes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from creditloom.operators.aggregates import mean_all_numeric
 from creditloom.operators.joins import left_enrich
 from creditloom.sources.schemas import APPLICANT, EXTERNAL_SCORES, OWN_LOAN, SPLIT
 from creditloom.sources.tables import SourceTables
-from creditloom.sources.workspace import materialize
+from creditloom.storage.workspace import materialize
 
 
 def _applications(spark: SparkSession, data_dir: str) -> DataFrame:

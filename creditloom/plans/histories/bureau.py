@@ -15,8 +15,8 @@ from creditloom.operators.imputation import fill_constant
 from creditloom.operators.joins import attach_group_stats, left_enrich
 from creditloom.operators.ordering import POSITION, lag_diff, top_k
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN
-from creditloom.sources.stored import deliver
 from creditloom.sources.tables import SourceTables, read_table
+from creditloom.storage.versioned import deliver
 
 
 def bureau_balance_features(spark: SparkSession, data_dir: str) -> DataFrame:

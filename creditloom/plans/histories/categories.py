@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features.vocabulary import learn_vocabulary, number_categories
-from creditloom.sources.stored import deliver
 from creditloom.sources.tables import SourceTables
+from creditloom.storage.versioned import deliver
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

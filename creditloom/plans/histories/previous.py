@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from creditloom.features.previous import INSURED, amount_features, previous_features
 from creditloom.features.vocabulary import previous_prefixes
 from creditloom.operators.columns import columns_of_type, features_to_long
-from creditloom.operators.encoding import category_shares, find_categories, indicators
+from creditloom.operators.encoding import category_shares, find_categories, indicator_array
 from creditloom.sources.schemas import APPLICANT, OWN_LOAN
-from creditloom.sources.stored import deliver
 from creditloom.sources.tables import read_table
+from creditloom.storage.versioned import deliver
 
 _VARIETY = (
     "loan_type",
@@ -81,5 +80,5 @@ def previous_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:
 def one_hot_previous_applications(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each earlier application's text as an array of 0 and 1, by column and then by category."""
     previous = _previous(spark, data_dir)
-    flags = indicators(find_categories(previous, columns_of_type(previous, "text")))
-    return previous.select(OWN_LOAN, APPLICANT, F.array(*flags.values()).cast("array<int>").alias("indicators"))
+    categories = find_categories(previous, columns_of_type(previous, "text"))
+    return previous.select(OWN_LOAN, APPLICANT, indicator_array(categories).alias("indicators"))

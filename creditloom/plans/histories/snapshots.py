@@ -12,8 +12,8 @@ from creditloom.operators.aggregates import roll_up
 from creditloom.operators.columns import columns_named, features_to_long, union_tagged
 from creditloom.operators.encoding import category_shares
 from creditloom.sources.schemas import APPLICANT, OWN_LOAN
-from creditloom.sources.stored import deliver
 from creditloom.sources.tables import SourceTables, read_table
+from creditloom.storage.versioned import deliver
 
 _LOANS = "pos_cash_balance"
 _CARDS = "credit_card_balance"

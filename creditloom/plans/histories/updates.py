@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.features.updates import merge_reports, refresh_portfolios, store_loans, store_portfolios
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN
-from creditloom.sources.stored import KeyedTable
 from creditloom.sources.tables import SourceTables
-from creditloom.sources.workspace import output_path
+from creditloom.storage.versioned import KeyedTable
+from creditloom.storage.workspace import output_path
 
 
 def bureau_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,9 +11,9 @@ from creditloom.operators.integrity import audit_links, count_repeats
 from creditloom.operators.summaries import column_profile
 from creditloom.session import run_together
 from creditloom.sources.schemas import APPLICANT, APPLICANT_HISTORIES, BUREAU_LOAN, OWN_LOAN, SOURCE_TABLES
-from creditloom.sources.stored import deliver
 from creditloom.sources.tables import SourceTables, ingest
-from creditloom.sources.workspace import output_path, small_frame
+from creditloom.storage.versioned import deliver
+from creditloom.storage.workspace import output_path, small_frame
 
 PREVIEW_ROWS = 5
 
@@ -28,8 +28,8 @@ NATURAL_KEYS = {
 
 
 def _profiles(tables: SourceTables, *measures: str) -> DataFrame:
-    profiles = {name: column_profile(tables[name]).select("column_name", *measures) for name in SOURCE_TABLES}
-    return union_tagged(profiles, "table_name")
+    profiles = {name: column_profile(table) for name, table in tables.several(SOURCE_TABLES).items()}
+    return union_tagged(profiles, "table_name").select("table_name", "column_name", *measures)
 
 
 def table_profile(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -8,9 +8,9 @@ from creditloom.features.bureau import portfolio_features
 from creditloom.sources.csv_files import csv_scan, csv_sink
 from creditloom.sources.csv_lines import count_verdicts, infer_column_types, load_lines
 from creditloom.sources.schemas import BUREAU_LOAN, COLUMN_TYPES
-from creditloom.sources.stored import VersionedFolder
 from creditloom.sources.tables import read_table
-from creditloom.sources.workspace import output_path
+from creditloom.storage.versioned import VersionedFolder
+from creditloom.storage.workspace import output_path
 
 _LOAN_TYPES = COLUMN_TYPES["bureau"]
 
@@ -36,4 +36,4 @@ def portfolio_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None
     portfolios = portfolio_features(read_table(spark, data_dir, "bureau"))
     with VersionedFolder(spark, output_path(spark, out_dir, "portfolios")).new_version() as folder:
         csv_sink(portfolios, folder)
-    return csv_scan(spark, folder, dict(portfolios.dtypes), multiline=False)
+    return csv_scan(spark, folder, dict(portfolios.dtypes))

@@ -16,7 +16,7 @@ from creditloom.model.scoring import ensemble_scores
 from creditloom.model.settings import SHORT_RUN, BoostingSettings
 from creditloom.sources.schemas import TARGET
 from creditloom.sources.tables import SourceTables
-from creditloom.sources.workspace import new_folder
+from creditloom.storage.workspace import new_folder
 
 
 class _FormModel:
@@ -31,7 +31,7 @@ class _FormModel:
 
 
 def form_model_summary(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN) -> DataFrame:
-    """Train the form-only fold models and give their AUCs."""
+    """Train five fold models on the application form alone, and give their AUCs."""
     return _FormModel(spark, data_dir, settings).run.summary()
 
 

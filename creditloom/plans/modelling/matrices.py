@@ -15,9 +15,9 @@ from creditloom.operators import folds
 from creditloom.operators.columns import features_to_long, records, split_label, union_tagged
 from creditloom.operators.summaries import column_profile
 from creditloom.sources.schemas import APPLICANT, SPLIT, TARGET, TEST, TRAIN
-from creditloom.sources.stored import VersionedFolder
 from creditloom.sources.tables import SourceTables, read_table
-from creditloom.sources.workspace import output_path
+from creditloom.storage.versioned import VersionedFolder
+from creditloom.storage.workspace import output_path
 
 # One or two features of each history, by which a build can be checked at a glance: their source and own name.
 _SIGNAL_FEATURES = {

@@ -14,8 +14,8 @@ from creditloom.functions.names import named, quoted
 from creditloom.functions.scalars import not_below, ratio, row_mean, row_sum, whole_units
 from creditloom.operators import columns, encoding, imputation
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN, ENQUIRY_COUNTS, EXTERNAL_SCORES, OWN_LOAN, TARGET
-from creditloom.sources.stored import deliver
 from creditloom.sources.tables import read_table
+from creditloom.storage.versioned import deliver
 
 # The bureau's monthly statuses: on time, one to five months behind, closed and unknown.
 _STATUSES = ("0", "1", "2", "3", "4", "5", "C", "X")

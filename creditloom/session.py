@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -37,13 +36,6 @@ def build_session(
     return SparkSession.builder.config(conf=conf).getOrCreate()
 
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's limit for a broadcast table in bytes; negative if broadcasting is turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgt]?)b?", setting).groups()
-    return int(number) * 1024 ** ["", "k", "m", "g", "t"].index(unit)
-
-
 def shuffle_tasks(spark: SparkSession) -> int:
     """The number of tasks that the session divides a shuffle between."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -1 +1 @@
-"""Reading source tables, and storing intermediate and final results."""
+"""Reading the source tables, and exchanging CSV with other systems."""

@@ -3,46 +3,35 @@
 from __future__ import annotations
 
 import csv
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from creditloom.functions.csv_text import known_text, narrowest_type
-from creditloom.functions.names import column
-from creditloom.sources import files
+from creditloom.functions.names import column, quoted
+from creditloom.storage import files
+from creditloom.storage.workspace import materialize
 
 # Files up to this mean size gain nothing from being split between tasks.
-_SPLITTING_PAYS_ABOVE = 128 << 20
+_SPLITTING_PAYS_ABOVE = 8 << 20
 
 
-def csv_scan(
-    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multiline: bool | None = None
-) -> DataFrame:
+def csv_scan(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
     """Read a CSV file, or a folder of them, into a table with lower-case column names.
 
     Columns named in ``types`` get that type, and a value that doesn't fit fails the job. The other
     columns get the narrowest type that holds all their values, at the price of one more pass.
     Tokens such as ``NA`` become null; all other text is kept exactly.
 
-    Files with line breaks inside fields can't be split between tasks. ``multiline`` says whether
-    there are any; left open, it is found out.
+    A file with line breaks inside its fields can't be split between tasks. Where such files are few
+    and large, one task each only cuts them into fields, and all further work is spread.
     """
-    first_line = spark.read.text(path, lineSep="\n").first()
-    if first_line is None:
-        raise ValueError(f"{path} has no header line")
-    names = [name.lower() for name in next(csv.reader([first_line.value]))]
-    reader = spark.read.options(header=True, escape='"', enforceSchema=False)
-    if _must_read_whole_files(spark, path) if multiline is None else multiline:
-        reader = reader.options(multiLine=True, lineSep="\r\n" if first_line.value.endswith("\r") else "\n")
-    raw = reader.csv(path, schema=StructType([StructField(name, StringType()) for name in names]))
-
-    texts = {name: known_text(column(name)) for name in names}
-    types = dict(types or {})
-    if undeclared := [name for name in names if name not in types]:
-        types.update(zip(undeclared, raw.agg(*[narrowest_type(texts[name]) for name in undeclared]).first()))
-    return raw.select(*[_typed(text, name, types[name]) for name, text in texts.items()]).toDF(*names)
+    raw = _read_fields(spark, path)
+    declared = types or {}
+    kinds = {**declared, **_infer_types(raw, [name for name in raw.columns if name not in declared])}
+    return raw.select(*[_typed(known_text(column(name)), name, kinds[name]) for name in raw.columns]).toDF(*raw.columns)
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
@@ -55,17 +44,38 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
     rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
-def _must_read_whole_files(spark: SparkSession, path: str) -> bool:
+def _read_fields(spark: SparkSession, path: str) -> DataFrame:
+    first_line = spark.read.text(path, lineSep="\n").first()
+    if first_line is None:
+        raise ValueError(f"{path} has no header line")
+    names = [name.lower() for name in next(csv.reader([first_line.value]))]
+    schema = StructType([StructField(name, StringType()) for name in names])
+    reader = spark.read.schema(schema).options(header=True, escape='"', enforceSchema=False)
+
     found = files.footprint(spark, path)
-    return found.size <= found.files * _SPLITTING_PAYS_ABOVE or has_multiline_records(spark, path)
+    large = found.size > found.files * _SPLITTING_PAYS_ABOVE
+    if large and not _has_multiline_records(spark, path):
+        return reader.csv(path)
+    # Left to guess the line ending, the reader would also rewrite those inside fields.
+    fields = reader.csv(path, multiLine=True, lineSep="\r\n" if first_line.value.endswith("\r") else "\n")
+    cores = spark.sparkContext.defaultParallelism
+    return materialize(fields.repartition(cores)) if large and 2 * found.files <= cores else fields
 
 
-def has_multiline_records(spark: SparkSession, path: str) -> bool:
+def _has_multiline_records(spark: SparkSession, path: str) -> bool:
     """Whether any record spans lines. Such a record's first line holds an odd number of quotes."""
     quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
     return not spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()
 
 
+def _infer_types(raw: DataFrame, cols: Sequence[str]) -> dict[str, str]:
+    if not cols:
+        return {}
+    cells = raw.select(F.posexplode(F.array(*map(quoted, cols))).alias("slot", "text"))
+    found = dict(cells.groupBy("slot").agg(narrowest_type(known_text(F.col("text")))).collect())
+    return {name: found.get(slot, "double") for slot, name in enumerate(cols)}
+
+
 def _typed(text: Column, name: str, kind: str) -> Column:
     if kind == "string":
         return text

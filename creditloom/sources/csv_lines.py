@@ -16,7 +16,7 @@ from creditloom.functions.aggregates import row_count
 from creditloom.functions.csv_text import field_value, fits_layout, is_record, narrowest_type, split_record
 from creditloom.functions.names import named
 from creditloom.functions.scalars import row_sum
-from creditloom.sources.stored import VersionedFolder
+from creditloom.storage.versioned import VersionedFolder
 
 # A line gets the first of these verdicts that applies.
 VERDICTS = ("skipped", "bad_quoting", "extra_fields", "bad_number", "missing_id", "accepted")

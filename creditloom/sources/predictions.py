@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.sources.csv_files import csv_sink
 from creditloom.sources.schemas import APPLICANT, TARGET
-from creditloom.sources.stored import VersionedFolder
+from creditloom.storage.versioned import VersionedFolder
 
 
 def export_predictions(predictions: DataFrame, path: str, single_file: bool = False) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import threading
 from collections.abc import Iterable, Sequence
 from functools import cache, partial, reduce
 
@@ -13,9 +14,10 @@ from creditloom import __version__
 from creditloom.functions.names import quoted
 from creditloom.operators.columns import as_text, columns_of_type
 from creditloom.session import run_together
-from creditloom.sources import files
 from creditloom.sources.csv_files import csv_scan
 from creditloom.sources.schemas import COLUMN_TYPES, SOURCE_TABLES, SPLIT, TARGET, TEST, TRAIN
+from creditloom.storage import files
+from creditloom.storage.workspace import materialize
 
 
 def standardize(df: DataFrame) -> DataFrame:
@@ -38,6 +40,7 @@ class SourceTables:
         self._entries = {entry.lower(): entry for entry in files.child_names(spark, self.folder)}
         self._footprint = cache(partial(files.footprint, spark))
         self._opened: dict[str, DataFrame] = {}
+        self._locks: dict[str, threading.Lock] = {}
 
     def path(self, name: str) -> str:
         """Where a table lies."""
@@ -46,22 +49,32 @@ class SourceTables:
                 return f"{self.folder}/{self._entries[candidate]}"
         raise FileNotFoundError(f"{self.folder} holds neither {name}.parquet nor {name}.csv")
 
+    def scan(self, name: str) -> DataFrame:
+        """A table straight from its files."""
+        path = self.path(name)
+        if path.lower().endswith(".csv"):
+            return standardize(csv_scan(self.spark, path, COLUMN_TYPES.get(name)))
+        return standardize(self.spark.read.parquet(path))
+
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            path = self.path(name)
-            if path.lower().endswith(".csv"):
-                self._opened[name] = standardize(csv_scan(self.spark, path, COLUMN_TYPES.get(name)))
-            else:
-                self._opened[name] = standardize(self.spark.read.parquet(path))
-        return self._opened[name]
+        """A table for any number of passes. CSV is parsed once, into a scratch table."""
+        with self._locks.setdefault(name, threading.Lock()):
+            if name not in self._opened:
+                table = self.scan(name)
+                self._opened[name] = materialize(table) if self.path(name).lower().endswith(".csv") else table
+            return self._opened[name]
+
+    def several(self, names: Sequence[str]) -> dict[str, DataFrame]:
+        """Some tables by name, opened side by side."""
+        return dict(zip(names, run_together(self.spark, [partial(self.__getitem__, name) for name in names])))
 
     def applications(self, splits: Sequence[str] = (TRAIN, TEST)) -> DataFrame:
         """The applications of the given splits in one table, with a ``split`` column and no label."""
-        tables = {split: self[f"application_{split}"].drop(TARGET) for split in splits}
-        texts = {name for table in tables.values() for name in columns_of_type(table, "text")}
+        tables = [table.drop(TARGET) for table in self.several([f"application_{split}" for split in splits]).values()]
+        texts = {name for table in tables for name in columns_of_type(table, "text")}
         parts = [
             as_text(table, texts.intersection(columns_of_type(table, "numeric"))).select(F.lit(split).alias(SPLIT), "*")
-            for split, table in tables.items()
+            for split, table in zip(splits, tables)
         ]
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)
 
@@ -80,7 +93,7 @@ def ingest(delivery: SourceTables, out_dir: str, names: Sequence[str] = SOURCE_T
     """Convert a delivery into new typed Parquet tables, so that later jobs parse no text."""
 
     def convert(name: str) -> None:
-        delivery[name].write.parquet(f"{out_dir}/{name}.parquet")
+        delivery.scan(name).write.parquet(f"{out_dir}/{name}.parquet")
 
     run_together(delivery.spark, [partial(convert, name) for name in names])
     return SourceTables(delivery.spark, out_dir)

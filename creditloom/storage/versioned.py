@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.names import quoted
-from creditloom.sources import files
-from creditloom.sources.workspace import output_path
+from creditloom.storage import files
+from creditloom.storage.workspace import output_path
 
 _MARKER = "_FINISHED"
 _VERSION_NAME = re.compile(r"v(\d{8})(?:-(.+))?")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from creditloom.sources import files
+from creditloom.storage import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 

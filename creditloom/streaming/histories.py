@@ -15,7 +15,7 @@ from creditloom.functions.aggregates import row_count, total
 from creditloom.operators.aggregates import roll_up, with_keys
 from creditloom.operators.joins import Lookup
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN, OWN_LOAN
-from creditloom.sources.stored import KeyedTable
+from creditloom.storage.versioned import KeyedTable
 from creditloom.streaming.runner import StreamJob, keep_current, start
 
 _SECONDS_PER_DAY = 86_400

@@ -9,12 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from creditloom.session import WIDE_ROW_SETTINGS, default_settings
-from creditloom.sources import files
 from creditloom.sources.schemas import COLUMN_TYPES
-from creditloom.sources.stored import AppendTable, KeyedTable
 from creditloom.sources.tables import standardize
+from creditloom.storage import files
+from creditloom.storage.versioned import AppendTable, KeyedTable
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# No row may be dropped for being late, so state grows with the number of keys and belongs on disk.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -42,21 +49,6 @@ class StreamJob:
         return self.table.read()
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Defaults for a stream to copy as it starts.
-
-    No row may be dropped for being late, so state grows with the number of keys and belongs on disk.
-    Its partitions are fixed for good and never coalesced, so their number should fit the cluster.
-    """
-    return {
-        **WIDE_ROW_SETTINGS,
-        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism),
-    }
-
-
 def start(
     stream: DataFrame, store: Callable[[DataFrame, int], None], folder: str, interval: str | None = None
 ) -> StreamingQuery:
@@ -67,7 +59,8 @@ def start(
     """
     writer = stream.writeStream.outputMode("update").foreachBatch(store)
     writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-    with default_settings(stream.sparkSession, _state_settings(stream.sparkSession)):
+    # A stream copies the session's settings as it starts.
+    with default_settings(stream.sparkSession, {**WIDE_ROW_SETTINGS, **_STATE_SETTINGS}):
         return writer.option("checkpointLocation", f"{folder}/progress").start()
 
 

@@ -39,6 +39,7 @@ CATEGORIES = [
 ]
 COLUMN_LOOKALIKES = ["target", "split", "sk_id_curr", "row_count", "AGE", "fold", "features", "*"]
 
+# Made up for the tests: good lines first, then deliberately damaged ones.
 CSV_LINES = [
     "1,2,Open,local,Card,-3,4.5,6,7,0",
     "1,2,Open,local,Card,-3,4.5,6,7,0",

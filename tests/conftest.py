@@ -8,11 +8,13 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from creditloom.operators.joins import BROADCAST_BYTES_SETTING
 from creditloom.session import build_session, default_settings
 from tests import awkward_tables
 
 # With these, a few rows take the routes of a large table: many partitions, several slices and no broadcast.
 LARGE_TABLE_SETTINGS = {
+    BROADCAST_BYTES_SETTING: "-1",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.encoding import LabelEncoder, category_shares, find_categories, label_codes, one_hot
 from creditloom.operators.folds import assign_folds, fold_split
-from creditloom.sources.workspace import materialize, small_frame
+from creditloom.storage.workspace import materialize, small_frame
 from tests.comparison import assert_rows
 
 

@@ -18,8 +18,8 @@ from creditloom.plans.catalog import reports, sql_for
 from creditloom.plans.modelling import matrices
 from creditloom.sources.csv_files import csv_sink
 from creditloom.sources.schemas import HISTORY_TABLES, SOURCE_TABLES
-from creditloom.sources.stored import VersionedFolder
 from creditloom.sources.tables import SourceTables
+from creditloom.storage.versioned import VersionedFolder
 from tests import awkward_tables
 from tests.brute_force import grouped, known, load
 from tests.comparison import assert_rows, connect
@@ -144,7 +144,7 @@ def test_a_restart_redoes_only_what_is_unfinished_or_outdated(spark, store, tmp_
     tables, out = awkward_tables.build(), str(tmp_path / "out")
     data = awkward_tables.write(tables, tmp_path / "in")
     with monkeypatch.context() as patched, pytest.raises(Exception, match="the executor is gone"):
-        patched.setattr(build, "instalment_features", failing)
+        patched.setitem(build._ROLL_UPS, "installments_payments", failing)
         build_features(spark, data, out)
     assert redone() == {"installments_payments", "matrix"}
     assert_rows(FeatureStore(spark, f"{out}/features").matrix, store.matrix)

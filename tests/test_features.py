@@ -19,9 +19,9 @@ from creditloom.features.snapshots import card_features, pos_cash_features
 from creditloom.functions.names import named
 from creditloom.plans.catalog import reports
 from creditloom.sources.schemas import COLUMN_TYPES, EXTERNAL_SCORES
-from creditloom.sources.stored import KeyedTable
 from creditloom.sources.tables import SourceTables
-from creditloom.sources.workspace import materialize, small_frame
+from creditloom.storage.versioned import KeyedTable
+from creditloom.storage.workspace import materialize, small_frame
 from tests.comparison import assert_rows, physical_plan
 
 

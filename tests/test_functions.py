@@ -20,7 +20,7 @@ from creditloom.functions.scalars import (
     whole_units,
 )
 from creditloom.session import default_settings
-from creditloom.sources.workspace import materialize, small_frame
+from creditloom.storage.workspace import materialize, small_frame
 from tests.awkward_tables import CATEGORIES
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.operators.joins import Lookup, attach_group_count, left_enrich, star_join
+from creditloom.operators.joins import BROADCAST_BYTES_SETTING, Lookup, attach_group_count, left_enrich, star_join
 from creditloom.session import default_settings
-from creditloom.sources.workspace import small_frame
+from creditloom.storage.workspace import small_frame
 from tests.comparison import assert_rows, physical_plan
 
 
@@ -49,7 +49,7 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark):
         table = spark.range(100).withColumn("text", F.repeat(F.lit("x"), text_length))
         return "ShuffledHashJoin" not in physical_plan(Lookup.of(table, ["id"]).join(spark.range(10**6)))
 
-    with default_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "64k"}):
+    with default_settings(spark, {BROADCAST_BYTES_SETTING: "64000"}):
         assert joined_by_broadcast(10)
         assert not joined_by_broadcast(1000)
 

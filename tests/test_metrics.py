@@ -16,7 +16,7 @@ from creditloom.plans.analysis.scores import approx_roc_curve, external_score_ba
 from creditloom.plans.applications.encoding import approx_imputation_medians
 from creditloom.plans.histories.snapshots import approx_monthly_borrowers
 from creditloom.sources.schemas import EXTERNAL_SCORES
-from creditloom.sources.workspace import small_frame
+from creditloom.storage.workspace import small_frame
 from tests.brute_force import grouped, known, load, pairwise_auc
 from tests.comparison import assert_rows
 

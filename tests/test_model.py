@@ -17,7 +17,7 @@ from creditloom.model.examples import training_set
 from creditloom.model.scoring import ensemble_scores, oof_scores
 from creditloom.model.settings import BoostingSettings
 from creditloom.model.training import Trial, fit_fold_models, train
-from creditloom.sources.workspace import small_frame
+from creditloom.storage.workspace import small_frame
 from tests.brute_force import auc_of, grouped
 from tests.comparison import assert_rows, physical_plan
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from creditloom.operators.medians import exact_median, group_median
 from creditloom.operators.ordering import SLICE, Slices, scan_in_order, top_k
-from creditloom.sources.workspace import small_frame
+from creditloom.storage.workspace import small_frame
 from tests.brute_force import grouped
 from tests.comparison import assert_rows, physical_plan
 

@@ -23,13 +23,14 @@ from creditloom.plans.histories.updates import bureau_upsert
 from creditloom.plans.modelling import form_model, predictions, validation
 from creditloom.sources.predictions import read_predictions
 from creditloom.sources.schemas import APPLICANT_HISTORIES, SOURCE_TABLES
-from creditloom.sources.stored import AppendTable, StoredTable
+from creditloom.storage.versioned import AppendTable, StoredTable
 from tests import awkward_tables
 from tests.brute_force import auc_of, grouped, load
 from tests.comparison import assert_rows
 
 # Small leaves let even 2,000 applicants' trees reach the history features within a few rounds.
 SETTINGS = BoostingSettings(max_rounds=6, min_leaf_hessian=10)
+TWO_ROUNDS = replace(SETTINGS, max_rounds=2)
 
 
 @pytest.fixture(scope="module")
@@ -153,6 +154,19 @@ def test_a_second_training_repeats_the_first_and_top_features_do_as_well(spark,
     assert_rows(chosen.groupBy("fold").count(), [(fold, 50) for fold in range(1, 6)])
 
 
+@pytest.mark.parametrize(
+    ("report", "table"),
+    [
+        (validation.cross_validated_training, "oof_scores"),
+        (validation.cv_summary, "summary"),
+        (validation.roc_report, "roc_curves"),
+        (validation.importance_report, "top_features"),
+    ],
+)
+def test_each_report_alone_equals_its_table_from_the_whole_job(spark, data_dir, study_dir, stored, report, table):
+    assert_rows(report(spark, data_dir, study_dir, SETTINGS), stored[table])
+
+
 def test_the_full_trace_marks_each_folds_earliest_peak(spark, data_dir, study_dir, stored):
     trace = validation.early_stopping_trace(spark, data_dir, study_dir, SETTINGS).orderBy("round_no").collect()
     best_rounds = {row.fold: row.best_round for row in stored["summary"]}
@@ -164,7 +178,7 @@ def test_the_full_trace_marks_each_folds_earliest_peak(spark, data_dir, study_di
 
 
 def test_leaving_out_a_history_drops_all_its_features(spark, data_dir, study_dir):
-    lines = validation.history_ablation(spark, data_dir, study_dir, replace(SETTINGS, max_rounds=2)).collect()
+    lines = validation.history_ablation(spark, data_dir, study_dir, TWO_ROUNDS).collect()
     store = FeatureStore(spark, f"{study_dir}/features")
     made_from = {name: len(store.table(name).columns) - 1 for name in APPLICANT_HISTORIES}
     made_from["credit_card_balance"] += 2
@@ -181,10 +195,32 @@ def test_any_report_runs_from_the_command_line(spark, data_dir, study_dir, capsy
     assert {(line.learning_rate, line.max_leaves) for line in lines if line.candidate == 1} == {(0.03, 34)}
 
 
-def test_the_form_alone_gives_plausible_predictions_without_any_history_table(spark, data_dir, tmp_path):
+@pytest.fixture(scope="module")
+def forms_dir(data_dir, tmp_path_factory):
+    """The applications without any history table."""
     forms = {name: pq.read_table(Path(data_dir) / f"{name}.parquet") for name in SOURCE_TABLES[:2]}
-    scores = form_model.form_model_predictions(spark, awkward_tables.write(forms, tmp_path), SETTINGS)
-    assert_plausible(dict(scores.collect()), data_dir)
+    return awkward_tables.write(forms, tmp_path_factory.mktemp("forms"))
+
+
+def test_the_form_alone_gives_plausible_predictions(spark, data_dir, forms_dir):
+    assert_plausible(dict(form_model.form_model_predictions(spark, forms_dir, TWO_ROUNDS).collect()), data_dir)
+
+
+def test_the_form_models_aucs_are_those_of_its_scores(spark, forms_dir):
+    scores = form_model.form_model_oof_scores(spark, forms_dir, TWO_ROUNDS).collect()
+    assert auc_of(scores) > 0.7
+    best = form_model.form_model_best_rounds(spark, forms_dir, TWO_ROUNDS).collect()
+    folds = grouped(scores, lambda row: row.fold)
+    assert_rows(best, [(row.fold, row.best_round, auc_of(folds[row.fold])) for row in best])
+    summary = form_model.form_model_summary(spark, forms_dir, TWO_ROUNDS)
+    assert_rows(summary.where("fold > 0").select("fold", "best_round", "auc"), best)
+
+
+def test_the_form_models_top_features_are_its_most_used(spark, forms_dir):
+    splits = grouped(form_model.form_model_importances(spark, forms_dir, TWO_ROUNDS).collect(), lambda row: row.feature)
+    ranking = sorted(splits, key=lambda name: (-sum(row.importance for row in splits[name]), name))
+    top = form_model.form_model_top_features(spark, forms_dir, TWO_ROUNDS).select("position", "feature").distinct()
+    assert_rows(top, enumerate(ranking[:50], start=1))
 
 
 def test_awkward_rows_are_all_scored(spark, awkward_dir, as_if_large):

@@ -1,31 +1,26 @@
-"""CSV files, profiles, versioned tables and the shared folder."""
+"""CSV files and lines, profiles and the prediction export."""
 
 from __future__ import annotations
 
 import random
 import struct
 from pathlib import Path
-from types import SimpleNamespace
 
 import pytest
-from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from creditloom.functions.csv_text import MISSING_TOKENS
 from creditloom.plans.intake.audits import ingest_delivery, table_profile
-from creditloom.sources.csv_files import csv_scan, csv_sink, has_multiline_records
+from creditloom.sources.csv_files import csv_scan, csv_sink
 from creditloom.sources.csv_lines import load_lines
 from creditloom.sources.predictions import export_predictions, read_predictions
 from creditloom.sources.schemas import COLUMN_TYPES, SOURCE_TABLES
-from creditloom.sources.stored import AppendTable, KeyedTable, StoredTable, VersionedFolder
 from creditloom.sources.tables import SourceTables, read_table
-from creditloom.sources.workspace import materialize, shared_folder, small_frame
+from creditloom.storage.versioned import StoredTable, VersionedFolder
+from creditloom.storage.workspace import small_frame
 from tests.awkward_tables import CATEGORIES
 from tests.brute_force import known, load
-from tests.comparison import assert_rows
-
-JOB_FAILURE = (PySparkException, Py4JJavaError)
+from tests.comparison import JOB_FAILURE, assert_rows
 
 
 def csv_file(tmp_path, text):
@@ -61,11 +56,13 @@ def test_a_value_that_does_not_fit_its_declared_type_fails_the_job(spark, tmp_pa
         csv_scan(spark, csv_file(tmp_path, f"n\n1\n{value}\n"), {"n": "bigint"}).collect()
 
 
-def test_files_are_found_splittable_unless_a_record_spans_lines(spark, tmp_path):
-    path = csv_file(tmp_path, 'a,b\n1,"x, ""y"""\n')
-    assert not has_multiline_records(spark, path)
-    assert_rows(csv_scan(spark, path, multiline=False), [(1, 'x, "y"')])
-    assert has_multiline_records(spark, csv_file(tmp_path, 'a,b\n1,"x\ny"\n'))
+@pytest.mark.parametrize("text", ['one "line", quoted', "two\nlines"])
+def test_one_large_file_is_spread_over_tasks_without_cutting_a_record(spark, tmp_path, text):
+    field = (text * 20).replace('"', '""')
+    path = csv_file(tmp_path, "id,text\n" + "".join(f'{number},"{field}"\n' for number in range(50_000)))
+    table = csv_scan(spark, path)
+    assert table.rdd.getNumPartitions() >= min(2, spark.sparkContext.defaultParallelism)
+    assert_rows(table.groupBy("text").agg(F.count_distinct("id")), [(text * 20, 50_000)])
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -118,48 +115,3 @@ def test_a_new_export_replaces_the_old_one(spark, tmp_path):
     (file,) = Path(VersionedFolder(spark, str(tmp_path)).current().path).glob("*.csv")
     header, *lines = file.read_text().splitlines()
     assert (header, sorted(lines)) == ("SK_ID_CURR,TARGET", ["1,", "1099511627776,0.30000000000000004"])
-
-
-def test_upserts_and_deletes_equal_a_dictionary_through_compactions(spark, tmp_path):
-    rng, schema = random.Random(6), "key int, value int"
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], compact_after=3), dict.fromkeys(range(8), 0)
-    table.replace(small_frame(spark, expected.items(), schema))
-    for step in range(1, 8):
-        changes = {key: rng.choice([step, None]) for key in rng.sample(range(12), 5)}
-        table.upsert(small_frame(spark, changes.items(), schema), delete_where=F.isnull("value"))
-        expected = {key: value for key, value in {**expected, **changes}.items() if value is not None}
-        assert_rows(table.read(), expected.items())
-
-
-def test_a_write_that_stops_leaves_the_table_as_it_was(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["id"])
-    assert not table.exists()
-    table.replace(spark.range(3).withColumn("value", F.lit("old")))
-    failing = spark.range(8).withColumn("value", F.when(F.col("id") < 7, "new").otherwise(F.raise_error("stop")))
-    for write in (table.upsert, table.replace):
-        with pytest.raises(JOB_FAILURE):
-            write(failing)
-    with pytest.raises(KeyboardInterrupt), table.new_version() as path:
-        failing.where("id < 7").write.parquet(path)
-        raise KeyboardInterrupt
-    assert_rows(table.read(), [(0, "old"), (1, "old"), (2, "old")])
-    table.upsert(failing.where("id = 0"))
-    assert_rows(table.read(), [(0, "new"), (1, "old"), (2, "old")])
-
-
-def test_a_replayed_batch_is_appended_once(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path))
-    for batch_id in (0, 1, 1, 2):
-        table.append(spark.range(batch_id, batch_id + 1), batch_id)
-    assert_rows(table.read(), [(0,), (1,), (2,)])
-
-
-def test_scratch_tables_lie_in_the_shared_folder(spark):
-    shared = shared_folder(spark).removeprefix("file:")
-    assert all(shared in path for path in materialize(spark.range(1)).inputFiles())
-
-
-def test_a_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
-    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
-        shared_folder(SimpleNamespace(conf={}, sparkContext=context))

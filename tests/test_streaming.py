@@ -14,8 +14,8 @@ from creditloom.features.bureau import portfolio_features
 from creditloom.features.instalments import instalment_features
 from creditloom.features.snapshots import card_conduct, card_features
 from creditloom.features.updates import latest_reports
-from creditloom.sources.stored import AppendTable, KeyedTable
 from creditloom.sources.tables import SourceTables
+from creditloom.storage.versioned import AppendTable, KeyedTable
 from creditloom.streaming import applications, histories
 from creditloom.streaming.runner import read_arrivals
 from tests import awkward_tables
