@@ -22,6 +22,7 @@ from creditloom.operators.encoding import Categories, LabelEncoder
 from creditloom.session import WIDE_ROW_SETTINGS, default_settings, run_together, shuffle_tasks
 from creditloom.sources.schemas import APPLICANT, APPLICANT_HISTORIES, HISTORY_TABLES, SPLIT, TARGET, TEST, TRAIN
 from creditloom.sources.tables import SourceTables
+from creditloom.storage import files
 from creditloom.storage.versioned import StoredTable
 from creditloom.storage.workspace import output_path
 
@@ -67,6 +68,11 @@ class FeatureStore:
         """The labelled applicants' outcomes."""
         return self.table("labels")
 
+    def has_split(self, name: str) -> bool:
+        """Whether a finished matrix has rows of this split."""
+        matrix = self.stage("matrix")
+        return matrix.exists() and files.exists(self.spark, f"{matrix.current().path}/{SPLIT}={name}")
+
     def split(self, name: str) -> DataFrame:
         """The matrix of one split; the other's files are not read."""
         return self.matrix.where(F.col(SPLIT) == name).drop(SPLIT)
@@ -100,12 +106,17 @@ class FeatureBuild:
         self._learning_vocabulary = threading.Lock()
 
     def run(self, splits: Sequence[str] = (TRAIN, TEST)) -> FeatureStore:
-        """Complete all stages. The histories and the applications are worked on side by side."""
+        """Complete all stages. The histories and the applications are worked on side by side.
+
+        A folder that has a test matrix keeps one, even if only the training split is asked for.
+        """
+        if self.store.has_split(TEST):
+            splits = (TRAIN, TEST)
         jobs = [self.histories, partial(self._applications, splits), self._labels]
         with default_settings(self.spark, WIDE_ROW_SETTINGS):
             histories, (applications, rows), _ = run_together(self.spark, jobs)
-            columns = [features.columns for features in histories.values()]
-            fingerprint = self.tables.fingerprint([*_application_tables(splits), *HISTORY_TABLES], columns)
+            made_from = [self.store.stage(name).current().tag for name in histories]
+            fingerprint = self.tables.fingerprint(_application_tables(splits), made_from)
             if not self._takes_over("matrix", fingerprint):
                 writer = assemble_matrix(applications, histories).write.options(**_MATRIX_FILE_OPTIONS)
                 with self.store.stage("matrix").new_version(fingerprint) as path:

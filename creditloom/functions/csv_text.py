@@ -26,6 +26,11 @@ def is_record(line: Column, max_fields: int | None = None) -> Column:
     return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){further_fields}\z")
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open, so that the record goes on."""
+    return line.contains('"') & line.rlike(rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!")[^,]*+),)*+"{_INSIDE_QUOTES}\z')
+
+
 def fits_layout(line: Column, kinds: Sequence[str]) -> Column:
     """Whether a line is a record with at most these fields, whose numbers are missing or well written."""
     pattern = ""

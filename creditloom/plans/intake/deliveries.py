@@ -15,20 +15,26 @@ from creditloom.storage.workspace import output_path
 _LOAN_TYPES = COLUMN_TYPES["bureau"]
 
 
+def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lines, on all cores. They compress so well that a few files' worth is a lot of parsing."""
+    lines, cores = read_table(spark, data_dir, "bureau_csv_lines"), spark.sparkContext.defaultParallelism
+    return lines.repartition(cores, "line_id") if 2 * lines.rdd.getNumPartitions() <= cores else lines
+
+
 def bureau_csv_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Parse delivered loan lines into typed rows, and quarantine the bad lines with their reasons."""
-    lines = read_table(spark, data_dir, "bureau_csv_lines")
+    lines = _lines(spark, data_dir)
     return load_lines(lines, _LOAN_TYPES, BUREAU_LOAN, output_path(spark, out_dir, "delivered_loans")).accepted
 
 
 def bureau_csv_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each delivered file's lines by verdict, to see which sender needs a call."""
-    return count_verdicts(read_table(spark, data_dir, "bureau_csv_lines"), _LOAN_TYPES, BUREAU_LOAN)
+    return count_verdicts(_lines(spark, data_dir), _LOAN_TYPES, BUREAU_LOAN)
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each delivered file's column types, to spot files that drift from the agreed layout."""
-    return infer_column_types(read_table(spark, data_dir, "bureau_csv_lines"), len(_LOAN_TYPES))
+    return infer_column_types(_lines(spark, data_dir), len(_LOAN_TYPES))
 
 
 def portfolio_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

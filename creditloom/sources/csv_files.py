@@ -9,12 +9,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from creditloom.functions.csv_text import known_text, narrowest_type
+from creditloom.functions.csv_text import ends_inside_quotes, known_text, narrowest_type
 from creditloom.functions.names import column, quoted
-from creditloom.storage import files
-from creditloom.storage.workspace import materialize
+from creditloom.operators.ordering import POSITION, scan_in_order
 
-# Files up to this mean size gain nothing from being split between tasks.
+# Files up to this size gain nothing from being split between tasks.
 _SPLITTING_PAYS_ABOVE = 8 << 20
 
 
@@ -25,8 +24,8 @@ def csv_scan(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     columns get the narrowest type that holds all their values, at the price of one more pass.
     Tokens such as ``NA`` become null; all other text is kept exactly.
 
-    A file with line breaks inside its fields can't be split between tasks. Where such files are few
-    and large, one task each only cuts them into fields, and all further work is spread.
+    A file well above one core's share of the input is split between tasks, even if its fields hold
+    line breaks, for which Spark's own reader needs a single task.
     """
     raw = _read_fields(spark, path)
     declared = types or {}
@@ -45,27 +44,55 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 
 def _read_fields(spark: SparkSession, path: str) -> DataFrame:
-    first_line = spark.read.text(path, lineSep="\n").first()
+    lines = spark.read.text(path, lineSep="\n")
+    first_line = lines.first()
     if first_line is None:
         raise ValueError(f"{path} has no header line")
-    names = [name.lower() for name in next(csv.reader([first_line.value]))]
-    schema = StructType([StructField(name, StringType()) for name in names])
+    header = first_line.value
+    schema = StructType([StructField(name.lower(), StringType()) for name in next(csv.reader([header]))])
     reader = spark.read.schema(schema).options(header=True, escape='"', enforceSchema=False)
 
-    found = files.footprint(spark, path)
-    large = found.size > found.files * _SPLITTING_PAYS_ABOVE
-    if large and not _has_multiline_records(spark, path):
+    if not _has_outsized_file(spark, path):
+        # Left to guess the line ending, the reader would also rewrite those inside fields.
+        return reader.csv(path, multiLine=True, lineSep="\r\n" if header.endswith("\r") else "\n")
+    if spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty():
         return reader.csv(path)
-    # Left to guess the line ending, the reader would also rewrite those inside fields.
-    fields = reader.csv(path, multiLine=True, lineSep="\r\n" if first_line.value.endswith("\r") else "\n")
-    cores = spark.sparkContext.defaultParallelism
-    return materialize(fields.repartition(cores)) if large and 2 * found.files <= cores else fields
+    fields = F.from_csv("record", ", ".join(f"_{slot} string" for slot in range(len(schema))), {"escape": '"'})
+    return _whole_records(lines, header).select(F.inline(F.array(fields))).toDF(*schema.names)
 
 
-def _has_multiline_records(spark: SparkSession, path: str) -> bool:
-    """Whether any record spans lines. Such a record's first line holds an odd number of quotes."""
-    quotes = F.length("value") - F.length(F.replace("value", F.lit('"')))
-    return not spark.read.text(path).where(quotes.bitwiseAND(1) == 1).isEmpty()
+def _has_outsized_file(spark: SparkSession, path: str) -> bool:
+    largest, size = spark.read.format("binaryFile").load(path).agg(F.max("length"), F.sum("length")).first()
+    return largest > max(_SPLITTING_PAYS_ABOVE, 2 * size / spark.sparkContext.defaultParallelism)
+
+
+def _whole_records(lines: DataFrame, header: str) -> DataFrame:
+    """Each ``record`` of files that are read in parallel although some records span lines.
+
+    In a file, the lines with an odd number of quotes take turns in opening and closing such a record.
+    """
+    line, odd = F.col("value"), F.col("odd")
+    numbered = lines.select(
+        F.col("_metadata.file_path").alias("file"),
+        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
+        (F.length(line) - F.length(F.replace(line, F.lit('"')))).bitwiseAND(1).alias("odd"),
+        line,
+    )
+    scanned = scan_in_order(numbered, ["file"], ["place"], sums=["odd"])
+    left_open = F.col("odd_so_far").bitwiseAND(1) == 1
+    wrong_header = (F.col(POSITION) == 1) & (F.lower(line) != header.lower())
+    starts_record = left_open == (odd == 1)
+    stray_quote = starts_record & (left_open != ends_inside_quotes(line))
+    never_closed = left_open & (F.col("odd_so_far") == F.col("odd_total"))
+    refusal = F.raise_error(F.concat(F.lit("Bad quoting or another header in "), "file", F.lit(": "), line))
+    body = scanned.where(F.when(wrong_header | stray_quote | never_closed, refusal).otherwise(F.col(POSITION) > 1))
+
+    is_part = left_open | (odd == 1)
+    parts = body.where(is_part).groupBy("file", F.ceil(F.col("odd_so_far") / 2))
+    in_order = F.sort_array(F.collect_list(F.struct(POSITION, line)))["value"]
+    joined = parts.agg(F.array_join(in_order, "\n").alias("value"))
+    records = body.where(~is_part).select(line).union(joined.select(line))
+    return records.select(F.regexp_replace(line, r"\r\z", "").alias("record")).where(F.col("record") != "")
 
 
 def _infer_types(raw: DataFrame, cols: Sequence[str]) -> dict[str, str]:

@@ -23,6 +23,7 @@ LARGE_TABLE_SETTINGS = {
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
+        "spark.default.parallelism": "8",
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         "spark.ui.enabled": "false",

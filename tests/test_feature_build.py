@@ -134,6 +134,10 @@ def test_the_learner_gets_every_row_as_finite_numbers(spark, rows, awkward_dir,
     assert_rows(packed, [(row["split"], row["sk_id_curr"], [finite(row[name]) for name in names]) for row in rows])
 
 
+def test_a_build_for_training_alone_leaves_the_test_matrix_in_place(spark, store, awkward_dir, out_dir):
+    assert build_features(spark, awkward_dir, out_dir, ["train"]).split("test").count() == len(awkward_tables.TEST_IDS)
+
+
 def test_a_restart_redoes_only_what_is_unfinished_or_outdated(spark, store, tmp_path, monkeypatch):
     def failing(payments):
         return payments.select(F.raise_error("the executor is gone").cast("bigint").alias("sk_id_curr"))

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from creditloom.functions.csv_text import MISSING_TOKENS
 from creditloom.plans.intake.audits import ingest_delivery, table_profile
+from creditloom.session import default_settings
+from creditloom.sources import csv_files
 from creditloom.sources.csv_files import csv_scan, csv_sink
 from creditloom.sources.csv_lines import load_lines
 from creditloom.sources.predictions import export_predictions, read_predictions
@@ -21,6 +23,7 @@ from creditloom.storage.workspace import small_frame
 from tests.awkward_tables import CATEGORIES
 from tests.brute_force import known, load
 from tests.comparison import JOB_FAILURE, assert_rows
+from tests.conftest import LARGE_TABLE_SETTINGS
 
 
 def csv_file(tmp_path, text):
@@ -29,7 +32,18 @@ def csv_file(tmp_path, text):
     return str(path)
 
 
-def test_csv_round_trip_keeps_every_character_and_digit(spark, tmp_path):
+@pytest.fixture
+def splitting_every_file(spark, monkeypatch):
+    """Cut even a small file into many pieces, with borders in the middle of records."""
+    monkeypatch.setattr(csv_files, "_has_outsized_file", lambda spark, path: True)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", **LARGE_TABLE_SETTINGS}):
+        yield
+
+
+@pytest.mark.parametrize("split", [False, True])
+def test_csv_round_trip_keeps_every_character_and_digit(spark, tmp_path, request, split):
+    if split:
+        request.getfixturevalue("splitting_every_file")
     rng = random.Random(4)
     texts = CATEGORIES + ["".join(rng.choices('",\\ \t\r\n#a\N{LEAF FLUTTERING IN WIND}', k=5)) for _ in range(500)]
     doubles = [struct.unpack("d", struct.pack("Q", rng.getrandbits(62)))[0] for _ in texts]
@@ -61,10 +75,22 @@ def test_one_large_file_is_spread_over_tasks_without_cutting_a_record(spark, tmp
     field = (text * 20).replace('"', '""')
     path = csv_file(tmp_path, "id,text\n" + "".join(f'{number},"{field}"\n' for number in range(50_000)))
     table = csv_scan(spark, path)
-    assert table.rdd.getNumPartitions() >= min(2, spark.sparkContext.defaultParallelism)
+    assert table.rdd.getNumPartitions() > 1
     assert_rows(table.groupBy("text").agg(F.count_distinct("id")), [(text * 20, 50_000)])
 
 
+def test_a_split_file_keeps_line_endings_inside_fields_only(spark, tmp_path, splitting_every_file):
+    path = csv_file(tmp_path, 'a,b\r\n1,"x\r\n\r\n2,y\nz"\r\n\r\n"3\n","\n"\r\n4,last\r\n')
+    assert_rows(csv_scan(spark, path, {"a": "string"}), [("1", "x\r\n\r\n2,y\nz"), ("3\n", "\n"), ("4", "last")])
+
+
+# Made up for the test: deliberately damaged endings of a file.
+@pytest.mark.parametrize("ending", ['2,5" nail\n3,6" nail\n', '2,"never closed\n3,c\n', '2","a\nb",3"\n'])
+def test_a_split_file_is_refused_if_its_records_cannot_be_told_apart(spark, tmp_path, splitting_every_file, ending):
+    with pytest.raises(JOB_FAILURE, match="Bad quoting"):
+        csv_scan(spark, csv_file(tmp_path, 'a,b\n1,"two\nlines"\n' + ending)).collect()
+
+
 def test_a_missing_table_is_named(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="bureau.parquet"):
         read_table(spark, str(tmp_path), "bureau")
