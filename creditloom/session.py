@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -19,6 +21,9 @@ WIDE_ROW_SETTINGS = {
     "spark.sql.maxConcurrentOutputFileWriters": "8",
 }
 
+_changing_defaults = threading.Lock()
+_blocks_using: Counter[tuple[SparkSession, str]] = Counter()
+
 
 def build_session(
     app_name: str = "creditloom", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -43,15 +48,26 @@ def shuffle_tasks(spark: SparkSession) -> int:
 
 @contextmanager
 def default_settings(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Within the block, apply those of the settings that the session hasn't chosen itself."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
+    """Within the block, apply those of the settings that the session hasn't chosen itself.
+
+    Where blocks overlap, a setting stays until the last has ended: a write fails if the settings that
+    it was planned with change before it runs.
+    """
+    with _changing_defaults:
+        held = [name for name in defaults if _blocks_using[spark, name] or spark.conf.get(name, None) is None]
+        for name in held:
+            if not _blocks_using[spark, name]:
+                spark.conf.set(name, defaults[name])
+            _blocks_using[spark, name] += 1
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        with _changing_defaults:
+            for name in held:
+                _blocks_using[spark, name] -= 1
+                if not _blocks_using[spark, name]:
+                    del _blocks_using[spark, name]
+                    spark.conf.unset(name)
 
 
 def run_together(spark: SparkSession, jobs: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:

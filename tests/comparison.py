@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import io
 import math
+import threading
 from collections.abc import Iterable, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
 
+_REDIRECTING = threading.Lock()
 _SPARK_TYPES = {
     "BIGINT": "bigint",
     "INTEGER": "int",
@@ -80,6 +82,6 @@ def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
 
 def physical_plan(df: DataFrame) -> str:
     """What ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
+    with _REDIRECTING, redirect_stdout(io.StringIO()) as printed:
         df.explain("formatted")
     return printed.getvalue()

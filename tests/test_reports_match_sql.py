@@ -3,28 +3,42 @@
 from __future__ import annotations
 
 import re
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
 
 from creditloom import plans
 from creditloom.plans.catalog import reports, sql_for
+from creditloom.session import default_settings
 from tests.comparison import assert_matches_sql, physical_plan
+from tests.conftest import LARGE_TABLE_SETTINGS
 
 REPORTS = {name: report for name, report in reports().items() if sql_for(report)}
 
+# The sample tables run as they are; the awkward rows take the routes of large tables.
+SETTINGS_BY_FOLDER = {"data_dir": {}, "awkward_dir": LARGE_TABLE_SETTINGS}
 
-def test_every_sql_file_belongs_to_a_report():
-    assert {path.stem for path in Path(plans.__file__).parent.rglob("*.sql")} == set(REPORTS)
 
+def compare(spark, folder, report):
+    result = report(spark, folder)
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|collect_list|collect_set", physical_plan(result))
+    assert_matches_sql(result, sql_for(report), folder)
 
-@pytest.mark.parametrize("name", REPORTS)
-def test_on_the_sample_tables(spark, data_dir, name):
-    assert_matches_sql(REPORTS[name](spark, data_dir), sql_for(REPORTS[name]), data_dir)
+
+@pytest.fixture(scope="module", params=SETTINGS_BY_FOLDER)
+def comparisons(request, spark):
+    """The finished comparisons of the selected reports. One alone leaves most cores idle, so they run side by side."""
+    folder = request.getfixturevalue(request.param)
+    selected = {item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames}
+    with default_settings(spark, SETTINGS_BY_FOLDER[request.param]), ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(compare, spark, folder, REPORTS[name]) for name in sorted(selected)}
 
 
 @pytest.mark.parametrize("name", REPORTS)
-def test_on_awkward_rows_treated_as_large(spark, awkward_dir, as_if_large, name):
-    result = REPORTS[name](spark, awkward_dir)
-    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|collect_list|collect_set", physical_plan(result))
-    assert_matches_sql(result, sql_for(REPORTS[name]), awkward_dir)
+def test_report_matches_its_sql(comparisons, name):
+    comparisons[name].result()
+
+
+def test_every_sql_file_belongs_to_a_report():
+    assert {path.stem for path in Path(plans.__file__).parent.rglob("*.sql")} == set(REPORTS)
