@@ -106,8 +106,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     """Run a command and print the first rows of its result."""
     args = _parser().parse_args(argv)
     if args.command == "list":
-        for name, report in reports().items():
-            print(f"{name:34}{inspect.getdoc(report).splitlines()[0]}")
+        print("\n".join(f"{name:34}{inspect.getdoc(report).splitlines()[0]}" for name, report in reports().items()))
         return
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("creditloom").setLevel(logging.INFO)

@@ -27,6 +27,6 @@ def test_jobs_keep_their_order_and_can_be_cancelled_by_their_callers_tag(spark):
     context = spark.sparkContext
     context.addJobTag("nightly")
     try:
-        assert run_together(spark, [lambda: "first", context.getJobTags]) == ["first", {"nightly"}]
+        assert run_together(spark, [lambda: "first", lambda: set(context.getJobTags())]) == ["first", {"nightly"}]
     finally:
         context.removeJobTag("nightly")
