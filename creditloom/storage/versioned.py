@@ -42,14 +42,19 @@ class VersionedFolder:
         self.spark = spark
         self.path = path
 
-    def _attempts(self) -> list[Version]:
-        names = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.path))
+    def _attempts(self, pattern: str = "v*") -> list[Version]:
+        names = map(_VERSION_NAME.fullmatch, files.matching_names(self.spark, self.path, pattern))
         return [Version(int(name[1]), name[2] or "", f"{self.path}/{name[0]}") for name in names if name]
 
     def versions(self) -> Iterator[Version]:
         """The finished versions, newest first."""
         return (each for each in reversed(self._attempts()) if files.exists(self.spark, f"{each.path}/{_MARKER}"))
 
+    def find(self, tag: str) -> Version | None:
+        """The newest finished version that carries this tag, however many have followed it."""
+        tagged = (each for each in reversed(self._attempts(f"v????????-{tag}")) if each.tag == tag)
+        return next((each for each in tagged if files.exists(self.spark, f"{each.path}/{_MARKER}")), None)
+
     def exists(self) -> bool:
         """Whether any write has finished."""
         return any(self.versions())
