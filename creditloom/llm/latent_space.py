@@ -49,8 +49,18 @@ def normal_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return words.hashes(), words.bounds
 
 
+def _without_repeats(slots: np.ndarray) -> np.ndarray:
+    """Each row's distinct term slots, filled up with no term."""
+    slots = np.sort(slots, axis=1)
+    slots[:, 1:][slots[:, 1:] == slots[:, :-1]] = _TERM_SLOTS
+    return slots
+
+
 class Passages(NamedTuple):
-    """Texts cut into blocks of term slots. A passage is a block and the next; ``first_block`` names the former."""
+    """Texts cut into blocks of term slots. A passage is a block and the next; ``first_block`` names the former.
+
+    A term counts once per block, so that spam that repeats one word can't claim an axis of the space.
+    """
 
     blocks: np.ndarray
     first_block: np.ndarray
@@ -66,7 +76,7 @@ class Passages(NamedTuple):
         slots = np.full(first_blocks[-1] * stride, _TERM_SLOTS, np.int32)
         slots[np.arange(len(hashes)) + np.repeat(first_blocks[:-1] * stride - bounds[:-1], lengths)] = hashes % _TERM_SLOTS
         text, place = ragged(np.maximum(block_counts - 1, 0))
-        return cls(slots.reshape(-1, stride), first_blocks[text] + place, text, place * stride)
+        return cls(_without_repeats(slots.reshape(-1, stride)), first_blocks[text] + place, text, place * stride)
 
     def times(self, weights: np.ndarray, matrix: np.ndarray) -> np.ndarray:
         """The passages' TF-IDF rows times a matrix that has a row for each of their columns."""
@@ -99,8 +109,7 @@ def _all_passages(batch: pa.RecordBatch) -> Iterator[Passages]:
 def _count_passages(counts: np.ndarray, batch: pa.RecordBatch) -> None:
     """Count the passages that have each term slot, and in the last place all passages."""
     for passages in _all_passages(batch):
-        slots = np.sort(np.hstack([passages.blocks[passages.first_block + half] for half in (0, 1)]), axis=1)
-        slots[:, 1:][slots[:, 1:] == slots[:, :-1]] = _TERM_SLOTS
+        slots = _without_repeats(np.hstack([passages.blocks[passages.first_block + half] for half in (0, 1)]))
         counts[:-1] += np.bincount(slots.ravel(), minlength=len(counts))[:-1]
         counts[-1] += len(slots)
 
@@ -118,17 +127,23 @@ def _gram_times(texts: DataFrame, weights: np.ndarray, probes: np.ndarray) -> np
     return product
 
 
+def _to_unit_length(vectors: np.ndarray) -> np.ndarray:
+    vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-6)[:, None]
+    return vectors
+
+
 class LatentSpace(NamedTuple):
-    """The signed IDF weight of each term slot, and the scaled right singular vectors. A few megabytes in all."""
+    """The signed IDF weight of each term slot, and each column's direction along the right singular vectors.
+
+    Directions have length 1, so that a term weighs by its IDF alone. It all takes a few megabytes.
+    """
 
     weights: np.ndarray
     axes: np.ndarray
 
     def embed(self, passages: Passages) -> np.ndarray:
         """A vector of length 1 for each passage, so that a dot product is a cosine."""
-        vectors = passages.times(self.weights, self.axes)
-        vectors /= np.maximum(np.sqrt(np.einsum("ij,ij->i", vectors, vectors)), 1e-12)[:, None]
-        return vectors
+        return _to_unit_length(passages.times(self.weights, self.axes))
 
 
 def fit_latent_space(
@@ -157,5 +172,5 @@ def fit_latent_space(
     projected = product @ rotation[:, present] / np.sqrt(energies[present])
     axes, strengths, _ = np.linalg.svd(projected, full_matrices=False)
     if present.any():
-        axes = axes * np.clip(np.median(strengths) / strengths, _STRONGEST_DAMPING, 1)
-    return LatentSpace(weights, np.ascontiguousarray(axes[:, :rank], np.float32))
+        axes = (axes * np.clip(np.median(strengths) / strengths, _STRONGEST_DAMPING, 1))[:, :rank]
+    return LatentSpace(weights, _to_unit_length(np.ascontiguousarray(axes, np.float32)))
