@@ -10,6 +10,7 @@ import sys
 import unicodedata
 from collections.abc import Sequence
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -55,14 +56,21 @@ def _byte_classes(data: np.ndarray, classes: np.ndarray) -> np.ndarray:
     return kinds
 
 
+def _occurrences(data: bytes, offsets: np.ndarray, special: Sequence[bytes]) -> list[tuple[int, int]]:
+    """The spans of the special strings that lie within one text, the longest first where several start together."""
+    if not (present := sorted(filter(data.__contains__, special), key=len, reverse=True)):
+        return []
+    find = regex.compile(b"|".join(map(regex.escape, present))).finditer
+    return [match.span() for start, end in pairwise(offsets.tolist()) for match in find(data, start, end)]
+
+
 def pre_split(texts: pa.Array, classes: np.ndarray, special: Sequence[bytes] = ()) -> tuple[pa.Array, np.ndarray]:
     """The UTF-8 words of all texts in a row, and the first word of each text. A null text is empty.
 
     Each occurrence of a ``special`` string is a word, and the stretches between them are split on their own.
     """
     data, offsets = utf8(texts)
-    pattern = b"|".join(map(regex.escape, sorted(special, key=len, reverse=True)))
-    special_spans = [match.span() for match in regex.finditer(pattern, data.tobytes())] if special else []
+    special_spans = _occurrences(data.tobytes(), offsets, special)
     edge = np.zeros(len(data) + 1, bool)
     edge[offsets] = edge[np.array(special_spans, np.int64)] = True
 
