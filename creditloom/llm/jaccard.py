@@ -74,10 +74,11 @@ class ShingleSets:
         """Order every document's shingles, and let the smallest ``doc_id`` represent each distinct set."""
         if width < 1 or not 0 < percent <= 100:
             raise ValueError("width must be positive, and percent between 1 and 100")
-        has_own_shingles = F.size("shared") < F.col("n_shingles")
-        digest = F.struct(F.xxhash64("shared"), F.xxhash64(F.lit(1), "shared"), F.when(has_own_shingles, F.col("doc_id")))
-        may_link = F.col("shared").isNotNull() & F.col("doc_id").isNotNull()
-        rows = stored(rare_first_shingles(docs, width, percent, chunk_bytes).withColumn("set", F.when(may_link, digest)))
+        # A set with a shingle that no other row has can equal no other set.
+        unless_unique = F.when(F.size("shared") < F.col("n_shingles"), F.col("doc_id"))
+        digest = F.struct(F.xxhash64("shared"), F.xxhash64(F.lit(1), "shared"), unless_unique)
+        identity = F.when(F.isnotnull("shared") & F.isnotnull("doc_id"), digest)
+        rows = stored(rare_first_shingles(docs, width, percent, chunk_bytes).withColumn("set", identity))
         contents = [F.first(name).alias(name) for name in ("n_shingles", "shared")]
         sets = rows.where(F.col("set").isNotNull()).groupBy("set").agg(F.min("doc_id").alias("doc_id"), *contents)
         return cls(rows.drop("shared"), stored(sets), percent)

@@ -74,7 +74,8 @@ class Passages(NamedTuple):
         block_counts = np.where(lengths > 0, np.maximum(-(-lengths // stride), 2), 0)
         first_blocks = offsets_of(block_counts)
         slots = np.full(first_blocks[-1] * stride, _TERM_SLOTS, np.int32)
-        slots[np.arange(len(hashes)) + np.repeat(first_blocks[:-1] * stride - bounds[:-1], lengths)] = hashes % _TERM_SLOTS
+        filling_before = np.repeat(first_blocks[:-1] * stride - bounds[:-1], lengths)
+        slots[np.arange(len(hashes)) + filling_before] = hashes % _TERM_SLOTS
         text, place = ragged(np.maximum(block_counts - 1, 0))
         return cls(_without_repeats(slots.reshape(-1, stride)), first_blocks[text] + place, text, place * stride)
 

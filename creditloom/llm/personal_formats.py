@@ -20,6 +20,8 @@ _DIGITS = (string.digits,)
 _LETTERS_AND_DIGITS = (string.digits, string.ascii_lowercase, string.ascii_uppercase)
 _HEXADECIMAL = (string.digits, "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ")
 
+# A secret of any length is permuted in pieces of so many characters, which keeps the numbers small.
+_SECRET_PIECE = 512
 # The values of an IPv4 octet by its number of digits.
 _OCTETS = {1: range(10), 2: range(10, 100), 3: range(100, 256)}
 # The areas, groups and serials that a US social security number can have.
@@ -129,7 +131,8 @@ def _secret(match: re.Match, permute: Permute) -> str | None:
     value = match["value"]
     if not any(map(str.isdigit, value)):
         return None
-    return match[0].removesuffix(value) + _permute_characters(value, _HEXADECIMAL, permute)
+    pieces = (value[start : start + _SECRET_PIECE] for start in range(0, len(value), _SECRET_PIECE))
+    return match[0].removesuffix(value) + "".join(_permute_characters(piece, _HEXADECIMAL, permute) for piece in pieces)
 
 
 def _standing_alone(pattern: str) -> re.Pattern:
@@ -138,7 +141,7 @@ def _standing_alone(pattern: str) -> re.Pattern:
 
 
 _EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,254}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}")
-_SECRET = re.compile(r"""(?i:token|secret|password|api[_-]?key)["']? ?[=:] ?["']?(?P<value>[\w+/-]{16,4096})""", re.ASCII)
+_SECRET = re.compile(r"""(?ai)(?:token|secret|password|api[_-]?key)["']? ?[=:] ?["']?(?P<value>[\w+/-]{16,})""")
 
 # Kind, pattern and function of each format. Of two that start at the same place, the earlier one applies.
 FORMATS = (

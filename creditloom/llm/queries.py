@@ -46,11 +46,8 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     leaks = find_leaks(docs, read_table(spark, data_dir, "benchmark"))
     closest = F.max(F.struct("overlap", "item_id", "kind")).alias("closest")
     per_document = leaks.groupBy("doc_id").agg(F.count_distinct("item_id").alias("n_items"), closest)
-    return (
-        docs.select("doc_id")
-        .join(per_document, "doc_id", "left")
-        .select("doc_id", F.isnotnull("closest").alias("contaminated"), F.zeroifnull("n_items").alias("n_items"), "closest.*")
-    )
+    verdict = F.isnotnull("closest").alias("contaminated"), F.zeroifnull("n_items").alias("n_items")
+    return docs.select("doc_id").join(per_document, "doc_id", "left").select("doc_id", *verdict, "closest.*")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,7 +20,9 @@ BUCKET_BYTES = 16 << 20
 _RECORD_OVERHEAD = 128
 
 
-def _scatter(records: DataFrame, id_column: str, size: Column, shards: int, seed: int, bucket_bytes: int):
+def _scatter(
+    records: DataFrame, id_column: str, size: Column, shards: int, seed: int, bucket_bytes: int
+) -> tuple[DataFrame, int]:
     """The records, each packed into a struct with its hash and bucket, and the number of buckets."""
     sizes = records.groupBy(F.col(id_column).alias("id")).agg(F.count("*").alias("rows"), F.sum(size).alias("bytes"))
     total = F.sum(F.coalesce("bytes", F.lit(0)) + F.col("rows") * _RECORD_OVERHEAD)
@@ -33,7 +35,8 @@ def _scatter(records: DataFrame, id_column: str, size: Column, shards: int, seed
     else:
         packed = packed.withColumn(POSITION, F.lit(1).cast("long"))
     draw = F.xxhash64(F.lit(seed), "id", POSITION)
-    return packed.select(F.pmod(draw, F.lit(buckets)).cast("int").alias("bucket"), draw.alias("draw"), "record"), buckets
+    bucket = F.pmod(draw, F.lit(buckets)).cast("int")
+    return packed.select(bucket.alias("bucket"), draw.alias("draw"), "record"), buckets
 
 
 def shuffle_into_shards(

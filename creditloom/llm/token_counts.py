@@ -57,7 +57,7 @@ def tokenizer_version(path: str) -> str:
 
 
 def count_tokens(docs: DataFrame, tokenizer_paths: Sequence[str]) -> DataFrame:
-    """Per row of ``docs`` and tokenizer: ``doc_id``, ``source``, ``lang``, ``tokenizer`` (its version) and ``n_tokens``.
+    """Per row and tokenizer: ``doc_id``, ``source``, ``lang``, ``tokenizer`` (its version) and ``n_tokens``.
 
     A tokenizer is a ``.tiktoken`` rank file of a byte-level BPE, a ``.json`` file of the tokenizers library or
     a sentencepiece ``.model``. Special strings count as ordinary text, and a null text has no tokens.

@@ -47,7 +47,8 @@ def _possible_rules(host: Column, path: Column, label_counts: Sequence[int], pat
     none = F.array().cast("array<string>")
 
     def on_domain(labels: int) -> Column:
-        keys = F.transform(lengths, lambda length: F.concat(F.substring_index(host, ".", -labels), F.left(path, length)))
+        domain = F.substring_index(host, ".", -labels)
+        keys = F.transform(lengths, lambda length: F.concat(domain, F.left(path, length)))
         return F.when(_label_count(host) >= labels, keys).otherwise(none)
 
     return F.concat(none, *map(on_domain, sorted(label_counts, reverse=True)))

@@ -207,10 +207,10 @@ def _captures(archive: str) -> Iterator[tuple]:
             size, digest = len(payload), _digest(payload)
             if algorithm == "sha1" and declared != digest:
                 raise ValueError(f"The payload at byte {offset} of {archive} doesn't match its digest")
-        url = fields.get("warc-target-uri", _NO_URL)
+        url = None if (target := fields.get("warc-target-uri")) == _NO_URL else target
         time = datetime.fromisoformat(fields["warc-date"].replace("Z", "+00:00"))
         page_id, refers_to = _number(fields.get("page-id")), _number(fields.get("refers-to-page-id"))
-        yield page_id, None if url == _NO_URL else url, time, kind, size, digest, refers_to, archive, offset, length, payload
+        yield page_id, url, time, kind, size, digest, refers_to, archive, offset, length, payload
 
 
 def read_archives(archives: DataFrame, with_payloads: bool = True) -> DataFrame:

@@ -39,7 +39,8 @@ def test_copies_and_edited_items_are_found_and_clean_documents_are_not(spark):
     rng = random.Random(2)
     items = [words(rng, rng.randrange(15, 70)) for _ in range(100)]
     copies = [surrounded(rng, [f"“{word.upper()}”," for word in item]) for item in items]
-    edited = [surrounded(rng, [prose(rng, 1) if at % 5 == 2 else word for at, word in enumerate(item)]) for item in items]
+    reworded = ([prose(rng, 1) if at % 5 == 2 else word for at, word in enumerate(item)] for item in items)
+    edited = [surrounded(rng, item) for item in reworded]
     reordered = [surrounded(rng, item[::-1]) for item in items if len(item) > 30]
     texts = [*copies, *edited, *reordered, *(prose(rng, 300) for _ in range(300)), *ODD_TEXTS]
     leaks = find_leaks(documents(spark, texts), benchmark_of(spark, map(" ".join, items)), block_characters=20_000)
@@ -58,7 +59,8 @@ def test_answers_excerpts_and_short_items(spark):
     texts = [*(surrounded(rng, passage) for passage in passages), f"{prose(rng, 100_000)} {' '.join(question)}"]
     items = [(" ".join(question), "Forty-two"), (" ".join(long), None), (" ".join(short), ""), ("too short", None)]
     rows = [(number, *item) for number, item in enumerate([*items, (unspaced, None), (None, None)])]
-    leaks = find_leaks(documents(spark, texts), small_frame(spark, rows * 2, "item_id long, text string, answer string"))
+    benchmark = small_frame(spark, rows * 2, "item_id long, text string, answer string")
+    leaks = find_leaks(documents(spark, texts), benchmark)
     expected = [(0, 0, "paraphrase"), (2, 1, "excerpt"), (3, 2, "copy"), (5, 4, "copy"), (6, 0, "copy")]
     assert_rows(leaks.select("doc_id", "item_id", "kind"), expected)
 

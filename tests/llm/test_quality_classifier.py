@@ -44,7 +44,7 @@ def test_held_out_junk_is_told_from_prose_by_a_fit_on_a_bounded_sample(spark, mo
 
     # Made up for the test: menus, shouting and stuttering as junk.
     junk = [" | ".join, lambda some: "!! ".join(some).upper(), lambda some: " ".join(sorted(some[:9] * 9))]
-    texts = [(" ".join if number % 4 else rng.choice(junk))(words(rng, rng.randrange(30, 200))) for number in range(600)]
+    texts = [(" ".join if at % 4 else rng.choice(junk))(words(rng, rng.randrange(30, 200))) for at in range(600)]
     docs = with_clashes(documents(spark, [*texts, *ODD_TEXTS]), "label", "draw", "score")
     unusable = [(None, 1), (500, None), (501, 7), (502, 0), (502, 1)]
     labels = small_frame(spark, [(number, int(number % 4 > 0)) for number in [*range(400), 0, 600]] + unusable, LABELS)

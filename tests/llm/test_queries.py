@@ -31,7 +31,9 @@ def tokenizer():
     return Tokenizer.from_file(tokenizer_path(queries.BYTE_BPE_FILE))
 
 
-@pytest.mark.parametrize("query", [queries.repetition_verdicts, queries.url_verdicts, queries.near_duplicate_components])
+@pytest.mark.parametrize(
+    "query", [queries.repetition_verdicts, queries.url_verdicts, queries.near_duplicate_components]
+)
 def test_query_matches_its_sql(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), sql_for(query), data_dir)
 
