@@ -15,7 +15,7 @@ from creditloom.functions.names import quoted
 from creditloom.operators.columns import project
 from creditloom.operators.joins import Lookup
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN
-from creditloom.storage.versioned import KeyedTable
+from creditloom.storage.keyed import KeyedTable
 from creditloom.storage.workspace import materialize
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from creditloom.features.updates import merge_reports, refresh_portfolios, store_loans, store_portfolios
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN
 from creditloom.sources.tables import SourceTables
-from creditloom.storage.versioned import KeyedTable
+from creditloom.storage.keyed import KeyedTable
 from creditloom.storage.workspace import output_path
 
 

@@ -2,18 +2,8 @@
 
 from __future__ import annotations
 
-import re
-from typing import NamedTuple
-
 from pyspark.sql import SparkSession
-
-
-class Footprint(NamedTuple):
-    """How much lies at a path, and when the path last changed."""
-
-    files: int
-    size: int
-    modified: int
+from pyspark.sql import functions as F
 
 
 def _locate(spark: SparkSession, path: str):
@@ -33,12 +23,6 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(location).toString()
 
 
-def matching_names(spark: SparkSession, folder: str, pattern: str) -> list[str]:
-    """The sorted names in a folder that match a glob. The others never leave the JVM."""
-    system, location = _locate(spark, re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", folder) + "/" + pattern)
-    return sorted(status.getPath().getName() for status in system.globStatus(location) or ())
-
-
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if the folder doesn't exist."""
     system, location = _locate(spark, folder)
@@ -47,17 +31,46 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getName() for status in system.listStatus(location))
 
 
-def footprint(spark: SparkSession, path: str) -> Footprint:
-    """Measure a file, or a folder with all it holds, without reading any data."""
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes in a file, or in a folder with all it holds."""
+    system, location = _locate(spark, path)
+    return system.getContentSummary(location).getLength()
+
+
+def footprint(spark: SparkSession, path: str) -> tuple[int, int]:
+    """Two numbers that change when any file at a path is added, removed or written again. No data is read."""
+    system, location = _locate(spark, path)
+    if (status := system.getFileStatus(location)).isFile():
+        return status.getLen(), status.getModificationTime()
+    listing = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return tuple(listing.agg(F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first())
+
+
+def create_marker(spark: SparkSession, path: str, note: str = "") -> None:
+    """Create a small file; fail if the path is taken."""
     system, location = _locate(spark, path)
-    summary = system.getContentSummary(location)
-    return Footprint(summary.getFileCount(), summary.getLength(), system.getFileStatus(location).getModificationTime())
+    stream = system.create(location, False)
+    try:
+        stream.write(note.encode())
+    finally:
+        stream.close()
 
 
-def create_marker(spark: SparkSession, path: str) -> None:
-    """Create an empty file; fail if the path is taken."""
+def read_marker(spark: SparkSession, path: str) -> str:
+    """The note in a file of ``create_marker``."""
     system, location = _locate(spark, path)
-    system.create(location, False).close()
+    stream = system.open(location)
+    try:
+        return stream.readAllBytes().decode()
+    finally:
+        stream.close()
+
+
+def move(spark: SparkSession, path: str, to: str) -> None:
+    """Give a file or folder another path; fail if that is taken."""
+    (system, source), (_, target) = _locate(spark, path), _locate(spark, to)
+    if system.exists(target) or not system.rename(source, target):
+        raise OSError(f"{path} could not be moved to {to}")
 
 
 def create_temporary_folder(spark: SparkSession, path: str) -> None:

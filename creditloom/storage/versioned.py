@@ -8,23 +8,17 @@ deleted, which also suits object stores. Each path takes one writer at a time.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.functions.names import quoted
 from creditloom.storage import files
 from creditloom.storage.workspace import output_path
 
 _MARKER = "_FINISHED"
 _VERSION_NAME = re.compile(r"v(\d{8})(?:-(.+))?")
-_CHANGES = "changes"
-_DELETED = "_deleted"
-_NUMBER = "_version"
 
 
 class Version(NamedTuple):
@@ -41,10 +35,17 @@ class VersionedFolder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
+        self._listed: list[Version] = []
 
-    def _attempts(self, pattern: str = "v*") -> list[Version]:
-        names = map(_VERSION_NAME.fullmatch, files.matching_names(self.spark, self.path, pattern))
-        return [Version(int(name[1]), name[2] or "", f"{self.path}/{name[0]}") for name in names if name]
+    def _claim(self, number: int) -> str:
+        return f"{self.path}/_claims/{number}"
+
+    def _attempts(self) -> list[Version]:
+        """All versions, oldest first. The folder is listed again only if someone else has claimed the next number."""
+        if not self._listed or files.exists(self.spark, self._claim(self._listed[-1].number + 1)):
+            names = map(_VERSION_NAME.fullmatch, files.child_names(self.spark, self.path))
+            self._listed = [Version(int(name[1]), name[2] or "", f"{self.path}/{name[0]}") for name in names if name]
+        return self._listed
 
     def versions(self) -> Iterator[Version]:
         """The finished versions, newest first."""
@@ -52,7 +53,7 @@ class VersionedFolder:
 
     def find(self, tag: str) -> Version | None:
         """The newest finished version that carries this tag, however many have followed it."""
-        tagged = (each for each in reversed(self._attempts(f"v????????-{tag}")) if each.tag == tag)
+        tagged = (each for each in reversed(self._attempts()) if each.tag == tag)
         return next((each for each in tagged if files.exists(self.spark, f"{each.path}/{_MARKER}")), None)
 
     def exists(self) -> bool:
@@ -73,8 +74,12 @@ class VersionedFolder:
     @contextmanager
     def new_version(self, tag: str = "") -> Iterator[str]:
         """Yield a path to write to. It becomes the current version only if the block succeeds."""
-        number = 1 + max((attempt.number for attempt in self._attempts()), default=0)
+        number = 1 + sum(newest.number for newest in self._attempts()[-1:])
+        while files.exists(self.spark, self._claim(number)):
+            number += 1
+        files.create_marker(self.spark, self._claim(number))
         path = f"{self.path}/v{number:08d}" + (f"-{tag}" if tag else "")
+        self._listed.append(Version(number, tag, path))
         yield path
         files.create_marker(self.spark, f"{path}/{_MARKER}")
 
@@ -82,10 +87,10 @@ class VersionedFolder:
 class StoredTable(VersionedFolder):
     """A table that is replaced as a whole."""
 
-    def replace(self, df: DataFrame, tag: str = "") -> DataFrame:
-        """Make ``df`` the table's content and return it as read back."""
+    def replace(self, df: DataFrame, tag: str = "", **options: str) -> DataFrame:
+        """Make ``df`` the table's content, written with any Parquet options, and return it as read back."""
         with self.new_version(tag) as path:
-            df.write.parquet(path)
+            df.write.options(**options).parquet(path)
         return self.spark.read.schema(df.schema).parquet(path)
 
     def read(self) -> DataFrame:
@@ -111,64 +116,6 @@ class AppendTable(VersionedFolder):
         return self.spark.read.parquet(*paths)
 
 
-class KeyedTable(StoredTable):
-    """A table with one row per key, in which an upsert writes only the rows that change.
-
-    Reading lays the changes over the last full version. After ``compact_after`` upserts they are
-    folded into a new full version, which bounds the cost of a read.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 16):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.compact_after = compact_after
-
-    def _layers(self) -> tuple[Version | None, list[Version]]:
-        changes = []
-        for version in self.versions():
-            if version.tag != _CHANGES:
-                return version, changes
-            changes.append(version)
-        return None, changes
-
-    def upsert(self, rows: DataFrame, delete_where: Column | None = None) -> DataFrame:
-        """Insert or replace rows, at most one per key, and delete the keys of those that match a condition.
-
-        All of it takes effect at once, and applying the same rows again changes nothing. Returns the
-        rows as read back.
-        """
-        deleted = F.lit(False) if delete_where is None else delete_where.eqNullSafe(True)
-        with self.new_version(_CHANGES) as path:
-            rows.withColumn(_DELETED, deleted).write.parquet(path)
-        if len(self._layers()[1]) >= self.compact_after:
-            self.replace(self.read())
-        return self.spark.read.schema(rows.schema).parquet(path)
-
-    def read(self) -> DataFrame:
-        """The table as it stands, with all upserts applied."""
-        base, changes = self._layers()
-        if not changes:
-            return super().read()
-        changed = self._newest_changes(changes)
-        live = changed.where(~F.col(_DELETED)).drop(_DELETED)
-        if base is None:
-            return live
-        stored = self.spark.read.parquet(base.path)
-        untouched = stored.join(changed.select(*self.keys), self.keys, "left_anti")
-        return untouched.unionByName(live).select(*map(quoted, stored.columns))
-
-    def _newest_changes(self, changes: list[Version]) -> DataFrame:
-        newest = self.spark.read.parquet(changes[0].path)
-        if len(changes) == 1:
-            return newest
-        layers = [
-            self.spark.read.schema(newest.schema).parquet(version.path).withColumn(_NUMBER, F.lit(version.number))
-            for version in changes
-        ]
-        row = F.max_by(F.struct(*map(quoted, newest.columns)), _NUMBER)
-        return reduce(DataFrame.union, layers).groupBy(*self.keys).agg(row.alias("row")).select("row.*")
-
-
 def deliver(df: DataFrame, name: str, out_dir: str | None = None) -> DataFrame:
     """Store a result as the table ``name`` in ``out_dir``, or in a new shared folder, and read it back."""
     spark = df.sparkSession

@@ -43,17 +43,21 @@ def output_path(spark: SparkSession, out_dir: str | None, name: str) -> str:
     return f"{out_dir}/{name}" if out_dir else new_folder(spark, name)
 
 
+def scratch_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. What is written there lasts as long as the application."""
+    folder = new_folder(spark, "scratch")
+    files.create_temporary_folder(spark, folder)
+    return f"{folder}/rows"
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute a frame once, into a scratch table that lasts as long as the application.
 
     The result has no lineage and survives lost executors. Unlike a checkpoint it is compressed,
     and later readers can prune its columns.
     """
-    spark = df.sparkSession
-    folder = new_folder(spark, "scratch")
-    files.create_temporary_folder(spark, folder)
-    df.write.parquet(f"{folder}/rows")
-    return spark.read.schema(df.schema).parquet(f"{folder}/rows")
+    df.write.parquet(path := scratch_path(df.sparkSession))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str | StructType) -> DataFrame:

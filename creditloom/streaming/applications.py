@@ -17,12 +17,20 @@ from creditloom.operators.joins import Lookup, star_join
 from creditloom.sources.schemas import APPLICANT
 from creditloom.streaming.runner import StreamJob, append_once
 
+# Up to so many applicants of a batch are named one by one to the scans of the stored features.
+_NAMED_APPLICANTS = 2_000
+
 
 def _histories_of(batch: DataFrame, histories: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Narrow the stored features to a batch's applicants, so that the others are never shuffled.
 
-    The feature build sorts its files by applicant, so the batch's range of ids also spares reading most of them.
+    The feature build sorts its files by applicant and gives them Bloom filters. A small batch therefore reads
+    only the row groups that hold one of its ids, however scattered those are; a large one reads its range of ids.
     """
+    ids = [row[0] for row in batch.select(APPLICANT).dropna().take(_NAMED_APPLICANTS + 1)]
+    if len(ids) <= _NAMED_APPLICANTS:
+        named = F.expr(f"{APPLICANT} IN ({', '.join(f'{number:d}L' for number in ids)})") if ids else F.lit(False)
+        return {name: features.where(named) for name, features in histories.items()}
     applicants = Lookup.of(batch.select(APPLICANT), [APPLICANT])
     in_range = F.col(APPLICANT).between(*batch.agg(F.min(APPLICANT), F.max(APPLICANT)).first())
     return {name: applicants.join(features.where(in_range), how="left_semi") for name, features in histories.items()}

@@ -2,9 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,7 +12,7 @@ from creditloom.functions.aggregates import row_count, total
 from creditloom.operators.aggregates import roll_up, with_keys
 from creditloom.operators.joins import Lookup
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN, OWN_LOAN
-from creditloom.storage.versioned import KeyedTable
+from creditloom.storage.keyed import KeyedTable
 from creditloom.streaming.runner import StreamJob, keep_current, start
 
 _SECONDS_PER_DAY = 86_400
@@ -26,14 +23,10 @@ def track_latest_reports(reports: DataFrame, folder: str, interval: str | None =
     return keep_current(latest_reports(reports), BUREAU_LOAN, folder, interval)
 
 
-def _thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop copies that lie close together. A stream's ``dropDuplicates`` would send them all to one task."""
-
-    def distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct, rows.schema)
+def _once_each(rows: DataFrame, key: str) -> DataFrame:
+    """Drop a stream's repeats, first per input partition: ``dropDuplicates`` alone sends a key's copies to one task."""
+    thinned = rows.withColumn("_origin", F.spark_partition_id()).dropDuplicates([key, "_origin"])
+    return thinned.drop("_origin").dropDuplicates([key])
 
 
 def track_daily_reports(reports: DataFrame, folder: str, interval: str | None = None) -> StreamJob:
@@ -47,7 +40,7 @@ def track_daily_reports(reports: DataFrame, folder: str, interval: str | None =
         "missing_debt": F.count_if(debt.isNull()),
         "reported_debt": total(debt),
     }
-    daily = roll_up(_thin_out_copies(dated).dropDuplicates(["update_id"]), ["report_day"], measures)
+    daily = roll_up(_once_each(dated, "update_id"), ["report_day"], measures)
     return keep_current(daily, "report_day", folder, interval)
 
 
@@ -60,15 +53,16 @@ def track_card_conduct(snapshots: DataFrame, folder: str, interval: str | None =
     """Keep each applicant's number of cards and conduct current.
 
     The stream's state is per card, so even an applicant with very many cards has no large entry.
-    Changed cards go into a table of their own, from which their holders are then added up again.
+    Changed cards go into a table of their own. Their holders are then added up again from the buckets
+    that hold them.
     """
     spark = snapshots.sparkSession
     cards = KeyedTable(spark, f"{folder}/cards", [APPLICANT, OWN_LOAN])
     applicants = KeyedTable(spark, f"{folder}/table", [APPLICANT])
 
     def store(changed: DataFrame, _: int) -> None:
-        holders = Lookup.of(cards.upsert(changed).select(APPLICANT).distinct(), [APPLICANT])
-        their_cards = holders.join(cards.read(), how="left_semi")
+        holders = cards.upsert(changed).select(APPLICANT).distinct()
+        their_cards = Lookup.of(holders, [APPLICANT]).join(cards.read(around=holders), how="left_semi")
         applicants.upsert(roll_up(their_cards, [APPLICANT], {"cards": row_count(), **card_conduct()}))
 
     per_card = roll_up(snapshots, [APPLICANT, OWN_LOAN], card_tallies())

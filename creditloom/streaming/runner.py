@@ -12,7 +12,8 @@ from creditloom.session import WIDE_ROW_SETTINGS, default_settings
 from creditloom.sources.schemas import COLUMN_TYPES
 from creditloom.sources.tables import standardize
 from creditloom.storage import files
-from creditloom.storage.versioned import AppendTable, KeyedTable
+from creditloom.storage.keyed import KeyedTable
+from creditloom.storage.versioned import AppendTable
 
 # No row may be dropped for being late, so state grows with the number of keys and belongs on disk.
 _STATE_SETTINGS = {
@@ -29,7 +30,7 @@ def read_arrivals(spark: SparkSession, folder: str, table: str, files_per_batch:
 
     The schema is that of the files already there, extra columns included, or else the table's known one.
     """
-    if files.footprint(spark, folder).size:
+    if files.size(spark, folder):
         schema = spark.read.parquet(folder).schema
     else:
         schema = ", ".join(f"{name} {kind}" for name, kind in COLUMN_TYPES[table].items())

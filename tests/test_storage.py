@@ -8,7 +8,9 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.storage.versioned import AppendTable, KeyedTable
+from creditloom.storage import files
+from creditloom.storage.keyed import KeyedTable
+from creditloom.storage.versioned import AppendTable, VersionedFolder
 from creditloom.storage.workspace import materialize, shared_folder, small_frame
 from tests.comparison import JOB_FAILURE, assert_rows
 
@@ -24,6 +26,41 @@ def test_upserts_and_deletes_equal_a_dictionary_through_compactions(spark, tmp_p
         assert_rows(table.read(), expected.items())
 
 
+def test_a_one_applicant_batch_reads_and_rewrites_only_its_bucket(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["holder", "card"], compact_after=2, buckets=4)
+    cards = spark.range(200).select((F.col("id") % 50).alias("holder"), F.col("id").alias("card"), F.lit(0).alias("n"))
+    table.replace(cards)
+    batch, first_files = cards.where("holder = 7"), set(tmp_path.rglob("*.parquet"))
+    for months in (1, 2, 3):
+        table.upsert(batch.withColumn("n", F.lit(months)))
+    (bucket,) = {file.parent.name for file in set(tmp_path.rglob("*.parquet")) - first_files}
+    assert [path.split("/")[-2] for path in table.read(around=batch).inputFiles()] == [bucket, bucket]
+    assert_rows(table.read().groupBy("n").count(), [(0, 196), (3, 4)])
+
+
+def test_a_writer_lists_the_versions_again_only_after_another_has_written(spark, tmp_path, monkeypatch):
+    def write(folder):
+        with folder.new_version():
+            pass
+
+    ours, listings, child_names = VersionedFolder(spark, str(tmp_path)), [], files.child_names
+    write(ours)
+    monkeypatch.setattr(files, "child_names", lambda *arguments: listings.append(1) or child_names(*arguments))
+    write(ours)
+    assert (ours.current().number, listings) == (2, [])
+    write(VersionedFolder(spark, str(tmp_path)))
+    assert ours.current().number == 3
+
+
+def test_a_correction_of_the_same_length_changes_a_folders_footprint(spark, tmp_path):
+    (tmp_path / "day=1").mkdir()
+    (tmp_path / "day=1" / "rows.csv").write_text("a\n1\n")
+    before = files.footprint(spark, str(tmp_path))
+    assert files.footprint(spark, str(tmp_path)) == before
+    (tmp_path / "day=1" / "rows.csv").write_text("a\n2\n")
+    assert files.footprint(spark, str(tmp_path)) != before
+
+
 def test_a_write_that_stops_leaves_the_table_as_it_was(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), ["id"])
     assert not table.exists()

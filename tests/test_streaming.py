@@ -15,7 +15,8 @@ from creditloom.features.instalments import instalment_features
 from creditloom.features.snapshots import card_conduct, card_features
 from creditloom.features.updates import latest_reports
 from creditloom.sources.tables import SourceTables
-from creditloom.storage.versioned import AppendTable, KeyedTable
+from creditloom.storage.keyed import KeyedTable
+from creditloom.storage.versioned import AppendTable
 from creditloom.streaming import applications, histories
 from creditloom.streaming.runner import read_arrivals
 from tests import awkward_tables
@@ -84,7 +85,8 @@ def test_card_conduct(tables, run_with_a_crash):
     assert_rows(streamed.drop("cards"), batch.select("sk_id_curr", *(f"cc_bal_{name}" for name in card_conduct())))
 
 
-def test_each_application_is_appended_once(tables, run_with_a_crash, tmp_path):
+def test_each_application_is_appended_once(tables, run_with_a_crash, tmp_path, monkeypatch):
+    monkeypatch.setattr(applications, "_NAMED_APPLICANTS", 12)
     preparation = FeatureBuild(tables, str(tmp_path / "features")).preparation()
     portfolios = portfolio_features(tables["bureau"])
 
