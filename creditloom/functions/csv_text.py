@@ -16,6 +16,7 @@ MISSING_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "#N/A",
 _INSIDE_QUOTES = r'(?:[^"]++|"")*+'
 _UNQUOTED = r'[^",]*+'
 _FIELD = f'(?:"{_INSIDE_QUOTES}"|{_UNQUOTED})'
+_LOADABLE_FIELD = f'(?:"{_INSIDE_QUOTES}"|(?!")[^,\\n]*+)'
 _MISSING = "|".join(map(re.escape, MISSING_TOKENS))
 _NUMBERS = {"bigint": r"[+-]?[0-9]++", "double": r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"}
 
@@ -26,9 +27,14 @@ def is_record(line: Column, max_fields: int | None = None) -> Column:
     return line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){further_fields}\z")
 
 
+def is_loadable(record: Column, max_fields: int) -> Column:
+    """Like ``is_record``, but a field that doesn't start with a double quote may hold some."""
+    return record.rlike(rf"\A{_LOADABLE_FIELD}(?:,{_LOADABLE_FIELD}){{0,{max_fields - 1}}}+\z")
+
+
 def ends_inside_quotes(line: Column) -> Column:
     """Whether a line that starts a record leaves a quoted field open, so that the record goes on."""
-    return line.contains('"') & line.rlike(rf'\A(?:(?:"{_INSIDE_QUOTES}"|(?!")[^,]*+),)*+"{_INSIDE_QUOTES}\z')
+    return line.contains('"') & line.rlike(rf'\A(?:{_LOADABLE_FIELD},)*+"{_INSIDE_QUOTES}\z')
 
 
 def fits_layout(line: Column, kinds: Sequence[str]) -> Column:

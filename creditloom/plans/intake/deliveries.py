@@ -9,7 +9,6 @@ from creditloom.sources.csv_files import csv_scan, csv_sink
 from creditloom.sources.csv_lines import count_verdicts, infer_column_types, load_lines
 from creditloom.sources.schemas import BUREAU_LOAN, COLUMN_TYPES
 from creditloom.sources.tables import read_table
-from creditloom.storage.versioned import VersionedFolder
 from creditloom.storage.workspace import output_path
 
 _LOAN_TYPES = COLUMN_TYPES["bureau"]
@@ -40,6 +39,6 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 def portfolio_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write each applicant's bureau portfolio as CSV for readers without Spark, and return it as read back."""
     portfolios = portfolio_features(read_table(spark, data_dir, "bureau"))
-    with VersionedFolder(spark, output_path(spark, out_dir, "portfolios")).new_version() as folder:
-        csv_sink(portfolios, folder)
+    folder = output_path(spark, out_dir, "portfolios")
+    csv_sink(portfolios, folder)
     return csv_scan(spark, folder, dict(portfolios.dtypes))

@@ -7,92 +7,91 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
 
-from creditloom.functions.csv_text import ends_inside_quotes, known_text, narrowest_type
+from creditloom.functions.csv_text import ends_inside_quotes, is_loadable, known_text, narrowest_type
 from creditloom.functions.names import column, quoted
-from creditloom.operators.ordering import POSITION, scan_in_order
+from creditloom.storage.handover import publish
 
-# Files up to this size gain nothing from being split between tasks.
-_SPLITTING_PAYS_ABOVE = 8 << 20
+# Declares for a whole session whether quoted fields may hold line breaks: true or false.
+MULTI_LINE_SETTING = "spark.creditloom.csvMultiLine"
 
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
-def csv_scan(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read a CSV file, or a folder of them, into a table with lower-case column names.
+
+def csv_scan(
+    spark: SparkSession, path: str, types: Mapping[str, str] | None = None, multi_line: bool | None = None
+) -> DataFrame:
+    """Read a CSV file, or a folder of them with the same header, into a table with lower-case column names.
+
+    Lines end in LF or CRLF, and blank ones are skipped. A field that starts with a double quote runs to its
+    closing quote, with inner ones doubled; in any other field a quote is an ordinary character. Fields missing
+    at the end of a record are null. An unclosed quote, text after a closing quote or a surplus field fails the job.
 
     Columns named in ``types`` get that type, and a value that doesn't fit fails the job. The other
     columns get the narrowest type that holds all their values, at the price of one more pass.
     Tokens such as ``NA`` become null; all other text is kept exactly.
 
-    A file well above one core's share of the input is split between tasks, even if its fields hold
-    line breaks, for which Spark's own reader needs a single task.
+    ``multi_line`` declares whether fields may hold line breaks. Such files are streamed by one task each,
+    while others are split between tasks. If neither it nor ``MULTI_LINE_SETTING`` says, a scan finds out.
     """
-    raw = _read_fields(spark, path)
+    if multi_line is None and (setting := spark.conf.get(MULTI_LINE_SETTING, None)):
+        multi_line = setting.lower() == "true"
+    raw = _read_fields(spark, path, multi_line)
     declared = types or {}
     kinds = {**declared, **_infer_types(raw, [name for name in raw.columns if name not in declared])}
     return raw.select(*[_typed(known_text(column(name)), name, kinds[name]) for name in raw.columns]).toDF(*raw.columns)
 
 
 def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
-    """Write a new folder of CSV files, each with a header, that ``csv_scan`` reads back unchanged.
+    """Publish a folder of CSV files, each with a header, that ``csv_scan`` reads back unchanged.
 
-    Null is an empty field, and numbers keep every digit. ``single_file`` sends all rows through one
-    task, so it is only for small hand-overs.
+    It replaces an earlier one at the path once it is complete. Null is an empty field, and numbers keep
+    every digit. ``single_file`` sends all rows through one task, so it is only for small hand-overs.
     """
     rows = df.repartition(1) if single_file else df
-    rows.write.csv(path, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
-
-
-def _read_fields(spark: SparkSession, path: str) -> DataFrame:
-    lines = spark.read.text(path, lineSep="\n")
-    first_line = lines.first()
-    if first_line is None:
-        raise ValueError(f"{path} has no header line")
-    header = first_line.value
-    schema = StructType([StructField(name.lower(), StringType()) for name in next(csv.reader([header]))])
-    reader = spark.read.schema(schema).options(header=True, escape='"', enforceSchema=False)
-
-    if not _has_outsized_file(spark, path):
-        # Left to guess the line ending, the reader would also rewrite those inside fields.
-        return reader.csv(path, multiLine=True, lineSep="\r\n" if header.endswith("\r") else "\n")
-    if spark.read.text(path).where(ends_inside_quotes(F.col("value"))).isEmpty():
-        return reader.csv(path)
-    fields = F.from_csv("record", ", ".join(f"_{slot} string" for slot in range(len(schema))), {"escape": '"'})
-    return _whole_records(lines, header).select(F.inline(F.array(fields))).toDF(*schema.names)
-
-
-def _has_outsized_file(spark: SparkSession, path: str) -> bool:
-    largest, size = spark.read.format("binaryFile").load(path).agg(F.max("length"), F.sum("length")).first()
-    return largest > max(_SPLITTING_PAYS_ABOVE, 2 * size / spark.sparkContext.defaultParallelism)
-
-
-def _whole_records(lines: DataFrame, header: str) -> DataFrame:
-    """Each ``record`` of files that are read in parallel although some records span lines.
-
-    In a file, the lines with an odd number of quotes take turns in opening and closing such a record.
-    """
-    line, odd = F.col("value"), F.col("odd")
-    numbered = lines.select(
-        F.col("_metadata.file_path").alias("file"),
-        F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("place"),
-        (F.length(line) - F.length(F.replace(line, F.lit('"')))).bitwiseAND(1).alias("odd"),
-        line,
-    )
-    scanned = scan_in_order(numbered, ["file"], ["place"], sums=["odd"])
-    left_open = F.col("odd_so_far").bitwiseAND(1) == 1
-    wrong_header = (F.col(POSITION) == 1) & (F.lower(line) != header.lower())
-    starts_record = left_open == (odd == 1)
-    stray_quote = starts_record & (left_open != ends_inside_quotes(line))
-    never_closed = left_open & (F.col("odd_so_far") == F.col("odd_total"))
-    refusal = F.raise_error(F.concat(F.lit("Bad quoting or another header in "), "file", F.lit(": "), line))
-    body = scanned.where(F.when(wrong_header | stray_quote | never_closed, refusal).otherwise(F.col(POSITION) > 1))
-
-    is_part = left_open | (odd == 1)
-    parts = body.where(is_part).groupBy("file", F.ceil(F.col("odd_so_far") / 2))
-    in_order = F.sort_array(F.collect_list(F.struct(POSITION, line)))["value"]
-    joined = parts.agg(F.array_join(in_order, "\n").alias("value"))
-    records = body.where(~is_part).select(line).union(joined.select(line))
-    return records.select(F.regexp_replace(line, r"\r\z", "").alias("record")).where(F.col("record") != "")
+    with publish(df.sparkSession, path) as folder:
+        rows.write.csv(folder, header=True, escape='"', ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+
+
+def _read_fields(spark: SparkSession, path: str, multi_line: bool | None) -> DataFrame:
+    """Check and split every record by the same expressions, whichever way the records were cut."""
+    names, multi_line = _survey(spark.read.text(path, lineSep="\n"), path, multi_line)
+    record = F.col("record")
+    records = _records(spark, path, len(names), multi_line).where(record.isNull() | record.rlike(r"[^\x00-\x20]"))
+    complaint = F.concat_ws(": ", F.lit("Bad quoting or too many fields"), "file", F.left(record, F.lit(200)))
+    checked = F.when(is_loadable(record, len(names)), record).otherwise(F.raise_error(complaint))
+    layout = ", ".join(f"_{slot} string" for slot in range(len(names)))
+    return records.select(F.inline(F.array(F.from_csv(checked, layout, {"escape": '"'})))).toDF(*names)
+
+
+def _survey(lines: DataFrame, path: str, multi_line: bool | None) -> tuple[list[str], bool]:
+    """The column names that all files must share, and whether any field holds a line break."""
+    if multi_line is not None and len(lines.inputFiles()) <= 1:
+        headers = [(line.value, multi_line) for line in lines.take(1)]
+    else:
+        breaks = ends_inside_quotes(F.col("value")) if multi_line is None else F.lit(multi_line)
+        opening = F.first(F.when(F.col("_metadata.file_block_start") == 0, F.col("value")), ignorenulls=True)
+        per_file = lines.groupBy("_metadata.file_path").agg(opening.alias("header"), F.max(breaks).alias("breaks"))
+        headers = per_file.groupBy("header").agg(F.max("breaks")).collect()
+    layouts = {header.removeprefix(_BYTE_ORDER_MARK).removesuffix("\r").lower() for header, _ in headers}
+    names = {tuple(next(csv.reader([layout]))) for layout in layouts}
+    if len(names) != 1:
+        raise ValueError(f"{path} must have one header, but has {len(names)}")
+    return list(names.pop()), any(breaks for _, breaks in headers)
+
+
+def _records(spark: SparkSession, path: str, columns: int, multi_line: bool) -> DataFrame:
+    """The text of each ``record`` after the header, without its line ending, and its ``file``."""
+    reader = spark.read.options(header=True, lineSep="\n", escape='"')
+    origin = F.col("_metadata.file_path").alias("file")
+    if not multi_line:
+        lines = reader.schema("record string").csv(path, sep="\0" * 8, quote="")
+        return lines.select(F.regexp_replace("record", r"\r\z", "").alias("record"), origin)
+    # Spark hands over the text of each record that doesn't fit the schema. With a column too many, that is
+    # every record but one with a surplus field, for which the text is null.
+    schema = ", ".join(f"_{slot} string" for slot in range(columns + 1)) + ", record string"
+    parsed = reader.schema(schema).csv(path, multiLine=True, columnNameOfCorruptRecord="record")
+    return parsed.select(F.when(F.isnull(f"_{columns}"), F.col("record")).alias("record"), origin)
 
 
 def _infer_types(raw: DataFrame, cols: Sequence[str]) -> dict[str, str]:

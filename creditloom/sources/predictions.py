@@ -6,22 +6,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from creditloom.sources.csv_files import csv_sink
 from creditloom.sources.schemas import APPLICANT, TARGET
-from creditloom.storage.versioned import VersionedFolder
 
 
 def export_predictions(predictions: DataFrame, path: str, single_file: bool = False) -> DataFrame:
-    """Write CSV with the header ``SK_ID_CURR,TARGET`` and return it as read back.
+    """Write CSV with the header ``SK_ID_CURR,TARGET`` into the folder ``path``, and return it as read back.
 
-    The export replaces any earlier one at the path, and only once it is complete.
+    Once it is complete the export replaces any earlier one, so the folder holds each applicant once.
     """
-    spark = predictions.sparkSession
-    rows = predictions.select(APPLICANT, TARGET).toDF(APPLICANT.upper(), TARGET.upper())
-    with VersionedFolder(spark, path).new_version() as folder:
-        csv_sink(rows, folder, single_file)
-    return read_predictions(spark, path)
+    csv_sink(predictions.select(APPLICANT, TARGET).toDF(APPLICANT.upper(), TARGET.upper()), path, single_file)
+    return read_predictions(predictions.sparkSession, path)
 
 
 def read_predictions(spark: SparkSession, path: str) -> DataFrame:
     """Read the current export."""
-    folder = VersionedFolder(spark, path).current().path
-    return spark.read.csv(folder, schema=f"{APPLICANT} bigint, {TARGET} double", header=True, mode="FAILFAST")
+    return spark.read.csv(path, schema=f"{APPLICANT} bigint, {TARGET} double", header=True, mode="FAILFAST")

@@ -17,6 +17,7 @@ from creditloom.session import run_together
 from creditloom.sources.csv_files import csv_scan
 from creditloom.sources.schemas import COLUMN_TYPES, SOURCE_TABLES, SPLIT, TARGET, TEST, TRAIN
 from creditloom.storage import files
+from creditloom.storage.handover import publish
 from creditloom.storage.workspace import materialize
 
 
@@ -90,10 +91,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def ingest(delivery: SourceTables, out_dir: str, names: Sequence[str] = SOURCE_TABLES) -> SourceTables:
-    """Convert a delivery into new typed Parquet tables, so that later jobs parse no text."""
+    """Convert a delivery into typed Parquet tables, so that later jobs parse no text.
+
+    Each table appears only once it is whole, and replaces that of an earlier or stopped run.
+    """
 
     def convert(name: str) -> None:
-        delivery.scan(name).write.parquet(f"{out_dir}/{name}.parquet")
+        with publish(delivery.spark, f"{out_dir}/{name}.parquet") as folder:
+            delivery.scan(name).write.parquet(folder)
 
     run_together(delivery.spark, [partial(convert, name) for name in names])
     return SourceTables(delivery.spark, out_dir)

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 import struct
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,18 +11,16 @@ from pyspark.sql import functions as F
 from creditloom.functions.csv_text import MISSING_TOKENS
 from creditloom.plans.intake.audits import ingest_delivery, table_profile
 from creditloom.session import default_settings
-from creditloom.sources import csv_files
-from creditloom.sources.csv_files import csv_scan, csv_sink
+from creditloom.sources.csv_files import MULTI_LINE_SETTING, csv_scan, csv_sink
 from creditloom.sources.csv_lines import load_lines
 from creditloom.sources.predictions import export_predictions, read_predictions
 from creditloom.sources.schemas import COLUMN_TYPES, SOURCE_TABLES
 from creditloom.sources.tables import SourceTables, read_table
-from creditloom.storage.versioned import StoredTable, VersionedFolder
+from creditloom.storage.versioned import StoredTable
 from creditloom.storage.workspace import small_frame
 from tests.awkward_tables import CATEGORIES
 from tests.brute_force import known, load
 from tests.comparison import JOB_FAILURE, assert_rows
-from tests.conftest import LARGE_TABLE_SETTINGS
 
 
 def csv_file(tmp_path, text):
@@ -32,20 +29,11 @@ def csv_file(tmp_path, text):
     return str(path)
 
 
-@pytest.fixture
-def splitting_every_file(spark, monkeypatch):
-    """Cut even a small file into many pieces, with borders in the middle of records."""
-    monkeypatch.setattr(csv_files, "_has_outsized_file", lambda spark, path: True)
-    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000", **LARGE_TABLE_SETTINGS}):
-        yield
-
-
-@pytest.mark.parametrize("split", [False, True])
-def test_csv_round_trip_keeps_every_character_and_digit(spark, tmp_path, request, split):
-    if split:
-        request.getfixturevalue("splitting_every_file")
+@pytest.mark.parametrize("breaks", ["\n", ""])
+def test_csv_round_trip_keeps_every_character_and_digit(spark, tmp_path, breaks):
     rng = random.Random(4)
     texts = CATEGORIES + ["".join(rng.choices('",\\ \t\r\n#a\N{LEAF FLUTTERING IN WIND}', k=5)) for _ in range(500)]
+    texts = [text.replace("\n", breaks) for text in texts]
     doubles = [struct.unpack("d", struct.pack("Q", rng.getrandbits(62)))[0] for _ in texts]
     rows = [(rng.randint(-(2**63), 2**63 - 1), text, number, text) for text, number in zip(texts, doubles)]
     table = small_frame(spark, [*rows, (None, None, None, None)], "id bigint, middle string, x double, last string")
@@ -70,25 +58,53 @@ def test_a_value_that_does_not_fit_its_declared_type_fails_the_job(spark, tmp_pa
         csv_scan(spark, csv_file(tmp_path, f"n\n1\n{value}\n"), {"n": "bigint"}).collect()
 
 
-@pytest.mark.parametrize("text", ['one "line", quoted', "two\nlines"])
-def test_one_large_file_is_spread_over_tasks_without_cutting_a_record(spark, tmp_path, text):
+@pytest.mark.parametrize(("text", "is_split"), [('one "line", quoted', True), ("two\nlines", False)])
+def test_a_large_file_is_split_unless_that_would_cut_a_record(spark, tmp_path, text, is_split):
     field = (text * 20).replace('"', '""')
     path = csv_file(tmp_path, "id,text\n" + "".join(f'{number},"{field}"\n' for number in range(50_000)))
-    table = csv_scan(spark, path)
-    assert table.rdd.getNumPartitions() > 1
+    table = csv_scan(spark, path, {"id": "bigint", "text": "string"})
+    assert (table.rdd.getNumPartitions() > 1) == is_split
     assert_rows(table.groupBy("text").agg(F.count_distinct("id")), [(text * 20, 50_000)])
 
 
-def test_a_split_file_keeps_line_endings_inside_fields_only(spark, tmp_path, splitting_every_file):
-    path = csv_file(tmp_path, 'a,b\r\n1,"x\r\n\r\n2,y\nz"\r\n\r\n"3\n","\n"\r\n4,last\r\n')
-    assert_rows(csv_scan(spark, path, {"a": "string"}), [("1", "x\r\n\r\n2,y\nz"), ("3\n", "\n"), ("4", "last")])
+# Made up for the test: irregular and deliberately damaged records, with the rows they give or None for a refusal.
+IRREGULAR_RECORDS = {
+    '1,"never closed\n': None,
+    '1,"a"b\n': None,
+    "1,Cash, loan\n": None,
+    "1,,\n": None,
+    "1,a,b,c\n": None,
+    '1,C\r\n2,NA\r\n\r\n3,"q"\r\n4\r\n': [("1", "C"), ("2", None), ("3", "q"), ("4", None)],
+    '1,5" nail\n2, "6" \n': [("1", '5" nail'), ("2", ' "6" ')],
+    '1,"x\r\n\r\n2,y\nz"\r\n"3\n",5" nail\n': [("1", "x\r\n\r\n2,y\nz"), ("3\n", '5" nail')],
+}
+
+
+@pytest.mark.parametrize(("padding", "multi_line"), [(0, None), (3_000, None), (3_000, True)])
+@pytest.mark.parametrize("records", IRREGULAR_RECORDS)
+def test_records_give_the_same_rows_or_the_same_refusal_however_a_file_is_read(
+    spark, tmp_path, records, padding, multi_line
+):
+    path = csv_file(tmp_path, "a,b\n" + "0,padding\n" * padding + records + "0,padding\n" * padding)
+    with default_settings(spark, {"spark.sql.files.maxPartitionBytes": "10000"}):
+        table = csv_scan(spark, path, {"a": "string", "b": "string"}, multi_line)
+        if IRREGULAR_RECORDS[records]:
+            assert_rows(table, IRREGULAR_RECORDS[records] + [("0", "padding")] * 2 * padding)
+        else:
+            with pytest.raises(JOB_FAILURE, match="Bad quoting or too many fields"):
+                table.count()
 
 
-# Made up for the test: deliberately damaged endings of a file.
-@pytest.mark.parametrize("ending", ['2,5" nail\n3,6" nail\n', '2,"never closed\n3,c\n', '2","a\nb",3"\n'])
-def test_a_split_file_is_refused_if_its_records_cannot_be_told_apart(spark, tmp_path, splitting_every_file, ending):
-    with pytest.raises(JOB_FAILURE, match="Bad quoting"):
-        csv_scan(spark, csv_file(tmp_path, 'a,b\n1,"two\nlines"\n' + ending)).collect()
+def test_a_line_break_in_files_declared_free_of_them_fails_the_job(spark, tmp_path):
+    with default_settings(spark, {MULTI_LINE_SETTING: "false"}), pytest.raises(JOB_FAILURE, match="Bad quoting"):
+        csv_scan(spark, csv_file(tmp_path, 'a,b\n1,"two\nlines"\n')).collect()
+
+
+def test_files_with_different_headers_are_refused(spark, tmp_path):
+    (tmp_path / "other.csv").write_text("b,a\n1,2\n")
+    csv_file(tmp_path, "a,b\n1,2\n")
+    with pytest.raises(ValueError, match="one header"):
+        csv_scan(spark, str(tmp_path), multi_line=False)
 
 
 def test_a_missing_table_is_named(spark, tmp_path):
@@ -96,7 +112,7 @@ def test_a_missing_table_is_named(spark, tmp_path):
         read_table(spark, str(tmp_path), "bureau")
 
 
-def test_control_totals_of_an_ingested_delivery(spark, awkward_dir, tmp_path):
+def test_a_stopped_ingest_completes_with_the_right_control_totals(spark, awkward_dir, tmp_path):
     for name in SOURCE_TABLES:
         csv_sink(spark.read.parquet(f"{awkward_dir}/{name}.parquet"), str(tmp_path / "in" / f"{name.upper()}.csv"))
     expected = []
@@ -106,6 +122,12 @@ def test_control_totals_of_an_ingested_delivery(spark, awkward_dir, tmp_path):
             values = [value for value in known(rows, column) if value not in MISSING_TOKENS]
             total = float(sum(map(len, values) if kind == "string" else values))
             expected.append((name, column, len(rows), len(rows) - len(values), total))
+    # Made up for the test: a damaged file that stops the first run after other tables are done.
+    damaged = tmp_path / "in" / "BUREAU.csv" / "damaged.csv"
+    damaged.write_text(",".join(COLUMN_TYPES["bureau"]) + "\ntwelve\n")
+    with pytest.raises(JOB_FAILURE, match="twelve"):
+        ingest_delivery(spark, str(tmp_path / "in"), str(tmp_path / "out"))
+    damaged.write_text("")
     assert_rows(ingest_delivery(spark, str(tmp_path / "in"), str(tmp_path / "out")), expected)
     assert dict(SourceTables(spark, str(tmp_path / "out"))["bureau"].dtypes) == COLUMN_TYPES["bureau"]
 
@@ -138,6 +160,13 @@ def test_a_new_export_replaces_the_old_one(spark, tmp_path):
     export_predictions(small_frame(spark, [(0.5, 1)], schema), str(tmp_path))
     export_predictions(small_frame(spark, [(0.1 + 0.2, 2**40), (None, 1)], schema), str(tmp_path), single_file=True)
     assert dict(read_predictions(spark, str(tmp_path)).collect()) == {2**40: 0.1 + 0.2, 1: None}
-    (file,) = Path(VersionedFolder(spark, str(tmp_path)).current().path).glob("*.csv")
+    (file,) = tmp_path.rglob("*.csv")
     header, *lines = file.read_text().splitlines()
     assert (header, sorted(lines)) == ("SK_ID_CURR,TARGET", ["1,", "1099511627776,0.30000000000000004"])
+
+
+def test_an_export_never_takes_the_place_of_someone_elses_files(spark, tmp_path):
+    path = csv_file(tmp_path, "a\n")
+    with pytest.raises(FileExistsError):
+        csv_sink(spark.range(1), str(tmp_path))
+    assert csv_scan(spark, path).columns == ["a"]
