@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from creditloom.features.vocabulary import BALANCE_PREFIXES, BUREAU_PREFIXES, share_conditions
-from creditloom.functions.aggregates import mean_gap, row_count, share_of, total
+from creditloom.features.vocabulary import BALANCE_PREFIXES, BUREAU_PREFIXES, share_features
+from creditloom.functions.aggregates import mean_gap, row_count, total
 from creditloom.functions.scalars import not_below, ratio
 from creditloom.operators.aggregates import numeric_means, roll_up, with_keys
-from creditloom.operators.columns import records, rename_columns
-from creditloom.operators.encoding import Categories, find_categories
+from creditloom.operators.columns import rename_columns
+from creditloom.operators.encoding import Categories
 from creditloom.operators.imputation import fill_constant
 from creditloom.operators.joins import left_enrich
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN
@@ -28,19 +28,15 @@ def _monthly_measures(balance: DataFrame) -> dict[str, Column]:
 def balance_features(balance: DataFrame, categories: Categories | None = None) -> DataFrame:
     """One row per loan: the means of its monthly figures, its months reported and its status shares."""
     measures = _monthly_measures(balance)
-    statuses = share_conditions(balance, BALANCE_PREFIXES, categories, taken=measures)
-    shares = {name: share_of(has_status) for name, has_status in statuses.items()}
-    per_loan = roll_up(balance, [BUREAU_LOAN], {**measures, **shares})
+    per_loan = share_features(balance, BUREAU_LOAN, BALANCE_PREFIXES, categories, taken=measures).roll_up(measures)
     return rename_columns(per_loan, prefix=BALANCE_PREFIX, keys=[BUREAU_LOAN])
 
 
 def long_balance_features(balance: DataFrame) -> DataFrame:
-    """The ``balance_features`` as one row per loan and ``feature``. As values, the names need no altering."""
+    """The ``balance_features`` as one row per loan and ``feature``, for any number of statuses."""
     measures = _monthly_measures(balance)
-    for status in find_categories(balance, ["status"])["status"]:
-        measures[BALANCE_PREFIXES["status"] + status] = share_of(F.col("status") == status)
-    rows = [{"feature": F.lit(BALANCE_PREFIX + name), "value": measures[name].cast("double")} for name in measures]
-    return balance.groupBy(BUREAU_LOAN).agg(records(rows))
+    listed = share_features(balance, BUREAU_LOAN, BALANCE_PREFIXES, None, taken=measures).long_roll_up(measures)
+    return listed.withColumn("feature", F.concat(F.lit(BALANCE_PREFIX), "feature"))
 
 
 def _portfolio_measures() -> dict[str, Column]:
@@ -70,8 +66,7 @@ def bureau_features(loans: DataFrame, per_loan: DataFrame, categories: Categorie
     """
     joined = left_enrich(fill_constant(loans, ZERO_IF_MISSING), per_loan, BUREAU_LOAN, suffixes=("", "_bur_bal"))
     measures = {**numeric_means(joined, exclude=[APPLICANT, BUREAU_LOAN]), **_portfolio_measures()}
-    kinds = share_conditions(loans, BUREAU_PREFIXES, categories, taken=measures)
-    return roll_up(joined, [APPLICANT], {**measures, **{name: share_of(is_kind) for name, is_kind in kinds.items()}})
+    return share_features(joined, APPLICANT, BUREAU_PREFIXES, categories, taken=measures).roll_up(measures)
 
 
 def status_shares(loans: DataFrame, balance: DataFrame) -> DataFrame:

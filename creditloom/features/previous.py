@@ -2,26 +2,25 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.features.vocabulary import previous_prefixes, share_conditions
+from creditloom.features.vocabulary import previous_prefixes, share_features
 from creditloom.functions.aggregates import row_count, total
 from creditloom.functions.scalars import ratio
 from creditloom.operators.aggregates import numeric_means, roll_up
-from creditloom.operators.encoding import Categories, find_categories
+from creditloom.operators.encoding import Categories
 from creditloom.operators.imputation import fill_constant
 from creditloom.sources.schemas import APPLICANT, OWN_LOAN
 
 INSURED = "nflag_insured_on_approval"
 
-# Each of these features counts the different values that an applicant has had in a text column.
+# Each of these features counts the different values that an applicant has had in a column.
 VARIETY_FEATURES = {
     "loan_type": "name_contract_type",
     "status_kinds": "name_contract_status",
     "loan_for_kinds": "name_portfolio",
+    "insured_kinds": INSURED,
     "int_group": "name_yield_group",
     "combination_count": "product_combination",
     "channel_kinds": "channel_type",
@@ -46,42 +45,16 @@ def amount_features(previous: DataFrame) -> DataFrame:
     return roll_up(previous, [APPLICANT], _amount_measures())
 
 
-def _variety(name: str, category_counts: Sequence[Column]) -> Column:
-    """Aggregate: a text column's number of different values, read off the counts that its shares need anyway."""
-    counts = F.array(*category_counts).cast("array<bigint>")
-    covered = F.aggregate(counts, F.count(name), lambda rest, count: rest - count) == 0
-    uncovered = F.raise_error(f"The vocabulary lacks a category of {name}")
-    return F.when(covered, F.size(F.array_remove(counts, 0))).otherwise(uncovered).cast("bigint")
-
-
-def _insurance_variety(previous: DataFrame) -> Column:
-    """Aggregate: the flag's number of different values. Only values besides 0 and 1 cost a second shuffle."""
-    if previous.where(~F.col(INSURED).isin(0, 1)).count():
-        return F.count_distinct(INSURED)
-    return (F.max(INSURED) - F.min(INSURED) + 1).cast("bigint")
+def variety_features(previous: DataFrame) -> DataFrame:
+    """One row per applicant with the ``VARIETY_FEATURES``. Values are counted as rows, so no vocabulary is needed."""
+    counts = {feature: F.count_distinct(name) for feature, name in VARIETY_FEATURES.items()}
+    return roll_up(fill_constant(previous, [INSURED]), [APPLICANT], counts)
 
 
 def previous_features(previous: DataFrame, categories: Categories | None = None) -> DataFrame:
-    """One row per applicant: count, numeric means, amount features, variety and category shares.
-
-    ``categories`` must cover every value of the text columns; left out, they are found first.
-    """
-    prefixes = previous_prefixes(previous)
-    if categories is None:
-        categories = find_categories(previous, list(prefixes))
+    """One row per applicant: variety, count, numeric means, amount features and the shares of ``categories``."""
     previous = fill_constant(previous, [INSURED])
-    rows = row_count()
-    measures = {
-        "row_count": rows,
-        **numeric_means(previous, exclude=[APPLICANT, OWN_LOAN]),
-        **_amount_measures(),
-        "insured_kinds": _insurance_variety(previous),
-    }
-    kinds = share_conditions(previous, prefixes, categories, taken=[*measures, *VARIETY_FEATURES])
-    counts = {name: F.count_if(is_kind) for name, is_kind in kinds.items()}
-    counted_columns = [name for name, values in categories.items() for _ in values]
-    for feature, name in VARIETY_FEATURES.items():
-        own_counts = [count for counted, count in zip(counted_columns, counts.values()) if counted == name]
-        measures[feature] = _variety(name, own_counts)
-    shares = {name: F.try_divide(count, rows) for name, count in counts.items()}
-    return roll_up(previous, [APPLICANT], {**measures, **shares})
+    measures = {"row_count": row_count(), **numeric_means(previous, [APPLICANT, OWN_LOAN]), **_amount_measures()}
+    taken = [*measures, *VARIETY_FEATURES]
+    shares = share_features(previous, APPLICANT, previous_prefixes(previous), categories, taken)
+    return variety_features(previous).join(shares.roll_up(measures), APPLICANT)

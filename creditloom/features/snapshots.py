@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.features.vocabulary import CARD_PREFIXES, POS_CASH_PREFIXES, share_conditions
-from creditloom.functions.aggregates import nonzero_count, row_count, share_of, total
+from creditloom.features.vocabulary import CARD_PREFIXES, POS_CASH_PREFIXES, share_features
+from creditloom.functions.aggregates import nonzero_count, row_count, total
 from creditloom.functions.names import column, quoted
 from creditloom.functions.scalars import ratio, whole_units
 from creditloom.operators.aggregates import numeric_means, roll_up, two_level_agg
@@ -33,8 +33,7 @@ def pos_cash_features(snapshots: DataFrame, categories: Categories | None = None
         "avg_dpd": F.avg("sk_dpd"),
         "avg_dpd_def": F.avg("sk_dpd_def"),
     }
-    states = share_conditions(snapshots, POS_CASH_PREFIXES, categories, taken=measures)
-    return roll_up(snapshots, [APPLICANT], {**measures, **{name: share_of(state) for name, state in states.items()}})
+    return share_features(snapshots, APPLICANT, POS_CASH_PREFIXES, categories, taken=measures).roll_up(measures)
 
 
 def missed_minimum() -> Column:
@@ -78,12 +77,12 @@ def card_features(snapshots: DataFrame, categories: Categories | None = None) ->
     cash, drawings = total("sum_amt_drawings_atm_current"), total("sum_amt_drawings_current")
     per_applicant["cash_card_ratio"] = ratio(cash, drawings) * 100
 
-    states = share_conditions(snapshots, CARD_PREFIXES, categories, taken=per_applicant)
-    for name, state in states.items():
+    states = share_features(snapshots, APPLICANT, CARD_PREFIXES, categories, taken=per_applicant)
+    for name, state in states.conditions().items():
         per_card[name] = F.count_if(state)
         per_applicant[name] = F.try_divide(F.sum(quoted(name)), per_applicant["row_count"])
 
-    features = two_level_agg(snapshots, APPLICANT, OWN_LOAN, per_card, per_applicant)
+    features = states.complete(two_level_agg(snapshots, APPLICANT, OWN_LOAN, per_card, per_applicant))
     return rename_columns(features, prefix=CARD_PREFIX, keys=[APPLICANT])
 
 

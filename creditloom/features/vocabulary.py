@@ -4,19 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.operators.columns import columns_of_type, union_tagged
-from creditloom.operators.encoding import (
-    Categories,
-    count_categories,
-    fetch_categories,
-    find_categories,
-    indicator_name,
-    indicators,
-)
+from creditloom.operators.encoding import Categories, count_categories, find_categories, indicator_name
 from creditloom.operators.ordering import POSITION, sort_in_group
+from creditloom.operators.shares import Shares
 from creditloom.sources.schemas import APPLICANT, SPLIT, TARGET
 from creditloom.sources.tables import SourceTables
 
@@ -30,6 +24,8 @@ CARD_PREFIXES = {"name_contract_status": "cc_bal_status__"}
 
 CATEGORY_TABLES = ("bureau_balance", "bureau", "previous_application", "pos_cash_balance", "credit_card_balance")
 
+_CATEGORY = ["table_name", "column_name", "category"]
+
 
 def previous_prefixes(previous: DataFrame) -> dict[str, str]:
     """Every text column of the earlier applications gives indicators, named after the column."""
@@ -55,26 +51,39 @@ def number_categories(vocabulary: DataFrame) -> DataFrame:
     return ranked.select("table_name", "column_name", "category", position, "indicator", "row_count")
 
 
-def fetch_vocabulary(*stored: DataFrame) -> Vocabulary:
-    """The categories of one or more vocabulary tables, by table and column.
+def extend_vocabulary(known: DataFrame, found: DataFrame) -> DataFrame:
+    """Add to a vocabulary the categories that it lacks, as its next ``generation``."""
+    known = _with_generations(known)
+    generation = 1 + (known.agg(F.max("generation")).first()[0] or 0)
+    return known.union(found.join(known, _CATEGORY, "left_anti").select(F.lit(generation), *_CATEGORY, "indicator"))
+
+
+def _with_generations(vocabulary: DataFrame) -> DataFrame:
+    generation = "generation" if "generation" in vocabulary.columns else F.lit(0).alias("generation")
+    return vocabulary.select(generation, *_CATEGORY, "indicator")
+
+
+def fetch_vocabulary(stored: DataFrame) -> Vocabulary:
+    """The categories of a vocabulary by table and column, each of which is a column of the matrix.
 
-    Those of an earlier table come first, so that its feature names stay the same when later data
-    brings a category that differs from a known one only in case.
+    Earlier generations come first, so that their feature names stay the same when later data brings a
+    category that differs from a known one only in case.
     """
-    found: dict[str, dict[str, dict[str, None]]] = {name: {} for name in CATEGORY_TABLES}
-    for vocabulary in stored:
-        for table, name, category in fetch_categories(vocabulary.select("table_name", "column_name", "category")):
-            found[table].setdefault(name, {})[category] = None
-    return {table: {name: list(values) for name, values in columns.items()} for table, columns in found.items()}
+    found: dict[str, dict[str, list[str]]] = {name: {} for name in CATEGORY_TABLES}
+    for _, table, name, category, _ in sorted(_with_generations(stored).collect()):
+        found[table].setdefault(name, []).append(category)
+    return found
 
 
-def share_conditions(
-    df: DataFrame, prefixes: Mapping[str, str], categories: Categories | None, taken: Iterable[str]
-) -> dict[str, Column]:
-    """A table's indicators, named so as to differ from its other features and from the matrix's own columns.
+def share_features(
+    df: DataFrame, key: str, prefixes: Mapping[str, str], categories: Categories | None, taken: Iterable[str]
+) -> Shares:
+    """A table's shares, named so as to differ from its other features and from the matrix's own columns.
 
-    Without ``categories`` they are found in the table; with an empty mapping there are none.
+    Without ``categories`` they are found in the table; with an empty mapping there are none. Nor are there
+    any for a column that the table lacks.
     """
     if categories is None:
         categories = find_categories(df, list(prefixes))
-    return indicators(categories, prefixes, [APPLICANT, SPLIT, TARGET, *taken])
+    present = {name: values for name, values in categories.items() if name in df.columns}
+    return Shares(df, key, present, prefixes, [APPLICANT, SPLIT, TARGET, *taken])

@@ -19,9 +19,11 @@ from creditloom.operators.columns import as_text, columns_of_type, to_long
 from creditloom.operators.joins import ColumnLookups, attach_group_stats
 from creditloom.operators.ordering import POSITION, sort_in_group
 
-MAX_INDICATORS = 10_000
 UNKNOWN_CODE = -1
 
+# Up to so many categories, a counter for each is cheaper than counting them as rows.
+MAX_COUNTERS = 90
+
 Categories = Mapping[str, Sequence[str]]
 
 
@@ -31,35 +33,24 @@ def count_categories(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return roll_up(cells, ["column_name", "category"], {"row_count": row_count()})
 
 
-def _first_categories(categories: DataFrame, count: int) -> list[Row]:
-    return categories.orderBy(*categories.columns).limit(count).collect()
-
-
-def fetch_categories(categories: DataFrame, limit: int = MAX_INDICATORS) -> list[Row]:
-    """Fetch a table of categories that are to become columns; refuse one too large for a schema."""
-    rows = _first_categories(categories, limit + 1)
-    if len(rows) > limit:
-        raise ValueError(f"More than {limit} categories can't each become a column; give such text label codes")
-    return rows
+def find_categories(df: DataFrame, cols: Sequence[str]) -> dict[str, list[str]]:
+    """Each column's known values in code-point order, for a result that has a column or slot for each."""
+    found: dict[str, list[str]] = {name: [] for name in cols}
+    for name, category, _ in sorted(count_categories(df, cols).collect()):
+        found[name].append(category)
+    return found
 
 
-def find_categories(df: DataFrame, cols: Sequence[str], limit: int = MAX_INDICATORS) -> dict[str, list[str]]:
-    """Each column's known values in code-point order."""
-    found = fetch_categories(count_categories(df, cols).drop("row_count"), limit)
-    return {name: [row.category for row in found if row.column_name == name] for name in cols}
-
-
-def indicators(
+def indicator_names(
     categories: Categories, prefixes: Mapping[str, str] | None = None, taken: Iterable[str] = ()
-) -> dict[str, Column]:
-    """For each category, its indicator's name and the condition, never null, that a row has it.
+) -> dict[str, tuple[str, str]]:
+    """The column and category behind each indicator's name.
 
     The name is the column's prefix, by default its name and ``_``, followed by the category.
     """
     prefixes = prefixes or {}
     pairs = [(name, category) for name, values in categories.items() for category in values]
-    names = distinct_names((prefixes.get(name, f"{name}_") + category for name, category in pairs), taken)
-    return dict(zip(names, (F.equal_null(quoted(name), F.lit(category)) for name, category in pairs)))
+    return dict(zip(distinct_names((prefixes.get(name, f"{name}_") + value for name, value in pairs), taken), pairs))
 
 
 def one_hot_all(
@@ -68,8 +59,9 @@ def one_hot_all(
     """Add a 0/1 column for every category, by default of every text column. Null gives all zeros."""
     if categories is None:
         categories = find_categories(df, columns_of_type(df, "text"))
-    flags = indicators(categories, prefixes, taken=df.columns)
-    return df.select("*", *[flag.cast("int") for flag in flags.values()]).toDF(*df.columns, *flags)
+    names = indicator_names(categories, prefixes, taken=df.columns)
+    flags = [F.equal_null(quoted(name), F.lit(category)).cast("int") for name, category in names.values()]
+    return df.select("*", *flags).toDF(*df.columns, *names)
 
 
 def one_hot(
@@ -99,7 +91,9 @@ def indicator_name(prefixes: Mapping[str, str]) -> Column:
     return F.concat(prefix_of[F.col("column_name")], "category")
 
 
-def category_shares(df: DataFrame, key: str, prefixes: Mapping[str, str], max_counters: int = 90) -> DataFrame:
+def category_shares(
+    df: DataFrame, key: str, prefixes: Mapping[str, str], max_counters: int = MAX_COUNTERS
+) -> DataFrame:
     """The ``share`` of each key's rows in every category it has, one row per ``feature``.
 
     ``prefixes`` names the columns. Rows with a null stay in the denominator. Up to ``max_counters``
@@ -107,7 +101,7 @@ def category_shares(df: DataFrame, key: str, prefixes: Mapping[str, str], max_co
     counted as rows instead.
     """
     rows = with_keys(df, [key])
-    found = _first_categories(count_categories(rows, list(prefixes)).drop("row_count"), max_counters + 1)
+    found = count_categories(rows, list(prefixes)).drop("row_count").take(max_counters + 1)
     if len(found) <= max_counters:
         counts = _count_in_counters(rows, key, prefixes, found)
     else:
@@ -134,6 +128,8 @@ def label_codes(train: DataFrame, cols: Sequence[str], order_by: str) -> DataFra
 
     ``order_by`` is a unique column that stands for the row order; ``first_id`` is its value at that row.
     """
+    if not cols:
+        train, cols = train.withColumn("_no_text", F.lit(None).cast("string")), ["_no_text"]
     cells = to_long(train, [order_by], cols, value="category")
     first_seen = roll_up(cells, ["column_name", "category"], {"first_id": F.min(order_by)})
     ranked = sort_in_group(first_seen, ["column_name"], ["first_id"])

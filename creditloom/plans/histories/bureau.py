@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,11 +14,12 @@ from creditloom.operators.aggregates import roll_up, with_keys
 from creditloom.operators.columns import records
 from creditloom.operators.encoding import category_shares
 from creditloom.operators.imputation import fill_constant
-from creditloom.operators.joins import attach_group_stats, left_enrich
+from creditloom.operators.joins import Lookup, attach_group_stats, left_enrich
 from creditloom.operators.ordering import POSITION, lag_diff, top_k
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN
 from creditloom.sources.tables import SourceTables, read_table
 from creditloom.storage.versioned import deliver
+from creditloom.storage.workspace import materialize
 
 
 def bureau_balance_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,18 +119,21 @@ def status_roll_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how loans move between statuses from one month to the next.
 
     A month whose rows disagree has no status, and no move spans a gap. Each row is filed under the
-    two month ends that it touches, so neighbours meet in one aggregation, without a join or a window.
+    two month ends that it touches, so neighbours meet in one aggregation, without a self-join or a window.
+    Statuses travel as numbers, which Spark aggregates in a hash table; text would have to be sorted.
     """
     rows = with_keys(read_table(spark, data_dir, "bureau_balance"), ["months_balance", "status"])
-    month, nothing = F.col("months_balance"), F.lit(None).cast("string")
+    numbered = materialize(rows.select("status").distinct().withColumn("code", F.monotonically_increasing_id()))
+    codes = Lookup.of(numbered, ["status"])
+    month, nothing = F.col("months_balance"), F.lit(None).cast("bigint")
     sides = [
-        {"month_end": month, "before": "status", "after": nothing},
-        {"month_end": month - 1, "before": nothing, "after": "status"},
+        {"month_end": month, "from_code": "code", "to_code": nothing},
+        {"month_end": month - 1, "from_code": nothing, "to_code": "code"},
     ]
-    agreed = {
-        name: F.when(F.min(side) == F.max(side), F.min(side))
-        for name, side in {"from_status": "before", "to_status": "after"}.items()
-    }
-    month_ends = roll_up(rows.select(BUREAU_LOAN, records(sides)), [BUREAU_LOAN, "month_end"], agreed)
-    moves = roll_up(month_ends, list(agreed), {"moves": row_count()})
-    return moves.withColumn("rate", F.col("moves") / F.sum("moves").over(Window.partitionBy("from_status")))
+    filed = codes.join(rows.select(BUREAU_LOAN, month, "status")).select(BUREAU_LOAN, records(sides))
+    agreed = {side: F.when(F.min(side) == F.max(side), F.min(side)) for side in ("from_code", "to_code")}
+    moves = roll_up(roll_up(filed, [BUREAU_LOAN, "month_end"], agreed), list(agreed), {"moves": row_count()})
+    for end in ("from", "to"):
+        moves = replace(codes, keys=["code"]).join(moves, [f"{end}_code"]).withColumnRenamed("status", f"{end}_status")
+    rate = F.col("moves") / F.sum("moves").over(Window.partitionBy("from_code"))
+    return moves.select("from_status", "to_status", "moves", rate.alias("rate"))

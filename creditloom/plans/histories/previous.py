@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from creditloom.features.previous import INSURED, amount_features, previous_features
+from creditloom.features.previous import INSURED, VARIETY_FEATURES, amount_features, previous_features, variety_features
 from creditloom.features.vocabulary import previous_prefixes
 from creditloom.operators.columns import columns_of_type, features_to_long
 from creditloom.operators.encoding import category_shares, find_categories, indicator_array
@@ -12,16 +12,6 @@ from creditloom.sources.schemas import APPLICANT, OWN_LOAN
 from creditloom.sources.tables import read_table
 from creditloom.storage.versioned import deliver
 
-_VARIETY = (
-    "loan_type",
-    "status_kinds",
-    "loan_for_kinds",
-    "insured_kinds",
-    "int_group",
-    "combination_count",
-    "channel_kinds",
-)
-
 
 def _previous(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "previous_application")
@@ -42,7 +32,7 @@ def previous_application_features(spark: SparkSession, data_dir: str, out_dir: s
         "diff_credit_applied",
         "diff_credit_annuity",
         "debt_income_ratio",
-        *_VARIETY,
+        *VARIETY_FEATURES,
     )
 
 
@@ -68,7 +58,7 @@ def prev_margin_ratio(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prev_diversity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the different products, decisions and channels in each applicant's earlier applications."""
-    return previous_features(_previous(spark, data_dir)).select(APPLICANT, *_VARIETY)
+    return variety_features(_previous(spark, data_dir))
 
 
 def previous_category_shares(spark: SparkSession, data_dir: str) -> DataFrame:

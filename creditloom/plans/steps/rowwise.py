@@ -9,17 +9,14 @@ from pyspark.sql import functions as F
 
 from creditloom.features.application import DAYS_PER_YEAR
 from creditloom.features.bureau import ZERO_IF_MISSING
-from creditloom.features.vocabulary import BALANCE_PREFIXES, BUREAU_PREFIXES
-from creditloom.functions.names import named, quoted
+from creditloom.features.vocabulary import BALANCE_PREFIXES
+from creditloom.functions.names import named
 from creditloom.functions.scalars import not_below, ratio, row_mean, row_sum, whole_units
 from creditloom.operators import columns, encoding, imputation
 from creditloom.sources.schemas import APPLICANT, BUREAU_LOAN, ENQUIRY_COUNTS, EXTERNAL_SCORES, OWN_LOAN, TARGET
 from creditloom.sources.tables import read_table
 from creditloom.storage.versioned import deliver
 
-# The bureau's monthly statuses: on time, one to five months behind, closed and unknown.
-_STATUSES = ("0", "1", "2", "3", "4", "5", "C", "X")
-
 # Days past due at which collections steps up. A loan stays in the milder stages as it reaches the later ones.
 _ARREARS_STAGES = {"overdue": (1, math.inf), "in_collection": (30, math.inf), "in_default": (90, math.inf)}
 
@@ -57,17 +54,15 @@ def separated_labels(spark: SparkSession, data_dir: str, out_dir: str | None = N
 
 
 def monthly_status_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn each monthly bureau status into one 0/1 column per agreed status."""
-    balance = read_table(spark, data_dir, "bureau_balance")
-    return encoding.one_hot(balance, "status", BALANCE_PREFIXES["status"], _STATUSES, drop=True)
+    """Add to each monthly bureau row a 0/1 column for every status in the table."""
+    return encoding.one_hot(read_table(spark, data_dir, "bureau_balance"), "status", BALANCE_PREFIXES["status"])
 
 
 def loan_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode each bureau loan's state, currency and kind as an array of 0 and 1."""
     loans = read_table(spark, data_dir, "bureau")
-    encoded = encoding.one_hot_all(loans, prefixes=BUREAU_PREFIXES)
-    flags = F.array(*map(quoted, encoded.columns[len(loans.columns) :]))
-    return encoded.select(BUREAU_LOAN, flags.cast("array<int>").alias("indicators"))
+    indicators = encoding.indicator_array(encoding.find_categories(loans, columns.columns_of_type(loans, "text")))
+    return loans.select(BUREAU_LOAN, indicators.alias("indicators"))
 
 
 def zero_filled_loans(spark: SparkSession, data_dir: str) -> DataFrame:

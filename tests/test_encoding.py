@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from collections import Counter
-from itertools import pairwise
+from itertools import pairwise, product
 
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.operators.encoding import LabelEncoder, category_shares, find_categories, label_codes, one_hot
+from creditloom.features.bureau import balance_features, bureau_features
+from creditloom.features.previous import previous_features
+from creditloom.features.snapshots import card_features, pos_cash_features
+from creditloom.operators.encoding import LabelEncoder, category_shares, label_codes, one_hot
 from creditloom.operators.folds import assign_folds, fold_split
+from creditloom.plans.catalog import reports
+from creditloom.sources.schemas import COLUMN_TYPES
+from creditloom.sources.tables import SourceTables
 from creditloom.storage.workspace import materialize, small_frame
+from tests.brute_force import known, load
 from tests.comparison import assert_rows
 
 
@@ -21,11 +28,45 @@ def test_indicators_are_sorted_and_a_null_sets_none(spark):
     assert_rows(encoded, [(0, 0, 0, 1), (1, 1, 0, 0), (2, 0, 0, 0), (3, 0, 1, 0)])
 
 
-def test_too_many_categories_for_columns_are_refused_rather_than_cut(spark):
-    table = spark.range(6).select(F.col("id").cast("string").alias("text"))
-    assert len(find_categories(table, ["text"], limit=6)["text"]) == 6
-    with pytest.raises(ValueError, match="More than 5 categories"):
-        find_categories(table, ["text"], limit=5)
+def test_every_status_in_the_table_gets_its_column(spark, awkward_dir):
+    rows = load(awkward_dir, "bureau_balance")
+    statuses = sorted(set(known(rows, "status")))
+    expected = [(*row.values(), *(int(row["status"] == status) for status in statuses)) for row in rows]
+    assert_rows(reports()["monthly_status_indicators"](spark, awkward_dir), expected)
+
+
+def test_the_number_of_categories_has_no_limit(spark, tmp_path):
+    count = 10_050
+    category, parity = F.format_string("c%05d", "id"), F.col("id") % 2
+    given = {"sk_id_bureau": parity, "sk_id_curr": parity, "sk_id_prev": F.col("id")}
+    given |= {"status": category, "channel_type": category}
+    for name in ("bureau_balance", "previous_application"):
+        cols = [given.get(column, F.lit(None)).cast(kind).alias(column) for column, kind in COLUMN_TYPES[name].items()]
+        spark.range(count).select(cols).write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    shares = reports()["bureau_balance_features"](spark, str(tmp_path)).where(F.col("feature").contains("status"))
+    pairs = product((0, 1), range(count))
+    assert_rows(shares, [(key, f"avg_buro_buro_bal_status_c{n:05d}", (n % 2 == key) * 2 / count) for key, n in pairs])
+    assert_rows(reports()["prev_diversity"](spark, str(tmp_path)).select("channel_kinds"), [(count // 2,)] * 2)
+    encoded = reports()["one_hot_previous_applications"](spark, str(tmp_path)).where("sk_id_prev % 1004 = 9")
+    assert_rows(encoded, [(n, n % 2, [int(slot == n) for slot in range(count)]) for n in range(9, count, 1004)])
+
+
+def test_wide_shares_are_the_same_from_counters_and_from_rows(spark, awkward_dir, monkeypatch, either_size):
+    def features():
+        tables = SourceTables(spark, awkward_dir)
+        return [
+            bureau_features(tables["bureau"], balance_features(tables["bureau_balance"])),
+            previous_features(tables["previous_application"], {"channel_type": ["Open", "vanished"]}),
+            pos_cash_features(tables["pos_cash_balance"]),
+            card_features(tables["credit_card_balance"]),
+        ]
+
+    from_counters = features()
+    monkeypatch.setattr("creditloom.operators.shares.MAX_COUNTERS", 0)
+    for from_rows, expected in zip(features(), from_counters):
+        assert from_rows.dtypes == expected.dtypes
+        assert_rows(from_rows, expected)
 
 
 @pytest.mark.parametrize("max_counters", [90, 1])

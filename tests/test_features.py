@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 from datetime import datetime, timezone
+from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from creditloom.features import updates
@@ -20,7 +20,7 @@ from creditloom.functions.names import named
 from creditloom.plans.catalog import reports
 from creditloom.sources.schemas import COLUMN_TYPES, EXTERNAL_SCORES
 from creditloom.sources.tables import SourceTables
-from creditloom.storage.versioned import KeyedTable
+from creditloom.storage.keyed import KeyedTable
 from creditloom.storage.workspace import materialize, small_frame
 from tests.comparison import assert_rows, physical_plan
 
@@ -92,10 +92,9 @@ def test_an_insurance_flag_with_other_values_is_still_counted_exactly(spark):
     assert_features(previous_features(previous), insured_kinds=3)
 
 
-def test_a_vocabulary_that_misses_a_category_fails_instead_of_undercounting(spark):
+def test_a_category_outside_the_vocabulary_counts_in_variety_and_denominators(spark):
     previous = table(spark, "previous_application", channel_type=["Web", "Phone"])
-    with pytest.raises(PySparkException, match="lacks a category of channel_type"):
-        previous_features(previous, {"channel_type": ["Web"]}).collect()
+    assert_features(previous_features(previous, {"channel_type": ["Web"]}), channel_kinds=2, channel_type_Web=0.5)
 
 
 def test_an_unreported_month_counts_as_overdue(spark):
@@ -147,7 +146,7 @@ def test_deliveries_of_reports_may_come_in_any_order_and_again(spark, awkward_di
     updates.store_loans(loans, tables["bureau"])
     for delivery in ("update_id % 2 = 1", "update_id % 2 = 0", "true"):
         updates.merge_reports(loans, tables["bureau_updates"].where(delivery))
-    assert spark.read.parquet(loans.current().path).isEmpty()
+    assert not list(Path(loans.current().path).rglob("*.parquet"))
     assert_rows(loans.read().drop("reported_at"), reports()["bureau_upsert"](spark, awkward_dir))
 
 
@@ -170,7 +169,7 @@ def test_a_refresh_writes_only_the_touched_applicants_and_deletes_the_loanless(s
         ("instalment_features", 1),
         ("instalment_feature_backfill", 1),
         ("bureau_credit_gap", 1),
-        ("prev_diversity", 1),
+        ("prev_diversity", 2),
         ("previous_category_shares", 1),
         ("pos_feature_values", 2),
         ("card_instalments_per_loan", 2),
@@ -182,6 +181,10 @@ def test_roll_ups_shuffle_no_more_than_they_must_and_neither_join_nor_sort(spark
     assert not re.search("Join|Window|Sort", plan)
 
 
+def test_statuses_are_aggregated_without_sorting(spark, awkward_dir):
+    assert "SortAggregate" not in physical_plan(reports()["status_roll_rates"](spark, awkward_dir))
+
+
 def test_a_single_feature_reads_only_its_columns(spark, awkward_dir):
     plan = physical_plan(reports()["bureau_debt_ratio"](spark, awkward_dir))
     assert "ReadSchema: struct<sk_id_curr:bigint,amt_credit_sum:double,amt_credit_sum_debt:double>" in plan
