@@ -16,7 +16,8 @@ from creditloom.model.settings import BoostingSettings
 from creditloom.plans.catalog import reports
 from creditloom.plans.intake.audits import ingest_delivery
 from creditloom.plans.modelling.matrices import complete_feature_build
-from creditloom.plans.modelling.predictions import score_applicants, score_delivery
+from creditloom.plans.modelling.predictions import score_applicants, score_new_applicants
+from creditloom.plans.modelling.validation import complete_training
 from creditloom.session import build_session
 from creditloom.storage.versioned import StoredTable, deliver
 from creditloom.streaming import applications, histories
@@ -51,9 +52,14 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return StoredTable(spark, f"{args.output}/reports/summary").read().orderBy("fold")
 
 
+def _train(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Cross-validate the fold models, or complete a training that stopped."""
+    return complete_training(spark, args.input, args.output, _settings(args))
+
+
 def _predict(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score a later delivery with the models of an earlier run."""
-    return score_delivery(spark, args.input, args.run, args.output)
+    return score_new_applicants(spark, args.input, args.run, args.output)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -83,7 +89,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("list", help="List the reports.")
 
     jobs = {}
-    for run in (_ingest, _features, _score, _predict, _report, _track, _score_stream):
+    for run in (_ingest, _features, _train, _score, _predict, _report, _track, _score_stream):
         jobs[run] = commands.add_parser(run.__name__.strip("_").replace("_", "-"), help=run.__doc__)
         jobs[run].set_defaults(job=run)
         jobs[run].add_argument("--input", required=True, help="folder to read")
@@ -95,7 +101,7 @@ def _parser() -> argparse.ArgumentParser:
         jobs[run].add_argument("--run", required=True, help="output folder of the run that trained the models")
     for run in (_track, _score_stream):
         jobs[run].add_argument("--interval", help='such as "1 minute"; without it, stop when caught up')
-    for run in (_score, _report):
+    for run in (_train, _score, _report):
         for field in fields(BoostingSettings):
             option = "--" + field.name.replace("_", "-")
             jobs[run].add_argument(option, type=type(field.default), default=field.default, help="default: %(default)s")

@@ -6,18 +6,25 @@ import threading
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.features.bureau import balance_features, bureau_features
 from creditloom.features.instalments import instalment_features
-from creditloom.features.matrix import assemble_matrix
+from creditloom.features.matrix import APPLICATION, assemble_like, assemble_matrix, features_from
 from creditloom.features.preparation import FILL_GROUPS, GapFiller, Preparation, learn_codes, learn_medians
 from creditloom.features.previous import previous_features
 from creditloom.features.snapshots import card_features, pos_cash_features
-from creditloom.features.vocabulary import CATEGORY_TABLES, Vocabulary, fetch_vocabulary, learn_vocabulary
-from creditloom.operators.columns import split_label
+from creditloom.features.vocabulary import (
+    CATEGORY_TABLES,
+    Vocabulary,
+    extend_vocabulary,
+    fetch_vocabulary,
+    learn_vocabulary,
+)
+from creditloom.operators.columns import project, split_label
 from creditloom.operators.encoding import Categories, LabelEncoder
 from creditloom.session import WIDE_ROW_SETTINGS, default_settings, run_together, shuffle_tasks
 from creditloom.sources.schemas import APPLICANT, APPLICANT_HISTORIES, HISTORY_TABLES, SPLIT, TARGET, TEST, TRAIN
@@ -41,6 +48,39 @@ _ROLL_UPS = {
 _MATRIX_ROWS_PER_TASK = 4000
 # With this many columns, zstd alone packs nearly as tightly as dictionaries do and writes a quarter faster.
 _MATRIX_FILE_OPTIONS = {"parquet.enable.dictionary": "false", "compression": "zstd"}
+# Lets a stream skip the row groups of a history's features that hold none of a batch's applicants.
+_HISTORY_FILE_OPTIONS = {
+    f"parquet.bloom.filter.enabled#{APPLICANT}": "true",
+    "parquet.bloom.filter.adaptive.enabled": "true",
+}
+
+
+class Encoding(NamedTuple):
+    """All that gives a matrix's columns their meaning. ``layout`` has those columns and no rows."""
+
+    codes: DataFrame
+    medians: DataFrame
+    vocabulary: DataFrame
+    layout: DataFrame
+
+    @classmethod
+    def read(cls, spark: SparkSession, folder: str) -> Encoding:
+        """What ``write`` put into a folder."""
+        return cls(*run_together(spark, [partial(spark.read.parquet, f"{folder}/{name}") for name in cls._fields]))
+
+    def write(self, folder: str) -> None:
+        """Store the four tables in a folder."""
+        writes = [partial(table.write.parquet, f"{folder}/{name}") for name, table in self._asdict().items()]
+        run_together(self.layout.sparkSession, writes)
+
+    def preparation(self) -> Preparation:
+        """The codes, and the medians of the labelled applicants."""
+        return Preparation(LabelEncoder(self.codes), GapFiller(self.medians))
+
+    def known_columns(self, applications: DataFrame) -> DataFrame:
+        """Applications without the columns that have come since, which could alter a total such as the documents'."""
+        known = {APPLICANT, SPLIT, *features_from(self.layout, APPLICATION)}
+        return project(applications, [name for name in applications.columns if name in known])
 
 
 @dataclass
@@ -81,9 +121,10 @@ class FeatureStore:
         """The per-applicant features of the five histories."""
         return {name: self.table(name) for name in APPLICANT_HISTORIES}
 
-    def encoding_fingerprint(self) -> str:
-        """Equal for two builds only if their codes and share features mean the same."""
-        return self.stage("codes").current().tag + self.stage("vocabulary").current().tag
+    def encoding(self) -> Encoding:
+        """What the build learned from the labelled applications and the histories."""
+        medians = self.table("medians").where(F.col(SPLIT) == TRAIN)
+        return Encoding(self.table("codes"), medians, self.table("vocabulary"), self.matrix.limit(0))
 
 
 class FeatureBuild:
@@ -101,7 +142,7 @@ class FeatureBuild:
         self.tables = tables
         self.store = FeatureStore(tables.spark, folder)
         self.reused: set[str] = set()
-        self._earlier_vocabularies = [] if known_vocabulary is None else [known_vocabulary]
+        self._known_vocabulary = known_vocabulary
         self._vocabulary: Vocabulary | None = None
         self._learning_vocabulary = threading.Lock()
 
@@ -118,7 +159,7 @@ class FeatureBuild:
             made_from = [self.store.stage(name).current().tag for name in histories]
             fingerprint = self.tables.fingerprint(_application_tables(splits), made_from)
             if not self._takes_over("matrix", fingerprint):
-                writer = assemble_matrix(applications, histories).write.options(**_MATRIX_FILE_OPTIONS)
+                writer = self._assemble(applications, histories).write.options(**_MATRIX_FILE_OPTIONS)
                 with self.store.stage("matrix").new_version(fingerprint) as path:
                     # A partitioned write of no rows would leave no file to hold the schema.
                     writer.partitionBy([SPLIT] if rows else []).parquet(path)
@@ -130,8 +171,7 @@ class FeatureBuild:
 
     def preparation(self, splits: Sequence[str] = (TRAIN,)) -> Preparation:
         """Complete the stages of the labelled applications' codes and of the splits' medians."""
-        train = self.tables["application_train"]
-        encoder = LabelEncoder(self._complete("codes", ["application_train"], partial(learn_codes, train)))
+        encoder = LabelEncoder(self._codes())
 
         def medians() -> DataFrame:
             needed = self.tables.applications(splits).select(SPLIT, *FILL_GROUPS, *sorted(set(FILL_GROUPS.values())))
@@ -139,12 +179,25 @@ class FeatureBuild:
 
         return Preparation(encoder, GapFiller(self._complete("medians", _application_tables(splits), medians)))
 
+    def vocabulary(self) -> DataFrame:
+        """Complete the stage of the histories' categories, and return them after any known ones."""
+        found = self._complete("vocabulary", CATEGORY_TABLES, partial(learn_vocabulary, self.tables))
+        return found if self._known_vocabulary is None else extend_vocabulary(self._known_vocabulary, found)
+
+    def _codes(self) -> DataFrame:
+        return self._complete("codes", ["application_train"], lambda: learn_codes(self.tables["application_train"]))
+
+    def _forms(self, splits: Sequence[str]) -> DataFrame:
+        return self.tables.applications(splits)
+
+    def _assemble(self, applications: DataFrame, histories: dict[str, DataFrame]) -> DataFrame:
+        return assemble_matrix(applications, histories)
+
     def _categories(self, name: str) -> Categories:
         """A table's part of the vocabulary, which the first history that needs it learns for all."""
         with self._learning_vocabulary:
             if self._vocabulary is None:
-                found = self._complete("vocabulary", CATEGORY_TABLES, partial(learn_vocabulary, self.tables))
-                self._vocabulary = fetch_vocabulary(*self._earlier_vocabularies, found)
+                self._vocabulary = fetch_vocabulary(self.vocabulary())
         return self._vocabulary[name]
 
     def _history(self, name: str) -> DataFrame:
@@ -161,7 +214,7 @@ class FeatureBuild:
         return self._complete(name, sources, sorted_by_key, categories)
 
     def _applications(self, splits: Sequence[str]) -> tuple[DataFrame, int]:
-        applications = self.tables.applications(splits)
+        applications = self._forms(splits)
         rows = applications.count()
         tasks = min(1 + rows // _MATRIX_ROWS_PER_TASK, shuffle_tasks(self.spark))
         return self.preparation(splits).by_split(applications, tasks), rows
@@ -176,7 +229,8 @@ class FeatureBuild:
         fingerprint = self.tables.fingerprint(sources, settings)
         if self._takes_over(name, fingerprint):
             return self.store.table(name)
-        return self.store.stage(name).replace(compute(), fingerprint)
+        options = _HISTORY_FILE_OPTIONS if name in APPLICANT_HISTORIES else {}
+        return self.store.stage(name).replace(compute(), fingerprint, **options)
 
     def _takes_over(self, name: str, fingerprint: str) -> bool:
         finished = self.store.stage(name).holds(fingerprint)
@@ -185,6 +239,34 @@ class FeatureBuild:
         return finished
 
 
+class FrozenBuild(FeatureBuild):
+    """A build for stored models: it takes their codes, vocabulary and feature names instead of learning its own.
+
+    Stages don't record which encoding made them, so each encoding needs a folder of its own.
+    """
+
+    def __init__(self, tables: SourceTables, folder: str, encoding: Encoding):
+        super().__init__(tables, folder)
+        self._encoding = encoding
+
+    def vocabulary(self) -> DataFrame:
+        return self._encoding.vocabulary
+
+    def _codes(self) -> DataFrame:
+        return self._encoding.codes
+
+    def _forms(self, splits: Sequence[str]) -> DataFrame:
+        return self._encoding.known_columns(super()._forms(splits))
+
+    def _assemble(self, applications: DataFrame, histories: dict[str, DataFrame]) -> DataFrame:
+        return assemble_like(self._encoding.layout, applications, histories)
+
+
+def encoding_fingerprint(tables: SourceTables) -> str:
+    """Equal for two sets of tables only if their codes and share features mean the same."""
+    return tables.fingerprint(["application_train", *CATEGORY_TABLES])
+
+
 def build_features(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, splits: Sequence[str] = (TRAIN, TEST)
 ) -> FeatureStore:

@@ -1,6 +1,6 @@
 """The feature matrix: one wide numeric row per application, with or without history.
 
-Every history feature records in its column's metadata which table it comes from and what it was
+Every feature records in its column's metadata which table it comes from and what it was
 called there. That survives the ``_x`` and ``_y`` of a name clash, and storage as Parquet.
 """
 
@@ -9,16 +9,22 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from creditloom.features.application import card_income_features
+from creditloom.functions.names import distinct_names
 from creditloom.operators.columns import project, rename_columns
 from creditloom.operators.joins import star_join
 from creditloom.sources.schemas import APPLICANT, APPLICANT_HISTORIES, SPLIT, TARGET
 
+APPLICATION = "application"
+
+_KEYS = (APPLICANT, SPLIT)
+
 
 def _origin(source: str, name: str) -> dict[str, str]:
-    return {"source": source, "feature": name}
+    return {} if name in _KEYS else {"source": source, "feature": name}
 
 
 def _with_origins(block: DataFrame, source: str) -> DataFrame:
@@ -32,12 +38,33 @@ def assemble_matrix(applications: DataFrame, histories: Mapping[str, DataFrame])
     An applicant without some history gets nulls for all its features, counts included.
     """
     blocks = [_with_origins(histories[source], source) for source in APPLICANT_HISTORIES]
-    joined = star_join(applications, blocks, APPLICANT)
-    card_ratios = [
+    return _with_card_ratios(star_join(_with_origins(applications, APPLICATION), blocks, APPLICANT))
+
+
+def assemble_like(layout: DataFrame, applications: DataFrame, histories: Mapping[str, DataFrame]) -> DataFrame:
+    """``assemble_matrix`` with the names of an earlier matrix, whatever columns have come or gone since.
+
+    Features are matched by their origin. One that can't be made is null, and a new one gets a name that is free.
+    """
+    taken, blocks = [*layout.columns, SPLIT, TARGET], []
+    for source, block in {APPLICATION: applications, **histories}.items():
+        known = features_from(layout, source)
+        new = [name for name in block.columns if name not in known and name not in _KEYS]
+        names = known | dict(zip(new, distinct_names(new, taken)))
+        taken += [names[name] for name in new]
+        blocks.append(rename_columns(_with_origins(block, source), names))
+    matrix = _with_card_ratios(star_join(blocks[0], blocks[1:], APPLICANT))
+    made = set(matrix.columns).union(_KEYS)
+    gaps = (field for field in layout.schema if field.name not in made)
+    return matrix.select("*", *[F.lit(None).cast(gap.dataType).alias(gap.name, metadata=gap.metadata) for gap in gaps])
+
+
+def _with_card_ratios(joined: DataFrame) -> DataFrame:
+    ratios = [
         value.alias(name, metadata=_origin("credit_card_balance", name))
         for name, value in card_income_features().items()
     ]
-    return joined.select("*", *card_ratios)
+    return joined.select("*", *ratios)
 
 
 def feature_names(matrix: DataFrame) -> list[str]:
@@ -46,7 +73,7 @@ def feature_names(matrix: DataFrame) -> list[str]:
 
 
 def features_from(matrix: DataFrame, source: str) -> dict[str, str]:
-    """For every feature made from a history table, its own name and its column in the matrix."""
+    """For every feature made from the application or a history table, its own name and its column in the matrix."""
     return {field.metadata["feature"]: field.name for field in matrix.schema if field.metadata.get("source") == source}
 
 

@@ -112,4 +112,8 @@ class Preparation:
 
     def as_if_labelled(self, applications: DataFrame) -> DataFrame:
         """Prepare applications with the labelled applicants' medians, so each independently of the others."""
-        return self.by_split(applications.withColumn(SPLIT, F.lit(TRAIN))).drop(SPLIT)
+        if SPLIT not in applications.columns:
+            return self.by_split(applications.withColumn(SPLIT, F.lit(TRAIN))).drop(SPLIT)
+        # Inside a struct, a row's own split is not taken for text to encode.
+        prepared = self.by_split(applications.withColumns({"_own": F.struct(SPLIT), SPLIT: F.lit(TRAIN)}))
+        return prepared.withColumn(SPLIT, F.col("_own")[SPLIT]).drop("_own")

@@ -10,11 +10,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.model.examples import LABEL, TrainingSet
+from creditloom.model.examples import LABEL, Examples, TrainingSet
 from creditloom.model.trees import LEAVES, Ensemble
 from creditloom.operators.columns import union_tagged
 from creditloom.operators.folds import FOLD
-from creditloom.operators.metrics import auc_from_counts
+from creditloom.operators.metrics import auc_of_log_odds, class_counts
 
 
 class RoundScore(NamedTuple):
@@ -23,7 +23,6 @@ class RoundScore(NamedTuple):
     round_no: int
     train_auc: float | None
     valid_auc: float | None
-    valid_mean_score: float | None
 
 
 def best_iteration(trace: Sequence[RoundScore], patience: int) -> int:
@@ -37,51 +36,46 @@ def best_iteration(trace: Sequence[RoundScore], patience: int) -> int:
     return best.round_no
 
 
-def counts_by_round(examples: TrainingSet, ensemble: Ensemble, fold: int, train_every: int) -> DataFrame:
-    """The class counts at each distinct score, by round, for a fold's held-out rows and its training rows.
+def _counts_after_every_round(examples: Examples, ensemble: Ensemble, measured: int) -> DataFrame:
+    """Each batch's class counts at every distinct score, for all rounds after the first ``measured``.
 
-    Training rows are counted only in every ``train_every``-th round and in the last. Each row walks
-    through the trees once; the scores of all rounds are running sums of its leaves' values.
+    A row walks through the trees once; its scores are the running sums of its leaves' values.
     """
-    leaf_values = [np.array(values) for values in ensemble.leaf_values]
+    leaf_values = [np.array(tree.leaf_values) for tree in ensemble.trees]
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            held_out, labels = (values.to_numpy(zero_copy_only=False) for values in batch.columns[:2])
-            leaves = batch.column(2).flatten().to_numpy().reshape(-1, len(leaf_values))
+            labels = batch.column(0).to_numpy()
+            leaves = batch.column(1).flatten().to_numpy().reshape(-1, len(leaf_values))
             log_odds = np.zeros(batch.num_rows)
             for round_no, values in enumerate(leaf_values, start=1):
                 log_odds += values[leaves[:, round_no - 1]]
-                with_training_rows = round_no % train_every == 0 or round_no == len(leaf_values)
-                for side in (True, False) if with_training_rows else (True,):
-                    scores, slots, rows = np.unique(log_odds[held_out == side], return_inverse=True, return_counts=True)
-                    positives = np.bincount(slots, labels[held_out == side]).astype(np.int64)
-                    yield pa.record_batch(
-                        {
-                            "round_no": np.full(len(scores), round_no, np.int32),
-                            "held_out": np.full(len(scores), side),
-                            "threshold": scores,
-                            "positives": positives,
-                            "negatives": rows - positives,
-                        }
-                    )
-
-    routed = ensemble.with_leaves(examples).select((F.col(FOLD) == fold).alias("held_out"), LABEL, LEAVES)
-    return routed.mapInArrow(count, "round_no int, held_out boolean, threshold double, positives long, negatives long")
-
-
-def measure_traces(counts: Sequence[DataFrame], rounds: Sequence[int]) -> list[list[RoundScore]]:
-    """Turn the ``counts_by_round`` of several models, of so many rounds each, into their traces in one job."""
-    curve = ["model", "round_no", "held_out"]
-    merged = union_tagged(counts, "model").groupBy(*curve, "threshold")
-    totals = merged.agg(F.sum("positives").alias("positives"), F.sum("negatives").alias("negatives"))
-    score_total = (F.col("positives") + F.col("negatives")) / (1 + F.exp(-F.col("threshold")))
-    measured = auc_from_counts(totals.withColumn("score_total", score_total), curve, sums=["score_total"]).collect()
-    auc = {row[:3]: row.auc for row in measured}
-    mean_score = {row[:3]: row.score_total / (row.positives + row.negatives) for row in measured}
-
-    def score(model: int, round_no: int) -> RoundScore:
-        training, held_out = (model, round_no, False), (model, round_no, True)
-        return RoundScore(round_no, auc.get(training), auc.get(held_out), mean_score.get(held_out))
-
-    return [[score(model, at) for at in range(1, length + 1)] for model, length in enumerate(rounds, start=1)]
+                if round_no > measured:
+                    scores, slots, rows = np.unique(log_odds, return_inverse=True, return_counts=True)
+                    positives = np.bincount(slots, labels).astype(np.int64)
+                    columns = [np.full(len(scores), round_no, np.int32), scores, positives, rows - positives]
+                    yield pa.record_batch(columns, ["round_no", "threshold", "positives", "negatives"])
+
+    routed = ensemble.with_leaves(examples).select(LABEL, LEAVES)
+    return routed.mapInArrow(count, "round_no int, threshold double, positives long, negatives long")
+
+
+def extend_trace(
+    trace: Sequence[RoundScore], examples: TrainingSet, ensemble: Ensemble, fold: int, train_every: int
+) -> list[RoundScore]:
+    """Add to a trace the rounds of a fold's model that it lacks.
+
+    The training rows are scored only in every ``train_every``-th round and in the last, within the JVM
+    unless that means all rounds.
+    """
+    new = range(len(trace) + 1, len(ensemble.trees) + 1)
+    held_out = _counts_after_every_round(examples.where(F.col(FOLD) == fold), ensemble, len(trace))
+    if train_every == 1:
+        training = _counts_after_every_round(examples.outside(fold), ensemble, len(trace))
+    else:
+        rounds = [round_no for round_no in new if round_no % train_every == 0 or round_no == new[-1]]
+        scores = ensemble.log_odds_by_round(examples.outside(fold), rounds)
+        training = class_counts(scores, LABEL, "log_odds", ["round_no"])
+    counts = union_tagged({"train": training, "valid": held_out}, "side")
+    auc = {(row.side, row.round_no): row.auc for row in auc_of_log_odds(counts, ["side", "round_no"]).collect()}
+    return [*trace, *(RoundScore(at, auc.get(("train", at)), auc.get(("valid", at))) for at in new)]

@@ -12,9 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from creditloom.features.matrix import feature_names
-from creditloom.functions.aggregates import row_count
 from creditloom.operators.columns import project
-from creditloom.operators.folds import assign_folds
+from creditloom.operators.folds import FOLD, assign_folds
 from creditloom.sources.schemas import APPLICANT, TARGET
 from creditloom.storage.workspace import shared_folder
 
@@ -27,7 +26,9 @@ LARGEST_VALUE = 1e29
 MISSING_VALUE = -1e30
 
 # Every partition ships a set of histograms for each level of each tree, so small ones cost more than they save.
+# There are up to _SMALL_PARTITIONS of the least size; beyond that they grow before they multiply.
 _MIN_PARTITION_ROWS = 12_000
+_SMALL_PARTITIONS = 32
 _MAX_PARTITION_ROWS = 250_000
 
 
@@ -54,7 +55,9 @@ class Examples:
 class TrainingSet(Examples):
     """Examples that also have a ``label`` and a ``fold``."""
 
-    positive_rate: float
+    def outside(self, fold: int) -> TrainingSet:
+        """The rows that a fold's model learns from."""
+        return self.where(F.col(FOLD) != fold)
 
 
 def model_matrix(
@@ -74,17 +77,17 @@ def model_matrix(
 def training_set(matrix: DataFrame, labels: DataFrame) -> TrainingSet:
     """Bring features, labels and folds together and checkpoint them for the many passes of training.
 
-    Rows are placed and ordered by their key, so the trees' row sampling doesn't depend on file layout.
+    Rows are placed and ordered by their key and their number alone, so the trees' row sampling depends
+    neither on the file layout nor on the cluster.
     """
-    rows, positive_rate = labels.agg(row_count(), F.avg(TARGET)).first()
+    rows = labels.count()
     if rows < 2:
         raise ValueError("Cross-validation needs at least two labelled applicants")
-    spark = matrix.sparkSession
-    shared_folder(spark)
-    busy_cores = min(math.ceil(rows / _MIN_PARTITION_ROWS), spark.sparkContext.defaultParallelism)
-    partitions = max(busy_cores, math.ceil(rows / _MAX_PARTITION_ROWS))
+    shared_folder(matrix.sparkSession)
+    small_ones = min(math.ceil(rows / _MIN_PARTITION_ROWS), _SMALL_PARTITIONS)
+    partitions = max(small_ones, math.ceil(rows / _MAX_PARTITION_ROWS))
 
     examples = model_matrix(matrix)
     folded = assign_folds(labels.select(APPLICANT, F.col(TARGET).alias(LABEL)), APPLICANT)
     placed = examples.rows.repartition(partitions, APPLICANT).join(folded.repartition(partitions, APPLICANT), APPLICANT)
-    return TrainingSet(placed.sortWithinPartitions(APPLICANT).checkpoint(), examples.features, positive_rate)
+    return TrainingSet(placed.sortWithinPartitions(APPLICANT).checkpoint(), examples.features)

@@ -6,49 +6,55 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, partial
 
-from pyspark.ml.classification import GBTClassificationModel
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
-from creditloom.features.build import FeatureStore
-from creditloom.features.matrix import assemble_matrix
-from creditloom.features.preparation import GapFiller, Preparation
+from creditloom.features.build import Encoding, FrozenBuild
+from creditloom.features.matrix import assemble_like
+from creditloom.features.preparation import Preparation
 from creditloom.model.early_stopping import RoundScore
 from creditloom.model.scoring import ensemble_scores
 from creditloom.model.training import FoldModel
 from creditloom.model.trees import Ensemble
-from creditloom.operators.encoding import LabelEncoder
 from creditloom.session import run_together
-from creditloom.sources.schemas import SPLIT, TRAIN
+from creditloom.sources.tables import SourceTables
 from creditloom.storage.versioned import VersionedFolder
 from creditloom.storage.workspace import small_frame
 
 _FOLDS_SCHEMA = (
     "fold int, best_round int, offset double, features array<string>, "
-    "trace array<struct<round_no: int, train_auc: double, valid_auc: double, valid_mean_score: double>>"
+    "trace array<struct<round_no: int, train_auc: double, valid_auc: double>>"
 )
 
 
-def save_models(models: Sequence[FoldModel], features: FeatureStore, path: str) -> None:
-    """Store the models with the codes, medians and vocabulary of the build they learned from.
-
-    All of it becomes current at once, so a reader never pairs new trees with old codes.
-    """
-    spark = features.spark
+def write_fold_models(spark: SparkSession, models: Sequence[FoldModel], folder: str) -> None:
+    """Write each model's trees, and a table of their best rounds, feature names and traces."""
     folds = [
         (each.fold, each.best_round, each.offset, each.ensemble.features, [score._asdict() for score in each.trace])
         for each in models
     ]
-    tables = {
-        "folds": small_frame(spark, folds, _FOLDS_SCHEMA),
-        "codes": features.table("codes"),
-        "medians": features.table("medians").where(F.col(SPLIT) == TRAIN),
-        "vocabulary": features.table("vocabulary"),
-    }
-    with VersionedFolder(spark, path).new_version(features.encoding_fingerprint()) as folder:
-        writes = [partial(model.ensemble.model.save, f"{folder}/trees-{model.fold}") for model in models]
-        writes += [partial(table.write.parquet, f"{folder}/{name}") for name, table in tables.items()]
-        run_together(spark, writes, at_once=len(writes))
+    writes = [partial(model.ensemble.model.save, f"{folder}/trees-{model.fold}") for model in models]
+    run_together(spark, [*writes, partial(small_frame(spark, folds, _FOLDS_SCHEMA).write.parquet, f"{folder}/folds")])
+
+
+def read_fold_models(spark: SparkSession, folder: str) -> list[FoldModel]:
+    """The models in a folder, which predict exactly as they did before they were written."""
+
+    def load(fold: Row) -> FoldModel:
+        ensemble = Ensemble.load(spark, f"{folder}/trees-{fold.fold}", fold.features)
+        return FoldModel(fold.fold, ensemble, fold.best_round, fold.offset, tuple(map(RoundScore._make, fold.trace)))
+
+    folds = sorted(spark.read.parquet(f"{folder}/folds").collect(), key=lambda fold: fold.fold)
+    return run_together(spark, [partial(load, fold) for fold in folds])
+
+
+def save_models(models: Sequence[FoldModel], encoding: Encoding, path: str, tag: str = "") -> None:
+    """Store the models with the codes, medians, vocabulary and columns of the matrix they learned from.
+
+    All of it becomes current at once, so a reader never pairs new trees with old codes.
+    """
+    spark = encoding.layout.sparkSession
+    with VersionedFolder(spark, path).new_version(tag) as folder:
+        run_together(spark, [partial(write_fold_models, spark, models, folder), partial(encoding.write, folder)])
 
 
 @dataclass
@@ -65,30 +71,32 @@ class SavedModels:
 
     @property
     def version(self) -> str:
-        """A name that tells these models from others stored at the same path."""
-        return self.folder.rpartition("/")[2]
-
-    def table(self, name: str) -> DataFrame:
-        """The stored ``folds``, ``codes``, ``medians`` or ``vocabulary``."""
-        return self.spark.read.parquet(f"{self.folder}/{name}")
+        """A name that tells these models from any others."""
+        return self.models[0].ensemble.model.uid
 
     @cached_property
     def models(self) -> list[FoldModel]:
-        """The models, which predict exactly as they did before they were stored."""
+        """One model per fold."""
+        return read_fold_models(self.spark, self.folder)
 
-        def load(fold: Row) -> FoldModel:
-            ensemble = Ensemble(GBTClassificationModel.load(f"{self.folder}/trees-{fold.fold}"), tuple(fold.features))
-            trace = tuple(RoundScore(*score) for score in fold.trace)
-            return FoldModel(fold.fold, ensemble, fold.best_round, fold.offset, trace)
-
-        folds = sorted(self.table("folds").collect(), key=lambda fold: fold.fold)
-        return run_together(self.spark, [partial(load, fold) for fold in folds])
+    @cached_property
+    def encoding(self) -> Encoding:
+        """What the models' features mean."""
+        return Encoding.read(self.spark, self.folder)
 
     @cached_property
-    def preparation(self) -> Preparation:
-        """The codes and medians of the applicants that the models learned from."""
-        return Preparation(LabelEncoder(self.table("codes")), GapFiller(self.table("medians")))
+    def _preparation(self) -> Preparation:
+        return self.encoding.preparation()
+
+    def build(self, tables: SourceTables, folder: str) -> FrozenBuild:
+        """A feature build of any tables that gives these models the features they know."""
+        return FrozenBuild(tables, f"{folder}/{self.version}", self.encoding)
+
+    def matrix(self, applications: DataFrame, histories: Mapping[str, DataFrame]) -> DataFrame:
+        """The models' input for raw applications, each independent of the others, given the histories' features."""
+        prepared = self._preparation.as_if_labelled(self.encoding.known_columns(applications))
+        return assemble_like(self.encoding.layout, prepared, histories)
 
     def score(self, applications: DataFrame, histories: Mapping[str, DataFrame]) -> DataFrame:
-        """Score raw applications, each independently of the others, given the five histories' features."""
-        return ensemble_scores(assemble_matrix(self.preparation.as_if_labelled(applications), histories), self.models)
+        """The mean default probability of each row of ``matrix``."""
+        return ensemble_scores(self.matrix(applications, histories), self.models)

@@ -31,18 +31,18 @@ def oof_scores(examples: Examples, **model_sets: Sequence[FoldModel]) -> DataFra
     return reduce(DataFrame.union, parts)
 
 
-def _with_fold_scores(matrix: DataFrame, models: Sequence[FoldModel]) -> DataFrame:
+def _with_fold_scores(matrix: DataFrame, models: Sequence[FoldModel], keep: Sequence[str] = (APPLICANT,)) -> DataFrame:
     needed = dict.fromkeys(name for model in models for name in model.ensemble.features)
-    examples = model_matrix(matrix, list(needed))
+    examples = model_matrix(matrix, list(needed), keep)
     for model in models:
         examples = replace(examples, rows=model.predict(examples, f"score_{model.fold}"))
     mean = row_sum([f"score_{model.fold}" for model in models], skip_nulls=False) / len(models)
     return examples.rows.withColumn(TARGET, mean).drop(FEATURES)
 
 
-def ensemble_scores(matrix: DataFrame, models: Sequence[FoldModel]) -> DataFrame:
+def ensemble_scores(matrix: DataFrame, models: Sequence[FoldModel], keep: Sequence[str] = (APPLICANT,)) -> DataFrame:
     """Each applicant's ``target``, the mean of the models' probabilities, from one scan and no shuffle."""
-    return _with_fold_scores(matrix, models).select(APPLICANT, TARGET)
+    return _with_fold_scores(matrix, models, keep).select(*keep, TARGET)
 
 
 def scores_by_model(matrix: DataFrame, models: Sequence[FoldModel]) -> DataFrame:

@@ -30,9 +30,9 @@ class BoostingSettings:
 
     # The training rows are four times as many as the held-out ones, so their AUC is measured less often.
     train_auc_every: int = 100
-    # MLlib can't add trees to a model. One that hasn't stopped after this many rounds is trained again with
-    # twice as many, and so on. Setting it just above the expected best round plus the patience avoids that.
-    first_attempt_rounds: int = 400
+    # MLlib can't add trees to a model, so one that hasn't stopped after this many rounds is trained again with
+    # more. Setting it just above the expected best round plus the patience avoids that.
+    first_attempt_rounds: int = 300
     max_bins: int = 32
     seed: int = FOLD_SEED
 
@@ -64,7 +64,3 @@ class BoostingSettings:
             maxBins=self.max_bins,
             seed=self.seed,
         )
-
-
-# The production settings with few rounds, for reports and trial runs.
-SHORT_RUN = BoostingSettings(max_rounds=20)

@@ -4,22 +4,25 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.model.early_stopping import RoundScore, best_iteration, counts_by_round, measure_traces
-from creditloom.model.examples import Examples, TrainingSet
+from creditloom.model.early_stopping import RoundScore, best_iteration, extend_trace
+from creditloom.model.examples import LABEL, Examples, TrainingSet
 from creditloom.model.settings import BoostingSettings
 from creditloom.model.trees import Ensemble
-from creditloom.operators.folds import FOLD, FOLDS
+from creditloom.operators.folds import FOLDS
 from creditloom.session import run_together
 
 log = logging.getLogger(__name__)
 
+# Folds stop at similar rounds, so this many times a finished fold's rounds usually suffice for another.
+_HEADROOM = 1.25
+
 
 @dataclass(frozen=True)
 class Trial:
@@ -35,7 +38,7 @@ class FoldModel:
     """A trained model. It predicts with its trees up to the best round only.
 
     MLlib doesn't start boosting from the base rate, and needs hundreds of rounds to get there. The
-    ``offset`` to the log-odds makes up for what is left of that gap; it changes no ranking.
+    ``offset`` to the log-odds makes up for what is left of that gap on the training rows; it changes no ranking.
     """
 
     fold: int
@@ -58,31 +61,63 @@ class FoldModel:
         return self.ensemble.with_probability(examples, self.best_round, out, self.offset)
 
 
-def train(examples: TrainingSet, trials: Sequence[Trial]) -> list[FoldModel]:
-    """Train the trials side by side, each until its patience or its limit of rounds runs out."""
-
-    def attempt(trial: Trial, rounds: int) -> tuple[Ensemble, DataFrame]:
-        ensemble = Ensemble.fit(examples.where(F.col(FOLD) != trial.fold), trial.features, trial.settings, rounds)
-        return ensemble, counts_by_round(examples, ensemble, trial.fold, trial.settings.train_auc_every)
-
-    finished: dict[Trial, FoldModel] = {}
-    pending = {trial: min(trial.settings.first_attempt_rounds, trial.settings.max_rounds) for trial in trials}
-    while pending:
-        jobs = [partial(attempt, trial, rounds) for trial, rounds in pending.items()]
-        ensembles, counts = zip(*run_together(examples.rows.sparkSession, jobs))
-        traces = measure_traces(counts, list(pending.values()))
-        for trial, ensemble, trace in zip(list(pending), ensembles, traces, strict=True):
-            best_round = best_iteration(trace, trial.settings.patience)
-            last_round = min(best_round + trial.settings.patience, trial.settings.max_rounds)
-            if last_round <= len(trace):
-                offset = _offset(trace[best_round - 1].valid_mean_score, examples.positive_rate)
-                finished[trial] = FoldModel(trial.fold, ensemble, best_round, offset, tuple(trace[:last_round]))
-                _log_progress(finished[trial])
-                del pending[trial]
-            else:
-                pending[trial] = min(max(2 * len(trace), last_round), trial.settings.max_rounds)
-                log.info("Fold %d may still improve; training it again with %d rounds", trial.fold, pending[trial])
-    return [finished[trial] for trial in trials]
+class _Progress:
+    """How far one trial has come. Its held-out labels choose the best round and nothing else."""
+
+    def __init__(self, examples: TrainingSet, trial: Trial, on_finish: Callable[[FoldModel], None]):
+        self._examples, self._trial, self._on_finish = examples, trial, on_finish
+        self._ensemble: Ensemble | None = None
+        self.trace: list[RoundScore] = []
+        self.model: FoldModel | None = None
+
+    def attempt(self, rounds: int) -> None:
+        """Fit so many rounds, measure those that are new, and finish if they reach the patience or the limit."""
+        fold, settings = self._trial.fold, self._trial.settings
+        training = self._examples.outside(fold)
+        base_rate = training.rows.agg(F.avg(LABEL)).first()[0]
+        ensemble = Ensemble.fit(training, self._trial.features, settings, min(rounds, settings.max_rounds), base_rate)
+        measured = ensemble.rounds_shared_with(self._ensemble) if self._ensemble else 0
+        self._ensemble = ensemble
+        self.trace = extend_trace(self.trace[:measured], self._examples, ensemble, fold, settings.train_auc_every)
+
+        best_round = best_iteration(self.trace, settings.patience)
+        last_round = min(best_round + settings.patience, settings.max_rounds)
+        for score in self.trace[measured:last_round]:
+            if score.train_auc is not None:
+                log.info("Fold %d, round %d: training AUC %s, held-out AUC %s", fold, *score)
+        if last_round <= len(self.trace):
+            mean_score = ensemble.with_probability(training, best_round, "score").agg(F.avg("score")).first()[0]
+            offset = _offset(mean_score, base_rate)
+            self.model = FoldModel(fold, ensemble, best_round, offset, tuple(self.trace[:last_round]))
+            log.info("Fold %d is best at round %d: held-out AUC %s", fold, best_round, self.model.held_out_auc)
+            self._on_finish(self.model)
+
+    def finish(self, likely_rounds: int = 0) -> None:
+        """Go on with the likely number of rounds, and beyond that with twice as many each time."""
+        while not self.model:
+            self.attempt(likely_rounds if likely_rounds > len(self.trace) else 2 * len(self.trace))
+
+
+def train(
+    examples: TrainingSet,
+    trials: Sequence[Trial],
+    on_finish: Callable[[FoldModel], None] = lambda model: None,
+    known_length: int = 0,
+) -> list[FoldModel]:
+    """Train each trial until its patience or its limit of rounds runs out, and hand it to ``on_finish`` at once.
+
+    All make a first attempt side by side. Of those that need more, one pilot searches for its length by
+    doubling, and the others then start from the pilot's. ``known_length`` is that of a fold finished earlier.
+    """
+    spark = examples.rows.sparkSession
+    runs = [_Progress(examples, trial, on_finish) for trial in trials]
+    lengths = [max(math.ceil(_HEADROOM * known_length), trial.settings.first_attempt_rounds) for trial in trials]
+    run_together(spark, [partial(run.attempt, rounds) for run, rounds in zip(runs, lengths)])
+    if unfinished := [run for run in runs if not run.model]:
+        pilot, *others = unfinished
+        pilot.finish()
+        run_together(spark, [partial(run.finish, math.ceil(_HEADROOM * len(pilot.model.trace))) for run in others])
+    return [run.model for run in runs]
 
 
 def fit_fold_models(examples: TrainingSet, settings: BoostingSettings) -> list[FoldModel]:
@@ -90,14 +125,7 @@ def fit_fold_models(examples: TrainingSet, settings: BoostingSettings) -> list[F
     return train(examples, [Trial(fold, examples.features, settings) for fold in FOLDS])
 
 
-def _offset(mean_score: float | None, base_rate: float) -> float:
-    if mean_score is None or not (0 < mean_score < 1 and 0 < base_rate < 1):
+def _offset(mean_score: float, base_rate: float) -> float:
+    if not (0 < mean_score < 1 and 0 < base_rate < 1):
         return 0.0
     return math.log(base_rate / (1 - base_rate)) - math.log(mean_score / (1 - mean_score))
-
-
-def _log_progress(model: FoldModel) -> None:
-    for score in model.trace:
-        if score.train_auc is not None:
-            log.info("Fold %d, round %d: training AUC %s, held-out AUC %s", model.fold, *score[:3])
-    log.info("Fold %d is best at round %d: held-out AUC %s", model.fold, model.best_round, model.held_out_auc)

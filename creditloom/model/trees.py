@@ -6,26 +6,55 @@ prediction after n rounds is the sum of the first n leaves' values.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
+from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from itertools import groupby, pairwise, takewhile
+from typing import NamedTuple
 
 from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from creditloom.functions.scalars import array_literal
-from creditloom.model.examples import LABEL, Examples, TrainingSet
+from creditloom.model.examples import LABEL, Examples
 from creditloom.model.settings import BoostingSettings
+from creditloom.storage.workspace import scratch_path
 
 LEAVES = "leaves"
 
 _VECTOR = "_vector"
-_TREE_HEADER = re.compile(r"^ *Tree \d+ \(weight .*$", re.MULTILINE)
-_LEAF_VALUE = re.compile(r"Predict: (\S+)")
-_SPLIT_SLOT = re.compile(r"If \(feature (\d+) ")
+_NODES = (
+    "treeID int, nodeData struct<id: int, prediction: double, leftChild: int, "
+    "split: struct<featureIndex: int, leftCategoriesOrThreshold: array<double>>>"
+)
+
+
+class Tree(NamedTuple):
+    """What each leaf adds to the log-odds, and each inner node's number, feature slot and threshold."""
+
+    leaf_values: list[float]
+    splits: list[tuple[int, int, float]]
+
+
+def _read_trees(spark: SparkSession, saved: str, weights: Sequence[float]) -> list[Tree]:
+    """Nodes are saved in the pre-order by which MLlib numbers leaves. Its margin is half the log-odds."""
+    table = spark.read.schema(_NODES).parquet(f"{saved}/data").select("treeID", "nodeData.*", "nodeData.split.*")
+    nodes = sorted(table.drop("split").collect(), key=lambda node: (node.treeID, node.id))
+    trees = []
+    for weight, (_, own) in zip(weights, groupby(nodes, lambda node: node.treeID), strict=True):
+        trees.append(Tree([], []))
+        for node in own:
+            if node.leftChild < 0:
+                trees[-1].leaf_values.append(2 * weight * node.prediction)
+            else:
+                trees[-1].splits.append((node.id, node.featureIndex, *node.leftCategoriesOrThreshold))
+    return trees
+
+
+def _sum(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda so_far, step: so_far + step)
 
 
 @dataclass(frozen=True)
@@ -34,31 +63,34 @@ class Ensemble:
 
     model: GBTClassificationModel
     features: tuple[str, ...]
+    trees: list[Tree]
 
     @classmethod
-    def fit(cls, examples: TrainingSet, features: tuple[str, ...], settings: BoostingSettings, rounds: int) -> Ensemble:
-        """Grow ``rounds`` trees on all the examples."""
-        estimator = settings.classifier(rounds, examples.positive_rate)
+    def fit(
+        cls, examples: Examples, features: tuple[str, ...], settings: BoostingSettings, rounds: int, base_rate: float
+    ) -> Ensemble:
+        """Grow ``rounds`` trees on all the examples, of which the share ``base_rate`` has label 1."""
+        estimator = settings.classifier(rounds, base_rate)
         estimator.setParams(featuresCol=_VECTOR, labelCol=LABEL, leafCol=LEAVES)
         model = estimator.fit(examples.with_vector(features, _VECTOR))
-        return cls(model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_unused"), features)
+        model.setPredictionCol("").setRawPredictionCol("").setProbabilityCol("_unused")
+        spark = examples.rows.sparkSession
+        model.save(saved := scratch_path(spark))
+        return cls(model, features, _read_trees(spark, saved, model.treeWeights))
 
-    @cached_property
-    def _outlines(self) -> list[str]:
-        """Each tree as text, its nodes in the pre-order by which MLlib numbers leaves."""
-        return _TREE_HEADER.split(self.model.toDebugString)[1:]
+    @classmethod
+    def load(cls, spark: SparkSession, saved: str, features: Sequence[str]) -> Ensemble:
+        """Read what ``model.save`` wrote."""
+        model = GBTClassificationModel.load(saved)
+        return cls(model, tuple(features), _read_trees(spark, saved, model.treeWeights))
 
-    @cached_property
-    def leaf_values(self) -> list[list[float]]:
-        """For each round, what each leaf adds to the log-odds. MLlib's own margin is half the log-odds."""
-        return [
-            [2 * weight * float(value) for value in _LEAF_VALUE.findall(outline)]
-            for outline, weight in zip(self._outlines, self.model.treeWeights, strict=True)
-        ]
+    def rounds_shared_with(self, other: Ensemble) -> int:
+        """How many leading trees split alike in both."""
+        return sum(takewhile(bool, (ours.splits == theirs.splits for ours, theirs in zip(self.trees, other.trees))))
 
     def split_counts(self, rounds: int) -> dict[str, int]:
         """How often the first ``rounds`` trees split on each feature; 0 for an unused one."""
-        used = Counter(int(slot) for outline in self._outlines[:rounds] for slot in _SPLIT_SLOT.findall(outline))
+        used = Counter(slot for tree in self.trees[:rounds] for _, slot, _ in tree.splits)
         return {name: used[slot] for slot, name in enumerate(self.features)}
 
     def with_leaves(self, examples: Examples) -> DataFrame:
@@ -66,9 +98,18 @@ class Ensemble:
         routed = self.model.transform(examples.with_vector(self.features, _VECTOR))
         return routed.select(*examples.rows.columns, vector_to_array(F.col(LEAVES)).cast("array<int>").alias(LEAVES))
 
+    def _gain(self, after: int, until: int) -> Column:
+        """What the trees of some rounds add to the log-odds of a row of ``with_leaves``."""
+        values = array_literal([tree.leaf_values for tree in self.trees[after:until]], "array<double>")
+        return _sum(F.zip_with(values, F.slice(LEAVES, after + 1, until - after), lambda tree, leaf: F.get(tree, leaf)))
+
+    def log_odds_by_round(self, examples: Examples, rounds: Sequence[int]) -> DataFrame:
+        """Each example's ``label`` and its ``log_odds`` after each ``round_no`` of a few, in ascending order."""
+        gains = F.array(*[self._gain(*stretch) for stretch in pairwise([0, *rounds])])
+        rows = self.with_leaves(examples).select(LABEL, gains.alias("gains"))
+        listed = rows.select("*", F.posexplode(array_literal(rounds, "int")).alias("stretch", "round_no"))
+        return listed.select(LABEL, "round_no", _sum(F.slice("gains", 1, F.col("stretch") + 1)).alias("log_odds"))
+
     def with_probability(self, examples: Examples, rounds: int, out: str, offset: float = 0.0) -> DataFrame:
         """Add the probability of label 1 from the first ``rounds`` trees and an ``offset`` to their log-odds."""
-        values = array_literal(self.leaf_values[:rounds], "array<double>")
-        steps = F.zip_with(values, F.slice(LEAVES, 1, rounds), lambda tree, leaf: F.get(tree, leaf))
-        log_odds = F.aggregate(steps, F.lit(0.0), lambda so_far, step: so_far + step)
-        return self.with_leaves(examples).withColumn(out, 1 / (1 + F.exp(-offset - log_odds))).drop(LEAVES)
+        return self.with_leaves(examples).withColumn(out, 1 / (1 + F.exp(-offset - self._gain(0, rounds)))).drop(LEAVES)

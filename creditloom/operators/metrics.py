@@ -48,29 +48,30 @@ def _has_both_classes() -> Column:
     return (F.col("positives_total") > 0) & (F.col("negatives_total") > 0)
 
 
-def _merge_in_order(parts: DataFrame, by: Sequence[str], order: Column, sums: Sequence[str]) -> DataFrame:
+def _merge_in_order(parts: DataFrame, by: Sequence[str], order: Column) -> DataFrame:
     """Merge consecutive score ranges: a range's positives outrank all negatives of earlier ranges."""
     earlier = Window.partitionBy(*by).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     outranked = F.col("positives") * F.coalesce(F.sum("negatives").over(earlier), F.lit(0.0))
     merged = parts.withColumn("wins", F.col("wins") + outranked).groupBy(*by)
-    return merged.agg(*named({name: F.sum(name) for name in (*_CLASSES, "wins", *sums)}))
+    return merged.agg(*named({name: F.sum(name) for name in (*_CLASSES, "wins")}))
 
 
-def auc_from_counts(
-    counts: DataFrame, by: Sequence[str], low_is_positive: bool = False, sums: Sequence[str] = ()
-) -> DataFrame:
-    """The result of ``roc_auc`` from that of ``class_counts``, with the totals of any further columns ``sums``.
+def _auc_of_slices(counts: DataFrame, by: Sequence[str], least_likely_first: Column) -> DataFrame:
+    """Each slice shrinks to one row per group before the slices meet, so nothing has to be stored."""
+    tied = counts.withColumn("wins", F.col("positives") * (F.col("negatives") / 2))
+    merged = _merge_in_order(_merge_in_order(tied, [SLICE, *by], least_likely_first), by, F.asc(SLICE))
+    auc = F.try_divide("wins", F.col("positives").cast("double") * F.col("negatives"))
+    return merged.select(*by, *named({name: F.coalesce(name, F.lit(0)) for name in _CLASSES}), auc.alias("auc"))
+
 
-    Each slice shrinks to one row per group before the slices meet, and the slicing is read only
-    once, so nothing has to be stored.
+def auc_of_log_odds(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The result of ``roc_auc`` from partial ``class_counts`` whose thresholds are log-odds.
+
+    Their scale is known, so slices have fixed borders, and one shuffle both merges the counts and orders them.
     """
-    least_likely_first = _thresholds(ascending=not low_is_positive)
-    sliced = counts.repartitionByRange(*by, least_likely_first).withColumn(SLICE, F.spark_partition_id())
-    placed = one_task_per_slice(sliced, shuffle_tasks(counts.sparkSession))
-    tied = placed.withColumn("wins", F.col("positives") * (F.col("negatives") / 2))
-    merged = _merge_in_order(_merge_in_order(tied, [SLICE, *by], least_likely_first, sums), by, F.asc(SLICE), sums)
-    auc = F.try_divide("wins", F.col("positives").cast("double") * F.col("negatives"))
-    return merged.select(*by, *named({name: F.coalesce(name, F.lit(0)) for name in _CLASSES}), auc.alias("auc"), *sums)
+    sliced = counts.withColumn(SLICE, F.floor(F.col("threshold") * shuffle_tasks(counts.sparkSession)))
+    merged = sliced.repartition(SLICE, *by).groupBy(SLICE, *by, "threshold")
+    return _auc_of_slices(merged.agg(*named({name: F.sum(name) for name in _CLASSES})), by, F.asc("threshold"))
 
 
 def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), low_is_positive: bool = False) -> DataFrame:
@@ -78,7 +79,10 @@ def roc_auc(df: DataFrame, label: str, score: str, by: Sequence[str] = (), low_i
 
     The AUC is the chance that a random positive outranks a random negative, ties counting half.
     """
-    return auc_from_counts(class_counts(df, label, score, by), by, low_is_positive)
+    least_likely_first = _thresholds(ascending=not low_is_positive)
+    ordered = class_counts(df, label, score, by).repartitionByRange(*by, least_likely_first)
+    placed = one_task_per_slice(ordered.withColumn(SLICE, F.spark_partition_id()), shuffle_tasks(df.sparkSession))
+    return _auc_of_slices(placed, by, least_likely_first)
 
 
 def with_pooled_fold(df: DataFrame) -> DataFrame:
@@ -171,11 +175,31 @@ def precision_recall(
     )
 
 
+def _in_bands(df: DataFrame, label: str, score: str, key: str, by: Sequence[str], bands: int) -> DataFrame:
+    ranked = scan_in_order(df.where(F.isnotnull(score)).select(*by, score, key, label), by, [score, key])
+    return ranked.withColumn("band", (whole_quotient((F.col(POSITION) - 1) * bands, GROUP_ROWS) + 1).cast("int"))
+
+
+def calibration_table(df: DataFrame, label: str, score: str, key: str, bands: int = 10) -> DataFrame:
+    """Compare probabilities with outcomes in equal bands by ascending score, ties by ``key``; band 0 pools them all."""
+    pooled = _in_bands(df, label, score, key, [], bands).withColumn("band", F.explode(F.array(F.lit(POOLED), "band")))
+    measures = {
+        "row_count": row_count(),
+        "positives": F.count_if(F.col(label) == 1),
+        "min_score": F.min(score),
+        # Rounding could carry the mean of equal scores just beyond them.
+        "mean_score": F.least(F.greatest(F.avg(score), F.min(score)), F.max(score)),
+        "max_score": F.max(score),
+        "positive_rate": F.avg(label),
+        "gap": F.avg(score) - F.avg(label),
+        "brier": F.avg((F.col(score) - F.col(label)) ** 2),
+    }
+    return pooled.groupBy("band").agg(*named(measures))
+
+
 def gains_table(df: DataFrame, label: str, score: str, key: str, by: Sequence[str], bands: int = 10) -> DataFrame:
     """Cut each group into equal bands by ascending score, ties by ``key``, and count what each catches."""
-    ranked = scan_in_order(df.where(F.isnotnull(score)).select(*by, score, key, label), by, [score, key])
-    band = whole_quotient((F.col(POSITION) - 1) * bands, GROUP_ROWS) + 1
-    banded = ranked.groupBy(*by, band.cast("int").alias("band")).agg(
+    banded = _in_bands(df, label, score, key, by, bands).groupBy(*by, "band").agg(
         row_count().alias("row_count"),
         F.count_if(F.col(label) == 1).alias("positives"),
         F.min(score).alias("min_score"),

@@ -13,7 +13,7 @@ from creditloom.features.build import FeatureBuild
 from creditloom.model.cross_validation import CrossValidation
 from creditloom.model.examples import training_set
 from creditloom.model.scoring import ensemble_scores
-from creditloom.model.settings import SHORT_RUN, BoostingSettings
+from creditloom.model.settings import BoostingSettings
 from creditloom.sources.schemas import TARGET
 from creditloom.sources.tables import SourceTables
 from creditloom.storage.workspace import new_folder
@@ -24,39 +24,51 @@ class _FormModel:
         self._tables = SourceTables(spark, data_dir)
         self._preparation = FeatureBuild(self._tables, new_folder(spark, "features")).preparation()
         labelled = self._tables["application_train"]
-        self.run = CrossValidation(training_set(self.matrix("application_train"), labelled), settings)
+        self.run = CrossValidation.train(training_set(self.matrix("application_train"), labelled), settings)
 
     def matrix(self, table: str) -> DataFrame:
         return self._preparation.as_if_labelled(self._tables[table].drop(TARGET))
 
 
-def form_model_summary(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN) -> DataFrame:
+def form_model_summary(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """Train five fold models on the application form alone, and give their AUCs."""
     return _FormModel(spark, data_dir, settings).run.summary()
 
 
-def form_model_best_rounds(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN) -> DataFrame:
+def form_model_best_rounds(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """Give the round at which each form-only fold model is best, and its held-out AUC there."""
     trace = _FormModel(spark, data_dir, settings).run.trace()
     return trace.where("is_best").select("fold", F.col("round_no").alias("best_round"), "valid_auc")
 
 
-def form_model_oof_scores(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN) -> DataFrame:
+def form_model_oof_scores(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """Give every labelled applicant an out-of-fold score from the form alone."""
     return _FormModel(spark, data_dir, settings).run.oof_scores()
 
 
-def form_model_predictions(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN) -> DataFrame:
+def form_model_predictions(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """Give every new applicant a default probability from the form alone."""
     model = _FormModel(spark, data_dir, settings)
     return ensemble_scores(model.matrix("application_test"), model.run.models)
 
 
-def form_model_importances(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN) -> DataFrame:
+def form_model_importances(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """Count the splits on every feature of the form, which shows the questions that no model uses."""
     return _FormModel(spark, data_dir, settings).run.importances()
 
 
-def form_model_top_features(spark: SparkSession, data_dir: str, settings: BoostingSettings = SHORT_RUN) -> DataFrame:
+def form_model_top_features(
+    spark: SparkSession, data_dir: str, settings: BoostingSettings = BoostingSettings()
+) -> DataFrame:
     """Rank the 50 features of the form that its models use most."""
     return _FormModel(spark, data_dir, settings).run.top_features()

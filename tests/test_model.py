@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import math
 from dataclasses import replace
+from itertools import pairwise
 
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from creditloom.model import experiments, reports
+from creditloom.model import experiments, reports, training
 from creditloom.model.baseline import logistic_baseline
-from creditloom.model.early_stopping import RoundScore, best_iteration
+from creditloom.model.early_stopping import RoundScore, best_iteration, extend_trace
 from creditloom.model.examples import training_set
 from creditloom.model.scoring import ensemble_scores, oof_scores
 from creditloom.model.settings import BoostingSettings
@@ -55,7 +56,7 @@ def models(examples):
     ],
 )
 def test_the_best_round_is_the_earliest_peak_within_patience(aucs, best):
-    trace = [RoundScore(number, None, auc, None) for number, auc in enumerate(aucs, start=1)]
+    trace = [RoundScore(number, None, auc) for number, auc in enumerate(aucs, start=1)]
     assert best_iteration(trace, patience=2) == best
 
 
@@ -79,12 +80,12 @@ def test_summing_all_leaves_gives_mllibs_own_probability(examples, models):
     assert ensemble.model.transform(vectors).agg(F.max(F.abs(F.col("ours") - theirs))).first()[0] < 1e-12
 
 
-def test_split_counts_equal_those_in_mllibs_saved_nodes(spark, models, tmp_path):
+def test_split_counts_agree_with_mllibs_trees(models):
     ensemble = models[0].ensemble
-    ensemble.model.save(str(tmp_path / "trees"))
-    nodes = spark.read.parquet(str(tmp_path / "trees" / "data")).where("treeID < 4")
-    counts = dict(nodes.groupBy("nodeData.split.featureIndex").count().collect())
-    assert ensemble.split_counts(4) == {name: counts.get(slot, 0) for slot, name in enumerate(ensemble.features)}
+    trees, counts = ensemble.model.trees[:4], ensemble.split_counts(4)
+    assert sum(counts.values()) == sum(tree.numNodes // 2 for tree in trees)
+    used = {ensemble.features[slot] for tree in trees for slot in tree.featureImportances.indices}
+    assert set(filter(counts.get, counts)) == used
 
 
 def test_the_trace_holds_the_exact_aucs_of_every_prefix(examples, models):
@@ -97,20 +98,39 @@ def test_the_trace_holds_the_exact_aucs_of_every_prefix(examples, models):
         assert [score.train_auc, score.valid_auc] == pytest.approx(aucs, abs=1e-12)
 
 
-def test_a_model_never_sees_the_labels_of_its_own_fold(examples, models):
-    flipped = F.when(F.col("fold") == 1, 1 - F.col("label")).otherwise(F.col("label"))
-    tampered = replace(examples, rows=examples.rows.withColumn("label", flipped))
-    (model,) = train(tampered, [Trial(1, examples.features, SETTINGS)])
-    assert model.ensemble.leaf_values == models[0].ensemble.leaf_values
+def test_training_aucs_of_single_rounds_equal_those_of_all_rounds(examples, models):
+    model = models[0]
+    trace = extend_trace(model.trace[:1], examples, model.ensemble, model.fold, train_every=4)
+    assert trace == [each if each.round_no in (1, 4, 6) else each._replace(train_auc=None) for each in model.trace]
 
 
-def test_training_stops_at_its_patience_however_the_rounds_are_attempted(examples):
-    patient = replace(SETTINGS, learning_rate=1.0, max_rounds=10_000, patience=3, train_auc_every=100)
-    trials = [Trial(1, examples.features, replace(patient, first_attempt_rounds=rounds)) for rounds in (2, 30)]
-    stepwise, at_once = train(examples, trials)
-    assert len(stepwise.trace) == stepwise.best_round + 3
-    assert stepwise.ensemble.model.getNumTrees < 30
-    assert [score.valid_auc for score in stepwise.trace] == [score.valid_auc for score in at_once.trace]
+def test_a_model_never_sees_the_labels_of_its_own_fold(labelled, examples, monkeypatch):
+    monkeypatch.setattr(training, "best_iteration", lambda trace, patience: 4)
+    own = [row.sk_id_curr for row in examples.rows.where("fold = 1").select("sk_id_curr").collect()]
+    flipped = F.when(F.col("sk_id_curr").isin(own), 1 - F.col("target")).otherwise(F.col("target"))
+    sets = examples, training_set(labelled, labelled.withColumn("target", flipped))
+    (honest,), (tampered,) = (train(rows, [Trial(1, examples.features, SETTINGS)]) for rows in sets)
+    assert (tampered.ensemble.trees, tampered.offset) == (honest.ensemble.trees, honest.offset)
+    assert_rows(ensemble_scores(labelled, [tampered]), ensemble_scores(labelled, [honest]))
+
+
+def test_training_stops_at_its_patience_and_measures_no_round_twice(examples, monkeypatch, caplog):
+    def recording(trace, examples, ensemble, fold, train_every):
+        measured.setdefault(fold, []).append((len(trace), len(ensemble.trees)))
+        return extend_trace(trace, examples, ensemble, fold, train_every)
+
+    patient = replace(SETTINGS, learning_rate=1.0, max_rounds=10_000, patience=3, train_auc_every=2)
+    (at_once,) = train(examples, [Trial(1, examples.features, replace(patient, first_attempt_rounds=30))])
+    measured, trials = {}, [Trial(fold, examples.features, replace(patient, first_attempt_rounds=2)) for fold in (1, 2)]
+    monkeypatch.setattr(training, "extend_trace", recording)
+    caplog.clear()
+    with caplog.at_level("INFO", "creditloom"):
+        pilot, _ = train(examples, trials)
+    assert len(pilot.trace) == pilot.best_round + 3 and len(pilot.ensemble.trees) < 30
+    assert [score.valid_auc for score in pilot.trace] == [score.valid_auc for score in at_once.trace]
+    assert all(earlier[1] == later[0] for attempts in measured.values() for earlier, later in pairwise(attempts))
+    assert measured[2][1] == (2, math.ceil(1.25 * len(pilot.trace)))
+    assert sorted(message[:15] for message in caplog.messages[:2]) == ["Fold 1, round 2", "Fold 2, round 2"]
 
 
 def test_every_row_gets_one_score_from_its_folds_model(examples, models):
@@ -123,8 +143,8 @@ def test_every_row_gets_one_score_from_its_folds_model(examples, models):
 
 def test_even_a_short_run_predicts_the_base_rate_on_average(examples):
     (model,) = train(examples, [Trial(1, examples.features, replace(SETTINGS, max_rounds=1))])
-    held_out = model.predict(examples.where(F.col("fold") == 1))
-    assert held_out.agg(F.avg("score")).first()[0] == pytest.approx(examples.positive_rate, abs=0.02)
+    mean_score, base_rate = model.predict(examples.outside(1)).agg(F.avg("score"), F.avg("label")).first()
+    assert mean_score == pytest.approx(base_rate, abs=0.02)
 
 
 def test_features_are_matched_by_name_and_scoring_does_not_shuffle(labelled, models):

@@ -16,6 +16,7 @@ from creditloom import cli
 from creditloom.features.build import FeatureStore, build_features
 from creditloom.features.matrix import feature_names
 from creditloom.model.registry import SavedModels
+from creditloom.model.resumable import ResumableTraining
 from creditloom.model.scoring import ensemble_scores
 from creditloom.model.settings import BoostingSettings
 from creditloom.model.trees import Ensemble
@@ -133,11 +134,18 @@ def test_streamed_scores_equal_those_of_one_batch(spark, data_dir, run_dir, no_t
     assert_rows(AppendTable(spark, f"{tmp_path}/stream/table").read(), batch)
 
 
-def test_stored_models_refuse_features_whose_codes_mean_something_else(spark, awkward_dir, run_dir, tmp_path):
-    shutil.copytree(f"{run_dir}/models", tmp_path / "models")
-    build_features(spark, awkward_dir, str(tmp_path))
-    with pytest.raises(ValueError, match="other tables"):
-        predictions.rescore_with_saved_models(spark, awkward_dir, str(tmp_path))
+def test_stored_models_score_the_present_applicants(spark, data_dir, run_dir, predicted, no_training, tmp_path):
+    def rescored(**changed):
+        scores = predictions.rescore_with_saved_models(spark, awkward_tables.write(changed, tmp_path / "tables"), run)
+        return dict(scores.select("sk_id_curr", "target").collect())
+
+    tables, run = {name: pq.read_table(Path(data_dir) / f"{name}.parquet") for name in SOURCE_TABLES}, f"{tmp_path}/run"
+    shutil.copytree(run_dir, run)
+    # Codes learned from these labelled applicants would mean something else than the stored ones.
+    tables["application_train"] = tables["application_train"].slice(900)
+    assert rescored(**tables) == pytest.approx(predicted)
+    fewer = tables["application_test"].slice(0, 10)
+    assert sorted(rescored(application_test=fewer)) == sorted(fewer["sk_id_curr"].to_pylist())
 
 
 @pytest.fixture(scope="module")
@@ -177,6 +185,36 @@ def test_the_full_trace_marks_each_folds_earliest_peak(spark, data_dir, study_di
         assert [row for row in rows if row.is_best] == [peak] and peak.round_no == best_rounds[fold]
 
 
+def test_a_trace_of_the_full_matrix_ends_by_patience_long_before_the_limit(spark, data_dir, study_dir):
+    quick = BoostingSettings(learning_rate=1.0, min_leaf_hessian=2, patience=2, first_attempt_rounds=6)
+    trace = validation.early_stopping_trace(spark, data_dir, study_dir, quick).orderBy("round_no").collect()
+    for rows in grouped(trace, lambda row: row.fold).values():
+        assert rows[-3].is_best and rows[-1].round_no < rows[-1].round_limit == 10_000
+
+
+def test_a_restart_trains_only_the_folds_that_these_settings_have_not_finished(spark, data_dir, study_dir, stored):
+    store, folder = build_features(spark, data_dir, study_dir, ["train"]), f"{study_dir}/fold_models"
+    ResumableTraining(store, SETTINGS, folder).run((1, 2))
+    ResumableTraining(store, TWO_ROUNDS, folder).run((4,))
+    finished = next(Path(folder).glob("1/v*"))
+    shutil.copytree(finished, Path(folder) / "3" / finished.name, ignore=shutil.ignore_patterns("*_FINISHED*"))
+    lines = validation.complete_training(spark, data_dir, study_dir, SETTINGS)
+    folds = (row for row in stored["summary"] if row.fold)
+    assert_rows(lines, [(row.fold, row.fold < 3, row.row_count, row.best_round, 6, row.auc) for row in folds])
+
+
+def test_calibration_bands_describe_the_out_of_fold_scores(spark, data_dir, study_dir, stored):
+    in_order = sorted(stored["oof_scores"], key=lambda row: (row.score, row.sk_id_curr))
+    ranked = np.array([(row.score, row.label) for row in in_order])
+    bands, expected = np.arange(len(ranked)) * 10 // len(ranked) + 1, []
+    for band in range(11):
+        scores, labels = ranked[(bands == band) | (band == 0)].T
+        level = scores.min(), scores.mean(), scores.max(), labels.mean(), np.mean(scores - labels)
+        expected.append((band, len(scores), int(labels.sum()), *level, np.mean((scores - labels) ** 2)))
+    assert_rows(validation.score_calibration(spark, data_dir, study_dir, SETTINGS), expected)
+    assert abs(expected[0][-2]) < 0.03
+
+
 def test_leaving_out_a_history_drops_all_its_features(spark, data_dir, study_dir):
     lines = validation.history_ablation(spark, data_dir, study_dir, TWO_ROUNDS).collect()
     store = FeatureStore(spark, f"{study_dir}/features")
