@@ -5,11 +5,15 @@ from __future__ import annotations
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from creditloom.operators.columns import union_tagged
+from creditloom.functions.names import named, quoted
+from creditloom.operators.columns import columns_of_type, records, union_tagged
+from creditloom.operators.encoding import count_categories
 from creditloom.operators.integrity import audit_links, count_repeats
 from creditloom.operators.summaries import column_profile
 from creditloom.session import run_together
+from creditloom.sources.later import FIRST, LATER, LaterTables
 from creditloom.sources.schemas import APPLICANT, APPLICANT_HISTORIES, BUREAU_LOAN, OWN_LOAN, SOURCE_TABLES
 from creditloom.sources.tables import SourceTables, ingest
 from creditloom.storage.versioned import deliver
@@ -72,3 +76,28 @@ def repeated_rows_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each history's repeated rows, and the keys whose rows contradict each other."""
     tables = SourceTables(spark, data_dir)
     return union_tagged({name: count_repeats(tables[name], keys) for name, keys in NATURAL_KEYS.items()}, "table_name")
+
+
+def _contents(table: DataFrame) -> DataFrame:
+    """The known values of each column, under a null ``category``, and the rows of each category of its text."""
+    known = [{"column_name": F.lit(name), "row_count": F.count(quoted(name))} for name in table.columns]
+    columns = table.select(records(known)).withColumn("category", F.lit(None).cast("string"))
+    texts = columns_of_type(table, "text")
+    return columns.unionByName(count_categories(table, texts)) if texts else columns
+
+
+def delivery_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check the later delivery against the first: which columns and categories came or went, and in how many rows."""
+    deliveries = {FIRST: SourceTables(spark, data_dir), LATER: LaterTables(spark, data_dir)}
+    tables = {delivery: source.several(SOURCE_TABLES) for delivery, source in deliveries.items()}
+    contents = {
+        delivery: union_tagged({name: _contents(table) for name, table in own.items()}, "table_name")
+        for delivery, own in tables.items()
+    }
+    found = {delivery: F.sum(F.when(F.col("delivery") == delivery, F.col("row_count"))) for delivery in deliveries}
+    measures = {"change": F.when(F.isnull(found[FIRST]), "new").when(F.isnull(found[LATER]), "gone").otherwise("kept")}
+    measures |= {f"{delivery}_rows": F.zeroifnull(rows) for delivery, rows in found.items()}
+    for delivery, own in tables.items():
+        sizes = F.map_from_arrays(F.lit(list(own)), F.lit(run_together(spark, [table.count for table in own.values()])))
+        measures[f"{delivery}_share"] = F.try_divide(measures[f"{delivery}_rows"], sizes[F.col("table_name")])
+    return union_tagged(contents, "delivery").groupBy("table_name", "column_name", "category").agg(*named(measures))
