@@ -102,7 +102,8 @@ class BytePairCodec:
         def encode(texts: pa.Array) -> pa.Array:
             return pa.concat_arrays([encode_portion(texts[portion]) for portion in portions(texts, PORTION_BYTES)])
 
-        return encode(text.cast("string"))
+        # Otherwise the optimizer copies the encoding into every function that takes the ids, and runs it for each.
+        return encode.asNondeterministic()(text.cast("string"))
 
     def decode(self, ids: Column) -> Column:
         """The text that token ids spell, special strings included.
