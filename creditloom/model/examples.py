@@ -89,5 +89,6 @@ def training_set(matrix: DataFrame, labels: DataFrame) -> TrainingSet:
 
     examples = model_matrix(matrix)
     folded = assign_folds(labels.select(APPLICANT, F.col(TARGET).alias(LABEL)), APPLICANT)
-    placed = examples.rows.repartition(partitions, APPLICANT).join(folded.repartition(partitions, APPLICANT), APPLICANT)
+    # The placing comes last, because Spark may choose the join's own partitioning while it runs.
+    placed = examples.rows.join(folded, APPLICANT).repartition(partitions, APPLICANT)
     return TrainingSet(placed.sortWithinPartitions(APPLICANT).checkpoint(), examples.features)
