@@ -63,11 +63,27 @@ def _compile(spec: dict) -> tuple[TokenAutomaton, dict[bytes, int]]:
     return automaton, special
 
 
-def _decode(ids: pa.Array, labels: pa.Array) -> pa.Array:
-    flat = pc.list_flatten(ids).fill_null(-1).to_numpy()
-    emitted = labels.take(np.where((flat >= 0) & (flat < len(labels)), flat, len(labels) - 1))
-    joined = pc.binary_join(as_lists(list_offsets(ids), emitted), b"")
-    return pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string())
+def _encode(texts: pa.Array, tables: Broadcast) -> pa.Array:
+    """Each distinct word of a portion walks through the automaton once."""
+    fields, special, classes = tables.value
+    walk, encoded = TokenAutomaton(*fields).encode, []
+    for portion in portions(texts, PORTION_BYTES):
+        words, first_words = pre_split(texts[portion], classes, list(special))
+        words = words.dictionary_encode()
+        paths = ([special[word]] if word in special else walk(word) for word in words.dictionary.to_pylist())
+        tokens = pa.array(paths, pa.list_(pa.int32())).take(words.indices)
+        encoded.append(as_lists(tokens.offsets.to_numpy()[first_words], tokens.values))
+    return pa.concat_arrays(encoded)
+
+
+def _decode(ids: pa.Array, tables: Broadcast) -> pa.Array:
+    labels, decoded = pa.array([*TokenAutomaton(*tables.value[0]).labels, b""]), []
+    for rows in (ids.slice(start, _DECODED_ROWS) for start in range(0, max(len(ids), 1), _DECODED_ROWS)):
+        flat = pc.list_flatten(rows).fill_null(-1).to_numpy()
+        emitted = labels.take(np.where((flat >= 0) & (flat < len(labels)), flat, len(labels) - 1))
+        joined = pc.binary_join(as_lists(list_offsets(rows), emitted), b"")
+        decoded.append(pa.array([data.decode(errors="replace") for data in joined.to_pylist()], pa.string()))
+    return pa.concat_arrays(decoded)
 
 
 @dataclass(frozen=True)
@@ -89,18 +105,9 @@ class BytePairCodec:
         """
         tables = self.tables
 
-        def encode_portion(texts: pa.Array) -> pa.Array:
-            fields, special, classes = tables.value
-            walk = TokenAutomaton(*fields).encode
-            words, first_words = pre_split(texts, classes, list(special))
-            words = words.dictionary_encode()
-            paths = ([special[word]] if word in special else walk(word) for word in words.dictionary.to_pylist())
-            tokens = pa.array(paths, pa.list_(pa.int32())).take(words.indices)
-            return as_lists(tokens.offsets.to_numpy()[first_words], tokens.values)
-
         @F.arrow_udf("array<int>")
         def encode(texts: pa.Array) -> pa.Array:
-            return pa.concat_arrays([encode_portion(texts[portion]) for portion in portions(texts, PORTION_BYTES)])
+            return _encode(texts, tables)
 
         # Otherwise the optimizer copies the encoding into every function that takes the ids, and runs it for each.
         return encode.asNondeterministic()(text.cast("string"))
@@ -114,8 +121,17 @@ class BytePairCodec:
 
         @F.arrow_udf("string")
         def decode(ids: pa.Array) -> pa.Array:
-            labels = pa.array([*TokenAutomaton(*tables.value[0]).labels, b""])
-            starts = range(0, max(len(ids), 1), _DECODED_ROWS)
-            return pa.concat_arrays([_decode(ids.slice(start, _DECODED_ROWS), labels) for start in starts])
+            return _decode(ids, tables)
 
         return decode(ids)
+
+    def round_trip(self, text: Column) -> Column:
+        """A struct of a text's ``ids`` and what they are ``decoded`` to, from one Python worker instead of two."""
+        tables = self.tables
+
+        @F.arrow_udf("ids array<int>, decoded string")
+        def round_trip(texts: pa.Array) -> pa.Array:
+            ids = _encode(texts, tables)
+            return pa.StructArray.from_arrays([ids, _decode(ids, tables)], ["ids", "decoded"])
+
+        return round_trip(text.cast("string"))

@@ -75,12 +75,12 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode and decode every document, and give its number of tokens and the digests of both results."""
     codec = BytePairCodec.load(spark, tokenizer_path(BYTE_BPE_FILE, tokenizer_dir))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode(F.col("text")).alias("ids"))
-    return encoded.select(
+    trips = read_table(spark, data_dir, "documents").select("doc_id", codec.round_trip(F.col("text")).alias("trip"))
+    return trips.select("doc_id", "trip.*").select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode(F.col("ids")), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

@@ -69,6 +69,8 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, codec, library):
     encoded = documents(spark, texts).select("doc_id", codec.encode(F.col("text")).alias("ids"))
     expected = [(number, library.encode(text or "").ids, text or "") for number, text in enumerate(texts)]
     assert_rows(encoded.withColumn("text", codec.decode(F.col("ids"))), expected)
+    trips = documents(spark, texts).select("doc_id", codec.round_trip(F.col("text")).alias("trip"))
+    assert_rows(trips.select("doc_id", "trip.*"), expected)
     assert documents(spark, []).select(codec.decode(codec.encode(F.col("text")))).collect() == []
 
 
