@@ -41,10 +41,9 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add ``token_ids``, ``n_tokens`` and ``round_trip``, whether the ids decode to the text. Null is an empty text."""
-    codec = BytePairCodec.load(spark, tokenizer_path(BYTE_BPE_FILE))
-    encoded = docs.withColumn("token_ids", codec.encode(F.col("text")))
-    round_trip = codec.decode(F.col("token_ids")) == F.coalesce("text", F.lit(""))
-    return encoded.withColumns({"n_tokens": F.size("token_ids").cast("long"), "round_trip": round_trip})
+    trip = BytePairCodec.load(spark, tokenizer_path(BYTE_BPE_FILE)).round_trip(F.col("text"))
+    ids, lossless = trip["ids"], trip["decoded"] == F.coalesce("text", F.lit(""))
+    return docs.withColumns({"token_ids": ids, "n_tokens": F.size(ids).cast("long"), "round_trip": lossless})
 
 
 STAGES = [
