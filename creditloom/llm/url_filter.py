@@ -6,6 +6,7 @@ corpus tell exactly which of them are rules, and which rules block.
 
 from __future__ import annotations
 
+import math
 import string
 from collections.abc import Sequence
 
@@ -17,9 +18,13 @@ from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import run_heads
 from creditloom.llm.bloom_cascade import build_cascade
+from creditloom.llm.distributed import stored
 
 ALLOW, BLOCK = "allow", "block"
 
+# The cascades of so many rules stay below 100 MB, even against a trillion keys.
+RULES_PER_PASS = 10_000_000
+
 _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 
 
@@ -54,7 +59,34 @@ def _possible_rules(host: Column, path: Column, label_counts: Sequence[int], pat
     return F.concat(none, *map(on_domain, sorted(label_counts, reverse=True)))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
+def _decision(pages: DataFrame, keys: Column, rules: DataFrame) -> Column:
+    """The longest of a page's ``keys`` that is one of these rules, if any, and that rule's verdict."""
+    listed = build_cascade(rules.select("key"), pages.select(F.explode(keys)))
+    blocking = build_cascade(rules.where(F.col("verdict") == BLOCK).select("key"), rules.select("key"))
+
+    @F.arrow_udf("rule string, verdict string")
+    def decide(possible: pa.Array) -> pa.Array:
+        flat = pc.list_flatten(possible).dictionary_encode()
+        distinct, key, row = flat.dictionary, flat.indices.to_numpy(), pc.list_parent_indices(possible).to_numpy()
+        fits = listed.contains(distinct)[key]
+        key, row = key[fits], row[fits]
+        ranked = np.lexsort((-pc.utf8_length(distinct).to_numpy()[key], row))
+        winners = ranked[run_heads(row[ranked])]
+        chosen = np.full(len(possible), -1)
+        chosen[row[winners]] = key[winners]
+        per_key = [distinct, pc.if_else(blocking.contains(distinct), BLOCK, ALLOW)]
+        return pa.StructArray.from_arrays(per_key, ["rule", "verdict"]).take(pa.array(chosen, mask=chosen < 0))
+
+    return decide(keys)
+
+
+def _precedence(rule: Column) -> Column:
+    return F.array(F.zeroifnull(F.length(rule)), F.zeroifnull(F.length(F.substring_index(rule, "/", 1))))
+
+
+def judge_urls(
+    pages: DataFrame, rules: DataFrame, default: str = ALLOW, rules_per_pass: int = RULES_PER_PASS
+) -> DataFrame:
     """Add to every row its ``url``'s ``host`` and ``path``, the ``rule`` that decides, and the ``verdict``.
 
     ``rules`` has ``host``, ``path`` and ``verdict`` (allow or block). A rule fits its host and all subdomains
@@ -62,35 +94,24 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
     wins; of equally long ones that with the longer host; and block over allow if a rule is listed as both.
     Where none fits, as for a null or malformed URL, ``rule`` is null and the verdict is ``default``.
     Rules without a host, or with a path that doesn't start with ``/``, fit nothing. Columns that already
-    have one of the four names are replaced.
+    have one of the four names are replaced. More than ``rules_per_pass`` rules are applied in several passes,
+    which bounds what is broadcast at a time.
     """
     host, path = _ascii_lower(F.col("host")), F.coalesce("path", F.lit(""))
-    rules = rules.where((host != "") & ((path == "") | path.startswith("/")))
-    unclear = F.count_if(~F.coalesce(F.col("verdict").isin(ALLOW, BLOCK), F.lit(False)))
+    rules = rules.where((host != "") & ((path == "") | path.startswith("/"))).withColumn("key", F.concat(host, path))
     sizes = F.collect_set(_label_count(host)), F.collect_set(F.length(path))
-    label_counts, path_lengths, unclear_rules = rules.agg(*sizes, unclear).first()
-    if unclear_rules or default not in (ALLOW, BLOCK):
+    counts = F.count("*"), F.count_if(F.col("verdict").isin(ALLOW, BLOCK))
+    label_counts, path_lengths, all_rules, clear_rules = rules.agg(*sizes, *counts).first()
+    if clear_rules < all_rules or default not in (ALLOW, BLOCK):
         raise ValueError(f"A verdict must be {ALLOW} or {BLOCK}")
 
-    url = F.col("url").cast("string")
-    parsed = pages.withColumns({"host": url_host(url), "path": url_path(url)})
+    url, undecided = F.col("url").cast("string"), {"rule": F.lit(None).cast("string"), "verdict": F.lit(default)}
+    judged = pages.withColumns({"host": url_host(url), "path": url_path(url), **undecided})
     keys = _possible_rules(F.col("host"), F.col("path"), label_counts, path_lengths)
-    rule_keys = rules.select(F.concat(host, path))
-    listed = build_cascade(rule_keys, parsed.select(F.explode(keys)))
-    blocking = build_cascade(rules.where(F.col("verdict") == BLOCK).select(F.concat(host, path)), rule_keys)
-
-    @F.arrow_udf("rule string, verdict string")
-    def decide(possible: pa.Array) -> pa.Array:
-        flat = pc.list_flatten(possible).dictionary_encode()
-        distinct, key, row = flat.dictionary, flat.indices.to_numpy(), pc.list_parent_indices(possible).to_numpy()
-        fits = listed.contains(distinct)[key]
-        key, row = key[fits], row[fits]
-        ranked = np.lexsort((-pc.utf8_length(distinct).to_numpy()[key], row))
-        winners = ranked[run_heads(row[ranked])]
-        chosen, blocked = np.full(len(possible), -1), np.full(len(possible), default == BLOCK)
-        chosen[row[winners]], blocked[row[winners]] = key[winners], blocking.contains(distinct)[key[winners]]
-        decision = [distinct.take(pa.array(chosen, mask=chosen < 0)), pc.if_else(blocked, BLOCK, ALLOW)]
-        return pa.StructArray.from_arrays(decision, ["rule", "verdict"])
-
-    decision = decide(keys)
-    return parsed.withColumns({"rule": decision["rule"], "verdict": decision["verdict"]})
+    passes = math.ceil(all_rules / rules_per_pass)
+    for number in range(passes):
+        judged = stored(judged) if number else judged
+        decision = _decision(judged, keys, rules.where(F.pmod(F.xxhash64("key"), F.lit(passes)) == number))
+        wins = _precedence(decision["rule"]) > _precedence(F.col("rule"))
+        judged = judged.withColumns({name: F.when(wins, decision[name]).otherwise(F.col(name)) for name in undecided})
+    return judged

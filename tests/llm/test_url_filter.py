@@ -35,7 +35,8 @@ def test_a_cascade_is_exact_on_its_universe_in_a_few_bits_per_member(spark):
     assert len(cascade.levels) > 2 and sum(level.value[1].nbytes for level in cascade.levels) < 3 * 600
 
 
-def test_the_longest_fitting_rule_decides_without_a_join(spark):
+@pytest.mark.parametrize("rules_per_pass", [100, 25])
+def test_the_longest_fitting_rule_decides_without_a_join(spark, rules_per_pass):
     rng = random.Random(1)
 
     def place(most):
@@ -46,7 +47,7 @@ def test_the_longest_fitting_rule_decides_without_a_join(spark):
     urls = [*ODD_URLS, *("https://{}{}".format(*place(4)) + rng.choice(["", "?q=/x", "#x"]) for _ in range(600))]
     pages = with_clashes(small_frame(spark, enumerate(urls), "page_id long, url string"), "host", "verdict", "key")
     unusable = [(None, "/", "block"), ("", "", "block"), ("a", "b/", "block")]
-    judged = judge_urls(pages, small_frame(spark, [*rules, *rules, *unusable], RULES))
+    judged = judge_urls(pages, small_frame(spark, [*rules, *rules, *unusable], RULES), rules_per_pass=rules_per_pass)
     expected = [(number, *plain_verdict(url, rules)) for number, url in enumerate(urls)]
     assert_rows(judged.select("page_id", "host", "path", "rule", "verdict"), expected)
     assert not re.search("Join|Exchange", physical_plan(judged))
