@@ -143,7 +143,7 @@ def _standing_alone(pattern: str) -> re.Pattern:
 _EMAIL = re.compile(r"(?<![\w.%+-])[\w.%+-]{1,254}@(?:[\w-]{1,63}\.){1,8}[^\W\d_]{2,24}")
 _SECRET = re.compile(r"""(?ai)(?:token|secret|password|api[_-]?key)["']? ?[=:] ?["']?(?P<value>[\w+/-]{16,})""")
 
-# Kind, pattern and function of each format. Of two that start at the same place, the earlier one applies.
+# Kind, pattern and function of each format, the stricter ones first.
 FORMATS = (
     ("email", _EMAIL, _email),
     ("secret", _SECRET, _secret),

@@ -7,6 +7,7 @@ pseudonyms and different values different ones, in every task and without a look
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -39,24 +40,30 @@ def pseudonym_key(docs: DataFrame) -> bytes:
     return hashlib.sha256(repr(tuple(digests.agg(*map(F.sum, pieces)).first())).encode()).digest()
 
 
-def _rewrite(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
-    found = []
-    for rank, (kind, pattern, replace) in enumerate(FORMATS):
+def _valid_values(text: str, key: bytes) -> Iterator[tuple[int, int, str, str]]:
+    """The start, end, kind and pseudonym of each value. What one format has taken is hidden from the later ones."""
+    for kind, pattern, replace in FORMATS:
 
         def permute(number: int, count: int, tweak: str = kind) -> int:
             return FeistelCycle(key, tweak, count).step(number)
 
-        for match in pattern.finditer(text):
+        masked, done, at = [], 0, 0
+        while match := pattern.search(text, at):
+            at = match.start() + 1
             if pseudonym := replace(match, permute):
-                found.append((match.start(), rank, match.end(), kind, pseudonym))
+                yield *match.span(), kind, pseudonym
+                masked += text[done : match.start()], "\0" * len(match[0])
+                done = at = match.end()
+        text = "".join(masked) + text[done:]
+
 
+def _rewrite(text: str, key: bytes) -> tuple[str, list[tuple[str, int, int]]]:
     pieces, spans, done, written = [], [], 0, 0
-    for start, _, end, kind, pseudonym in sorted(found):
-        if start >= done:
-            pieces += text[done:start], pseudonym
-            written += start - done + len(pseudonym)
-            spans.append((kind, written - len(pseudonym), written))
-            done = end
+    for start, end, kind, pseudonym in sorted(_valid_values(text, key)):
+        pieces += text[done:start], pseudonym
+        written += start - done + len(pseudonym)
+        spans.append((kind, written - len(pseudonym), written))
+        done = end
     return "".join(pieces) + text[done:], spans
 
 
@@ -66,8 +73,8 @@ def pseudonymized(text: Column, key: bytes) -> Column:
     It covers card numbers and IBANs with valid check digits, social security numbers, IPv4 addresses, phone
     numbers, real dates from 1900 to 2099, e-mail addresses, and secrets that are assigned to a telling name.
     A date with slashes is read month first where it can be. Letters beyond ASCII stay as they are. What only
-    looks like such a value is left alone, and of two values that overlap, the first is replaced. A null
-    text stays null and has no spans.
+    looks like such a value is left alone, and of two values that overlap, that of the stricter format counts.
+    A null text stays null and has no spans.
     """
     if not key:
         raise ValueError("Pseudonyms need a key")
