@@ -55,7 +55,7 @@ def csv_sink(df: DataFrame, path: str, single_file: bool = False) -> None:
 
 def _read_fields(spark: SparkSession, path: str, multi_line: bool | None) -> DataFrame:
     """Check and split every record by the same expressions, whichever way the records were cut."""
-    names, multi_line = _survey(spark.read.text(path, lineSep="\n"), path, multi_line)
+    names, multi_line = _layout(spark.read.text(path, lineSep="\n"), path, multi_line)
     record = F.col("record")
     records = _records(spark, path, len(names), multi_line).where(record.isNull() | record.rlike(r"[^\x00-\x20]"))
     complaint = F.concat_ws(": ", F.lit("Bad quoting or too many fields"), "file", F.left(record, F.lit(200)))
@@ -64,7 +64,7 @@ def _read_fields(spark: SparkSession, path: str, multi_line: bool | None) -> Dat
     return records.select(F.inline(F.array(F.from_csv(checked, layout, {"escape": '"'})))).toDF(*names)
 
 
-def _survey(lines: DataFrame, path: str, multi_line: bool | None) -> tuple[list[str], bool]:
+def _layout(lines: DataFrame, path: str, multi_line: bool | None) -> tuple[list[str], bool]:
     """The column names that all files must share, and whether any field holds a line break."""
     if multi_line is not None and len(lines.inputFiles()) <= 1:
         headers = [(line.value, multi_line) for line in lines.take(1)]
