@@ -26,12 +26,17 @@ _IS_SYMBOL = np.isin(np.arange(256), list(SYMBOLS))
 
 @dataclass(frozen=True)
 class RepetitionLimits:
-    """What a text must keep to. The first two are the base rules."""
+    """What a text must keep to. The first two are the base rules.
+
+    A share counts only if it stands for more than ``free_chars``, about one sentence. Otherwise a short
+    page would fail for no more than a heading or a notice that it shows twice.
+    """
 
     min_words: int = 50
     repeat_word_percent: int = 50
     line_share: float = 0.2
     ngram_shares: Mapping[int, float] = field(default_factory=NGRAM_SHARES.copy)
+    free_chars: int = 120
 
 
 def _repeated_ngrams(words: Spans, widths: Sequence[int]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -69,16 +74,18 @@ def _measure(texts: pa.Array, limits: RepetitionLimits) -> pa.StructArray:
 
     line_chars = before_byte[lines.ends] - before_byte[lines.starts]
     repeated_line = recurrences(lines.hashes(), lines.owners())[0] & (line_chars > 0)
-    line_share = np.diff(offsets_of(line_chars * repeated_line)[lines.bounds]) / np.maximum(word_chars, 1)
+    in_lines = np.diff(offsets_of(line_chars * repeated_line)[lines.bounds])
+    line_share = in_lines / np.maximum(word_chars, 1)
 
-    too_repetitive = line_share > limits.line_share
+    too_repetitive = (line_share > limits.line_share) & (in_lines > limits.free_chars)
     shares = {}
     for width, starts, not_first in _repeated_ngrams(words, [REPEAT_WINDOW, *limits.ngram_shares]):
         if width == REPEAT_WINDOW:
             n_repeat_words = _covered(words, starts, width, np.arange(len(before_word)))
         if width in limits.ngram_shares:
-            shares[width] = _covered(words, starts[not_first], width, before_word) / np.maximum(word_chars, 1)
-            too_repetitive |= shares[width] > limits.ngram_shares[width]
+            in_ngrams = _covered(words, starts[not_first], width, before_word)
+            shares[width] = in_ngrams / np.maximum(word_chars, 1)
+            too_repetitive |= (shares[width] > limits.ngram_shares[width]) & (in_ngrams > limits.free_chars)
 
     base_failed = (n_words < limits.min_words) | (100 * n_repeat_words > limits.repeat_word_percent * n_words)
     measures = {
@@ -102,7 +109,7 @@ def repetition_profile(text: Column, limits: RepetitionLimits = RepetitionLimits
     - ``n_dup_lines``: lines with a word that equal an earlier line;
     - ``n_repeat_words``: words in three-word windows that occur twice or more, the first occurrence included;
     - ``base_failed``: too few words, or too many of those repeated words;
-    - ``kept``: no base rule failed and no share below exceeds its limit; a share equal to its limit passes;
+    - ``kept``: no base rule failed, and no share below exceeds both its limit and the free characters;
     - ``dup_line_share`` and ``dup_<n>gram_share``: the part of ``word_chars`` in lines, or n-grams, that
       equal an earlier one.
 

@@ -38,13 +38,14 @@ WITH texts AS (
            coalesce(repeats, 0) AS n_dup_lines,
            coalesce(amounts[3], 0) AS n_repeat_words,
            n_words < 50 OR 100 * n_repeat_words > 50 * n_words AS base_failed,
-           coalesce(chars, 0) / greatest(word_chars, 1) AS dup_line_share,
-           [coalesce(amounts[width], 0) / greatest(word_chars, 1) FOR width IN [5, 6, 7, 8, 9, 10]] AS shares
+           [coalesce(chars, 0)] || [coalesce(amounts[width], 0) FOR width IN [5, 6, 7, 8, 9, 10]] AS repeated,
+           [amount / greatest(word_chars, 1) FOR amount IN repeated] AS shares,
+           [0.2, 0.15, 0.14, 0.13, 0.12, 0.11, 0.10] AS limits
     FROM texts LEFT JOIN coverage USING (doc_id) LEFT JOIN lines USING (doc_id)
 )
-SELECT * EXCLUDE (dup_line_share, shares),
-       NOT base_failed AND dup_line_share <= 0.2 AND shares[1] <= 0.15 AND shares[2] <= 0.14 AND shares[3] <= 0.13
-           AND shares[4] <= 0.12 AND shares[5] <= 0.11 AND shares[6] <= 0.10 AS kept,
-       dup_line_share, shares[1] AS dup_5gram_share, shares[2] AS dup_6gram_share, shares[3] AS dup_7gram_share,
-       shares[4] AS dup_8gram_share, shares[5] AS dup_9gram_share, shares[6] AS dup_10gram_share
+SELECT * EXCLUDE (repeated, shares, limits),
+       NOT base_failed AND NOT list_bool_or([shares[n] > limits[n] AND repeated[n] > 120 FOR n IN range(1, 8)]) AS kept,
+       shares[1] AS dup_line_share, shares[2] AS dup_5gram_share, shares[3] AS dup_6gram_share,
+       shares[4] AS dup_7gram_share, shares[5] AS dup_8gram_share, shares[6] AS dup_9gram_share,
+       shares[7] AS dup_10gram_share
 FROM measures

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from creditloom.llm.arrays import sort_hashes
-from creditloom.llm.repetition import NGRAM_SHARES, drop_repetitive, repetition_profile
+from creditloom.llm.repetition import NGRAM_SHARES, RepetitionLimits, drop_repetitive, repetition_profile
 from tests.comparison import assert_rows, physical_plan
 from tests.llm.samples import ODD_TEXTS, documents, prose, with_clashes
 
@@ -28,12 +28,13 @@ def plain_profile(text):
         return {at for start in repeats for at in range(start, start + width)}
 
     repeat_words = len(covered(3, 0))
-    line_share = sum((count - 1) * len("".join(split(line))) for line, count in lines.items()) / max(chars, 1)
-    shares = {width: sum(len(words[at]) for at in covered(width, 1)) / max(chars, 1) for width in NGRAM_SHARES}
+    repeated = [sum((count - 1) * len("".join(split(line))) for line, count in lines.items())]
+    repeated += [sum(len(words[at]) for at in covered(width, 1)) for width in NGRAM_SHARES]
+    shares, limits = [amount / max(chars, 1) for amount in repeated], [0.2, *NGRAM_SHARES.values()]
     failed = len(words) < 50 or 2 * repeat_words > len(words)
-    kept = not failed and line_share <= 0.2 and all(shares[width] <= NGRAM_SHARES[width] for width in shares)
+    kept = not failed and all(amount <= 120 or share <= limit for amount, share, limit in zip(repeated, shares, limits))
     counts = len(words), chars, len(re.findall("[#*$%&|<>]", text or "")), lines.total() - len(lines), repeat_words
-    return *counts, failed, kept, line_share, *shares.values()
+    return *counts, failed, kept, *shares
 
 
 def test_every_measure_equals_a_plain_count(spark):
@@ -58,6 +59,16 @@ def test_the_filter_keeps_rows_whole_and_does_not_shuffle(spark):
     assert "Exchange" not in physical_plan(drop_repetitive(spark.range(9).toDF("text")))
 
 
+def test_a_short_page_may_show_one_sentence_twice(spark):
+    def page(notice, times):
+        return "\n".join([notice, *(f"w{number}" for number in range(80)), *[notice] * (times - 1)])
+
+    notice = " ".join(f"notice{number:04d}" for number in range(12))
+    docs = documents(spark, [page(notice, 2), page(notice + ".", 2), page(notice, 3)])
+    assert_rows(drop_repetitive(docs).select("doc_id"), [(0,)])
+    assert drop_repetitive(docs, RepetitionLimits(free_chars=0)).isEmpty()
+
+
 def test_hashes_that_differ_only_in_their_low_bits_are_sorted_too():
     hashes = np.random.default_rng(3).integers(0, 50, 1000).astype(np.uint64)
     assert sort_hashes(hashes)[1].tolist() == np.argsort(hashes, kind="stable").tolist()
