@@ -9,11 +9,10 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from creditloom.llm.distributed import stored
-from creditloom.operators.ordering import POSITION, sort_in_group
+from creditloom.operators.ordering import POSITION, scan_in_order, sort_in_group
 
 # A task holds a few copies of its bucket while it shuffles it.
 BUCKET_BYTES = 16 << 20
@@ -39,6 +38,13 @@ def _scatter(
     return packed.select(bucket.alias("bucket"), draw.alias("draw"), "record"), buckets
 
 
+def _bucket_starts(scattered: DataFrame) -> DataFrame:
+    """Per bucket, the rank of its ``first`` record in the whole order, and the ``total`` number of records."""
+    running = scan_in_order(scattered.groupBy("bucket").count(), [], ["bucket"], sums=["count"])
+    first = F.col("count_so_far") - F.col("count")
+    return running.select("bucket", first.alias("first"), F.col("count_total").alias("total"))
+
+
 def shuffle_into_shards(
     records: DataFrame, id_column: str, size: Column, shards: int, seed: int = 0, bucket_bytes: int = BUCKET_BYTES
 ) -> DataFrame:
@@ -52,21 +58,19 @@ def shuffle_into_shards(
         raise ValueError("There must be at least one shard")
     scattered, buckets = _scatter(records.drop("shard", "slot"), id_column, size, shards, seed, bucket_bytes)
 
-    # This table, and so its broadcast, has one row per task of the second pass.
-    in_order = Window.orderBy("bucket")
-    first = F.sum("count").over(in_order) - F.col("count")
-    total = F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    starts = stored(scattered.groupBy("bucket").count().select("bucket", first.alias("first"), total.alias("total")))
+    # The number of buckets grows with the data, so each one's start is shuffled along with its records.
+    with_starts = scattered.unionByName(_bucket_starts(scattered), allowMissingColumns=True)
+    by_bucket = with_starts.repartitionById(buckets, F.col("bucket")).groupBy("bucket")
 
     # Spark's shuffle function is Fisher-Yates, seeded with the seed plus the partition's number. With a
     # partition per bucket and a sorted start, a task that runs again deals the same order.
     gathered = F.array_sort(
-        F.collect_list(F.struct("draw", "record")),
+        F.collect_list(F.when(F.isnotnull("draw"), F.struct("draw", "record"))),
         lambda one, other: (one["draw"] > other["draw"]).cast("int") - (one["draw"] < other["draw"]).cast("int"),
     )
-    full = scattered.repartitionById(buckets, F.col("bucket")).groupBy("bucket").agg(gathered.alias("held"))
-    shuffled = full.select("bucket", F.shuffle("held", F.lit(seed)).alias("held"))
-    dealt = shuffled.select("bucket", F.posexplode("held").alias("place", "drawn")).join(F.broadcast(starts), "bucket")
+    full = by_bucket.agg(gathered.alias("held"), *[F.max(name).alias(name) for name in ("first", "total")])
+    shuffled = full.withColumn("held", F.shuffle("held", F.lit(seed)))
+    dealt = shuffled.select("first", "total", F.posexplode("held").alias("place", "drawn"))
 
     rank = F.col("first") + F.col("place")
     shard = F.call_function("div", rank * shards, F.col("total"))

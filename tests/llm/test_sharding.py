@@ -55,6 +55,13 @@ def test_a_row_that_is_a_third_of_the_table_is_scattered_too(spark):
     assert max(map(len, grouped(rows, lambda row: row.task).values())) < 300
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_slots_are_gapless_when_the_buckets_are_many_and_some_are_empty(spark):
+    rows = shuffle_into_shards(spark.range(60), "id", F.lit(8), 7, bucket_bytes=100).collect()
+    assert sorted(row.id for row in rows) == list(range(60))
+    assert_balanced(rows, 7)
+
+
 def test_files_hold_their_slots_in_order_and_no_python_runs(spark, tmp_path):
     sharded = shuffle_into_shards(spark.range(500), "id", F.lit(8), 2, bucket_bytes=10_000)
     assert not re.search("Python|Pandas|Arrow|RDD", physical_plan(sharded))
