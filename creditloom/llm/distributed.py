@@ -62,10 +62,12 @@ def sum_over_rows(
 ) -> np.ndarray:
     """A fixed-size array to which ``add(total, batch)`` has added every batch of rows.
 
-    Each task sums its own rows. A shuffle sums the tasks' arrays piece by piece, so only one array
-    is collected, however many tasks there are.
+    Each task sums its own rows. Shuffles sum the tasks' arrays piece by piece, so only one array is collected,
+    however many tasks there are. Where the session has more shuffle tasks than the array has pieces, each piece
+    is first summed in several lanes, so that no task has to read from all the others.
     """
     size = math.prod(shape)
+    n_pieces, tasks = math.ceil(size / _PIECE_VALUES), shuffle_tasks(df.sparkSession)
     schema = "piece int, values binary"
 
     def as_row(piece: int, values: np.ndarray) -> pa.RecordBatch:
@@ -85,9 +87,14 @@ def sum_over_rows(
                 totals[piece] = totals.get(piece, 0) + np.frombuffer(values.as_buffer())
         yield from (as_row(piece, values) for piece, values in totals.items())
 
-    tasks = min(math.ceil(size / _PIECE_VALUES), shuffle_tasks(df.sparkSession))
-    summed = df.mapInArrow(sum_rows, schema).repartitionById(tasks, F.col("piece")).mapInArrow(sum_pieces, schema)
+    def merged(sums: DataFrame, lanes: int) -> DataFrame:
+        addressed = sums.withColumn("task", F.col("piece") * lanes + F.spark_partition_id() % lanes)
+        return addressed.repartitionById(min(n_pieces * lanes, tasks), F.col("task")).mapInArrow(sum_pieces, schema)
+
+    partial_sums = df.mapInArrow(sum_rows, schema)
+    if tasks >= 2 * n_pieces:
+        partial_sums = merged(partial_sums, lanes=tasks // n_pieces)
     result = np.zeros(size)
-    for piece, values in summed.collect():
+    for piece, values in merged(partial_sums, lanes=1).collect():
         result[piece * _PIECE_VALUES : (piece + 1) * _PIECE_VALUES] = np.frombuffer(values)
     return result.reshape(shape)
