@@ -76,7 +76,7 @@ class ShingleSets:
             raise ValueError("width must be positive, and percent between 1 and 100")
         # A set with a shingle that no other row has can equal no other set.
         unless_unique = F.when(F.size("shared") < F.col("n_shingles"), F.col("doc_id"))
-        digest = F.struct(F.xxhash64("shared"), F.xxhash64(F.lit(1), "shared"), unless_unique)
+        digest = F.struct(F.xxhash64("shared"), F.xxhash64("n_shingles", "shared"), unless_unique)
         identity = F.when(F.isnotnull("shared") & F.isnotnull("doc_id"), digest)
         rows = stored(rare_first_shingles(docs, width, percent, chunk_bytes).withColumn("set", identity))
         contents = [F.first(name).alias(name) for name in ("n_shingles", "shared")]

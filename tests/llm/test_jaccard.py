@@ -83,6 +83,13 @@ def test_one_document_of_each_group_stays_with_all_its_columns(spark):
     assert_rows(drop_near_duplicates(docs), docs.where(f"doc_id IS NULL OR doc_id NOT IN ({2**40}, 7)").distinct())
 
 
+def test_a_repeated_id_has_the_links_of_each_of_its_texts(spark):
+    text = " ".join(f"w{number}" for number in range(44))
+    texts = [f"{text} a b c d e f g h i j", f"{text} k", f"{text} l m n o p"]
+    components = ShingleSets.of(documents(spark, texts, [1, 1, 2]).coalesce(1)).components()
+    assert_rows(components, [(1, 50, 1), (1, 41, 1), (2, 45, 1)])
+
+
 def test_an_empty_table_has_no_components(spark):
     assert ShingleSets.of(documents(spark, [])).components().isEmpty()
 
