@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+from collections.abc import Iterator
 from dataclasses import dataclass
 from pathlib import Path
 
@@ -63,17 +64,16 @@ def _compile(spec: dict) -> tuple[TokenAutomaton, dict[bytes, int]]:
     return automaton, special
 
 
-def _encode(texts: pa.Array, tables: Broadcast) -> pa.Array:
-    """Each distinct word of a portion walks through the automaton once."""
+def _encode(batches: Iterator[pa.Array], tables: Broadcast) -> Iterator[pa.Array]:
+    """Each distinct word of a portion walks through the automaton once, and only one portion's ids are held."""
     fields, special, classes = tables.value
-    walk, encoded = TokenAutomaton(*fields).encode, []
-    for portion in portions(texts, PORTION_BYTES):
-        words, first_words = pre_split(texts[portion], classes, list(special))
+    walk = TokenAutomaton(*fields).encode
+    for texts in (batch[portion] for batch in batches for portion in portions(batch, PORTION_BYTES)):
+        words, first_words = pre_split(texts, classes, list(special))
         words = words.dictionary_encode()
         paths = ([special[word]] if word in special else walk(word) for word in words.dictionary.to_pylist())
         tokens = pa.array(paths, pa.list_(pa.int32())).take(words.indices)
-        encoded.append(as_lists(tokens.offsets.to_numpy()[first_words], tokens.values))
-    return pa.concat_arrays(encoded)
+        yield as_lists(tokens.offsets.to_numpy()[first_words], tokens.values)
 
 
 def _decode(ids: pa.Array, tables: Broadcast) -> pa.Array:
@@ -106,8 +106,8 @@ class BytePairCodec:
         tables = self.tables
 
         @F.arrow_udf("array<int>")
-        def encode(texts: pa.Array) -> pa.Array:
-            return _encode(texts, tables)
+        def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            return _encode(batches, tables)
 
         # Otherwise the optimizer copies the encoding into every function that takes the ids, and runs it for each.
         return encode.asNondeterministic()(text.cast("string"))
@@ -130,8 +130,8 @@ class BytePairCodec:
         tables = self.tables
 
         @F.arrow_udf("ids array<int>, decoded string")
-        def round_trip(texts: pa.Array) -> pa.Array:
-            ids = _encode(texts, tables)
-            return pa.StructArray.from_arrays([ids, _decode(ids, tables)], ["ids", "decoded"])
+        def round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in _encode(batches, tables):
+                yield pa.StructArray.from_arrays([ids, _decode(ids, tables)], ["ids", "decoded"])
 
         return round_trip(text.cast("string"))

@@ -11,12 +11,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
+from creditloom.llm import bpe
 from creditloom.llm.bpe import BytePairCodec, tokenizer_path
 from creditloom.llm.pre_split import character_classes, pre_split
 from creditloom.llm.queries import BYTE_BPE_FILE
 from creditloom.llm.token_automaton import TokenAutomaton
 from creditloom.storage.workspace import small_frame
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, physical_plan
 from tests.llm.samples import ODD_TEXTS, documents
 
 PIECES = [*"''' \t\n  stmdaé1²!<", "re", "ve", "ll", "'S", "\xa0", "\u2003", "\x85", "\x1c", "日", "\N{MAPLE LEAF}"]
@@ -74,6 +75,20 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, codec, library):
     assert documents(spark, []).select(codec.decode(codec.encode(F.col("text")))).collect() == []
 
 
+def test_rows_keep_their_own_ids_when_a_batch_is_cut_into_portions(spark, codec, library, monkeypatch):
+    monkeypatch.setattr(bpe, "PORTION_BYTES", 200)
+    texts = [*jumbles(300, PIECES), None, "long " * 100]
+    trips = documents(spark, texts).select("doc_id", codec.round_trip(F.col("text")).alias("trip"))
+    expected = [(number, library.encode(text or "").ids, text or "") for number, text in enumerate(texts)]
+    assert_rows(trips.select("doc_id", "trip.*"), expected)
+
+
+def test_a_round_trip_that_is_used_several_times_runs_once(spark, codec):
+    trip = codec.round_trip(F.col("id"))
+    used = spark.range(3).select(trip["ids"].alias("a"), F.size(trip["ids"]).alias("b"), trip["decoded"].alias("c"))
+    assert physical_plan(used).count("round_trip(") == 1
+
+
 def test_a_special_string_is_not_found_across_two_texts():
     words, firsts = pre_split(pa.array(["a<", "s>", "<s>"]), character_classes(), [b"<s>"])
     assert (words.to_pylist(), firsts.tolist()) == ([b"a", b"<", b"s", b">", b"<s>"], [0, 2, 4, 5])
