@@ -6,6 +6,9 @@ all that the stage before it kept. All but the last return the columns that they
 
 from __future__ import annotations
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +19,9 @@ from creditloom.llm.jaccard import drop_near_duplicates
 from creditloom.llm.pseudonyms import pseudonym_key, pseudonymize_documents
 from creditloom.llm.queries import BYTE_BPE_FILE
 from creditloom.llm.repetition import drop_repetitive
+from creditloom.session import build_session
 from creditloom.sources.tables import read_table
+from creditloom.storage.handover import publish
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -61,3 +66,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Run the pipeline and publish its result as Parquet. The output folder never holds a partial run."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("--input", required=True, help="folder with the tables documents and benchmark")
+    parser.add_argument("--output", required=True, help="folder for the encoded documents")
+    args = parser.parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session("corpus-pipeline")
+    with publish(spark, args.output) as folder:
+        run(spark, args.input).write.parquet(folder)
+
+
+if __name__ == "__main__":
+    main()

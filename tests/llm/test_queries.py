@@ -98,6 +98,13 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path, tokenizer):
     assert all(row.token_ids == tokenizer.encode(row.text).ids and row.round_trip for row in (first, second))
 
 
+def test_the_command_publishes_each_document_once_however_often_it_runs(spark, data_dir, texts, tmp_path, monkeypatch):
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("pseudonyms", corpus_pipeline.replace_personal_data)])
+    for _ in range(2):
+        corpus_pipeline.main(["--input", data_dir, "--output", str(tmp_path / "encoded")])
+    assert_rows(spark.read.parquet(str(tmp_path / "encoded")).select("doc_id"), zip(texts))
+
+
 def test_every_stage_takes_an_empty_table(spark, data_dir):
     docs = documents(spark, [])
     for _, stage in corpus_pipeline.STAGES:

@@ -62,6 +62,13 @@ def test_slots_are_gapless_when_the_buckets_are_many_and_some_are_empty(spark):
     assert_balanced(rows, 7)
 
 
+def test_the_same_order_is_dealt_again_after_the_shuffle_files_are_lost(spark):
+    sharded = shuffle_into_shards(spark.range(2000), "id", F.lit(8), 3, bucket_bytes=20_000)
+    before = sharded.collect()
+    spark.sparkContext._jsc.sc().env().mapOutputTracker().removeOutputsOnExecutor("driver")
+    assert_rows(sharded.collect(), before)
+
+
 def test_files_hold_their_slots_in_order_and_no_python_runs(spark, tmp_path):
     sharded = shuffle_into_shards(spark.range(500), "id", F.lit(8), 2, bucket_bytes=10_000)
     assert not re.search("Python|Pandas|Arrow|RDD", physical_plan(sharded))

@@ -95,6 +95,15 @@ def test_null_ids_repeated_rows_and_empty_tables(spark, tmp_path):
     assert capture_histories(read_archives(nothing, with_payloads=False)).isEmpty()
 
 
+def test_a_task_that_runs_again_writes_the_same_files_whatever_order_its_rows_arrive_in(spark, pages, tmp_path):
+    def written(rows, folder):
+        write_archives(small_frame(spark, rows, PAGES), str(folder), archive_bytes=15_000)
+        return {file.name: file.read_bytes() for file in folder.iterdir()}
+
+    first = written(pages, tmp_path / "first")
+    assert len(first) > 1 and written(pages[::-1], tmp_path / "again") == first
+
+
 def test_a_cut_archive_and_a_used_folder_are_refused(spark, archives, tmp_path):
     cut = tmp_path / "cut.warc.gz"
     cut.write_bytes(Path(archives.first().archive.removeprefix("file:")).read_bytes()[:-5])
