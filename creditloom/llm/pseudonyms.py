@@ -7,6 +7,7 @@ pseudonyms and different values different ones, in every task and without a look
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +41,15 @@ def pseudonym_key(docs: DataFrame) -> bytes:
     return hashlib.sha256(repr(tuple(digests.agg(*map(F.sum, pieces)).first())).encode()).digest()
 
 
+def _readings(match: re.Match) -> Iterator[re.Match]:
+    """A match, which may have run on into the next word, and then the shorter ones that end at a blank inside it."""
+    yield match
+    end = match.end()
+    while (end := match.string.rfind(" ", match.start(), end)) > 0:
+        if shorter := match.re.fullmatch(match.string, match.start(), end):
+            yield shorter
+
+
 def _valid_values(text: str, key: bytes) -> Iterator[tuple[int, int, str, str]]:
     """The start, end, kind and pseudonym of each value. What one format has taken is hidden from the later ones."""
     for kind, pattern, replace in FORMATS:
@@ -50,10 +60,12 @@ def _valid_values(text: str, key: bytes) -> Iterator[tuple[int, int, str, str]]:
         masked, done, at = [], 0, 0
         while match := pattern.search(text, at):
             at = match.start() + 1
-            if pseudonym := replace(match, permute):
-                yield *match.span(), kind, pseudonym
-                masked += text[done : match.start()], "\0" * len(match[0])
-                done = at = match.end()
+            for value in _readings(match):
+                if pseudonym := replace(value, permute):
+                    yield *value.span(), kind, pseudonym
+                    masked += text[done : value.start()], "\0" * len(value[0])
+                    done = at = value.end()
+                    break
         text = "".join(masked) + text[done:]
 
 

@@ -22,6 +22,7 @@ VALUES = {
     "3782 822463 10005": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
+    "BE68 5390 0754 7034": "iban",
     "123-45-6789": "social_security",
     "192.0.2.17": "ipv4",
     "+1 (202) 555-0143": "phone",
@@ -87,6 +88,12 @@ def test_values_are_found_beside_each_other_and_at_the_end_of_a_long_text(spark,
     assert rewrite(spark, [filler + "123-45-6789"])[0].text == filler + pseudonyms["123-45-6789"]
 
 
+def test_an_account_number_is_found_before_a_word_that_could_continue_it(spark, pseudonyms):
+    account, endings = "BE68 5390 0754 7034", [" 250 euros", " BANK", " 2024 2025 7"]
+    results = rewrite(spark, [account + ending for ending in endings])
+    assert [result.text for result in results] == [pseudonyms[account] + ending for ending in endings]
+
+
 def test_other_text_and_other_columns_are_left_alone(spark):
     docs = with_clashes(documents(spark, [*ODD_TEXTS, LOOKALIKES, LOOKALIKES]), "spans", "result")
     assert_rows(pseudonymize_documents(docs, KEY), docs)
