@@ -60,9 +60,16 @@ def test_a_batch_that_fails_or_stops_has_no_effect_and_can_be_sent_again(spark,
     rollup, row = TokenRollup(spark, str(tmp_path)), counts(spark, [("a", "en", "v1", 9)])
     with pytest.raises(JOB_FAILURE, match="doesn't match the totals"):
         rollup.commit("first", deleted(row))
-    with monkeypatch.context() as patched, pytest.raises(AttributeError):
-        patched.delattr(files, "create_marker")
+
+    def stop_before_committing(session, path, create=files.create_marker):
+        if path.endswith("_FINISHED"):
+            raise InterruptedError(path)
+        create(session, path)
+
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(files, "create_marker", stop_before_committing)
         rollup.commit("first", inserted(row))
-    assert rollup.totals().isEmpty()
+    assert list(tmp_path.glob("v*/*.parquet")) and rollup.totals().isEmpty()
+    rollup = TokenRollup(spark, str(tmp_path))
     assert rollup.commit("first", inserted(row)) and rollup.commit("empty")
     assert_rows(rollup.totals(), [("a", "en", "v1", 1, 9)])
