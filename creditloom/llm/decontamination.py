@@ -1,15 +1,17 @@
 """Finding benchmark items in a corpus by latent semantic retrieval.
 
 Every passage of every document is compared by cosine with the passages of the benchmark in a latent space.
+Rewording can lower that cosine at will, so the places that share enough words with an item are candidates too.
 Each candidate is then checked on the words themselves, by longest common subsequence and by the item's
 answer. The benchmark goes to the documents in blocks of bounded size, so no text is shuffled.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, partial, reduce
 from typing import NamedTuple
 
 import numpy as np
@@ -21,6 +23,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from creditloom.llm.arrays import portions
 from creditloom.llm.distributed import id_and_text, stored, without_documents
 from creditloom.llm.latent_space import PORTION_BYTES, STRIDE, LatentSpace, Passages, fit_latent_space, normal_words
+from creditloom.llm.shared_words import WordLists
 from creditloom.storage.workspace import small_frame
 
 COPY, PARAPHRASE, EXCERPT = "copy", "paraphrase", "excerpt"
@@ -52,6 +55,9 @@ class LeakRules:
 
     An item without an answer is taken to end in it: its last ``closing_words`` words. An item with fewer than
     ``min_words`` words would be found by chance, and leaks nowhere.
+
+    A passage with ``min_cosine`` is always checked, and one below it whenever its words could meet a rule,
+    so the leaks that are found don't depend on ``min_cosine``.
     """
 
     min_cosine: float = 0.42
@@ -86,6 +92,20 @@ def _stride_for(words: int) -> int:
     return stride
 
 
+def _slack(words: int, width: int) -> int:
+    """How far on either side of an item of so many words the document is compared with it."""
+    return width + words // 2
+
+
+def _word_lists(
+    item: int, words: np.ndarray, answer: np.ndarray, stride: int, rules: LeakRules
+) -> Iterator[tuple[np.ndarray, int, int, int]]:
+    """Entries of ``WordLists``, one of which every leak of the item satisfies."""
+    # The margin keeps a rounding error from asking for one word too many.
+    needed = math.ceil(min(rules.copy_share, rules.paraphrase_share) * len(words) - 1e-9)
+    yield words, item, max(needed, 1), len(words) + 2 * _slack(len(words), 2 * stride) + len(answer)
+
+
 def _close_pairs(vectors: np.ndarray, queries: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
     """Every vector and query with at least this cosine, found in tiles that fit the processor's cache."""
     for top in range(0, len(vectors), _TILE):
@@ -96,10 +116,14 @@ def _close_pairs(vectors: np.ndarray, queries: np.ndarray, least: float) -> Iter
 
 
 class _Block(NamedTuple):
-    """Some benchmark items as (id, words, answer), and by stride their passages' vectors, items and first words."""
+    """Some benchmark items as (id, words, answer), and by stride their passages' vectors, items and first words.
+
+    ``word_lists`` has, by stride, the fields of the items' ``WordLists``.
+    """
 
     items: list[tuple[int, np.ndarray, np.ndarray]]
     queries: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
+    word_lists: dict[int, tuple[np.ndarray, ...]]
 
     @classmethod
     def of(cls, rows: Sequence[Row], space: LatentSpace, rules: LeakRules) -> _Block:
@@ -110,48 +134,91 @@ class _Block(NamedTuple):
             for row, words, answer in zip(rows, np.split(hashes, bounds[1:]), np.split(answers, answer_bounds[1:]))
         ]
         strides = np.array([_stride_for(words) if words >= rules.min_words else 0 for words in np.diff(bounds)])
-        queries = {}
+        queries, word_lists = {}, {}
         for stride in set(strides.tolist()) - {0}:
             blocks, first_block, item, first_word = Passages.of(hashes, bounds, stride)
             wanted = strides[item] == stride
             passages = Passages(blocks, first_block[wanted], item[wanted], first_word[wanted])
             queries[stride] = space.embed(passages), passages.text, passages.first_word
-        return cls(items, queries)
+            chosen = np.flatnonzero(strides == stride).tolist()
+            lists = [entry for at in chosen for entry in _word_lists(at, *items[at][1:], stride, rules)]
+            word_lists[stride] = tuple(WordLists.of(lists))
+        return cls(items, queries, word_lists)
 
     def leaks(self, docs: pa.RecordBatch, space: LatentSpace, rules: LeakRules) -> pa.RecordBatch:
         """The best evidence for each document and item that leaks into it."""
         hashes, bounds = normal_words(docs["text"])
         best: dict[tuple[int, int], tuple] = {}
-        for stride, (vectors, items, item_starts) in self.queries.items():
-            passages = Passages.of(hashes, bounds, stride)
-            for passage, query, cosine in _close_pairs(space.embed(passages), vectors, rules.min_cosine):
+        for stride, (_, items, item_starts) in self.queries.items():
+            passages, width = Passages.of(hashes, bounds, stride), 2 * stride
+            laid_over = cache(partial(self._laid_over, hashes, bounds, width, rules))
+            for passage, query, cosine in self._candidates(hashes, bounds, passages, stride, space, rules):
                 row, item, start = int(passages.text[passage]), int(items[query]), int(passages.first_word[passage])
-                words = hashes[bounds[row] : bounds[row + 1]]
-                if verdict := self._check(words, start, item, int(item_starts[query]), 2 * stride, rules):
-                    overlap, kind, answer_found = verdict
-                    best[row, item] = max(best.get((row, item), ()), (overlap, cosine, kind, answer_found, start))
+                known, item_start = best.get((row, item), ()), int(item_starts[query])
+                if known[:2] > (1, cosine):
+                    continue
+                overlap, kind, answer_found = laid_over(row, item, start - item_start)
+                if kind or self._quoted(hashes, bounds, width, rules, row, item, start, item_start):
+                    best[row, item] = max(known, (overlap, cosine, kind or EXCERPT, answer_found, start))
         ids = docs["doc_id"].to_pylist()
         found = [(ids[row], self.items[item][0], *evidence) for (row, item), evidence in best.items()]
         return pa.RecordBatch.from_struct_array(pa.array(found, pa.struct(_LEAK)))
 
-    def _check(
-        self, words: np.ndarray, start: int, item: int, item_start: int, width: int, rules: LeakRules
-    ) -> tuple[float, str, bool] | None:
-        """Lay the item over the document so that the two passages meet, and compare it with the words there."""
+    def _candidates(
+        self,
+        hashes: np.ndarray,
+        bounds: np.ndarray,
+        passages: Passages,
+        stride: int,
+        space: LatentSpace,
+        rules: LeakRules,
+    ) -> Iterator[tuple[int, int, float]]:
+        """Passages, queries and their cosines: the close ones, then all others whose words could meet a rule."""
+        vectors, (queries, items, _) = space.embed(passages), self.queries[stride]
+        yield from _close_pairs(vectors, queries, rules.min_cosine)
+        places = bounds[passages.text] + passages.first_word
+        for item, start, end in WordLists(*self.word_lists[stride]).stretches(hashes, bounds):
+            _, kind, _ = self._compare(hashes[start:end], item, rules)
+            if kind:
+                (top, bottom), (left, right) = places.searchsorted([start, end]), items.searchsorted([item, item + 1])
+                for passage, query, cosine in _close_pairs(vectors[top:bottom], queries[left:right], -np.inf):
+                    yield top + passage, left + query, cosine
+
+    def _compare(self, words: np.ndarray, item: int, rules: LeakRules) -> tuple[float, str | None, bool]:
+        """The words' overlap with the item, whether they copy or paraphrase it, and whether they hold its answer."""
         _, item_words, answer = self.items[item]
-        slack = width + len(item_words) // 2
-        first, last = start - item_start - slack, start - item_start + len(item_words) + slack + len(answer)
-        around = words[max(first, 0) : last].tolist()
+        around = words.tolist()
         overlap = common_subsequence(item_words.tolist(), around) / len(item_words)
         answer_found = _contains(around, answer.tolist())
         if overlap >= rules.copy_share:
             return overlap, COPY, answer_found
         if overlap >= rules.paraphrase_share and answer_found:
             return overlap, PARAPHRASE, answer_found
+        return overlap, None, answer_found
+
+    def _laid_over(
+        self, hashes: np.ndarray, bounds: np.ndarray, width: int, rules: LeakRules, row: int, item: int, start: int
+    ) -> tuple[float, str | None, bool]:
+        """Lay the item over the document from ``start`` on, and compare it with the words there."""
+        _, item_words, answer = self.items[item]
+        words, slack = hashes[bounds[row] : bounds[row + 1]], _slack(len(item_words), width)
+        return self._compare(words[max(start - slack, 0) : start + len(item_words) + slack + len(answer)], item, rules)
+
+    def _quoted(
+        self,
+        hashes: np.ndarray,
+        bounds: np.ndarray,
+        width: int,
+        rules: LeakRules,
+        row: int,
+        item: int,
+        start: int,
+        item_start: int,
+    ) -> bool:
+        """Whether the words around the document's passage at ``start`` are an excerpt of the item."""
+        words, item_words = hashes[bounds[row] : bounds[row + 1]], self.items[item][1]
         quoted, nearby = item_words[item_start : item_start + width], words[max(start - width, 0) : start + 2 * width]
-        if common_subsequence(quoted.tolist(), nearby.tolist()) >= rules.excerpt_share * 2 * STRIDE:
-            return overlap, EXCERPT, answer_found
-        return None
+        return common_subsequence(quoted.tolist(), nearby.tolist()) >= rules.excerpt_share * 2 * STRIDE
 
 
 def _benchmark_blocks(benchmark: DataFrame, characters: int) -> Iterator[list[Row]]:

@@ -65,6 +65,22 @@ def test_answers_excerpts_and_short_items(spark):
     assert_rows(leaks.select("doc_id", "item_id", "kind"), expected)
 
 
+@pytest.mark.parametrize(("percent", "kind"), [(50, "paraphrase"), (60, "paraphrase"), (70, "copy")])
+def test_items_are_found_when_only_their_common_words_are_left(spark, percent, kind):
+    rng = random.Random(7)
+    common, items, texts = [f"common{at}" for at in range(60)], [], []
+    # The rewordings are made up for the test: every rare word is replaced, in a copy the closing ones.
+    for number, size in enumerate([10, 20, 30, 40, 60] * 4):
+        kept = rng.sample(range(size - 4), size * percent // 100 - 4)
+        kept = range(size * percent // 100) if kind == "copy" else [*kept, *range(size - 4, size)]
+        item = [word if at in kept else f"rare{number}x{at}" for at, word in enumerate(rng.sample(common, size))]
+        items.append(" ".join(item))
+        texts.append(surrounded(rng, [word.replace("rare", "other") for word in item]))
+    clean = [" ".join(f"{word} {prose(rng, 3)}" for word in rng.sample(common, 60)) for _ in range(100)]
+    leaks = find_leaks(documents(spark, [*texts, *clean]), benchmark_of(spark, items))
+    assert_rows(leaks.select("doc_id", "item_id", "kind"), [(number, number, kind) for number in range(20)])
+
+
 def test_an_item_that_floods_the_corpus_is_found_whatever_the_ids(spark):
     rng = random.Random(4)
     item, clean = words(rng, 30), [prose(rng, 90) for _ in range(60)]
