@@ -51,7 +51,7 @@ class LeakRules:
 
     - copy: they hold ``copy_share`` of the item's words in order;
     - paraphrase: they hold ``paraphrase_share`` of them in order, and the item's answer word for word;
-    - excerpt: they hold ``excerpt_share`` of one full passage of the item in order.
+    - excerpt: they hold ``excerpt_share`` of one full passage of the item in order, at whichever word it starts.
 
     An item without an answer is taken to end in it: its last ``closing_words`` words. An item with fewer than
     ``min_words`` words would be found by chance, and leaks nowhere.
@@ -67,6 +67,11 @@ class LeakRules:
     closing_words: int = 4
     min_words: int = 5
 
+    @property
+    def excerpt_words(self) -> int:
+        """How many words an excerpt has at least."""
+        return math.ceil(self.excerpt_share * 2 * STRIDE)
+
 
 def common_subsequence(one: Sequence[int], other: Sequence[int]) -> int:
     """The length of the longest common subsequence, with a row of the usual table in the bits of one number."""
@@ -84,6 +89,20 @@ def _contains(words: list[int], phrase: list[int]) -> bool:
     return any(word == phrase[0] and words[at : at + len(phrase)] == phrase for at, word in enumerate(words))
 
 
+def _quotes(words: list[int], item: list[int], width: int, needed: int) -> bool:
+    """Whether the words hold, in order, ``needed`` of any ``width`` consecutive words of the item."""
+    if common_subsequence(words, item) < needed:
+        return False
+    at = 0
+    while at <= max(len(item) - width, 0):
+        missing = needed - common_subsequence(item[at : at + width], words)
+        if missing <= 0:
+            return True
+        # Moving on by one word gains one match at most.
+        at += missing
+    return False
+
+
 def _stride_for(words: int) -> int:
     """Short items are compared with short passages, of which they fill more than half."""
     stride = STRIDE
@@ -104,6 +123,10 @@ def _word_lists(
     # The margin keeps a rounding error from asking for one word too many.
     needed = math.ceil(min(rules.copy_share, rules.paraphrase_share) * len(words) - 1e-9)
     yield words, item, max(needed, 1), len(words) + 2 * _slack(len(words), 2 * stride) + len(answer)
+    # Wherever a passage starts, it lies within three blocks.
+    for start in range(0, max(len(words) - 2 * stride, 1), stride):
+        if len(blocks := words[start : start + 3 * stride]) >= rules.excerpt_words:
+            yield blocks, item, max(rules.excerpt_words, 1), 6 * stride
 
 
 def _close_pairs(vectors: np.ndarray, queries: np.ndarray, least: float) -> Iterator[tuple[int, int, float]]:
@@ -152,13 +175,14 @@ class _Block(NamedTuple):
         for stride, (_, items, item_starts) in self.queries.items():
             passages, width = Passages.of(hashes, bounds, stride), 2 * stride
             laid_over = cache(partial(self._laid_over, hashes, bounds, width, rules))
+            quoted = cache(partial(self._quoted, hashes, bounds, width, rules))
             for passage, query, cosine in self._candidates(hashes, bounds, passages, stride, space, rules):
                 row, item, start = int(passages.text[passage]), int(items[query]), int(passages.first_word[passage])
                 known, item_start = best.get((row, item), ()), int(item_starts[query])
                 if known[:2] > (1, cosine):
                     continue
                 overlap, kind, answer_found = laid_over(row, item, start - item_start)
-                if kind or self._quoted(hashes, bounds, width, rules, row, item, start, item_start):
+                if kind or quoted(row, item, start):
                     best[row, item] = max(known, (overlap, cosine, kind or EXCERPT, answer_found, start))
         ids = docs["doc_id"].to_pylist()
         found = [(ids[row], self.items[item][0], *evidence) for (row, item), evidence in best.items()]
@@ -178,8 +202,8 @@ class _Block(NamedTuple):
         yield from _close_pairs(vectors, queries, rules.min_cosine)
         places = bounds[passages.text] + passages.first_word
         for item, start, end in WordLists(*self.word_lists[stride]).stretches(hashes, bounds):
-            _, kind, _ = self._compare(hashes[start:end], item, rules)
-            if kind:
+            overlap, kind, _ = self._compare(hashes[start:end], item, rules)
+            if kind or overlap >= rules.excerpt_words / len(self.items[item][1]):
                 (top, bottom), (left, right) = places.searchsorted([start, end]), items.searchsorted([item, item + 1])
                 for passage, query, cosine in _close_pairs(vectors[top:bottom], queries[left:right], -np.inf):
                     yield top + passage, left + query, cosine
@@ -205,20 +229,11 @@ class _Block(NamedTuple):
         return self._compare(words[max(start - slack, 0) : start + len(item_words) + slack + len(answer)], item, rules)
 
     def _quoted(
-        self,
-        hashes: np.ndarray,
-        bounds: np.ndarray,
-        width: int,
-        rules: LeakRules,
-        row: int,
-        item: int,
-        start: int,
-        item_start: int,
+        self, hashes: np.ndarray, bounds: np.ndarray, width: int, rules: LeakRules, row: int, item: int, start: int
     ) -> bool:
         """Whether the words around the document's passage at ``start`` are an excerpt of the item."""
-        words, item_words = hashes[bounds[row] : bounds[row + 1]], self.items[item][1]
-        quoted, nearby = item_words[item_start : item_start + width], words[max(start - width, 0) : start + 2 * width]
-        return common_subsequence(quoted.tolist(), nearby.tolist()) >= rules.excerpt_share * 2 * STRIDE
+        nearby = hashes[bounds[row] : bounds[row + 1]][max(start - width, 0) : start + 2 * width]
+        return _quotes(nearby.tolist(), self.items[item][1].tolist(), width, rules.excerpt_words)
 
 
 def _benchmark_blocks(benchmark: DataFrame, characters: int) -> Iterator[list[Row]]:

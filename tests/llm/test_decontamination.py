@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import random
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from creditloom.llm.decontamination import common_subsequence, drop_contaminated, find_leaks
+from creditloom.llm.decontamination import LeakRules, common_subsequence, drop_contaminated, find_leaks
 from creditloom.llm.latent_space import Passages, fit_latent_space, normal_words
 from creditloom.storage.workspace import small_frame
 from tests.comparison import assert_rows
@@ -81,6 +82,40 @@ def test_items_are_found_when_only_their_common_words_are_left(spark, percent, k
     assert_rows(leaks.select("doc_id", "item_id", "kind"), [(number, number, kind) for number in range(20)])
 
 
+def test_long_quotes_are_found_wherever_they_start_in_item_and_document(spark):
+    rng = random.Random(9)
+    items = [[f"{letter}{at}" for at in range(size)] for letter, size in zip("ql", (40, 100))]
+    texts, expected = [], []
+    for number, item in enumerate(items):
+        for size, start, before in product(range(19, 27), [*range(12), None], range(12)):
+            quote = item[-size - 1 : -1] if start is None else item[start : start + size]
+            if size >= 20:
+                expected.append((len(texts), number, "excerpt"))
+            texts.append(" ".join([*words(rng, before), *quote, *words(rng, rng.randrange(30))]))
+    leaks = find_leaks(documents(spark, texts), benchmark_of(spark, map(" ".join, items)))
+    assert_rows(leaks.select("doc_id", "item_id", "kind"), expected)
+
+
+def test_the_search_equals_a_check_of_every_passage(spark):
+    rng = random.Random(8)
+    items = [words(rng, size) for size in (5, 7, 9, 14, 15, 19, 23, 30, 41, 59, 90, 150)]
+    texts = []
+    # The damage is made up for the test: words are left out of items or their ends, and others put in.
+    for item in items * 25:
+        share, tail = rng.uniform(0.4, 1), item[rng.choice([0, rng.randrange(len(item))]) :]
+        kept = [word for word in tail if rng.random() < share]
+        texts.append(surrounded(rng, [f"{word} {prose(rng, rng.choice([0, 0, 0, 0, 1, 3]))}" for word in kept]))
+    docs, benchmark = documents(spark, texts), benchmark_of(spark, map(" ".join, items))
+    space = fit_latent_space(docs)
+    everywhere, *searched = (
+        find_leaks(docs, benchmark, rules, space).select("doc_id", "item_id", "overlap", "kind")
+        for rules in (LeakRules(min_cosine=-2), LeakRules(), LeakRules(min_cosine=2))
+    )
+    assert {row.kind for row in everywhere.collect()} == {"copy", "paraphrase", "excerpt"}
+    for leaks in searched:
+        assert_rows(leaks, everywhere)
+
+
 def test_an_item_that_floods_the_corpus_is_found_whatever_the_ids(spark):
     rng = random.Random(4)
     item, clean = words(rng, 30), [prose(rng, 90) for _ in range(60)]
