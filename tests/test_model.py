@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import re
 from dataclasses import replace
 from itertools import pairwise
 
@@ -18,7 +19,7 @@ from creditloom.model.examples import training_set
 from creditloom.model.scoring import ensemble_scores, oof_scores
 from creditloom.model.settings import BoostingSettings
 from creditloom.model.training import Trial, fit_fold_models, train
-from creditloom.storage.workspace import small_frame
+from creditloom.storage.workspace import materialize, small_frame
 from tests.brute_force import auc_of, grouped
 from tests.comparison import assert_rows, physical_plan
 
@@ -72,6 +73,14 @@ def test_neither_the_key_nor_the_label_is_a_feature(examples):
     assert examples.features == ("noise", "strong.one", "weak")
 
 
+def test_the_vectors_are_shuffled_once_and_never_pass_through_the_driver(labelled, monkeypatch):
+    stored = materialize(labelled)
+    monkeypatch.setattr("creditloom.model.examples._MIN_PARTITION_ROWS", 200)
+    monkeypatch.setattr(type(stored), "checkpoint", lambda rows: rows)
+    plan = physical_plan(training_set(stored, stored).rows)
+    assert re.findall(r"\) (\w*Exchange)\nInput .*features#", plan) == ["Exchange"]
+
+
 def test_summing_all_leaves_gives_mllibs_own_probability(examples, models):
     ensemble = models[0].ensemble
     ours = ensemble.with_probability(examples, SETTINGS.max_rounds, "ours")
