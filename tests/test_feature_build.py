@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from creditloom.features import build
 from creditloom.features.build import FeatureBuild, FeatureStore, build_features
-from creditloom.features.matrix import feature_names, features_from
+from creditloom.features.matrix import APPLICATION, assemble_like, assemble_matrix, feature_names, features_from
 from creditloom.model.examples import LARGEST_VALUE, MISSING_VALUE
 from creditloom.operators.folds import fold_split
 from creditloom.plans.catalog import reports, sql_for
@@ -22,7 +22,7 @@ from creditloom.sources.tables import SourceTables
 from creditloom.storage.versioned import VersionedFolder
 from tests import awkward_tables
 from tests.brute_force import grouped, known, load
-from tests.comparison import assert_rows, connect
+from tests.comparison import assert_rows, connect, physical_plan
 
 
 @pytest.fixture(scope="module")
@@ -211,3 +211,10 @@ def test_each_folds_sets_are_stored_as_they_are_counted(spark, awkward_dir, tmp_
     for line in summary:
         train, valid = (known(part.collect(), "target") for part in fold_split(labels, line.fold))
         assert tuple(line)[1:] == (len(train), len(valid), sum(train), sum(valid))
+
+
+def test_history_features_are_not_broadcast_however_small_their_files_are(store):
+    own = features_from(store.matrix, APPLICATION)
+    forms = store.matrix.select("sk_id_curr", *own.values()).toDF("sk_id_curr", *own)
+    for matrix in assemble_matrix(forms, store.histories()), assemble_like(store.matrix, forms, store.histories()):
+        assert "Broadcast" not in physical_plan(matrix)

@@ -5,9 +5,16 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
-from creditloom.operators.joins import BROADCAST_BYTES_SETTING, Lookup, attach_group_count, left_enrich, star_join
+from creditloom.operators.joins import (
+    BROADCAST_BYTES_SETTING,
+    Lookup,
+    attach_group_count,
+    left_enrich,
+    shuffled_if_large,
+    star_join,
+)
 from creditloom.session import default_settings
-from creditloom.storage.workspace import small_frame
+from creditloom.storage.workspace import materialize, small_frame
 from tests.comparison import assert_rows, physical_plan
 
 
@@ -67,3 +74,13 @@ def test_salting_holds_when_the_key_types_differ_in_width(spark, as_if_large):
     rows = spark.range(0, 1000, numPartitions=8).select(F.lit(7).alias("key"))
     lookup = Lookup.of(small_frame(spark, [(7, "found")], "key bigint, result string"), ["key"])
     assert lookup.join(rows).where(F.col("result") == "found").count() == 1000
+
+
+def test_a_table_that_compresses_well_is_judged_by_its_size_in_memory(spark):
+    def joined_by_broadcast(rows):
+        stored = materialize(spark.range(rows).withColumns({f"share_{number}": F.lit(0.0) for number in range(20)}))
+        return "Broadcast" in physical_plan(left_enrich(spark.range(10**6), shuffled_if_large(stored), "id"))
+
+    with default_settings(spark, {BROADCAST_BYTES_SETTING: "500000"}):
+        assert joined_by_broadcast(100)
+        assert not joined_by_broadcast(10_000)
