@@ -19,6 +19,7 @@ from creditloom.model.examples import training_set
 from creditloom.model.scoring import ensemble_scores, oof_scores
 from creditloom.model.settings import BoostingSettings
 from creditloom.model.training import Trial, fit_fold_models, train
+from creditloom.model.trees import Ensemble
 from creditloom.storage.workspace import materialize, small_frame
 from tests.brute_force import auc_of, grouped
 from tests.comparison import assert_rows, physical_plan
@@ -142,6 +143,23 @@ def test_training_stops_at_its_patience_and_measures_no_round_twice(examples, mo
     assert sorted(message[:15] for message in caplog.messages[:2]) == ["Fold 1, round 2", "Fold 2, round 2"]
 
 
+def test_fits_take_turns_when_the_cache_has_room_for_only_two(examples, models, monkeypatch):
+    def counting(*arguments):
+        running.append(None)
+        at_once.append(len(running))
+        ensemble = fit(*arguments)
+        running.pop()
+        return ensemble
+
+    fit, running, at_once = Ensemble.fit, [], []
+    monkeypatch.setattr(Ensemble, "fit", counting)
+    monkeypatch.setattr(training, "cache_bytes", lambda spark: 200_000)
+    in_turns = fit_fold_models(examples, SETTINGS)
+    assert max(at_once) == 2
+    for ours, theirs in zip(in_turns, models, strict=True):
+        assert (ours.ensemble.trees, ours.offset, ours.trace) == (theirs.ensemble.trees, theirs.offset, theirs.trace)
+
+
 def test_every_row_gets_one_score_from_its_folds_model(examples, models):
     scores = oof_scores(examples, score=models).collect()
     assert sorted(row.sk_id_curr for row in scores) == list(range(600))

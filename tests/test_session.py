@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 
-from creditloom.session import default_settings, run_together
+from creditloom.session import cache_bytes, default_settings, run_together
 
 SETTING = "spark.sql.files.maxRecordsPerFile"
 
@@ -30,3 +30,8 @@ def test_jobs_keep_their_order_and_can_be_cancelled_by_their_callers_tag(spark):
         assert run_together(spark, [lambda: "first", lambda: set(context.getJobTags())]) == ["first", {"nightly"}]
     finally:
         context.removeJobTag("nightly")
+
+
+def test_a_local_session_caches_in_part_of_its_own_heap(spark):
+    heap = spark._jvm.java.lang.Runtime.getRuntime().maxMemory()
+    assert 0.2 * heap < cache_bytes(spark) < 0.3 * heap
