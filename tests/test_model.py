@@ -9,6 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import GBTClassificationModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
@@ -160,6 +161,19 @@ def test_fits_take_turns_when_the_cache_has_room_for_only_two(examples, models,
         assert (ours.ensemble.trees, ours.offset, ours.trace) == (theirs.ensemble.trees, theirs.offset, theirs.trace)
 
 
+def test_measuring_a_model_sends_the_rows_through_its_trees_once(spark, examples, monkeypatch):
+    def counting(model, rows):
+        routed.append(rows)
+        return transform(model, rows)
+
+    transform, routed = GBTClassificationModel.transform, []
+    cached = set(spark.sparkContext._jsc.getPersistentRDDs())
+    monkeypatch.setattr(GBTClassificationModel, "transform", counting)
+    train(examples, [Trial(1, examples.features, SETTINGS)])
+    assert [rows.count() for rows in routed] == [600]
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
+
+
 def test_every_row_gets_one_score_from_its_folds_model(examples, models):
     scores = oof_scores(examples, score=models).collect()
     assert sorted(row.sk_id_curr for row in scores) == list(range(600))
