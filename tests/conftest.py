@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
@@ -47,6 +47,16 @@ def either_size(request: pytest.FixtureRequest) -> None:
         request.getfixturevalue("as_if_large")
 
 
+@pytest.fixture
+def method_limit(spark: SparkSession) -> Iterator[Callable[[], str | None]]:
+    """Reads the limit on the length of generated methods, in a session that hasn't chosen one itself."""
+    name = "spark.sql.codegen.hugeMethodLimit"
+    chosen = spark.conf.get(name)
+    spark.conf.unset(name)
+    yield lambda: spark.conf.get(name, None)
+    spark.conf.set(name, chosen)
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Tables with about 2,000 labelled applicants."""

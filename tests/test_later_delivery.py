@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import math
+import shutil
 from collections import Counter
 from operator import itemgetter
 from pathlib import Path
@@ -19,10 +20,12 @@ from creditloom.model.settings import BoostingSettings
 from creditloom.model.trees import Ensemble
 from creditloom.operators.columns import project
 from creditloom.plans.intake.audits import delivery_changes
+from creditloom.plans.modelling import later_delivery
 from creditloom.plans.modelling.later_delivery import append_delivery, retrain_and_promote, score_delivery
 from creditloom.plans.modelling.predictions import stored_run
 from creditloom.sources.schemas import HISTORY_TABLES, SOURCE_TABLES
 from creditloom.storage.versioned import StoredTable
+from creditloom.storage.workspace import materialize
 from tests.brute_force import auc_of, grouped, known, load, pairwise_auc
 from tests.comparison import assert_rows
 
@@ -75,6 +78,19 @@ def test_changes_list_every_column_and_category_of_either_delivery(spark, data_d
     assert {row[3] for row in expected} == {"new", "gone", "kept"}
 
 
+def test_the_later_matrix_is_built_by_code_short_enough_to_be_compiled(
+    spark, data_dir, run_dir, tmp_path, method_limit, monkeypatch
+):
+    def recording(matrix):
+        limits.append(method_limit())
+        return materialize(matrix)
+
+    limits = []
+    monkeypatch.setattr(later_delivery, "materialize", recording)
+    score_delivery(spark, data_dir, shutil.copytree(run_dir, f"{tmp_path}/run"))
+    assert limits == ["8000"] and method_limit() is None
+
+
 def test_scoring_needs_only_the_stored_run_and_ignores_what_is_new(
     spark, data_dir, run_dir, deliveries, tmp_path, monkeypatch
 ):
