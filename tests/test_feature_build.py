@@ -11,7 +11,14 @@ from pyspark.sql import functions as F
 
 from creditloom.features import build
 from creditloom.features.build import FeatureBuild, FeatureStore, build_features
-from creditloom.features.matrix import APPLICATION, assemble_like, assemble_matrix, feature_names, features_from
+from creditloom.features.matrix import (
+    APPLICATION,
+    assemble_like,
+    assemble_matrix,
+    feature_names,
+    features_from,
+    replace_history,
+)
 from creditloom.model.examples import LARGEST_VALUE, MISSING_VALUE
 from creditloom.operators.folds import fold_split
 from creditloom.plans.catalog import reports, sql_for
@@ -218,3 +225,7 @@ def test_history_features_are_not_broadcast_however_small_their_files_are(store)
     forms = store.matrix.select("sk_id_curr", *own.values()).toDF("sk_id_curr", *own)
     for matrix in assemble_matrix(forms, store.histories()), assemble_like(store.matrix, forms, store.histories()):
         assert "Broadcast" not in physical_plan(matrix)
+
+
+def test_newer_history_features_are_not_broadcast_either(store):
+    assert "Broadcast" not in physical_plan(replace_history(store.matrix, "bureau", store.table("bureau")))
