@@ -234,3 +234,10 @@ def test_folds_that_are_empty_or_lack_a_class_still_give_scores(labelled):
     summary = reports.cv_summary(scores, models).select("fold", "row_count", "auc", "best_round")
     assert_rows(summary, [(0, 3, None, None), *((fold, int(fold <= 3), None, 1) for fold in range(1, 6))])
     assert logistic_baseline(three, "target", ["noise"]).isEmpty()
+
+
+def test_vectors_are_packed_by_code_short_enough_to_be_compiled(labelled, method_limit, monkeypatch):
+    limits = []
+    monkeypatch.setattr(type(labelled), "checkpoint", lambda rows: limits.append(method_limit()))
+    training_set(labelled, labelled)
+    assert limits == ["8000"] and method_limit() is None
