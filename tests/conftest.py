@@ -57,6 +57,12 @@ def method_limit(spark: SparkSession) -> Iterator[Callable[[], str | None]]:
     spark.conf.set(name, chosen)
 
 
+@pytest.fixture
+def broadcast_buffer(spark: SparkSession) -> Callable[[], int]:
+    """Reads how many bytes a broadcast would set aside just now."""
+    return lambda: spark._jvm.org.apache.spark.SparkEnv.get().conf().getSizeAsBytes("spark.broadcast.blockSize", "4m")
+
+
 @pytest.fixture(scope="session")
 def data_dir() -> str:
     """Tables with about 2,000 labelled applicants."""

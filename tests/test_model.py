@@ -174,6 +174,17 @@ def test_measuring_a_model_sends_the_rows_through_its_trees_once(spark, examples
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached
 
 
+def test_the_many_short_jobs_of_a_fit_take_small_broadcast_buffers(examples, broadcast_buffer, monkeypatch):
+    def recording(*arguments):
+        sizes.append(broadcast_buffer())
+        return fit(*arguments)
+
+    fit, sizes = Ensemble.fit, []
+    monkeypatch.setattr(Ensemble, "fit", recording)
+    train(examples, [Trial(1, examples.features, replace(SETTINGS, max_rounds=1))])
+    assert sizes == [256 << 10] and broadcast_buffer() == 4 << 20
+
+
 def test_every_row_gets_one_score_from_its_folds_model(examples, models):
     scores = oof_scores(examples, score=models).collect()
     assert sorted(row.sk_id_curr for row in scores) == list(range(600))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from contextlib import ExitStack
 
-from creditloom.session import cache_bytes, default_settings, run_together
+from creditloom.session import cache_bytes, default_settings, run_together, small_broadcast_buffers
 
 SETTING = "spark.sql.files.maxRecordsPerFile"
 
@@ -23,6 +23,16 @@ def test_a_default_lasts_until_the_last_overlapping_block_ends(spark):
     assert spark.conf.get(SETTING, None) is None
 
 
+def test_small_broadcast_buffers_yield_to_the_applications_own_choice(spark, broadcast_buffer):
+    conf = spark.sparkContext._conf.set("spark.broadcast.blockSize", "2m")
+    try:
+        with small_broadcast_buffers(spark):
+            assert broadcast_buffer() == 2 << 20
+        assert broadcast_buffer() == 2 << 20
+    finally:
+        conf._jconf.remove("spark.broadcast.blockSize")
+
+
 def test_jobs_keep_their_order_and_can_be_cancelled_by_their_callers_tag(spark):
     context = spark.sparkContext
     context.addJobTag("nightly")
