@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import threading
 from dataclasses import replace
 from itertools import pairwise
 
@@ -185,6 +186,25 @@ def test_the_many_short_jobs_of_a_fit_take_small_broadcast_buffers(examples, bro
     assert sizes == [256 << 10] and broadcast_buffer() == 4 << 20
 
 
+def test_models_that_are_ready_together_are_measured_in_turn(examples, models, monkeypatch):
+    def ready_together(*arguments):
+        both.wait()
+        return models[0].ensemble
+
+    def counting(*arguments):
+        running.append(None)
+        at_once.append(len(running))
+        trace = extend_trace(*arguments)
+        running.pop()
+        return trace
+
+    both, running, at_once = threading.Barrier(2, timeout=60), [], []
+    monkeypatch.setattr(Ensemble, "fit", ready_together)
+    monkeypatch.setattr(training, "extend_trace", counting)
+    trained = train(examples, [Trial(1, examples.features, SETTINGS)] * 2)
+    assert at_once == [1, 1] and [model.trace for model in trained] == [models[0].trace] * 2
+
+
 def test_every_row_gets_one_score_from_its_folds_model(examples, models):
     scores = oof_scores(examples, score=models).collect()
     assert sorted(row.sk_id_curr for row in scores) == list(range(600))
