@@ -215,6 +215,17 @@ def test_calibration_bands_describe_the_out_of_fold_scores(spark, data_dir, stud
     assert abs(expected[0][-2]) < 0.03
 
 
+def test_features_and_scores_are_stored_with_small_broadcast_buffers(spark, awkward_dir, broadcast_buffer, monkeypatch):
+    def recording(table, *arguments, **options):
+        sizes[Path(table.path).name] = broadcast_buffer()
+        return store(table, *arguments, **options)
+
+    store, sizes = StoredTable.replace, {}
+    monkeypatch.setattr(StoredTable, "replace", recording)
+    validation.score_calibration(spark, awkward_dir, settings=replace(SETTINGS, max_rounds=1))
+    assert {"bureau", "oof_scores"} <= sizes.keys() and set(sizes.values()) == {256 << 10}
+
+
 def test_leaving_out_a_history_drops_all_its_features(spark, data_dir, study_dir):
     lines = validation.history_ablation(spark, data_dir, study_dir, TWO_ROUNDS).collect()
     store = FeatureStore(spark, f"{study_dir}/features")

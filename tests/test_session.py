@@ -2,9 +2,18 @@
 
 from __future__ import annotations
 
+import gc
+import time
 from contextlib import ExitStack
+from pathlib import Path
 
-from creditloom.session import cache_bytes, default_settings, run_together, small_broadcast_buffers
+from creditloom.session import (
+    cache_bytes,
+    default_settings,
+    run_together,
+    small_broadcast_buffers,
+    sweeping_shuffle_files,
+)
 
 SETTING = "spark.sql.files.maxRecordsPerFile"
 
@@ -33,6 +42,25 @@ def test_small_broadcast_buffers_yield_to_the_applications_own_choice(spark, bro
         conf._jconf.remove("spark.broadcast.blockSize")
 
 
+def test_a_sweep_releases_the_files_of_a_long_lived_shuffle(spark):
+    def shuffle_files():
+        folders = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()
+        return {path for folder in folders for path in Path(folder).glob("*/shuffle_*.data")}
+
+    earlier = shuffle_files()
+    shuffled = spark.sparkContext.parallelize(range(10), 2).repartition(3)
+    shuffled.count()
+    spark._jvm.System.gc()
+    own = shuffle_files() - earlier
+    del shuffled
+    gc.collect()
+    deadline = time.monotonic() + 120
+    with sweeping_shuffle_files(spark):
+        while own & shuffle_files() and time.monotonic() < deadline:
+            time.sleep(0.2)
+    assert own and not own & shuffle_files()
+
+
 def test_jobs_keep_their_order_and_can_be_cancelled_by_their_callers_tag(spark):
     context = spark.sparkContext
     context.addJobTag("nightly")
