@@ -205,6 +205,24 @@ def test_models_that_are_ready_together_are_measured_in_turn(examples, models, m
     assert at_once == [1, 1] and [model.trace for model in trained] == [models[0].trace] * 2
 
 
+def test_the_next_fit_starts_while_the_last_is_measured(examples, models, monkeypatch):
+    def fitting(*arguments):
+        started.release()
+        return models[0].ensemble
+
+    def measuring(*arguments):
+        if not overlapped:
+            overlapped.extend(started.acquire(timeout=10) for _ in range(2))
+        return list(models[0].trace)
+
+    started, overlapped = threading.Semaphore(0), []
+    monkeypatch.setattr(Ensemble, "fit", fitting)
+    monkeypatch.setattr(training, "extend_trace", measuring)
+    monkeypatch.setattr(training, "cache_bytes", lambda spark: 0)
+    train(examples, [Trial(1, examples.features, SETTINGS)] * 2)
+    assert overlapped == [True, True]
+
+
 def test_every_row_gets_one_score_from_its_folds_model(examples, models):
     scores = oof_scores(examples, score=models).collect()
     assert sorted(row.sk_id_curr for row in scores) == list(range(600))
