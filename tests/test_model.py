@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from creditloom.model import experiments, reports, training
 from creditloom.model.baseline import logistic_baseline
 from creditloom.model.early_stopping import RoundScore, best_iteration, extend_trace
-from creditloom.model.examples import training_set
+from creditloom.model.examples import model_matrix, training_set
 from creditloom.model.scoring import ensemble_scores, oof_scores
 from creditloom.model.settings import BoostingSettings
 from creditloom.model.training import Trial, fit_fold_models, train
@@ -244,6 +244,14 @@ def test_features_are_matched_by_name_and_scoring_does_not_shuffle(labelled, mod
     assert_rows(ensemble_scores(reordered, models), scores)
 
 
+def test_scoring_reads_only_the_columns_that_the_trees_split_on(labelled, examples):
+    (stump,) = train(examples, [Trial(1, examples.features, replace(SETTINGS, max_leaves=2, max_rounds=1))])
+    scores = ensemble_scores(materialize(labelled), [stump])
+    assert re.findall(r"ReadSchema: struct<(.*)>", physical_plan(scores)) == ["sk_id_curr:bigint,strong.one:double"]
+    from_all = stump.predict(model_matrix(labelled)).select("sk_id_curr", "score")
+    assert dict(scores.collect()) == dict(from_all.collect())
+
+
 def test_top_features_are_ranked_by_mean_importance_and_then_by_name(spark):
     rows = [("b", 1, 4), ("b", 2, 0), ("a", 1, 2), ("a", 2, 2), ("c", 1, 9), ("c", 2, 0)]
     top = reports.top_features(small_frame(spark, rows, "feature string, fold int, importance bigint"), k=2)
