@@ -17,11 +17,12 @@ from creditloom.features.updates import latest_reports
 from creditloom.sources.tables import SourceTables
 from creditloom.storage.keyed import KeyedTable
 from creditloom.storage.versioned import AppendTable
+from creditloom.storage.workspace import materialize
 from creditloom.streaming import applications, histories
 from creditloom.streaming.runner import read_arrivals
 from tests import awkward_tables
 from tests.brute_force import grouped, known, load
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, physical_plan
 
 
 @pytest.fixture
@@ -97,6 +98,14 @@ def test_each_application_is_appended_once(tables, run_with_a_crash, tmp_path, m
     assert_rows(run_with_a_crash("application_test", job, AppendTable, "append"), batch)
 
 
+def test_a_batch_too_large_to_broadcast_takes_its_histories_without_a_shuffle(spark, as_if_large):
+    stored = materialize(spark.range(6_000).selectExpr("id AS sk_id_curr", "id / 2 AS debt"))
+    batch = spark.range(1_000, 4_000).toDF("sk_id_curr")
+    narrowed = applications._histories_of(batch, {"bureau": stored})["bureau"]
+    assert "Exchange" not in physical_plan(narrowed)
+    assert_rows(narrowed, [(applicant, applicant / 2) for applicant in range(1_000, 4_000)])
+
+
 def test_a_stream_leaves_the_sessions_settings_alone_and_may_start_before_any_file_lands(spark, tmp_path):
     before = spark.conf.getAll
     (tmp_path / "landing").mkdir()
