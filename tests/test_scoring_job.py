@@ -24,6 +24,7 @@ from creditloom.plans.histories.updates import bureau_upsert
 from creditloom.plans.modelling import form_model, predictions, validation
 from creditloom.sources.predictions import read_predictions
 from creditloom.sources.schemas import APPLICANT_HISTORIES, SOURCE_TABLES
+from creditloom.storage.keyed import KeyedTable
 from creditloom.storage.versioned import AppendTable, StoredTable
 from tests import awkward_tables
 from tests.brute_force import auc_of, grouped, load
@@ -121,6 +122,13 @@ def test_rescoring_the_touched_equals_rebuilding_everything(spark, data_dir, run
         assert_rows(predictions.rescore_after_bureau_updates(spark, data_dir, run_dir), expected)
 
 
+def test_rescoring_runs_code_short_enough_to_be_compiled(spark, data_dir, run_dir, method_limit, monkeypatch, tmp_path):
+    limits = []
+    monkeypatch.setattr(KeyedTable, "upsert", lambda table, rows: limits.append(method_limit()))
+    predictions.rescore_after_bureau_updates(spark, data_dir, shutil.copytree(run_dir, f"{tmp_path}/run"))
+    assert limits == ["8000"] and method_limit() is None
+
+
 def test_streamed_scores_equal_those_of_one_batch(spark, data_dir, run_dir, no_training, tmp_path):
     applications = pq.read_table(Path(data_dir) / "application_test.parquet")
     (tmp_path / "landing").mkdir()
