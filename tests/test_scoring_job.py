@@ -129,6 +129,16 @@ def test_rescoring_runs_code_short_enough_to_be_compiled(spark, data_dir, run_di
     assert limits == ["8000"] and method_limit() is None
 
 
+def test_predictions_come_from_code_short_enough_to_be_compiled(
+    spark, data_dir, run_dir, method_limit, monkeypatch, tmp_path
+):
+    limits, models = [], SavedModels.current(spark, f"{run_dir}/models").models
+    monkeypatch.setattr("creditloom.model.cross_validation.fit_fold_models", lambda examples, settings: models)
+    monkeypatch.setattr(predictions, "export_predictions", lambda scores, path: limits.append(method_limit()))
+    predictions.score_applicants(spark, data_dir, shutil.copytree(run_dir, f"{tmp_path}/run"), SETTINGS)
+    assert limits == ["8000"] and method_limit() is None
+
+
 def test_streamed_scores_equal_those_of_one_batch(spark, data_dir, run_dir, no_training, tmp_path):
     applications = pq.read_table(Path(data_dir) / "application_test.parquet")
     (tmp_path / "landing").mkdir()
