@@ -231,6 +231,14 @@ def test_every_row_gets_one_score_from_its_folds_model(examples, models):
         assert auc == pytest.approx(models[fold - 1].held_out_auc) and auc > 0.75
 
 
+def test_out_of_fold_scores_come_from_one_scan_of_the_vectors(examples, models):
+    scores = oof_scores(examples, score=models)
+    assert len(re.findall(r"\) Scan ", physical_plan(scores))) == 1
+    by_fold = (model.predict(examples.where(F.col("fold") == model.fold)).collect() for model in models)
+    expected = {row.sk_id_curr: row.score for rows in by_fold for row in rows}
+    assert dict(scores.select("sk_id_curr", "score").collect()) == expected
+
+
 def test_even_a_short_run_predicts_the_base_rate_on_average(examples):
     (model,) = train(examples, [Trial(1, examples.features, replace(SETTINGS, max_rounds=1))])
     mean_score, base_rate = model.predict(examples.outside(1)).agg(F.avg("score"), F.avg("label")).first()
