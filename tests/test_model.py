@@ -205,6 +205,24 @@ def test_models_that_are_ready_together_are_measured_in_turn(examples, models, m
     assert at_once == [1, 1] and [model.trace for model in trained] == [models[0].trace] * 2
 
 
+def test_one_more_model_routes_its_rows_while_the_first_is_measured(examples, models, monkeypatch):
+    def routing(ensemble, rows):
+        started.release()
+        return routed(ensemble, rows)
+
+    def measuring(*arguments):
+        if not overlapped:
+            overlapped.extend(started.acquire(timeout=seconds) for seconds in (10, 10, 1))
+        return list(models[0].trace)
+
+    routed, started, overlapped = Ensemble.routed, threading.Semaphore(0), []
+    monkeypatch.setattr(Ensemble, "fit", lambda *arguments: models[0].ensemble)
+    monkeypatch.setattr(Ensemble, "routed", routing)
+    monkeypatch.setattr(training, "extend_trace", measuring)
+    trained = train(examples, [Trial(1, examples.features, SETTINGS)] * 3)
+    assert overlapped == [True, True, False] and trained == [models[0]] * 3
+
+
 def test_the_next_fit_starts_while_the_last_is_measured(examples, models, monkeypatch):
     def fitting(*arguments):
         started.release()
