@@ -92,6 +92,17 @@ def test_summing_all_leaves_gives_mllibs_own_probability(examples, models):
     assert ensemble.model.transform(vectors).agg(F.max(F.abs(F.col("ours") - theirs))).first()[0] < 1e-12
 
 
+def test_routed_rows_get_the_same_scores_without_a_loop_over_the_trees(examples, models):
+    ensemble = models[0].ensemble
+    expected = dict(ensemble.with_probability(examples, 5, "score", 0.25).select("sk_id_curr", "score").collect())
+    with ensemble.routed(examples) as routed:
+        scores = ensemble.with_probability(routed, 5, "score", 0.25).select("sk_id_curr", "score")
+        by_round = ensemble.log_odds_by_round(routed, [2, 6])
+        assert "zip_with" not in physical_plan(scores) + physical_plan(by_round)
+        assert dict(scores.collect()) == expected
+        assert sorted(by_round.collect()) == sorted(ensemble.log_odds_by_round(examples, [2, 6]).collect())
+
+
 def test_split_counts_agree_with_mllibs_trees(models):
     ensemble = models[0].ensemble
     trees, counts = ensemble.model.trees[:4], ensemble.split_counts(4)
