@@ -156,6 +156,33 @@ def test_training_stops_at_its_patience_and_measures_no_round_twice(examples, mo
     assert sorted(message[:15] for message in caplog.messages[:2]) == ["Fold 1, round 2", "Fold 2, round 2"]
 
 
+@pytest.mark.parametrize(
+    ("peak", "known_length", "attempts"),
+    [
+        (10_000, 0, [300, 600, 1200, 2400, 4800, 10_000]),
+        (9_000, 7_000, [10_000]),
+        (7_000, 6_000, [7_500]),
+    ],
+)
+def test_an_attempt_that_would_end_just_short_of_the_limit_runs_to_it(
+    examples, models, monkeypatch, peak, known_length, attempts
+):
+    def fitting(examples, features, settings, rounds, base_rate):
+        fitted.append(rounds)
+        return models[0].ensemble
+
+    # The AUCs are made up for the test: they rise until the peak and stay there.
+    def measuring(*arguments):
+        return [RoundScore(at, None, min(at, peak) / peak) for at in range(1, fitted[-1] + 1)]
+
+    fitted = []
+    monkeypatch.setattr(Ensemble, "fit", fitting)
+    monkeypatch.setattr(training, "extend_trace", measuring)
+    (model,) = train(examples, [Trial(1, examples.features, BoostingSettings())], known_length=known_length)
+    assert (model.best_round, len(model.trace)) == (peak, min(peak + 100, 10_000))
+    assert fitted == attempts
+
+
 def test_fits_take_turns_when_the_cache_has_room_for_only_two(examples, models, monkeypatch):
     def counting(*arguments):
         running.append(None)
